@@ -43,16 +43,21 @@ def quoted(term: str) -> str:
     return "\\Q" + term.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 
+def or_empty(text: str) -> str:
+    """``text``, or '' for null."""
+    return f"coalesce({text}, '')"
+
+
 def trim(text: str) -> str:
     """``text`` without white space at either end; null becomes ''."""
-    return f"btrim(coalesce({text}, ''), {literal(WHITE_SPACE)})"
+    return f"btrim({or_empty(text)}, {literal(WHITE_SPACE)})"
 
 
 def squeeze(text: str) -> str:
     """Like :func:`trim`, with every inner run of white space turned into one space."""
     # A lone plain space is already right, and leaving it alone spares most of the replacements.
     run = f"[{SPACES}](?:[{SPACES}]+|(?<! ))"
-    return f"trim(coalesce({substitute(text, run, ' ')}, ''))"
+    return f"trim({or_empty(substitute(text, run, ' '))})"
 
 
 def is_blank(text: str) -> str:
@@ -67,14 +72,12 @@ def clean_cell(text: str) -> str:
 
 def first_filled(*texts: str) -> str:
     """The first of ``texts`` that is neither null nor empty, else ''."""
-    candidates = "".join(f"nullif({text}, ''), " for text in texts[:-1])
-    return f"coalesce({candidates}{texts[-1]}, '')"
+    return f"coalesce(get(array_remove(array({', '.join(map(or_empty, texts))}), ''), 0), '')"
 
 
 def join_texts(*texts: str) -> str:
     """``texts`` joined by single spaces, a null counting as ''."""
-    parts = ", ".join(f"coalesce({text}, '')" for text in texts)
-    return f"concat_ws(' ', {parts})"
+    return f"concat_ws(' ', {', '.join(map(or_empty, texts))})"
 
 
 def shorten(text: str, length: int) -> str:

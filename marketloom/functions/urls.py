@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from urllib.parse import quote_plus
 
-from marketloom.functions.expressions import is_in, let
+from marketloom.functions.expressions import let
 from marketloom.functions.text import extract, matches, quoted, substitute, trim
 
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*:"
@@ -55,14 +55,13 @@ def resolve_url(value: str, page_url: str) -> str:
 
 def clean_link(value: str, tracking_keys: Iterable[str]) -> str:
     """A link without fragment and tracking parameters, its remaining query in one canonical encoding."""
-    tracking = is_in("substring_index(_pair, '=', 1)", map(quote_plus, tracking_keys))
+    tracking = "|".join(["utm_[^=]*", *(quoted(quote_plus(key)) for key in tracking_keys)])
 
     def cleaned(link: str) -> str:
-        pieces = f"array_remove(split(substr({link}, instr({link}, '?') + 1), '&'), '')"
-        pairs = f"transform({pieces}, _piece -> {_canonical_pair('_piece')})"
-        kept = f"filter({pairs}, _pair -> NOT (startswith(_pair, 'utm_') OR {tracking}))"
-        rebuilt = f"concat(substring_index({link}, '?', 1), '?', array_join({kept}, '&'))"
-        return f"if(contains({link}, '?'), trim(TRAILING '?' FROM {rebuilt}), {link})"
+        # Every pair is led by an ampersand while it is worked on.
+        pairs = let(f"concat('&', {url_query(link)})", _canonical_pairs)
+        query = substitute(substitute(pairs, f"&(?:{tracking})=[^&]*"), "^&", "?")
+        return f"if(contains({link}, '?'), concat(substring_index({link}, '?', 1), {query}), {link})"
 
     return let(f"substring_index({trim(value)}, '#', 1)", cleaned)
 
@@ -85,11 +84,11 @@ def _without_dot_segments(path: str) -> str:
     return f"if(contains({path}, '/.'), concat('/', array_join({walked}, '/')), {path})"
 
 
-def _canonical_pair(piece: str) -> str:
-    already_canonical = matches(piece, r"^[\w.~+-]*=[\w.~+-]*\z")
-    key = _encoded_anew(f"substring_index({piece}, '=', 1)")
-    value = _encoded_anew(extract(piece, "(?s)=(.*)"))
-    return f"if({already_canonical}, {piece}, concat({key}, '=', {value}))"
+def _canonical_pairs(pairs: str) -> str:
+    needs_work = matches(pairs, r"&(?![\w.~+-]*+=[\w.~+-]*+(?:&|\z))")
+    key, value = _encoded_anew("substring_index(_piece, '=', 1)"), _encoded_anew(extract("_piece", "(?s)=(.*)"))
+    rewritten = f"transform(array_remove(split({pairs}, '&'), ''), _piece -> concat('&', {key}, '=', {value}))"
+    return f"if({needs_work}, array_join({rewritten}, ''), {pairs})"
 
 
 def _encoded_anew(text: str) -> str:

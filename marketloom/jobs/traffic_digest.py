@@ -17,13 +17,13 @@ from marketloom.functions.numbers import array_total, money
 from marketloom.functions.rules import RuleBook
 from marketloom.operators.combining import stack
 from marketloom.operators.periods import MODE_DAYS, REPORT, YEAR_SHIFT, days_table, into_periods, on_days
-from marketloom.operators.traffic import channels, kpis, products, search, spend
+from marketloom.operators.traffic import categories, channels, kpis, products, search, spend
 from marketloom.operators.traffic.sessions import sessions_begun_in
 from marketloom.runtime import materialize, run_together
 from marketloom.sources.stores import StoredTable, publish
 
 # The furthest that any section looks back from its report day.
-LOOKBACK_DAYS = products.CATEGORY_LOOKBACK_DAYS
+LOOKBACK_DAYS = categories.LOOKBACK_DAYS
 
 
 def publish_digests(
@@ -94,7 +94,7 @@ def build_bundles(
         "trend": lambda: kpis.indexed_trends(traffic, days).withColumnsRenamed({"day": "date", "report_day": "day"}),
         "best_sellers": lambda: best_sellers,
         "rising_products": lambda: products.rank_rising_products(items, best_sellers, days),
-        "categories": lambda: products.category_views(dated, days, rules),
+        "categories": lambda: categories.category_views(dated, days, rules),
         "search_terms": lambda: search.rank_search_terms(dated),
     }
     packed = run_together(spark, *(partial(_pack, name, section, days) for name, section in sections.items()))

@@ -13,7 +13,7 @@ from marketloom.functions.text import trim
 from marketloom.functions.titles import choose_title
 from marketloom.functions.urls import clean_link, resolve_url, without_query
 from marketloom.operators.ranking import first_per_group, has_oversized_group, number_rows
-from marketloom.runtime import materialize
+from marketloom.runtime import materialize, spread
 
 CAPTURE = ("capture_date", "brand_key")
 SITE_DAY = ("snapshot_date", "brand_key")
@@ -93,7 +93,7 @@ def select_candidates(
         return first_match(((f"scan = {literal(scan)}", value) for scan, value in values.items()), otherwise)
 
     measures = ("y", "width", "height")
-    accepted = nodes.selectExpr(
+    accepted = spread(nodes, "node_id").selectExpr(
         f"* EXCEPT ({', '.join(measures)})", *(f"nanvl({name}, NULL) AS {name}" for name in measures)
     ).where(by_scan({scan: profile.accepts for scan, profile in profiles.items()}, otherwise="false"))
     sort_keys = {scan: f"cast(array({', '.join(profile.order)}) AS array<double>)" for scan, profile in profiles.items()}
@@ -162,7 +162,7 @@ def dedupe_snapshots(snapshots: DataFrame, rules: RuleBook) -> DataFrame:
         "coalesce(nanvl(confidence_score, NULL), 0) DESC",
         "banner_id",
     ]
-    keyed = snapshots.selectExpr(
+    keyed = spread(snapshots, "banner_id").selectExpr(
         "*", f"{clean_link('href', rules.terms('tracking'))} AS link", f"{without_query(trim('img_url'))} AS image_key"
     )
     split = has_oversized_group(snapshots, SITE_DAY)

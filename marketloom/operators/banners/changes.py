@@ -15,6 +15,7 @@ from marketloom.functions.text import squeeze, trim
 from marketloom.functions.urls import clean_link, without_query
 from marketloom.operators.banners.capture import SITE_DAY, UNRANKED
 from marketloom.operators.matching import match_in_order
+from marketloom.runtime import spread
 
 IDENTITIES = ("link", "signature", "name_image", "name", "subtitle", "image")
 KINDS = ("added", "removed", "changed")
@@ -154,7 +155,8 @@ def _comparable(snapshots: DataFrame, rules: RuleBook, pairs: Sequence[tuple[dat
     dates = ", ".join(map(literal, sorted({day for pair in pairs for day in pair}))) or "NULL"
     as_null = {"string": "nullif({0}, '')", "double": "nanvl({0}, NULL)"}
     return (
-        snapshots.where(f"snapshot_date IN ({dates})")
+        spread(snapshots, "banner_id")
+        .where(f"snapshot_date IN ({dates})")
         .selectExpr("* EXCEPT (href)", f"{clean_link('href', rules.terms('tracking'))} AS href")
         .selectExpr(
             "banner_id",

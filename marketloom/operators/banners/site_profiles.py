@@ -65,7 +65,7 @@ def extract_heroes(
     allowed = _by_profile({name: is_in("scan", profile.fallback_scans) for name, profile in profiles.items()})
     candidates = stack(
         _carousel_slides(_home_pages(pages, profiled), rules, profiles).select(*_CANDIDATE, *_MARKS),
-        select_candidates(profiled.where(allowed), rules, split).select(*_CANDIDATE, *_MARKS),
+        select_candidates(computed_once(profiled, "profile").where(allowed), rules, split).select(*_CANDIDATE, *_MARKS),
     )
     scans = [CAROUSEL, "slider", "broad", "generic", "section"]
     wanted = _by_profile({name: str(profile.wanted) for name, profile in profiles.items()})

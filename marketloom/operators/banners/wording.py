@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from marketloom.functions.expressions import is_in, named
@@ -12,6 +14,7 @@ from marketloom.operators.ranking import top_per_group
 LANDING_TEXTS = ("landing_title", "landing_subtitle", "landing_summary")
 KEYWORD = "[A-Za-z][A-Za-z0-9'/&-]{2,}|[가-힣]{2,}"
 
+MOST_USED = ("uses DESC", "keyword")
 KEYWORDS_PER_SITE = 6
 MARKET_POOL, MARKET_KEYWORDS = 40, 14
 MAX_THEMES = 6
@@ -19,25 +22,29 @@ MAX_THEMES = 6
 
 def rank_keywords(snapshots: DataFrame, rules: RuleBook) -> DataFrame:
     """Each day's most used words per site and, without the generic ones among its leaders, for the whole market."""
-    ranking, order = ["snapshot_date", "scope", "brand_key"], ["uses DESC", "keyword"]
+    ranking = ["snapshot_date", "scope", "brand_key"]
     uses = (
-        snapshots.selectExpr("snapshot_date", "brand_key", f"explode({extract_all(join_texts(*LANDING_TEXTS, 'title'), KEYWORD)}) AS word")
-        .selectExpr("snapshot_date", "brand_key", "upper(trim(TRAILING '-/' FROM word)) AS keyword")
+        _words(snapshots, [*LANDING_TEXTS, "title"], keep=["snapshot_date", "brand_key"])
         .selectExpr("snapshot_date", "stack(2, 'brand', brand_key, 'market', '') AS (scope, brand_key)", "keyword")
-        .groupBy(*ranking, "keyword")
-        .agg(*named(uses=f"count_if(length(keyword) >= 2 AND NOT {is_in('lower(keyword)', rules.terms('banner_stop'))})"))
-        .where("uses > 0")
+        .transform(_count_keywords, ranking, rules)
     )
-    leaders = top_per_group(uses, ranking, order, MARKET_POOL, "_pool_place").where(
+    leaders = top_per_group(uses, ranking, MOST_USED, MARKET_POOL, "_pool_place").where(
         f"scope = 'brand' OR NOT {is_in('keyword', rules.terms('keyword_exclude'))}"
     )
     return (
-        top_per_group(leaders, ranking, order, MARKET_KEYWORDS)
+        top_per_group(leaders, ranking, MOST_USED, MARKET_KEYWORDS)
         .where(f"scope = 'market' OR place <= {KEYWORDS_PER_SITE}")
         .select(*ranking, "place", "keyword", "uses")
     )
 
 
+def rank_page_keywords(landing_pages: DataFrame, rules: RuleBook, k: int = 6) -> DataFrame:
+    """The most used words in the title, subtitle and summary of each landing page."""
+    words = _words(landing_pages, ["title", "subtitle", "summary"], keep=["page_id"])
+    ranked = top_per_group(_count_keywords(words, ["page_id"], rules), ["page_id"], MOST_USED, k)
+    return ranked.select("page_id", "place", "keyword", "uses")
+
+
 def with_themes(snapshots: DataFrame, rules: RuleBook, picture_text: str | None = None) -> DataFrame:
     """Add every banner's ``themes`` and its one ``landing_category``.
 
@@ -52,3 +59,13 @@ def with_themes(snapshots: DataFrame, rules: RuleBook, picture_text: str | None
         f"slice({all_labels(rules['theme'], '_everything')}, 1, {MAX_THEMES}) AS themes",
         f"{category} AS landing_category",
     )
+
+
+def _words(df: DataFrame, texts: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    found = df.selectExpr(*keep, f"explode({extract_all(join_texts(*texts), KEYWORD)}) AS word")
+    return found.selectExpr(*keep, "upper(trim(TRAILING '-/' FROM word)) AS keyword")
+
+
+def _count_keywords(words: DataFrame, keys: Sequence[str], rules: RuleBook) -> DataFrame:
+    counts = f"length(keyword) >= 2 AND NOT {is_in('lower(keyword)', rules.terms('banner_stop'))}"
+    return words.groupBy(*keys, "keyword").agg(*named(uses=f"count_if({counts})")).where("uses > 0")

@@ -8,7 +8,7 @@ The matrix has one row per ``row_id``, with the parallel arrays ``terms`` and ``
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,7 @@ from marketloom.runtime import materialize, ship_with_tasks
 # With eight topics, the factors of this many terms take 16 MB.
 MAX_BROADCAST_TERMS = 250_000
 
+_STARTING_TERMS = 256
 _SWEEPS = 20
 # Sums of multiples of this step are exact, so they do not depend on the order in which tasks add them.
 _STEP = 2.0**-22
@@ -42,19 +43,21 @@ def factorize(
     terms: DataFrame,
     rank: int,
     max_iterations: int = 400,
-    tolerance: float = 5e-3,
+    tolerance: float = 1e-2,
     max_broadcast_terms: int = MAX_BROADCAST_TERMS,
 ) -> Factorization:
     """Iterate until the explained squared sum grows by less than the share ``tolerance``.
 
-    While the distinct ``terms`` are few enough, their factors are broadcast and an iteration is one scan of
-    ``matrix``. Beyond that both sides stay tables and an iteration is two joins. Pass materialised inputs.
+    ``terms`` has each distinct ``term`` and the number of ``rows`` that hold it. While they are few enough, their
+    factors are broadcast and an iteration is one scan of ``matrix``. Beyond that both sides stay tables and an
+    iteration is two joins. Pass materialised inputs.
     """
+    start = _starting_factors(matrix, terms, rank)
     vocabulary = terms.select("term").limit(max_broadcast_terms + 1).toArrow()["term"].combine_chunks().sort()
     if len(vocabulary) <= max_broadcast_terms:
-        fit = _BroadcastFit(matrix, vocabulary, rank)
+        fit = _BroadcastFit(matrix, vocabulary, start, rank)
     else:
-        fit = _JoinedFit(matrix, terms, rank)
+        fit = _JoinedFit(matrix, start, rank)
     explained = 0.0
     for _ in range(max_iterations):
         before, explained = explained, fit.improve()
@@ -76,19 +79,16 @@ def solve_non_negative(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
 class _BroadcastFit:
     """Row factors are worked out inside the scan and never stored; only sums per term leave the tasks."""
 
-    def __init__(self, matrix: DataFrame, vocabulary: pa.Array, rank: int) -> None:
+    def __init__(self, matrix: DataFrame, vocabulary: pa.Array, start: pa.RecordBatch, rank: int) -> None:
         self.matrix, self.vocabulary, self.rank = matrix.select("row_id", "terms", "values"), vocabulary, rank
-        # Dealing the terms out in turn starts the factors off as unlike as they can be.
-        self.factors = _unit_columns(np.eye(rank)[np.arange(len(vocabulary)) % rank])
+        self.factors = np.zeros((len(vocabulary), rank))
+        self.factors[pc.index_in(start["term"], vocabulary).to_numpy()] = _as_matrix(start["factors"], rank)
 
     def improve(self) -> float:
         model = self._broadcast()
-        partial_sums = self.matrix.mapInArrow(lambda batches: _sum_batches(batches, model), "position int, sums array<double>")
-        total = f"array({', '.join(f'sum(sums[{factor}])' for factor in range(self.rank))})"
-        summed = partial_sums.groupBy("position").agg(*named(sums=total)).toArrow()
+        shape = (len(self.vocabulary) + self.rank, self.rank)
+        sums = _sum_over_batches(self.matrix, shape, lambda batch: _products_and_gram(batch, *model.value))
         model.unpersist()
-        sums = np.zeros((len(self.vocabulary) + self.rank, self.rank))
-        sums[summed["position"].to_numpy()] = _as_matrix(summed["sums"].combine_chunks(), self.rank)
         products, gram = sums[: -self.rank], sums[-self.rank :]
         factors = solve_non_negative(products, gram)
         self.factors = _unit_columns(factors)
@@ -115,11 +115,10 @@ class _BroadcastFit:
 class _JoinedFit:
     """Both sides are tables, and only their Gram matrices are collected."""
 
-    def __init__(self, matrix: DataFrame, terms: DataFrame, rank: int) -> None:
+    def __init__(self, matrix: DataFrame, start: pa.RecordBatch, rank: int) -> None:
         self.matrix, self.rank = matrix, rank
         self.cells = matrix.selectExpr("row_id", "inline(arrays_zip(terms, values)) AS (term, value)")
-        dealt = f"transform(sequence(0, {rank - 1}), factor -> double(factor = pmod(xxhash64(term), {rank})))"
-        self.terms = terms.selectExpr("term", f"{dealt} AS factors")
+        self.terms = matrix.sparkSession.createDataFrame(pa.table(start))
 
     def improve(self) -> float:
         rows = self._fit_side("row_id", to=self.terms, shared_key="term")
@@ -151,39 +150,71 @@ class _JoinedFit:
 
 
 class _Cells:
-    """The stored cells of a batch of rows, as parallel arrays."""
+    """The cells that a batch of rows has under the terms of a vocabulary, as parallel arrays."""
 
     def __init__(self, batch: pa.RecordBatch, vocabulary: pa.Array) -> None:
         self.row_count = len(batch)
-        self.rows = pc.list_parent_indices(batch["terms"]).to_numpy()
-        self.terms = pc.index_in(batch["terms"].flatten(), vocabulary).to_numpy()
-        self.values = batch["values"].flatten().to_numpy()[:, None]
+        positions = pc.index_in(batch["terms"].flatten(), vocabulary)
+        self.terms = positions.drop_null().to_numpy()
+        self.rows = pc.list_parent_indices(batch["terms"]).filter(positions.is_valid()).to_numpy()
+        self.values = batch["values"].flatten().filter(positions.is_valid()).to_numpy()[:, None]
 
     def fit_rows(self, term_factors: np.ndarray) -> np.ndarray:
         products = _sum_by(self.rows, self.values * term_factors[self.terms], self.row_count)
         return _stepped(solve_non_negative(products, np.einsum("ij,ik->jk", term_factors, term_factors)))
 
 
-def _sum_batches(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    """One task's share of each term's products with the row factors, followed by the rows of their Gram matrix."""
-    vocabulary, term_factors = model.value
-    terms, rank = term_factors.shape
-    sums = np.zeros((terms + rank, rank))
-    for batch in batches:
-        cells = _Cells(batch, vocabulary)
-        weights = cells.fit_rows(term_factors)
-        sums[:terms] += _sum_by(cells.terms, _stepped(cells.values * weights[cells.rows]), terms)
-        sums[terms:] += _stepped(weights[:, :, None] * weights[:, None, :]).sum(axis=0)
-    touched = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch({"position": pa.array(touched, pa.int32()), "sums": _as_lists(sums[touched])})
+def _starting_factors(matrix: DataFrame, terms: DataFrame, rank: int) -> pa.RecordBatch:
+    """Factors for the most common terms: the heavier sign of each leading singular vector of their columns.
+
+    This start, after Boutsidis and Gallopoulos (2008), is so near a good fit that a few iterations suffice.
+    """
+    common = terms.orderBy(F.desc("rows"), "term").limit(_STARTING_TERMS).toArrow()["term"].combine_chunks()
+
+    def gram(batch: pa.RecordBatch) -> np.ndarray:
+        cells = _Cells(batch, common)
+        dense = np.zeros((len(batch), len(common)))
+        dense[cells.rows, cells.terms] = _stepped(cells.values[:, 0], _STEP**0.5)
+        return dense.T @ dense
+
+    _, vectors = np.linalg.eigh(_sum_over_batches(matrix, (len(common), len(common)), gram))
+    leading = np.pad(vectors[:, ::-1], ((0, 0), (0, rank)))[:, :rank]
+    positive, negative = np.maximum(leading, 0), np.maximum(-leading, 0)
+    heavier = np.where(np.linalg.norm(positive, axis=0) >= np.linalg.norm(negative, axis=0), positive, negative)
+    return pa.record_batch({"term": common, "factors": _as_lists(_unit_columns(heavier))})
+
+
+def _products_and_gram(batch: pa.RecordBatch, vocabulary: pa.Array, term_factors: np.ndarray) -> np.ndarray:
+    """Each term's products with the best row factors of a batch, followed by the rows of their Gram matrix."""
+    cells = _Cells(batch, vocabulary)
+    weights = cells.fit_rows(term_factors)
+    products = _sum_by(cells.terms, _stepped(cells.values * weights[cells.rows]), len(vocabulary))
+    return np.vstack([products, _stepped(weights[:, :, None] * weights[:, None, :]).sum(axis=0)])
+
+
+def _sum_over_batches(
+    matrix: DataFrame, shape: tuple[int, int], summand: Callable[[pa.RecordBatch], np.ndarray]
+) -> np.ndarray:
+    """Add up a matrix of bounded ``shape`` per batch: first within each task, then across tasks by Spark."""
+
+    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(summand, batches), np.zeros(shape)).ravel()
+        touched = np.flatnonzero(total)
+        yield pa.record_batch({"position": touched, "part": total[touched]})
+
+    parts = matrix.select("terms", "values").mapInArrow(sum_in_task, "position bigint, part double")
+    summed = parts.groupBy("position").agg(*named(total="sum(part)")).toArrow()
+    sums = np.zeros(shape)
+    sums.flat[summed["position"].to_numpy()] = summed["total"].to_numpy()
+    return sums
 
 
 def _sum_by(index: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
     return np.stack([np.bincount(index, column, length) for column in values.T], axis=1)
 
 
-def _stepped(values: np.ndarray) -> np.ndarray:
-    return np.rint(values / _STEP) * _STEP
+def _stepped(values: np.ndarray, step: float = _STEP) -> np.ndarray:
+    return np.rint(values / step) * step
 
 
 def _unit_columns(factors: np.ndarray) -> np.ndarray:

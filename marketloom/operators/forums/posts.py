@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from marketloom.defaults import TIME_ZONE
 from marketloom.functions.dates import local_day, local_time, parse_date
-from marketloom.functions.expressions import any_of, columns, computed_once, first_match, is_in, literal, named
+from marketloom.functions.expressions import any_of, columns, computed_once, first_match, is_in, let, literal, named
 from marketloom.functions.rules import Rule, RuleBook, any_hit
 from marketloom.functions.text import extract, first_filled, join_texts, strip_markup, trim
 from marketloom.functions.urls import query_value, url_path, url_query
@@ -19,10 +20,15 @@ CAFE_ADDRESS = "https://cafe.example/"
 REJECTIONS = ("empty", "blocked_menu", "cafe_not_allowed", "brand_miss", "ambiguous_no_context", "dup")
 PREVIEW_LENGTH = 250
 
+# Two ways to tell that a search found the same post again.
+SAME_CONTENT = ("query_brand", "url", "title", "content")
+SAME_ARTICLE = ("query_brand", "cafe_id", "if(article_id = '', url, article_id)")
+
 IS_SEARCH_HIT = "platform = 'cafe'"
 
 _ARTICLE_PATH = "/cafes/([0-9]+)/articles/([0-9]+)"
 _MENU_PATH = "/cafes/([0-9]+)/menus/([0-9]+)"
+_NAMED_PATH = r"^/++(?!app(?:/|\z))([^/]+)(?:/+([0-9]+)(?:/|\z))?"
 
 
 def clean_posts(posts: DataFrame, time_zone: str = TIME_ZONE) -> DataFrame:
@@ -34,7 +40,7 @@ def clean_posts(posts: DataFrame, time_zone: str = TIME_ZONE) -> DataFrame:
     def plain(of_hit: str, of_post: str) -> str:
         return f"if({IS_SEARCH_HIT}, {strip_markup(of_hit)}, {trim(of_post)})"
 
-    says_nothing = " AND ".join(f"{strip_markup(name)} = ''" for name in ("title", "snippet", "community_name"))
+    says_nothing = f"forall(array(community_name, title, snippet), text -> {strip_markup('text')} = '')"
     listed_day = local_time(parse_date("_post_date"), time_zone)
     cleaned = columns(
         title=plain("if(article_title != '', article_title, title)", "title"),
@@ -60,28 +66,27 @@ def with_link_keys(posts: DataFrame, cafe_address: str = CAFE_ADDRESS) -> DataFr
     def secure(link: str) -> str:
         return f"replace({trim(link)}, 'http://', 'https://')"
 
-    of_link, of_community = _link_keys("url", cafe_address), _link_keys("_home", cafe_address)
-    parts = [f"{part(url)} AS {url}_{name}" for url in ("url", "_home") for name, part in (("path", url_path), ("query", url_query))]
+    of_community = f"({_link_keys(secure('community_url'), cafe_address)}).cafe_id"
     return (
-        posts.selectExpr("*", f"{secure('link')} AS url", f"{secure('community_url')} AS _home")
-        .selectExpr("*", *parts)
-        .select(*posts.columns, "url", *named(**of_link, community=of_community["cafe_id"]))
-        .withColumns(columns(community="if(community = '', cafe_id, community)"))
+        posts.selectExpr("*", f"{secure('link')} AS url")
+        .selectExpr("*", f"{_link_keys('url', cafe_address)} AS _keys")
+        .selectExpr("* EXCEPT (_keys)", "_keys.*", f"{first_filled(of_community, '_keys.cafe_id')} AS community")
     )
 
 
-def screen_posts(posts: DataFrame, rules: RuleBook, oldest_day: date | None = None) -> DataFrame:
+def screen_posts(
+    posts: DataFrame, rules: RuleBook, oldest_day: date | None = None, same_hit: Sequence[str] = SAME_CONTENT
+) -> DataFrame:
     """Clean the posts and give each the first ``reason`` against it that can be seen from the post alone, else 'ok'.
 
-    Search hits that pass get a ``fingerprint`` of their content, by which repeats are found afterwards.
-    With ``oldest_day``, earlier posts are 'too_old'.
+    Search hits that pass get a ``fingerprint`` of the columns ``same_hit``, by which repeats are found afterwards.
+    With ``oldest_day``, earlier posts are 'too_old'. An ambiguous brand needs a word of the rule set 'context', or
+    one of its own in the optional set 'brand_context'.
     """
-    names_its_brand = first_match(
-        ((f"query_brand = {literal(brand)}", any_hit(aliases, "_text")) for brand, aliases in rules.by_label("brand").items()),
-        otherwise="false",
-    )
+    names_its_brand = _hits_for_query_brand(rules, "brand")
     is_blocked = f"{_listed(rules['block_menu'], 'menu_id')} OR {_listed(rules['block_article'], 'article_id')}"
-    lacks_context = f"{is_in('query_brand', rules.terms('ambiguous'))} AND NOT {any_hit(rules['context'], '_text')}"
+    has_context = any_of([any_hit(rules["context"], "_text"), _hits_for_query_brand(rules, "brand_context")])
+    lacks_context = f"{is_in('query_brand', rules.terms('ambiguous'))} AND NOT {has_context}"
     if_recent = f"if(day < {literal(oldest_day)}, 'too_old', 'ok')"
     reason = f"""CASE
         WHEN NOT {IS_SEARCH_HIT} THEN if(posted_at IS NULL, 'undated', {if_recent})
@@ -91,7 +96,7 @@ def screen_posts(posts: DataFrame, rules: RuleBook, oldest_day: date | None = No
         WHEN NOT {names_its_brand} THEN 'brand_miss'
         WHEN {lacks_context} THEN 'ambiguous_no_context'
         ELSE {if_recent} END"""
-    fingerprint = "unhex(sha2(to_json(array(query_brand, url, title, content)), 256))"
+    fingerprint = f"unhex(sha2(to_json(array({', '.join(same_hit)})), 256))"
     return (
         with_link_keys(clean_posts(posts))
         .selectExpr("*", f"lower({join_texts('title', 'content', 'community_name')}) AS _text")
@@ -149,24 +154,30 @@ def count_funnel(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _link_keys(url: str, cafe_address: str) -> dict[str, str]:
-    path, query = f"{url}_path", f"{url}_query"
-    numbered_cafe = first_filled(query_value(query, "clubid"), extract(path, _ARTICLE_PATH), extract(path, _MENU_PATH))
-    cafe_name = extract(path, "^/+([^/]+)")
-    has_cafe_name = f"startswith({url}, {literal(cafe_address)}) AND {cafe_name} != 'app'"
-    article_after_name = extract(path, r"^/+[^/]+/+([0-9]+)(?:/|\z)")
-    return {
-        "cafe_id": first_filled(numbered_cafe, f"if({has_cafe_name}, lower({cafe_name}), '')"),
-        "article_id": first_filled(
-            query_value(query, "articleid"),
-            extract(path, _ARTICLE_PATH, 2),
-            f"if({has_cafe_name} AND {numbered_cafe} = '', {article_after_name}, '')",
-        ),
-        "menu_id": first_filled(query_value(query, "menuid"), extract(path, _MENU_PATH, 2)),
-    }
-
-
-def _listed(rules: tuple[Rule, ...], number: str) -> str:
-    return any_of(
-        f"(cafe_id = {literal(rule.term)} AND {number} = {literal(rule.and_term)})" for rule in rules if rule.and_term is not None
-    )
+def _link_keys(url: str, cafe_address: str) -> str:
+    """A struct of ids: from the query, else from a numbered path, else from a path that starts with a cafe's name."""
+
+    def keys(link: str) -> str:
+        path, query = f"{link}.path", f"{link}.query"
+        number = first_filled(query_value(query, "clubid"), extract(path, _ARTICLE_PATH), extract(path, _MENU_PATH))
+        name = f"if({link}.on_cafe_site, lower({extract(path, _NAMED_PATH)}), '')"
+        after_name = f"if({link}.on_cafe_site AND {number} = '', {extract(path, _NAMED_PATH, 2)}, '')"
+        return f"""struct(
+            {first_filled(number, name)} AS cafe_id,
+            {first_filled(query_value(query, 'articleid'), extract(path, _ARTICLE_PATH, 2), after_name)} AS article_id,
+            {first_filled(query_value(query, 'menuid'), extract(path, _MENU_PATH, 2))} AS menu_id)"""
+
+    def parts(address: str) -> str:
+        on_cafe_site = f"startswith({address}, {literal(cafe_address)})"
+        return f"struct({url_path(address)} AS path, {url_query(address)} AS query, {on_cafe_site} AS on_cafe_site)"
+
+    return let(let(url, parts), keys)
+
+
+def _hits_for_query_brand(rules: RuleBook, rule_set: str) -> str:
+    by_brand = rules.by_label(rule_set).items()
+    return first_match(((f"query_brand = {literal(brand)}", any_hit(own, "_text")) for brand, own in by_brand), "false")
+
+
+def _listed(rules: Iterable[Rule], number: str) -> str:
+    return any_of(f"(cafe_id = {literal(rule.term)} AND {number} <=> {literal(rule.and_term)})" for rule in rules)

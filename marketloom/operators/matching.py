@@ -109,26 +109,23 @@ def _match_within_tasks(rows: DataFrame, total_rows: int) -> DataFrame:
 
 
 def _match_bucket(rows: pa.Table) -> pa.Table:
+    """Line the right rows up queue by queue, and let each left row take from the heads of its queues."""
     order = np.lexsort((rows["id"].to_numpy(), rows["rank"].to_numpy()))
     is_right = rows["is_right"].to_numpy()[order]
     lefts, rights = order[~is_right], order[is_right]
+    queues = _number_queues(rows)
+    levels = queues.shape[1]
 
-    # Number the queues, then line the right rows up queue by queue.
-    identities = rows["identities"].combine_chunks().flatten().dictionary_encode()
-    codes = identities.indices.fill_null(-1).to_numpy().astype(np.int64).reshape(len(rows), -1)
-    levels = codes.shape[1]
-    groups = rows["group"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
-    queues = np.where(codes < 0, -1, (groups[:, None] * len(identities.dictionary) + codes) * levels + np.arange(levels))
     line_order = np.argsort(queues[rights].ravel(), kind="stable")
-    line_queues = queues[rights].ravel()[line_order]
-    line = np.repeat(rights, levels)[line_order].tolist()
-    starts = np.searchsorted(line_queues, queues[lefts], "left")
-    ends = np.where(queues[lefts] < 0, 0, np.searchsorted(line_queues, queues[lefts], "right"))
-
-    heads, used = list(range(len(line) + 1)), bytearray(len(rows))
-
-    def take_first_unused(own_starts: list[int], own_ends: list[int]) -> tuple[int | None, int | None]:
-        for level, (start, end) in enumerate(zip(own_starts, own_ends)):
+    lined_up, wanted = queues[rights].ravel()[line_order], queues[lefts].ravel()
+    line = memoryview(np.repeat(rights, levels)[line_order])
+    starts = memoryview(np.searchsorted(lined_up, wanted, "left"))
+    ends = memoryview(np.where(wanted < 0, 0, np.searchsorted(lined_up, wanted, "right")))
+    heads, used = memoryview(np.arange(len(line) + 1)), bytearray(len(rows))
+
+    def take_first_unused(turn: int) -> tuple[int | None, int | None]:
+        for level in range(levels):
+            start, end = starts[turn * levels + level], ends[turn * levels + level]
             while heads[start] < end:
                 right = line[heads[start]]
                 heads[start] += 1
@@ -137,16 +134,26 @@ def _match_bucket(rows: pa.Table) -> pa.Table:
                     return right, level
         return None, None
 
-    taken = list(map(take_first_unused, starts.tolist(), ends.tolist()))
+    taken = list(map(take_first_unused, range(len(lefts))))
     leftovers = [right for right in rights.tolist() if not used[right]]
     padding = [None] * len(leftovers)
+    payloads = rows["payload"].combine_chunks()
     return pa.table(
         {
-            "left": rows["payload"].take(pa.array(lefts.tolist() + padding, pa.int64())),
-            "right": rows["payload"].take(pa.array([right for right, _ in taken] + leftovers, pa.int64())),
+            "left": payloads.take(pa.array(lefts.tolist() + padding, pa.int64())),
+            "right": payloads.take(pa.array([right for right, _ in taken] + leftovers, pa.int64())),
             "level": pa.array([level for _, level in taken] + padding, pa.int32()),
         }
     )
 
 
+def _number_queues(rows: pa.Table) -> np.ndarray:
+    """For each row and level, a number shared by exactly the rows of its group with that identity; -1 for none."""
+    identities = rows["identities"].combine_chunks().flatten().dictionary_encode()
+    codes = identities.indices.fill_null(-1).to_numpy().astype(np.int64).reshape(len(rows), -1)
+    groups = rows["group"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    levels = codes.shape[1]
+    return np.where(codes < 0, -1, (groups[:, None] * len(identities.dictionary) + codes) * levels + np.arange(levels))
+
+
 ship_with_tasks(__name__)

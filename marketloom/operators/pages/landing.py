@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import make_date
-from marketloom.functions.expressions import first_match
+from marketloom.functions.expressions import first_match, let
 from marketloom.functions.html import Pick, Selector, meta_content, pick_from_html
 from marketloom.functions.rules import RuleBook
-from marketloom.functions.text import contains_any, extract, matches, squeeze, strip_tags
+from marketloom.functions.text import contains_any, extract, matches, squeeze, strip_tags, substitute
 from marketloom.functions.titles import MIN_TITLE_LENGTH, choose_title
 
 LANDING_PICKS = {
@@ -70,21 +70,19 @@ def with_landing_texts(pages: DataFrame, rules: RuleBook, picks: Mapping[str, Pi
 
 def with_promo_period(pages: DataFrame) -> DataFrame:
     """Add ``plan_start``, ``plan_end`` and the ``form`` in which the page writes them, 0 if it does not."""
-    form = first_match(((matches("_text", pattern), str(number)) for number, pattern in enumerate(PERIOD_FORMS, 1)), "0")
 
-    def group(text: str, index: int) -> str:
-        found = ((f"form = {number}", extract(text, pattern, index)) for number, pattern in enumerate(PERIOD_FORMS, 1))
-        return first_match(found, "NULL")
+    def parts(number: int, pattern: str) -> str:
+        return f"split({substitute(extract('_text', pattern, 0), pattern, f'{number} $1 $2 $3 $4 $5 $6')}, ' ')"
 
-    year, month, day, end_year, end_month, end_day = (group("_period", index) for index in range(1, 7))
-    end_year = f"coalesce(nullif({end_year}, ''), {year})"
+    def period(found: str) -> str:
+        form, year, month, day, end_year, end_month, end_day = (f"get({found}, {index})" for index in range(7))
+        end = make_date(f"if({end_year} = '', {year}, {end_year})", end_month, end_day)
+        return f"struct(int({form}) AS form, {make_date(year, month, day)} AS plan_start, {end} AS plan_end)"
+
+    forms = ((matches("_text", pattern), parts(number, pattern)) for number, pattern in enumerate(PERIOD_FORMS, 1))
+    first_form = first_match(forms, otherwise="array('0')")
     return (
         pages.selectExpr("*", f"{squeeze(strip_tags('html'))} AS _text")
-        .selectExpr("*", f"{form} AS form")
-        .selectExpr("* EXCEPT (_text)", f"{group('_text', 0)} AS _period")
-        .selectExpr(
-            "* EXCEPT (_period)",
-            f"{make_date(year, month, day)} AS plan_start",
-            f"{make_date(end_year, end_month, end_day)} AS plan_end",
-        )
+        .selectExpr("* EXCEPT (_text)", f"{let(first_form, period)} AS _period")
+        .selectExpr("* EXCEPT (_period)", "_period.*")
     )

@@ -13,10 +13,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.expressions import array_of, columns, named, structs_of
+from marketloom.functions.expressions import array_of, columns, first_match, named, structs_of
 
 MODE_DAYS = {"daily": 1, "weekly": 7}
 REPORT = ("day", "mode")
+PERIOD_DAYS = first_match(((f"mode = '{mode}'", str(days)) for mode, days in MODE_DAYS.items()), "NULL")
 WEEK_SHIFT = 7
 # 52 weeks, so that the year-ago period has the same weekdays.
 YEAR_SHIFT = 364
@@ -58,14 +59,13 @@ def compare_periods(
     days: DataFrame,
     keys: Sequence[str],
     metrics: Sequence[str],
-    year_shift: int | None = YEAR_SHIFT,
+    year_shift: int = YEAR_SHIFT,
 ) -> DataFrame:
     """Sum ``metrics`` per report day, mode and keys, beside their ``previous_`` and ``year_ago_`` sums.
 
-    A key appears when it has rows in any of the periods, and is 0 in the others. Without ``year_shift``
-    the year-ago period is left out.
+    A key appears when it has rows in any of the periods, and is 0 in the others.
     """
-    shifts = {"": 0, "previous_": WEEK_SHIFT} | ({} if year_shift is None else {"year_ago_": year_shift})
+    shifts = {"": 0, "previous_": WEEK_SHIFT, "year_ago_": year_shift}
     sums = {
         prefix + metric: f"coalesce(sum(if(_period = '{prefix}', {metric}, NULL)), 0)"
         for prefix in shifts

@@ -17,7 +17,7 @@ from marketloom.runtime import materialize
 
 # The most rows of one group that a single task is asked to handle; larger groups are split.
 MAX_GROUP_ROWS_SETTING = "spark.marketloom.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 500_000
+DEFAULT_MAX_GROUP_ROWS = 200_000
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, name: str = "place") -> DataFrame:

@@ -64,7 +64,7 @@ def _unit_vectors(reviews: DataFrame, embedding_size: int) -> DataFrame:
 def _fit(points: DataFrame, size: int, clusters: int) -> KMeansModel:
     """Fit k-means so that the result depends on the rows alone, not on how files or tasks happen to hold them."""
     arranged = points.repartition(math.ceil(size / _VECTORS_PER_TASK), "row_id").sortWithinPartitions("row_id")
-    estimator = KMeans(k=clusters, seed=SEED, maxIter=100, tol=2e-3, predictionCol="cluster")
+    estimator = KMeans(k=clusters, seed=SEED, maxIter=100, tol=0.01, predictionCol="cluster")
     model = estimator.fit(arranged.select("features"))
     if len(model.clusterCenters()) < clusters:
         # Many copies of a few vectors can hide the rare ones from the usual two seeding steps.

@@ -73,7 +73,7 @@ def find_topics(tokenized: DataFrame, topics: int = 8, words: int = 8) -> Groupi
             "row_id", "day", "coalesce(cells.token, array()) AS terms", "coalesce(cells.weight, array()) AS values"
         )
     )
-    fitted = factorize(matrix, corpus.vocabulary.selectExpr("token AS term"), topics)
+    fitted = factorize(matrix, corpus.vocabulary.selectExpr("token AS term", "df AS rows"), topics)
 
     term_weights = fitted.terms.selectExpr("term", "posexplode(factors) AS (topic, weight)")
     heaviest = top_per_group(term_weights, ["topic"], ["weight DESC", "term"], words)

@@ -24,6 +24,23 @@ def daily_totals(sessions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def overstated_revenue(sessions: DataFrame, corrected_sessions: DataFrame) -> DataFrame:
+    """Each day's revenue as reported and without repeated purchase events, and how many sessions differ."""
+    corrected = corrected_sessions.selectExpr("session_key", "revenue AS corrected")
+    return (
+        sessions.join(corrected, "session_key")
+        .groupBy("day")
+        .agg(
+            *named(
+                revenue=money("sum(revenue)"),
+                corrected_revenue=money("sum(corrected)"),
+                overstated_by=money("sum(revenue - corrected)"),
+                affected_sessions="count_if(revenue != corrected)",
+            )
+        )
+    )
+
+
 def signups_per_period(events: DataFrame, event_names: Sequence[str] = SIGNUP_EVENTS) -> DataFrame:
     """Per period, the distinct visitors of each sign-up event added up; a visitor with both counts twice."""
     visitor_days = (

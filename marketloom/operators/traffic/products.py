@@ -7,17 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.expressions import array_of, is_in, named, structs_of
+from marketloom.functions.expressions import is_in, named
 from marketloom.functions.numbers import money
-from marketloom.functions.rules import RuleBook
 from marketloom.functions.text import substitute, trim
-from marketloom.operators.combining import stack
 from marketloom.operators.periods import (
     MODE_DAYS,
+    PERIOD_DAYS,
     REPORT,
-    compare_periods,
+    WEEK_SHIFT,
     into_periods,
-    into_trailing_days,
     on_days,
     trailing_series,
 )
@@ -32,7 +30,6 @@ SKU_LABELS = ("sku", "itemid", "item_id")
 IMAGE_SHEET_POSITIONS = {"sku": 3, "image_url": 5}
 
 SERIES_DAYS = MODE_DAYS["weekly"]
-CATEGORY_LOOKBACK_DAYS = 30
 
 
 def clean_sku(item_id: str) -> str:
@@ -90,31 +87,22 @@ def image_links(sheets: DataFrame, max_header_row: int = 50) -> DataFrame:
 def choose_best_sellers(items: DataFrame, links: DataFrame, days: DataFrame, pool: int = 50, k: int = 5) -> DataFrame:
     """Per report, ``k`` named products among the ``pool`` that sold most, those with a picture first."""
     by_sales = ["quantity DESC", "sku", "item_name"]
-    sold = (
-        on_days(into_periods(items.where("quantity != 0")), days)
-        .groupBy(*REPORT, "sku", "item_name", "named")
-        .agg(*named(quantity="sum(quantity)"))
-        .where("quantity > 0")
-    )
+    sold = on_days(_units_per_period(items), days).where("quantity > 0")
     candidates = top_per_group(sold, REPORT, by_sales, pool, "_pool_place").where("named").join(links, "sku", "left")
     return top_per_group(candidates, REPORT, ["image_url IS NULL", "_pool_place"], k)
 
 
 def rank_best_sellers(items: DataFrame, links: DataFrame, days: DataFrame, pool: int = 50, k: int = 5) -> DataFrame:
     """The best sellers with their views and their daily sales of the last week, both under all their names."""
-    chosen = choose_best_sellers(items, links, days, pool, k)
     shown = [*REPORT, "place", "sku", "item_name", "quantity", "image_url"]
-    wanted_days = chosen.selectExpr(*shown, f"explode(sequence(0, {SERIES_DAYS - 1})) AS age").selectExpr(
-        "*", "date_sub(day, age) AS item_day"
-    )
-    history = items.groupBy("sku", *named(item_day="day")).agg(*named(sold="sum(quantity)", viewed="sum(views)"))
+    chosen = choose_best_sellers(items, links, days, pool, k).select(*shown)
     return (
-        wanted_days.join(history, ["sku", "item_day"], "left")
+        _with_daily_totals(chosen, items, ages=f"sequence(0, {SERIES_DAYS - 1})")
         .groupBy(*shown)
         .agg(
             *named(
-                views="coalesce(sum(if(mode = 'weekly' OR age = 0, viewed, 0)), 0)",
-                trend=trailing_series("coalesce(sold, 0)", SERIES_DAYS),
+                views=f"sum(if(age < {PERIOD_DAYS}, day_views, 0))",
+                trend=trailing_series("day_quantity", SERIES_DAYS),
             )
         )
         .select(*REPORT, "place", "sku", "item_name", "quantity", "views", "image_url", "trend")
@@ -126,27 +114,36 @@ def rank_rising_products(
 ) -> DataFrame:
     """Products that sold last week and sell more now, ranked by their gain in each of the metrics ``bases``.
 
-    Best sellers are left out, because they are reported already.
+    Best sellers are left out, because they are reported already. Sales are sparse, so the candidates are found from
+    them alone, and only their views and revenue are looked up.
     """
     product = [*REPORT, "sku"]
-    # Only what was ever sold can qualify, which is a small part of what is viewed.
-    of_sold_products = items.join(items.where("quantity > 0").select("sku").distinct(), "sku", "left_semi")
-    under_all_names = compare_periods(
-        into_periods(of_sold_products.select("day", "sku", *ITEM_METRICS)), days, ["sku"], ITEM_METRICS, year_shift=None
-    )
-    under_one_name = (
-        on_days(into_periods(items.where("named AND quantity != 0")), days)
-        .groupBy(*product, "item_name")
-        .agg(*named(quantity="sum(quantity)"))
+    sold = _units_per_period(items)
+    sold_before = (
+        sold.groupBy(*named(day=f"date_add(day, {WEEK_SHIFT})"), "mode", "sku")
+        .agg(*named(previous_quantity="sum(quantity)"))
+        .where("previous_quantity > 0")
     )
-    gains = ", ".join(f"'{metric}', {money(f'{metric} - previous_{metric}')}" for metric in bases)
     candidates = (
-        under_one_name.join(under_all_names.where("previous_quantity > 0").drop("quantity"), product)
+        on_days(sold.where("named AND quantity > 1"), days)
+        .join(sold_before, product)
         .where("quantity > previous_quantity")
         .join(F.broadcast(best_sellers.select(*product)), product, "left_anti")  # a few rows per report
+    )
+    both_periods = f"concat(sequence(0, {PERIOD_DAYS} - 1), sequence({WEEK_SHIFT}, {WEEK_SHIFT} + {PERIOD_DAYS} - 1))"
+    totals = {
+        prefix + metric: f"sum(if(age {side} {WEEK_SHIFT}, day_{metric}, 0))"
+        for prefix, side in (("", "<"), ("previous_", ">="))
+        for metric in ("views", "revenue")
+    }
+    gains = ", ".join(f"'{metric}', {money(f'{metric} - previous_{metric}')}" for metric in bases)
+    compared = (
+        _with_daily_totals(candidates, items, ages=both_periods)
+        .groupBy(*candidates.columns)
+        .agg(*named(**totals))
         .selectExpr("*", f"stack({len(bases)}, {gains}) AS (basis, gain)")
     )
-    return top_per_group(candidates, [*REPORT, "basis"], ["gain DESC", "sku", "item_name"], k).selectExpr(
+    return top_per_group(compared, [*REPORT, "basis"], ["gain DESC", "sku", "item_name"], k).selectExpr(
         *REPORT, "basis", "place", "sku", "item_name", "quantity", "views", f"{money('revenue')} AS revenue", "gain"
     )
 
@@ -160,51 +157,19 @@ def shown_without_image(shown: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def category_views(events: DataFrame, days: DataFrame, rules: RuleBook) -> DataFrame:
-    """Product page views per merchandising category on each of the seven days ending on each report day.
+def _units_per_period(items: DataFrame) -> DataFrame:
+    sales = into_periods(items.where("quantity != 0"))
+    return sales.groupBy(*REPORT, "sku", "item_name", "named").agg(*named(quantity="sum(quantity)"))
 
-    View events often lack categories, so an item takes the smallest that any event gave it in the last month.
-    """
-    entries = (
-        events.selectExpr(
-            "event_date AS day",
-            "event_name",
-            "inline(arrays_zip(items.item_id, items.item_category, items.item_category2, items.item_category3))"
-            " AS (item_id, level1, level2, level3)",
-        )
-        .where("item_id IS NOT NULL")
-        .groupBy("item_id", "day", "level1", "level2", "level3")
-        .agg(*named(views="count_if(event_name = 'view_item')"))
-    )
-    # Under 'SALE' the real categories sit one level lower.
-    upper, lower = trim("if(level1 = 'SALE', level2, level1)"), trim("if(level1 = 'SALE', level3, level2)")
-    pair = f"if(coalesce(level1, level2, level3) IS NULL, NULL, struct(upper({upper}) AS term, {lower} AS and_term))"
-    item_history = entries.groupBy("item_id", "day").agg(*named(views="sum(views)", pair=f"min({pair})"))
-
-    # An item has one row per calendar day, so this window stays small even for the most viewed item.
-    last_month = f"PARTITION BY item_id ORDER BY unix_date(day) RANGE {CATEGORY_LOOKBACK_DAYS} PRECEDING"
-    item_weeks = (
-        into_trailing_days(item_history.repartition("item_id"), SERIES_DAYS)
-        .where("views > 0 OR age = 0")
-        .groupBy("item_id", "day")
-        .agg(*named(series=trailing_series("views", SERIES_DAYS), pair="min(if(age = 0, pair, NULL))"))
-        .selectExpr("day", "series", f"min(pair) OVER ({last_month}) AS pair")
-    )
 
-    memberships = dict.fromkeys((rule.label, rule.term, rule.and_term) for rule in rules["taxonomy"])
-    taxonomy = structs_of(memberships, "label string, term string, and_term string")
-    labels = f"filter({taxonomy}, rule -> rule.term = pair.term AND rule.and_term = pair.and_term).label"
-    labelled = on_days(item_weeks, days).selectExpr("day", f"explode({labels}) AS label", "series")
-    always = days.selectExpr("day", f"explode({array_of(rules.by_label('taxonomy'))}) AS label")
-    sums = [f"coalesce(sum(series[{position}]), 0)" for position in range(SERIES_DAYS)]
+def _with_daily_totals(products: DataFrame, items: DataFrame, ages: str) -> DataFrame:
+    """Repeat each product for the days ``ages`` before its report day, with its totals of that day under all names."""
+    totals = items.groupBy("sku", *named(item_day="day")).agg(
+        *named(**{f"day_{metric}": f"sum({metric})" for metric in ITEM_METRICS})
+    )
     return (
-        stack(labelled, always)
-        .groupBy("day", "label")
-        .agg(
-            *named(
-                series=f"array({', '.join(sums)})",
-                last_views=sums[-1],
-                average_views=f"({' + '.join(sums)}) / {SERIES_DAYS}",
-            )
-        )
+        products.selectExpr("*", f"explode({ages}) AS age")
+        .selectExpr("*", "date_sub(day, age) AS item_day")
+        .join(totals, ["sku", "item_day"], "left")
+        .fillna(0, [f"day_{metric}" for metric in ITEM_METRICS])
     )

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from marketloom.functions.dates import DateRange
-from marketloom.functions.expressions import named
+from marketloom.functions.expressions import literal, named
 from marketloom.functions.numbers import array_total, money
+from marketloom.operators.ranking import first_per_group
 
 # For each acquisition field: its name in collected_traffic_source and in traffic_source.
 ACQUISITION = {
@@ -22,89 +23,84 @@ SESSION_COLUMNS = ("session_key", "user_pseudo_id", "day", *ACQUISITION, "events
 
 IS_PURCHASE = "event_name = 'purchase'"
 
-_LEAST = ("user_pseudo_id", "day", *(f"first_{name}" for name in ACQUISITION))
-_ADDED = ("events", "purchase_events", "item_revenue", "item_quantity", "event_revenue", "event_quantity")
+_TEXT_PARAMS = ("user_id", *ACQUISITION, *(f"utm_{name}" for name in ACQUISITION))
+_PURCHASE_AMOUNTS = {
+    "purchase_events": "1",
+    "item_revenue": array_total("items.item_revenue", "decimal(28,2)"),
+    "item_quantity": array_total("items.quantity", "bigint"),
+    "event_revenue": "ecommerce.purchase_revenue",
+    "event_quantity": "ecommerce.total_item_quantity",
+}
+# Only minima and sums, so that summaries of any parts of a session merge into the summary of the whole: in map
+# tasks before a shuffle, or across the batches of a stream.
+_SUMMARY = {
+    "user_pseudo_id": ("min", "user_pseudo_id"),
+    "day": ("min", "event_date"),
+    **{
+        f"first_{name}": ("min", f"if({name} IS NULL, NULL, struct(event_timestamp, event_id, {name} AS value))")
+        for name in ACQUISITION
+    },
+    "events": ("sum", "1"),
+    **{name: ("sum", name) for name in _PURCHASE_AMOUNTS},
+}
+_SUMMARY_OF_EVENTS = {name: f"{function}({value})" for name, (function, value) in _SUMMARY.items()}
+_SUMMARY_OF_PARTS = {name: f"{function}({name})" for name, (function, _) in _SUMMARY.items()}
 
 
 def param(key: str, value_field: str = "string_value") -> str:
     """The value of an event's first parameter named ``key``."""
-    return f"get(event_params, int(array_position(event_params.key, '{key}')) - 1).value.{value_field}"
+    return f"get(event_params, {_param_position(key)} - 1).value.{value_field}"
 
 
 def flatten_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Events that belong to a session, with their session key, member id and acquisition fields.
 
-    ``keep`` names further columns or expressions over the raw event to carry along.
+    ``keep`` names further columns of the raw event to carry along.
     """
     session_id = param("ga_session_id", "int_value")
-    return events.where(f"user_pseudo_id IS NOT NULL AND {session_id} IS NOT NULL").selectExpr(
-        "event_id",
-        "event_date",
-        "event_timestamp",
-        "event_name",
-        "user_pseudo_id",
-        f"concat(user_pseudo_id, '-', string({session_id})) AS session_key",
-        f"nullif(if(user_id != '', user_id, {param('user_id')}), '') AS user_id",
-        *(f"{_acquisition(name)} AS {name}" for name in ACQUISITION),
-        *keep,
+    return (
+        events.where(f"user_pseudo_id IS NOT NULL AND {session_id} IS NOT NULL")
+        # Finding all positions in one step lets them share one pass over the parameter list.
+        .selectExpr("*", *(f"{_param_position(key)} AS _{key}_at" for key in _TEXT_PARAMS))
+        .selectExpr(
+            "event_id",
+            "event_date",
+            "event_timestamp",
+            "event_name",
+            "user_pseudo_id",
+            f"concat(user_pseudo_id, '-', string({session_id})) AS session_key",
+            f"nullif(if(user_id != '', user_id, {_found_param('user_id')}), '') AS user_id",
+            *(f"{_acquisition(name)} AS {name}" for name in ACQUISITION),
+            *keep,
+        )
     )
 
 
-def session_parts(events: DataFrame) -> DataFrame:
-    """What each event contributes to its session.
+def build_sessions(events: DataFrame) -> DataFrame:
+    """Attribute every session to its first value of each acquisition field, and total its purchases.
 
-    Parts combine by minimum and sum alone, so they can be merged in any order and grouping: in map tasks
-    before a shuffle, or across the batches of a stream.
+    Item amounts are preferred; the event-level amounts stand in when the items add up to nothing. Besides the
+    session columns, ``item_revenue`` is kept for reconciliation.
     """
-    firsts = [
-        f"if({name} IS NULL, NULL, struct(event_timestamp, event_id, {name} AS value)) AS first_{name}"
-        for name in ACQUISITION
-    ]
-    on_purchase = {
-        "transaction_id": "nullif(ecommerce.transaction_id, '')",
-        "purchase_events": "1L",
-        "item_revenue": array_total("items.item_revenue", "decimal(28,2)"),
-        "item_quantity": array_total("items.quantity", "bigint"),
-        "event_revenue": "ecommerce.purchase_revenue",
-        "event_quantity": "ecommerce.total_item_quantity",
-    }
-    return flatten_events(events, keep=["ecommerce", "items"]).selectExpr(
-        "session_key",
-        "user_pseudo_id",
-        "event_date AS day",
-        *firsts,
-        "1L AS events",
-        *(f"if({IS_PURCHASE}, {value}, NULL) AS {name}" for name, value in on_purchase.items()),
-    )
-
+    return _sessions(_with_purchases(events), _SUMMARY_OF_EVENTS)
 
-def merge_parts(parts: DataFrame) -> DataFrame:
-    """Combine parts as far as possible without losing the distinct transaction ids."""
-    return parts.groupBy("session_key", "transaction_id").agg(*named(**_merged()))
 
+def without_repeated_purchases(events: DataFrame) -> DataFrame:
+    """Keep only the first purchase event of each transaction in a session, since a repeat would add revenue again."""
+    can_repeat = f"coalesce({IS_PURCHASE} AND ecommerce.transaction_id != '', false)"
+    transaction = ["user_pseudo_id", param("ga_session_id", "int_value"), "ecommerce.transaction_id"]
+    firsts = first_per_group(events.where(can_repeat), transaction, ["event_timestamp", "event_id"])
+    return events.where(f"NOT {can_repeat}").union(firsts)
 
-def finish_sessions(parts: DataFrame) -> DataFrame:
-    """One row per session from its parts: the session columns, and ``item_revenue`` for reconciliation.
 
-    Item amounts are preferred; the event-level amounts stand in when the items add up to nothing.
-    """
-    totals = parts.groupBy("session_key").agg(*named(**_merged(), transactions="count(DISTINCT transaction_id)"))
-    return totals.selectExpr(
-        "session_key",
-        "user_pseudo_id",
-        "day",
-        *(f"first_{name}.value AS {name}" for name in ACQUISITION),
-        "events",
-        "if(transactions > 0, transactions, coalesce(purchase_events, 0)) AS orders",
-        f"{money('if(item_revenue > 0, item_revenue, event_revenue)')} AS revenue",
-        "if(item_quantity > 0, item_quantity, coalesce(event_quantity, 0)) AS quantity",
-        f"{money('item_revenue')} AS item_revenue",
-    )
+def session_parts(events: DataFrame) -> DataFrame:
+    """Some of the events of their sessions, summarised as far as the distinct transaction ids allow."""
+    return _by_session(_with_purchases(events), "transaction_id").agg(*named(**_SUMMARY_OF_EVENTS)).drop("_hash")
 
 
-def build_sessions(events: DataFrame) -> DataFrame:
-    """Attribute every session to its first value of each acquisition field, and total its purchases."""
-    return finish_sessions(session_parts(events))
+def sessions_from_parts(parts: DataFrame) -> DataFrame:
+    """The same as :func:`build_sessions` over all the events behind ``parts``."""
+    return _sessions(parts, _SUMMARY_OF_PARTS)
 
 
 def sessions_begun_in(events: DataFrame, days: DateRange, max_session_days: int | None = None) -> DataFrame:
@@ -119,14 +115,45 @@ def sessions_begun_in(events: DataFrame, days: DateRange, max_session_days: int
     return build_sessions(events).where(days.holds("day"))
 
 
+def _param_position(key: str) -> str:
+    return f"int(array_position(event_params.key, {literal(key)}))"
+
+
+def _found_param(key: str) -> str:
+    return f"if(_{key}_at > 0, get(event_params, _{key}_at - 1).value.string_value, NULL)"
+
+
 def _acquisition(name: str) -> str:
     collected, first_touch = ACQUISITION[name]
-    choices = [f"collected_traffic_source.{collected}", param(f"utm_{name}"), param(name)]
+    choices = [f"collected_traffic_source.{collected}", _found_param(f"utm_{name}"), _found_param(name)]
     if first_touch:
         choices.append(f"traffic_source.{first_touch}")
     # An empty value was set on purpose, so it ends the search before it becomes null.
     return f"nullif(coalesce({', '.join(choices)}), '')"
 
 
-def _merged() -> dict[str, str]:
-    return {name: f"min({name})" for name in _LEAST} | {name: f"sum({name})" for name in _ADDED}
+def _with_purchases(events: DataFrame) -> DataFrame:
+    of_purchase = {"transaction_id": "nullif(ecommerce.transaction_id, '')", **_PURCHASE_AMOUNTS}
+    return flatten_events(events, keep=["ecommerce", "items"]).selectExpr(
+        "*", *(f"if({IS_PURCHASE}, {value}, NULL) AS {name}" for name, value in of_purchase.items())
+    )
+
+
+def _by_session(rows: DataFrame, *more_keys: str) -> GroupedData:
+    # Minima of texts are found by sorting, which compares a leading hash much faster than look-alike keys.
+    return rows.groupBy(*named(_hash="xxhash64(session_key)"), "session_key", *more_keys)
+
+
+def _sessions(rows: DataFrame, summary: Mapping[str, str]) -> DataFrame:
+    totals = _by_session(rows).agg(*named(**summary, transactions="count(DISTINCT transaction_id)"))
+    return totals.selectExpr(
+        "session_key",
+        "user_pseudo_id",
+        "day",
+        *(f"first_{name}.value AS {name}" for name in ACQUISITION),
+        "events",
+        "if(transactions > 0, transactions, coalesce(purchase_events, 0)) AS orders",
+        f"{money('if(item_revenue > 0, item_revenue, event_revenue)')} AS revenue",
+        "if(item_quantity > 0, item_quantity, coalesce(event_quantity, 0)) AS quantity",
+        f"{money('item_revenue')} AS item_revenue",
+    )

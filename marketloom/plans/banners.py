@@ -23,7 +23,7 @@ from marketloom.operators.pages import landing
 from marketloom.operators.pages.slides import SlideSelectors, extract_slides
 from marketloom.operators.periods import list_days
 from marketloom.operators.ranking import has_oversized_group
-from marketloom.runtime import materialize, new_folder
+from marketloom.runtime import materialize, new_folder, spread
 from marketloom.sources.snapshot_files import read_snapshots
 from marketloom.sources.stores import publish, publish_and_read
 from marketloom.sources.tables import ShopTables
@@ -57,13 +57,14 @@ def banner_monitor_job(
 def canonical_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each captured element's link and image address, absolute and free of tracking parameters."""
     shop = ShopTables(spark, data_dir)
-    return capture.with_canonical_urls(shop.page_nodes, shop.rules).select("node_id", "link", "image_url", "image_key")
+    nodes = capture.with_canonical_urls(spread(shop.page_nodes, "node_id"), shop.rules)
+    return nodes.select("node_id", "link", "image_url", "image_key")
 
 
 def banner_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable title for each captured element, avoiding file names and menu words."""
     shop = ShopTables(spark, data_dir)
-    return capture.with_title(shop.page_nodes, shop.rules).select("node_id", "title", "is_default")
+    return capture.with_title(spread(shop.page_nodes, "node_id"), shop.rules).select("node_id", "title", "is_default")
 
 
 def image_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +111,13 @@ def landing_page_meta(spark: SparkSession, data_dir: str, picks: Mapping[str, Pi
     return pages.select("page_id", "title", "subtitle", "summary", "status")
 
 
+def landing_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six words that each stored landing page leads with."""
+    shop = ShopTables(spark, data_dir)
+    pages = landing.with_landing_texts(landing.landing_pages(shop.site_pages), shop.rules)
+    return wording.rank_page_keywords(pages, shop.rules)
+
+
 def promo_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promotion's start and end dates on each stored landing page."""
     pages = landing.with_promo_period(landing.landing_pages(ShopTables(spark, data_dir).site_pages))
@@ -183,13 +191,14 @@ def change_heatmap(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY)
 def banner_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that competitors push in their banners, per site and across the market, for each day."""
     shop = ShopTables(spark, data_dir)
-    return wording.rank_keywords(shop.snapshots, shop.rules)
+    return wording.rank_keywords(spread(shop.snapshots, "banner_id"), shop.rules)
 
 
 def banner_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every banner's campaign themes and landing category."""
     shop = ShopTables(spark, data_dir)
-    return wording.with_themes(shop.snapshots, shop.rules).select("banner_id", "themes", "landing_category")
+    themed = wording.with_themes(spread(shop.snapshots, "banner_id"), shop.rules)
+    return themed.select("banner_id", "themes", "landing_category")
 
 
 def brand_profiles(

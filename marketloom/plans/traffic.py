@@ -10,9 +10,14 @@ from marketloom.defaults import REPORT_DAY
 from marketloom.functions.dates import DateRange
 from marketloom.jobs import daily_store, kpi_summary, spend_ledger, traffic_digest
 from marketloom.operators.periods import days_of
-from marketloom.operators.traffic import channels, kpi_cards, kpis, products, search, spend
+from marketloom.operators.traffic import categories, channels, kpi_cards, kpis, products, search, spend
 from marketloom.operators.traffic.metric_report import report_metrics
-from marketloom.operators.traffic.sessions import build_sessions, flatten_events
+from marketloom.operators.traffic.sessions import (
+    IS_PURCHASE,
+    build_sessions,
+    flatten_events,
+    without_repeated_purchases,
+)
 from marketloom.runtime import materialize, new_folder, run_together
 from marketloom.sources.tables import ShopTables, events_in
 
@@ -49,6 +54,13 @@ def session_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return daily_store.publish_sessions(ShopTables(spark, data_dir).events, out_dir or new_folder(spark, "sessions"))
 
 
+def repeated_purchase_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day with purchases, by how much purchase events that arrived more than once overstate its revenue."""
+    events = ShopTables(spark, data_dir).events
+    corrected = build_sessions(without_repeated_purchases(events.where(IS_PURCHASE)))
+    return kpis.overstated_revenue(build_sessions(events), corrected)
+
+
 def session_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's marketing channel, and the sub-channel of paid ones."""
     classified = _classified_sessions(ShopTables(spark, data_dir))
@@ -145,7 +157,7 @@ def missing_image_skus(spark: SparkSession, data_dir: str, out_dir: str | None =
 def category_view_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product page views per merchandising category over the seven days up to every day."""
     shop = ShopTables(spark, data_dir)
-    return products.category_views(shop.events, days_of(shop.events, "event_date"), shop.rules)
+    return categories.category_views(shop.events, days_of(shop.events, "event_date"), shop.rules)
 
 
 def search_term_trends(spark: SparkSession, data_dir: str) -> DataFrame:

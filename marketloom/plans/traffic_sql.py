@@ -73,6 +73,18 @@ SELECT attributed.*, coalesce(nullif(ids, 0), purchases, 0) AS orders,
 FROM attributed LEFT JOIN paid USING (session_key) LEFT JOIN bought USING (session_key)
 """
 
+_TRANSACTION = f"user_pseudo_id, {_param('ga_session_id', 'int_value')}, ecommerce.transaction_id"
+
+REPEATED_PURCHASE_IMPACT = f"""
+WITH firsts AS (
+    SELECT * FROM web_events WHERE event_name = 'purchase'
+    QUALIFY coalesce(ecommerce.transaction_id, '') = '' OR {place('event_timestamp, event_id', _TRANSACTION)} = 1)
+SELECT s.day, {amount('s.revenue')} AS revenue, {amount('c.revenue')} AS corrected_revenue,
+       {amount('s.revenue - c.revenue')} AS overstated_by, {total('1', 's.revenue <> c.revenue')} AS affected_sessions
+FROM ({SESSION_FACTS}) s JOIN (WITH web_events AS (SELECT * FROM firsts) SELECT * FROM ({SESSION_FACTS})) c
+USING (session_key) GROUP BY s.day
+"""
+
 CLASSIFIED_SESSIONS = f"""
 WITH named AS (
     SELECT * REPLACE (coalesce(campaign, '(not set)') AS campaign),

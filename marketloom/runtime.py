@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -20,14 +22,18 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and a large rule book can make a fused stage that long.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Below this size a single task finishes sooner than a shuffle would.
 _WORTH_SPREADING_BYTES = 256 * 1024
-_SPLIT_BYTES = 32 * 1024 * 1024
+_SPLIT_BYTES = 8 * 1024 * 1024
 _CONCURRENT_ACTIONS = 8
 
+_settings_lock = threading.RLock()
+
 
 def build_session(
     name: str = "marketloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -74,8 +80,25 @@ def materialize(df: DataFrame) -> DataFrame:
 def spread(scan: DataFrame, id_column: str) -> DataFrame:
     """Use every core for text-heavy work on a file scan that is too small to be split by itself."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return scan.repartition(cores, id_column) if _WORTH_SPREADING_BYTES < size < cores * _SPLIT_BYTES else scan
+    is_mid_sized = _WORTH_SPREADING_BYTES < stored_bytes(scan) < cores * _SPLIT_BYTES
+    return scan.repartition(cores, id_column) if is_mid_sized else scan
+
+
+def stored_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, which Spark knows from listing them."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting for the moment in which Spark reads it, and put the caller's value back."""
+    with _settings_lock:
+        before = spark.conf.get(name)
+        spark.conf.set(name, str(value))
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

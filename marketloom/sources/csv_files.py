@@ -1,4 +1,4 @@
-"""Hand-maintained CSV files: the product list and the message workbook."""
+"""CSV files that people maintain: exported spreadsheets, the product list and the message workbook."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketloom.functions.text import substitute
+from marketloom.operators.combining import look_up
+from marketloom.operators.ranking import first_per_group, has_oversized_group, number_rows
 from marketloom.runtime import materialize
 from marketloom.sources import schemas
 from marketloom.sources.stores import FORMAT_OPTIONS
@@ -23,7 +26,39 @@ CATALOG_ALIASES = {
 # Where a list with unknown headers has them, counted from 1; the first column is a line number.
 CATALOG_POSITIONS = {"code": 2, "name_en": 3, "name_ko": 4, "list_price": 5}
 
+_EXPORT_SUFFIX = r"(?i)(?<=\.xls[xm]?)\.csv\z"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# A file with multi-line cells is read by one task from top to bottom, so rising ids follow its lines.
+_LINE_POSITION = ("_metadata.file_path AS _file", "monotonically_increasing_id() AS _position")
+_LINE_ORDER = ("_file", "_position")
+
+
+def read_sheet_files(
+    spark: SparkSession, path: str, pattern: str = "*.csv", newest_only: bool = False, max_cells: int = 64
+) -> DataFrame:
+    """Every row of the spreadsheets below ``path``, shaped like the table of sheet rows.
+
+    A sheet belongs to the folder that it lies in. A workbook exported as 'name.xlsx.csv' keeps its own name. With
+    ``newest_only``, each folder gives just its most recently modified file.
+    """
+    cells = [f"cell_{index}" for index in range(max_cells)]
+    options = FORMAT_OPTIONS["csv"] | {"header": "false", "recursiveFileLookup": "true", "pathGlobFilter": pattern}
+    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    rows = materialize(
+        spark.read.load(path, "csv", ", ".join(f"{cell} string" for cell in cells), **options).selectExpr(
+            *_LINE_POSITION,
+            "split_part(_metadata.file_path, '/', -2) AS folder",
+            f"{substitute(file_name, _EXPORT_SUFFIX)} AS source_file",
+            "_metadata.file_modification_time AS source_mtime",
+            f"array({', '.join(cells)}) AS cells",
+        )
+    )
+    if newest_only:
+        newest = first_per_group(rows, ["folder"], ["source_mtime DESC", "_file DESC"])
+        rows = look_up(rows, newest.select("_file"), ["_file"], "left_semi")
+    split = has_oversized_group(rows, [])
+    numbered = number_rows(number_rows(rows, ["_file"], _LINE_ORDER, "row_no", split), [], _LINE_ORDER, "line_id", split)
+    return numbered.selectExpr("line_id", "folder", "source_file", "source_mtime", "int(row_no) AS row_no", "cells")
 
 
 def read_catalog_csv(
@@ -70,6 +105,8 @@ def _read_columns(
     missing = [name for name in required if name not in found]
     if missing:
         raise ValueError(f"{path} is empty or has no column for: {', '.join(missing)}")
-    cells = (f"{f'cell_{found[name]}' if name in found else 'string(NULL)'} AS {name}" for name in aliases)
-    numbered = grid.toDF(*(f"cell_{index}" for index in range(len(headers))))
-    return materialize(numbered.selectExpr(f"monotonically_increasing_id() AS {position_column}", *cells))
+    quoted = ["`" + header.replace("`", "``") + "`" for header in grid.columns]
+    cells = (f"{quoted[found[name]] if name in found else 'string(NULL)'} AS {name}" for name in aliases)
+    lines = materialize(grid.selectExpr(*_LINE_POSITION, *cells))
+    numbered = number_rows(lines, [], _LINE_ORDER, position_column, has_oversized_group(lines, []))
+    return numbered.select(position_column, *aliases)

@@ -6,6 +6,7 @@ A job only ever replaces a table that it names itself, never the output folder t
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import Any
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, MapType, StructField, StructType
 
-from marketloom.runtime import hadoop_path
+from marketloom.runtime import hadoop_path, session_setting, stored_bytes
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -28,6 +29,9 @@ FORMAT_OPTIONS = {
     },
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BYTES_PER_WRITE_TASK = 64 * 1024 * 1024
+
 
 class StoredTable:
     """The table ``name`` under ``folder``, as Parquet, JSON Lines or CSV files."""
@@ -50,16 +54,20 @@ class StoredTable:
         """The stored rows; none if the table does not exist yet."""
         if not self.exists():
             return empty_frame(self.spark, schema)
-        return self.spark.read.load(self.path, self.file_format, schema, **self._options)
+        # Spark would start a listing task for every single partition.
+        with session_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            return self.spark.read.load(self.path, self.file_format, schema, **self._options)
 
     def days(self) -> list[date]:
         """The days that have a folder, in a table whose first partition column is a date."""
         filesystem, path = hadoop_path(self.spark, self.path)
         if not filesystem.exists(path):
             return []
-        prefix = f"{self.partition_by[0]}="
-        names = (status.getPath().getName() for status in filesystem.listStatus(path))
-        return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        # The listing comes over as one text, where reading entry by entry would take three JVM calls per day.
+        jvm = self.spark._jvm
+        folders = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(path))
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(folders)
+        return sorted(map(date.fromisoformat, re.findall(rf"/{self.partition_by[0]}=([0-9-]{{10}})[,}}]", listing)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -111,8 +119,7 @@ def cluster_by(rows: DataFrame, partition_column: str) -> DataFrame:
 
     Ranges over the partition column and a row hash let a dominant day span as many tasks as it needs.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows) // _BYTES_PER_WRITE_TASK)
     return rows.repartitionByRange(tasks, partition_column, F.expr(f"xxhash64({', '.join(rows.columns)})"))
 
 

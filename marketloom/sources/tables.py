@@ -96,7 +96,7 @@ class ShopTables:
     @cached_property
     def page_nodes(self) -> DataFrame:
         """Elements that a browser captured on competitor sites."""
-        return spread(self._read("page_nodes", schemas.PAGE_NODES), "node_id")
+        return self._read("page_nodes", schemas.PAGE_NODES)
 
     @cached_property
     def site_pages(self) -> DataFrame:

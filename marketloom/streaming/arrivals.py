@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketloom.sources.stores import StoredTable, read_record, write_record
@@ -23,18 +24,17 @@ def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batc
     return reader.parquet(folder)
 
 
-def process_available(
-    stream: DataFrame, store_dir: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
-    """Process whatever arrived since the checkpoint in ``store_dir``, then stop."""
-    query = (
+def start_on_available(
+    stream: DataFrame, store_dir: str, on_batch: Callable[[DataFrame, int], object], mode: str = "append"
+) -> StreamingQuery:
+    """Start a query that processes whatever arrived since the checkpoint in ``store_dir``, and then stops."""
+    return (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{store_dir}/checkpoint")
         .trigger(availableNow=True)
         .foreachBatch(on_batch)
         .start()
     )
-    query.awaitTermination()
 
 
 class BatchLog:

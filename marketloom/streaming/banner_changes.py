@@ -12,7 +12,7 @@ from marketloom.operators.periods import list_days
 from marketloom.runtime import materialize, run_together
 from marketloom.sources import schemas
 from marketloom.sources.stores import StoredTable, cluster_by
-from marketloom.streaming.arrivals import BatchLog, arriving_files, process_available
+from marketloom.streaming.arrivals import BatchLog, arriving_files, start_on_available
 
 SITE_DAYS = """
     brand_key string, added bigint, removed bigint, changed bigint, events bigint, alert boolean, snapshot_date date
@@ -37,7 +37,7 @@ class BannerStream:
     def catch_up(self, inbox_dir: str, files_per_batch: int | None = None) -> None:
         """Take in the snapshot files that have not been seen yet."""
         arrivals = arriving_files(self._spark, inbox_dir, schemas.BANNER_SNAPSHOTS, files_per_batch)
-        process_available(arrivals, self._store_dir, self.apply_batch)
+        start_on_available(arrivals, self._store_dir, self.apply_batch).awaitTermination()
 
     def apply_batch(self, arrived: DataFrame, batch: int) -> None:
         """Store the snapshots of a batch, and compare again every pair of dates that one of them belongs to."""

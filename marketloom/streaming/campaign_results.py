@@ -10,11 +10,11 @@ from marketloom.functions.numbers import money
 from marketloom.operators.campaigns.attribution import CAMPAIGN_KEY, CAMPAIGN_METRICS, label_owned
 from marketloom.operators.combining import stack
 from marketloom.operators.periods import list_days
-from marketloom.operators.traffic.sessions import finish_sessions, merge_parts, session_parts
+from marketloom.operators.traffic.sessions import session_parts, sessions_from_parts
 from marketloom.runtime import materialize
 from marketloom.sources import schemas
 from marketloom.sources.stores import StoredTable, cluster_by
-from marketloom.streaming.arrivals import BatchLog, arriving_files, process_available
+from marketloom.streaming.arrivals import BatchLog, arriving_files, start_on_available
 
 RESULTS = """
     channel string, send_id string, campaign string, term string,
@@ -42,11 +42,11 @@ class CampaignStream:
     def catch_up(self, inbox_dir: str, files_per_batch: int | None = None) -> None:
         """Take in the event files that have not been seen yet."""
         arrivals = arriving_files(self._spark, inbox_dir, schemas.WEB_EVENTS, files_per_batch)
-        process_available(session_parts(arrivals), self._store_dir, self.apply_batch)
+        start_on_available(arrivals, self._store_dir, self.apply_batch).awaitTermination()
 
-    def apply_batch(self, arrived_parts: DataFrame, batch: int) -> None:
-        """Book a batch of session parts and replace the results of the days that it affects."""
-        new_parts = self._parts.write(merge_parts(arrived_parts), batch)
+    def apply_batch(self, arrived: DataFrame, batch: int) -> None:
+        """Book a batch of events and replace the results of the days that it affects."""
+        new_parts = self._parts.write(session_parts(arrived), batch)
         touched = new_parts.select("session_key").distinct()
         earlier_parts = self._parts.read(new_parts.schema, before=batch)
         old_parts = materialize(earlier_parts.join(touched, "session_key", "left_semi"))
@@ -71,7 +71,7 @@ class CampaignStream:
 
 def _contributions(parts: DataFrame, sign: int) -> DataFrame:
     signed = (f"{sign} * {value} AS {name}" for name, value in _PER_SESSION.items())
-    return label_owned(finish_sessions(parts)).selectExpr(*_PER_VISITOR, *signed)
+    return label_owned(sessions_from_parts(parts)).selectExpr(*_PER_VISITOR, *signed)
 
 
 def _total_bookings(bookings: DataFrame) -> DataFrame:

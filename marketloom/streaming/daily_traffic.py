@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.functions.expressions import named
 from marketloom.functions.numbers import array_total, money
 from marketloom.operators.ranking import first_per_group
+from marketloom.runtime import session_setting
 from marketloom.sources import schemas
-from marketloom.streaming.arrivals import BatchLog, arriving_files, process_available
+from marketloom.streaming.arrivals import BatchLog, arriving_files, start_on_available
 
 TOTALS = "day date, event_name string, events bigint, item_lines bigint, quantity bigint, revenue decimal(18,2)"
 
+# Events are summed before the shuffle and the state is small, while every partition costs a state file per batch.
+STATE_PARTITIONS = 4
+
 
 def total_events(events: DataFrame) -> DataFrame:
     """Events, item entries, units and item revenue per day and event name, for a table or a stream."""
@@ -35,7 +39,9 @@ class DailyTrafficStream:
     def catch_up(self, inbox_dir: str, files_per_batch: int | None = None) -> None:
         """Take in the event files that have not been seen yet, storing the totals that each batch changes."""
         totals = total_events(arriving_files(self._spark, inbox_dir, schemas.WEB_EVENTS, files_per_batch))
-        process_available(totals, self._store_dir, self._updates.write, mode="update")
+        with session_setting(self._spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+            query = start_on_available(totals, self._store_dir, self._updates.write, mode="update")
+        query.awaitTermination()
 
     def totals(self) -> DataFrame:
         """The current totals."""

@@ -8,7 +8,7 @@ from marketloom.functions.expressions import named
 from marketloom.operators.reviews.archive import normalize_reviews
 from marketloom.runtime import materialize, run_together
 from marketloom.sources import schemas
-from marketloom.streaming.arrivals import BatchLog, arriving_files, process_available
+from marketloom.streaming.arrivals import BatchLog, arriving_files, start_on_available
 
 REVIEW_KEY = ["source", "review_id"]
 STORED_REVIEWS = "source string, review_id string, row_id bigint, product_code string, rating int, text string"
@@ -28,7 +28,7 @@ class ReviewStream:
     def catch_up(self, inbox_dir: str, files_per_batch: int | None = None) -> None:
         """Take in the review files that have not been seen yet."""
         arrivals = arriving_files(self._spark, inbox_dir, schemas.PRODUCT_REVIEWS, files_per_batch)
-        process_available(arrivals, self._store_dir, self.apply_batch)
+        start_on_available(arrivals, self._store_dir, self.apply_batch).awaitTermination()
 
     def apply_batch(self, arrived: DataFrame, batch: int) -> None:
         """Append the reviews with unseen keys, and count the copies that were skipped."""

@@ -33,7 +33,10 @@ def resolve(value: str | None, page_url: str) -> str:
     value = trim(value)
     if value.startswith("//"):
         return f"https:{value}"
-    return value if not value or re.match("[A-Za-z][A-Za-z0-9+.-]*:", value) else urljoin(page_url, value)
+    if not value or re.match("[A-Za-z][A-Za-z0-9+.-]*:", value):
+        return value
+    # urljoin drops an empty query, which RFC 3986 keeps.
+    return urljoin(page_url, value) + "?" * (value.find("?") == len(value) - 1)
 
 
 def clean(link: str | None, tracking: list[str]) -> str:

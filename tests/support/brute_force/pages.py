@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -169,6 +170,17 @@ def landing_page_meta(tables: Tables) -> list[dict]:
     return pages
 
 
+def landing_keywords(tables: Tables) -> list[dict]:
+    stop_words, ranked = tables.terms("banner_stop"), []
+    for page in landing_page_meta(tables):
+        found = re.findall("[A-Za-z][A-Za-z0-9'/&-]{2,}|[가-힣]{2,}", "{title} {subtitle} {summary}".format(**page))
+        words = [word.rstrip("-/").upper() for word in found]
+        uses = Counter(sorted(word for word in words if len(word) >= 2 and word.lower() not in stop_words))
+        for place, (keyword, count) in enumerate(uses.most_common(6), 1):
+            ranked.append({"page_id": page["page_id"], "place": place, "keyword": keyword, "uses": count})
+    return ranked
+
+
 def promo_periods(tables: Tables) -> list[dict]:
     short, dash = r"(\d\d?)[./-](\d\d?)", "[~∼–—-]"
     full = rf"(\d\d\d\d)[./-]{short}"
@@ -189,4 +201,4 @@ def promo_periods(tables: Tables) -> list[dict]:
     ]
 
 
-REPORTS = (article_extract, slide_extract, landing_page_meta, promo_periods)
+REPORTS = (article_extract, slide_extract, landing_page_meta, landing_keywords, promo_periods)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import json
 import math
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
@@ -17,9 +20,32 @@ def rows_of(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+def tuples_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a result as sorted tuples."""
+    return sorted(map(tuple, df.select(*(columns or df.columns)).collect()), key=repr)
+
+
+def json_lines(folder: Path) -> list[dict]:
+    """The records of all JSON files below ``folder``, in file order."""
+    files = sorted(folder.rglob("part-*.json"))
+    return [json.loads(line) for file in files for line in file.read_text("utf-8").split("\n") if line]
+
+
+def csv_lines(folder: Path) -> list[dict]:
+    """The records of all CSV files below ``folder``, in file order."""
+    files = sorted(folder.rglob("part-*.csv"))
+    return [line for file in files for line in csv.DictReader(io.StringIO(file.read_text("utf-8")))]
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The data files below ``folder``. Spark names them anew with every write."""
+    return set(folder.rglob("part-*"))
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """Run DuckDB SQL over views of the tables in ``data_dir``."""
     with duckdb.connect() as database:
+        database.execute("SET enable_progress_bar = false")
         for table in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table().to_pylist()
@@ -54,5 +80,5 @@ def _close(got, wanted) -> bool:
     if isinstance(got, list) and isinstance(wanted, list):
         return len(got) == len(wanted) and all(map(_close, got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
     return type(got) is type(wanted) and got == wanted
