@@ -29,6 +29,8 @@ FORMAT_OPTIONS = {
     },
 }
 
+# Marks the folder of a day whose rows were all withdrawn. Readers ignore names that start with an underscore.
+_EMPTIED = "_emptied"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BYTES_PER_WRITE_TASK = 64 * 1024 * 1024
 
@@ -59,15 +61,8 @@ class StoredTable:
             return self.spark.read.load(self.path, self.file_format, schema, **self._options)
 
     def days(self) -> list[date]:
-        """The days that have a folder, in a table whose first partition column is a date."""
-        filesystem, path = hadoop_path(self.spark, self.path)
-        if not filesystem.exists(path):
-            return []
-        # The listing comes over as one text, where reading entry by entry would take three JVM calls per day.
-        jvm = self.spark._jvm
-        folders = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(path))
-        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(folders)
-        return sorted(map(date.fromisoformat, re.findall(rf"/{self.partition_by[0]}=([0-9-]{{10}})[,}}]", listing)))
+        """The days that hold rows, in a table whose first partition column is a date."""
+        return sorted(self._days_matching("*") - self._days_matching(f"*/{_EMPTIED}.json"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -94,6 +89,15 @@ class StoredTable:
             filled = {row[0] for row in rows.select(column).distinct().collect()}
             for day in stored - filled:
                 self.partition(day).replace(rows.drop(column).limit(0))
+                write_record(self.spark, self.partition(day).path, _EMPTIED, True)
+
+    def _days_matching(self, pattern: str) -> set[date]:
+        column = self.partition_by[0]
+        filesystem, glob = hadoop_path(self.spark, f"{self.path}/{column}={pattern}")
+        # The paths come over as one text, where reading them one by one would take three JVM calls per day.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.globStatus(glob))
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return set(map(date.fromisoformat, re.findall(rf"/{column}=([0-9-]{{10}})", listing)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.file_format == "csv":
