@@ -82,7 +82,5 @@ def as_number(value: str, allow_commas: bool = False) -> str:
 def _parse(text: str) -> str:
     # Spark ignores whatever follows the first value, so the text is parsed with a mark behind it.
     marked = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    return let(
-        marked,
-        lambda pair: f"if(try_variant_get({pair}, '$[1]', 'string') = '{_END_MARK}', variant_get({pair}, '$[0]'), NULL)",
-    )
+    ends_at_mark = f"_pair -> try_variant_get(_pair, '$[1]', 'string') = '{_END_MARK}'"
+    return f"variant_get(get(filter(array({marked}), {ends_at_mark}), 0), '$[0]')"

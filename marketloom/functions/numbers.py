@@ -6,7 +6,7 @@ from marketloom.functions.text import extract, substitute, trim
 
 MONEY = "decimal(18,2)"
 
-# Wide enough to round a parsed number exactly and to hold every bigint.
+# Wide enough for exact rounding of a parsed number, and for every bigint.
 EXACT = "decimal(38,19)"
 
 NUMBER = r"^-?[0-9]{1,15}(?:\.[0-9]+)?\z"
@@ -66,6 +66,11 @@ def growth_percent(current: str, base: str) -> str:
     return f"if({base} = 0, if({current} > 0, 100D, 0D), {tenths} / 10D)"
 
 
+def smoothed_idf(holders: str, documents: int) -> str:
+    """The inverse document frequency of a term that ``holders`` of all ``documents`` hold; never 0."""
+    return f"(ln({1 + documents} / (1 + {holders})) + 1)"
+
+
 def whole_percent(part: str, whole: str) -> str:
     """The share of one count in another in percent, the exact value rounded half up."""
     return f"int((200 * {part} + {whole}) DIV (2 * {whole}))"

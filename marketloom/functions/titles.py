@@ -20,7 +20,8 @@ def choose_title(candidates: str, rules: RuleBook) -> str:
         f"length(_text) >= {MIN_TITLE_LENGTH} AND NOT {contains_any('_text', rules.terms('excluded_code'))}"
         f" AND NOT {is_in('lower(_text)', rules.terms('nav'))}"
     )
-    is_junk = let("lower(_text)", lambda text: f"{contains_any(text, rules.terms('junk'))} OR {matches(text, FILE_HASH)}")
+    junk_words = rules.terms("junk")
+    is_junk = let("lower(_text)", lambda text: f"{contains_any(text, junk_words)} OR {matches(text, FILE_HASH)}")
     texts = f"filter(transform({candidates}, _text -> {squeeze('_text')}), _text -> {usable})"
     best = f"array_max(transform({texts}, _text -> struct(NOT {is_junk}, length(_text), _text AS text))).text"
 

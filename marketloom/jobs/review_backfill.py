@@ -28,8 +28,15 @@ CHUNK_LOG = "chunk_start date, chunk_end date, fetched bigint, added bigint, ski
 
 _COUNTS = {"fetched": "sum(copies)", "added": "count_if(is_new)", "skipped": "count_if(NOT is_new)"}
 _REVIEW_FIELDS = (
-    *("product_code", "product_name", "rating", "created_at", "text"),
-    *("option_size", "option_color", "fit_q", "tags"),
+    "product_code",
+    "product_name",
+    "rating",
+    "created_at",
+    "text",
+    "option_size",
+    "option_color",
+    "fit_q",
+    "tags",
 )
 
 

@@ -23,8 +23,16 @@ from marketloom.sources.stores import publish, publish_and_read
 from marketloom.sources.tables import REQUIRED_REVIEW_COLUMNS, require_columns
 
 _PUBLISHED = (
-    *("row_id", "review_id", "source", "product_code", "product_name"),
-    *("rating", "day", "text", "label", "size_direction"),
+    "row_id",
+    "review_id",
+    "source",
+    "product_code",
+    "product_name",
+    "rating",
+    "day",
+    "text",
+    "label",
+    "size_direction",
 )
 _ANALYSED = (*_PUBLISHED, "tags", "tokens", "category", "created_ts", "option_size", "embedding")
 

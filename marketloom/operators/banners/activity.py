@@ -93,7 +93,9 @@ def rank_sites(momentum: DataFrame) -> DataFrame:
     return number_rows(momentum, [], MOST_ACTIVE, "place", split=has_oversized_group(momentum, []))
 
 
-def raise_alerts(site_days: DataFrame, window: DateRange, thresholds: AlertThresholds = AlertThresholds(), k: int = 50) -> DataFrame:
+def raise_alerts(
+    site_days: DataFrame, window: DateRange, thresholds: AlertThresholds = AlertThresholds(), k: int = 50
+) -> DataFrame:
     """The ``k`` strongest alerts of ``window``, each with the number of all ``alerts``. ``site_days`` is read twice."""
     alerts = site_days.where(f"{window.holds('snapshot_date')} AND {thresholds.condition()}")
     strongest = top_per_group(alerts, [], ["changed DESC", "events DESC", "brand_key", "snapshot_date"], k)
@@ -103,10 +105,11 @@ def raise_alerts(site_days: DataFrame, window: DateRange, thresholds: AlertThres
 def build_heatmap(site_days: DataFrame, days: Sequence[date], sites: int = 10) -> DataFrame:
     """Events and an intensity ``level`` for each of the most active ``sites`` on each of ``days``, zeros included."""
     calendar = array_of(days, "date")
+    events_by_day = "map_from_entries(collect_list(struct(snapshot_date, events)))"
     totals = (
         site_days.where(f"array_contains({calendar}, snapshot_date)")
         .groupBy("brand_key")
-        .agg(*named(events="sum(events)", changed="sum(changed)", by_day="map_from_entries(collect_list(struct(snapshot_date, events)))"))
+        .agg(*named(events="sum(events)", changed="sum(changed)", by_day=events_by_day))
     )
     level = f"greatest(1, int({divide_half_even(f'{HEAT_LEVELS} * events', 'most_events')}))"
     return (

@@ -96,7 +96,9 @@ def select_candidates(
     accepted = spread(nodes, "node_id").selectExpr(
         f"* EXCEPT ({', '.join(measures)})", *(f"nanvl({name}, NULL) AS {name}" for name in measures)
     ).where(by_scan({scan: profile.accepts for scan, profile in profiles.items()}, otherwise="false"))
-    sort_keys = {scan: f"cast(array({', '.join(profile.order)}) AS array<double>)" for scan, profile in profiles.items()}
+    sort_keys = {
+        scan: f"cast(array({', '.join(profile.order)}) AS array<double>)" for scan, profile in profiles.items()
+    }
     pictured = (
         computed_once(with_canonical_urls(accepted, rules), "image_url")
         .where("image_url != ''")

@@ -73,18 +73,8 @@ def match_snapshots(
     hold the banner's id and its ``fields`` in comparable form.
     """
     pairs = index.pairs(days)
-    banners = _comparable(snapshots, rules, pairs).select(
-        "*",
-        *named(
-            _signature=f"lower({trim('img_signature')})",
-            _name=f"lower({squeeze('coalesce(landing_title, title)')})",
-            _subtitle=f"lower({squeeze('landing_subtitle')})",
-            _image=f"lower({without_query(trim('img_url'))})",
-        ),
-    )
-    identities = ["href", "_signature", "concat(nullif(_name, ''), '\\n', nullif(_image, ''))", "_name", "_subtitle", "_image"]
-    filled = ", ".join(f"nullif({identity}, '')" for identity in identities)
-    rows = _on_both_sides(banners.selectExpr("*", f"array({filled}) AS identities"), pairs).selectExpr(
+    banners = _with_identities(_comparable(snapshots, rules, pairs))
+    rows = _on_both_sides(banners, pairs).selectExpr(
         "concat(string(unix_date(snapshot_date)), ' ', brand_key) AS group",
         "is_current AS is_right",
         f"coalesce(banner_rank, {UNRANKED}) AS rank",
@@ -118,10 +108,13 @@ def describe_changes(matches: DataFrame) -> DataFrame:
         f"array_remove(array({applying}), '')",
         lambda found: f"if(kind = 'changed' AND size({found}) = 0, array('{OTHER_SUBTYPE}'), {found})",
     )
-    return _only_changes(matches, COMPARED_FIELDS).selectExpr("*", f"{subtypes} AS subtypes").selectExpr("*", "get(subtypes, 0) AS subtype")
+    changes = _only_changes(matches, COMPARED_FIELDS).selectExpr("*", f"{subtypes} AS subtypes")
+    return changes.selectExpr("*", "get(subtypes, 0) AS subtype")
 
 
-def find_changes(snapshots: DataFrame, rules: RuleBook, index: SnapshotIndex, days: Iterable[date] | None = None) -> DataFrame:
+def find_changes(
+    snapshots: DataFrame, rules: RuleBook, index: SnapshotIndex, days: Iterable[date] | None = None
+) -> DataFrame:
     """Every added, removed and changed banner on all or the given ``days``."""
     return describe_changes(match_snapshots(snapshots, rules, index, days))
 
@@ -153,23 +146,37 @@ def diff_slots(snapshots: DataFrame, rules: RuleBook, dates: Sequence[date]) ->
 def _comparable(snapshots: DataFrame, rules: RuleBook, pairs: Sequence[tuple[date, date]]) -> DataFrame:
     """The banners of the paired dates, with clean links and a single way to say "nothing"."""
     dates = ", ".join(map(literal, sorted({day for pair in pairs for day in pair}))) or "NULL"
-    as_null = {"string": "nullif({0}, '')", "double": "nanvl({0}, NULL)"}
+    as_null = {"string": "nullif({0}, '') AS {0}", "double": "nanvl({0}, NULL) AS {0}"}
+    fields = (as_null.get(kind, "{0}").format(name) for name, kind in snapshots.dtypes if name in COMPARED_FIELDS)
     return (
         spread(snapshots, "banner_id")
         .where(f"snapshot_date IN ({dates})")
         .selectExpr("* EXCEPT (href)", f"{clean_link('href', rules.terms('tracking'))} AS href")
-        .selectExpr(
-            "banner_id",
-            *SITE_DAY,
-            *(f"{as_null.get(kind, '{0}').format(name)} AS {name}" for name, kind in snapshots.dtypes if name in COMPARED_FIELDS),
-        )
+        .selectExpr("banner_id", *SITE_DAY, *fields)
+    )
+
+
+def _with_identities(banners: DataFrame) -> DataFrame:
+    """Add the values by which a banner is recognised, in the order of ``IDENTITIES``; null where it has none."""
+    texts = {
+        "signature": trim("img_signature"),
+        "name": squeeze("coalesce(landing_title, title)"),
+        "subtitle": squeeze("landing_subtitle"),
+        "image": without_query(trim("img_url")),
+    }
+    return (
+        banners.selectExpr("*", *(f"nullif(lower({text}), '') AS {name}" for name, text in texts.items()))
+        .selectExpr("*", "href AS link", "concat(name, '\\n', image) AS name_image")
+        .selectExpr(*banners.columns, f"array({', '.join(IDENTITIES)}) AS identities")
     )
 
 
 def _on_both_sides(banners: DataFrame, pairs: Sequence[tuple[date, date]]) -> DataFrame:
     """Each banner as the current one of its own date, and as the previous one of the next snapshot date."""
     earlier, later = (array_of((pair[side] for pair in pairs), "date") for side in (0, 1))
-    own_date, next_date = (f"get({later}, int(array_position({dates}, snapshot_date)) - 1)" for dates in (later, earlier))
+    own_date, next_date = (
+        f"get({later}, int(array_position({dates}, snapshot_date)) - 1)" for dates in (later, earlier)
+    )
     return banners.selectExpr(
         "* EXCEPT (snapshot_date)", f"stack(2, true, {own_date}, false, {next_date}) AS (is_current, snapshot_date)"
     ).where("snapshot_date IS NOT NULL")

@@ -37,21 +37,14 @@ def with_landing_details(
     fetch_day = local_day("fetched_at", time_zone)
     first_run_to_see_it = f"date_add({fetch_day}, int(fetched_at > {local_time(fetch_day, time_zone, run_minutes)}))"
     fetches = landing_pages(pages).selectExpr(
-        f"{clean_link('url', rules.terms('tracking'))} AS link",
-        f"{first_run_to_see_it} AS capture_date",
-        "struct(fetched_at, page_id) AS fetch",
+        "*", f"{clean_link('url', rules.terms('tracking'))} AS link", f"{first_run_to_see_it} AS capture_date"
     )
-    lookups = banners.where(_NEEDS_PAGE).selectExpr("link", "capture_date", "true AS is_wanted")
-
-    # An as-of join: fetches and lookups share one timeline per link, with one row per day.
-    age = f"unix_micros({local_time('capture_date', time_zone, run_minutes)}) - unix_micros(fetch.fetched_at)"
+    age = f"unix_micros({local_time('capture_date', time_zone, run_minutes)}) - unix_micros(fetched_at)"
+    is_fresh = f"{age} <= {time_to_live // timedelta(microseconds=1)}"
     latest = materialize(
-        stack(fetches, lookups)
-        .groupBy("link", "capture_date")
-        .agg(*named(fetch="max(fetch)", is_wanted="bool_or(is_wanted)"))
-        .selectExpr("* EXCEPT (fetch)", "max(fetch) OVER (PARTITION BY link ORDER BY capture_date) AS fetch")
-        .where("is_wanted AND fetch IS NOT NULL")
-        .selectExpr("link", "capture_date", "is_wanted", f"if({age} <= {time_to_live // timedelta(microseconds=1)}, fetch.page_id, NULL) AS page_id")
+        latest_fetches(banners.where(_NEEDS_PAGE), fetches, "link").selectExpr(
+            "link", "capture_date", "true AS is_wanted", f"if({is_fresh}, page_id, NULL) AS page_id"
+        )
     )
     fresh = latest.where("page_id IS NOT NULL")
     used_pages = landing_pages(pages).join(fresh, "page_id", "left_semi")
@@ -70,6 +63,25 @@ def with_landing_details(
     )
 
 
+def latest_fetches(wanted: DataFrame, fetches: DataFrame, key: str) -> DataFrame:
+    """For each ``key`` and ``capture_date`` that is wanted, the ``fetched_at`` and ``page_id`` of its last fetch.
+
+    A fetch counts from its own ``capture_date`` on. This is an as-of join on a shared timeline with one row per key
+    and day, so a page that is fetched or wanted very often costs no more than any other.
+    """
+    timeline = stack(
+        fetches.selectExpr(key, "capture_date", "struct(fetched_at, page_id) AS fetch"),
+        wanted.selectExpr(key, "capture_date", "true AS is_wanted"),
+    )
+    return (
+        timeline.groupBy(key, "capture_date")
+        .agg(*named(fetch="max(fetch)", is_wanted="bool_or(is_wanted)"))
+        .selectExpr("* EXCEPT (fetch)", f"max(fetch) OVER (PARTITION BY {key} ORDER BY capture_date) AS fetch")
+        .where("is_wanted AND fetch IS NOT NULL")
+        .select(key, "capture_date", "fetch.*")
+    )
+
+
 def links_to_fetch(enriched: DataFrame) -> DataFrame:
     """The distinct links whose landing page is stale or missing."""
     return enriched.where("state IN ('stale', 'missing')").select("link").distinct()

@@ -36,7 +36,8 @@ def trace_lifetimes(snapshots: DataFrame, matches: DataFrame, dates: Sequence[da
         "brand_key",
         "previous_id",
         "edits",
-        *named(first_id="banner_id", last_id="banner_id", first_at="position", last_at="position", best_rank="banner_rank"),
+        *named(first_id="banner_id", last_id="banner_id", best_rank="banner_rank"),
+        *named(first_at="position", last_at="position"),
     )
     fused = named(
         previous_id="min_by(previous_id, first_at)",

@@ -25,13 +25,14 @@ def profile_sites(snapshots: DataFrame, rules: RuleBook, window: DateRange, segm
     touched = materialize(_touched_titles(find_changes(snapshots, rules, index, with_week_before(window).days())))
     momentum = measure_momentum(count_site_days(touched), window).select("brand_key", "events", "event_delta_pct")
     most_events = 2 * index.longest_list * len(index.pairs(window.days()))
-    titles = remember_titles(
-        touched.where(f"{window.holds('snapshot_date')} AND title IS NOT NULL"), split=most_events > max_group_rows(snapshots)
-    )
+    walk = touched.where(f"{window.holds('snapshot_date')} AND title IS NOT NULL")
+    titles = remember_titles(walk, split=most_events > max_group_rows(snapshots))
 
     latest = snapshots.where(f"snapshot_date = {literal(window.end)}")
-    keywords = rank_keywords(latest, rules).where("scope = 'brand'").groupBy("brand_key").agg(*named(keywords=list_by_place("keyword")))
-    themes = with_themes(first_per_group(latest, ["brand_key"], ["banner_rank", "banner_id"]), rules).select("brand_key", "themes")
+    own_words = rank_keywords(latest, rules).where("scope = 'brand'")
+    keywords = own_words.groupBy("brand_key").agg(*named(keywords=list_by_place("keyword")))
+    lead_banners = first_per_group(latest, ["brand_key"], ["banner_rank", "banner_id"])
+    themes = with_themes(lead_banners, rules).select("brand_key", "themes")
 
     own_segment = label_of_term(rules["segment"], "brand_key", otherwise="'other'")
     profiles = snapshots.select("brand_key").distinct().selectExpr("*", f"{own_segment} AS segment")
@@ -61,9 +62,13 @@ def remember_titles(walk: DataFrame, split: bool) -> DataFrame:
         walk = numbered.selectExpr("*", f"(number - 1) DIV {max_group_rows(walk)} AS stretch")
     else:
         walk = walk.selectExpr("*", "0L AS stretch")
-    stretches = walk.groupBy("brand_key", "stretch").agg(*named(titles="sort_array(collect_list(struct(step, title))).title"))
+    stretches = walk.groupBy("brand_key", "stretch").agg(
+        *named(titles="sort_array(collect_list(struct(step, title))).title")
+    )
     ends = _settle_stretches(materialize(stretches)) if split else _walk_stretches(stretches, _NO_TITLES)
-    return ends.groupBy("brand_key").agg(*named(recent_titles="max_by(memory, stretch)", last_title="max_by(last_title, stretch)"))
+    return ends.groupBy("brand_key").agg(
+        *named(recent_titles="max_by(memory, stretch)", last_title="max_by(last_title, stretch)")
+    )
 
 
 def _touched_titles(changes: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,12 +15,14 @@ from marketloom.functions.rules import RuleBook, label_of_term
 from marketloom.functions.urls import url_host
 from marketloom.operators.banners.capture import (
     CAPTURE,
+    SCAN_PROFILES,
     UNRANKED,
     merge_scans,
     select_candidates,
     with_canonical_urls,
     with_title,
 )
+from marketloom.operators.banners.landing_cache import latest_fetches
 from marketloom.operators.combining import look_up, stack
 from marketloom.operators.pages.slides import SlideSelectors, extract_slides
 from marketloom.operators.ranking import first_per_group, has_oversized_group, number_rows
@@ -58,41 +61,43 @@ def extract_heroes(
 
     A site uses the profile named after it, else that of its segment, else the default one.
     """
-    segment = label_of_term((rule for rule in rules["segment"] if rule.label in profiles), "brand_key", literal(DEFAULT_PROFILE))
+    profiled_segments = [rule for rule in rules["segment"] if rule.label in profiles]
+    segment = label_of_term(profiled_segments, "brand_key", literal(DEFAULT_PROFILE))
     profiled = nodes.selectExpr("*", f"if({is_in('brand_key', profiles)}, brand_key, {segment}) AS profile")
     split = has_oversized_group(nodes, CAPTURE)
 
-    allowed = _by_profile({name: is_in("scan", profile.fallback_scans) for name, profile in profiles.items()})
+    allowed = _by_profile(profiles, lambda profile: is_in("scan", profile.fallback_scans))
     candidates = stack(
         _carousel_slides(_home_pages(pages, profiled), rules, profiles).select(*_CANDIDATE, *_MARKS),
         select_candidates(computed_once(profiled, "profile").where(allowed), rules, split).select(*_CANDIDATE, *_MARKS),
     )
-    scans = [CAROUSEL, "slider", "broad", "generic", "section"]
-    wanted = _by_profile({name: str(profile.wanted) for name, profile in profiles.items()})
-    return with_title(merge_scans(candidates, scans, split, wanted), rules).select(
+    wanted = _by_profile(profiles, lambda profile: str(profile.wanted))
+    return with_title(merge_scans(candidates, [CAROUSEL, *SCAN_PROFILES], split, wanted), rules).select(
         *CAPTURE, "profile", "banner_rank", "scan", "title", "link", "image_url", *_MARKS
     )
 
 
-def _by_profile(values: Mapping[str, str]) -> str:
-    return first_match(((f"profile = {literal(name)}", value) for name, value in values.items()), "NULL")
+def _by_profile(profiles: Mapping[str, SiteProfile], value: Callable[[SiteProfile], str]) -> str:
+    return first_match(((f"profile = {literal(name)}", value(profile)) for name, profile in profiles.items()), "NULL")
 
 
 def _home_pages(pages: DataFrame, nodes: DataFrame) -> DataFrame:
     """For each capture, the latest home page stored for its host up to that day."""
     homes = pages.where("kind = 'home' AND html IS NOT NULL")
     captures = nodes.groupBy(*CAPTURE, "profile").agg(*named(host=url_host("min(page_url)")))
-    fetches = homes.selectExpr(
-        f"{url_host('url')} AS host", f"{local_day('fetched_at', TIME_ZONE)} AS capture_date", "struct(fetched_at, page_id) AS fetch"
-    )
-    latest = (
-        stack(fetches, captures.select("host", "capture_date"))
-        .groupBy("host", "capture_date")
-        .agg(*named(fetch="max(fetch)"))
-        .selectExpr("host", "capture_date", "(max(fetch) OVER (PARTITION BY host ORDER BY capture_date)).page_id AS page_id")
-    )
-    chosen = captures.join(latest, ["host", "capture_date"]).where("page_id IS NOT NULL")
-    return look_up(homes, chosen, ["page_id"], "inner").selectExpr(*CAPTURE, "profile", "kind", "url AS page_url", "html")
+    fetches = homes.select("*", *named(host=url_host("url"), capture_date=local_day("fetched_at", TIME_ZONE)))
+    chosen = captures.join(latest_fetches(captures, fetches, "host"), ["host", "capture_date"])
+    stored = look_up(homes, chosen.select(*CAPTURE, "profile", "page_id"), ["page_id"], "inner")
+    return stored.withColumnRenamed("url", "page_url")
+
+
+def _slides_by_profile(homes: DataFrame, profiles: Mapping[str, SiteProfile]) -> DataFrame:
+    """The slides of every page, read with its own profile's selectors and named like captured elements."""
+    users = defaultdict(list)
+    for name, profile in profiles.items():
+        users[profile.slides].append(name)
+    slides = (extract_slides(homes.where(is_in("profile", names)), selectors) for selectors, names in users.items())
+    return stack(*slides).withColumnsRenamed({"image": "img", "caption": "txt"})
 
 
 def _carousel_slides(homes: DataFrame, rules: RuleBook, profiles: Mapping[str, SiteProfile]) -> DataFrame:
@@ -100,25 +105,17 @@ def _carousel_slides(homes: DataFrame, rules: RuleBook, profiles: Mapping[str, S
 
     These windows cover the slides of a single page, which was a single row.
     """
-    markups = {profile.slides for profile in profiles.values()}
-    slides = stack(
-        *(
-            extract_slides(homes.where(is_in("profile", (name for name in profiles if profiles[name].slides == markup))), markup)
-            for markup in markups
-        )
-    ).withColumnsRenamed({"image": "img", "caption": "txt"})
     page = ", ".join(CAPTURE)
     merit = f"arrays_overlap(container_classes, {array_of(SLIDER_CLASSES)}) DESC, container_slides DESC, container_no"
     in_best_containers = (
-        computed_once(with_canonical_urls(slides, rules), "image_url")
+        computed_once(with_canonical_urls(_slides_by_profile(homes, profiles), rules), "image_url")
         .where("image_url != ''")
         .repartition(*CAPTURE)
         .selectExpr("*", f"count(*) OVER (PARTITION BY {page}, container_no) AS container_slides")
         .selectExpr("*", f"dense_rank() OVER (PARTITION BY {page} ORDER BY {merit}) AS container_rank")
-        .where(f"container_rank <= {_by_profile({name: str(profile.containers) for name, profile in profiles.items()})}")
+        .where(f"container_rank <= {_by_profile(profiles, lambda profile: str(profile.containers))}")
     )
     order = ["container_rank", f"coalesce(slide_index, {UNRANKED})", "slide_no"]
     distinct = first_per_group(in_best_containers, [*CAPTURE, "link", "image_key"], order)
-    return number_rows(distinct, CAPTURE, order, "place", split=False).selectExpr(
-        "*", f"'{CAROUSEL}' AS scan", f"{literal(CAROUSEL_CONFIDENCE)} AS confidence", "false AS is_fallback", "place = 1 AS is_primary"
-    )
+    marks = named(confidence=literal(CAROUSEL_CONFIDENCE), is_fallback="false", is_primary="place = 1")
+    return number_rows(distinct, CAPTURE, order, "place", split=False).select("*", *named(scan=f"'{CAROUSEL}'"), *marks)

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import any_of, named
+from marketloom.functions.expressions import any_of, computed_once, named
 from marketloom.functions.numbers import money
-from marketloom.functions.text import contains_any
 from marketloom.operators.combining import stack
-from marketloom.operators.traffic.sessions import IS_PURCHASE, flatten_events
+from marketloom.operators.traffic.sessions import IS_PURCHASE, flatten_events, item_entries
 
 CAMPAIGN_KEY = ("day", "channel", "send_id", "campaign", "term")
 CAMPAIGN_METRICS = ("sessions", "users", "purchases", "revenue", "items_purchased")
@@ -17,7 +16,11 @@ CAMPAIGN_METRICS = ("sessions", "users", "purchases", "revenue", "items_purchase
 CHANNELS = ("LMS", "EDM", "TALK")
 CHANNEL_WORDS = ("lms", "edm", "talk", "tlk")
 
-_ITEM_TOTALS = {"item_name": "min(item_name)", "quantity": "coalesce(sum(quantity), 0)", "revenue": money("sum(revenue)")}
+_ITEM_TOTALS = {
+    "item_name": "min(item_name)",
+    "quantity": "coalesce(sum(quantity), 0)",
+    "revenue": money("sum(revenue)"),
+}
 
 
 def label_owned(sessions: DataFrame) -> DataFrame:
@@ -29,15 +32,18 @@ def label_owned(sessions: DataFrame) -> DataFrame:
     def marked(word: str) -> str:
         return f"(startswith(_campaign, '{word}') OR startswith(_term, '{word}') OR contains(_medium, '{word}'))"
 
-    by_email = contains_any("_medium", ["email"])
+    by_email = "contains(_medium, 'email')"
     channel = f"CASE WHEN {anywhere('lms')} THEN 'LMS' WHEN {anywhere('edm')} OR {by_email} THEN 'EDM' ELSE 'TALK' END"
     # Messenger links name the send in the term, the other channels in the campaign.
     send_id = f"coalesce(if({anywhere('talk')} OR {marked('tlk')}, term, NULL), campaign, term, '(not_set)')"
+    lowered = (f"lower(coalesce({name}, '')) AS _{name}" for name in ("campaign", "term", "medium"))
     return (
-        sessions.selectExpr("*", *(f"lower(coalesce({name}, '')) AS _{name}" for name in ("campaign", "term", "medium")))
-        .where(any_of([*map(marked, CHANNEL_WORDS), by_email]))
+        sessions.selectExpr("*", *lowered)
+        .selectExpr("*", f"{any_of([*map(marked, CHANNEL_WORDS), by_email])} AS _is_owned")
+        .transform(computed_once, "_is_owned")
+        .where("_is_owned")
         .selectExpr(
-            "* EXCEPT (campaign, term, _campaign, _term, _medium)",
+            "* EXCEPT (campaign, term, _campaign, _term, _medium, _is_owned)",
             f"{channel} AS channel",
             f"{send_id} AS send_id",
             "coalesce(campaign, '(not_set)') AS campaign",
@@ -61,13 +67,13 @@ def total_campaigns(owned: DataFrame) -> DataFrame:
 
 def total_buyers(owned: DataFrame, events: DataFrame) -> DataFrame:
     """Units and revenue per campaign, product and buyer: the member who paid, else the device."""
+    entries = item_entries("item_id", "item_name", "quantity", "item_revenue")
     bought = (
-        flatten_events(events.where(IS_PURCHASE), keep=["items"])
+        flatten_events(events.where(IS_PURCHASE).selectExpr("*", f"{entries} AS entries"), keep=["entries"])
         .selectExpr(
             "session_key",
             "coalesce(user_id, user_pseudo_id) AS buyer",
-            "inline(arrays_zip(items.item_id, items.item_name, items.quantity, items.item_revenue))"
-            " AS (item_id, item_name, quantity, revenue)",
+            "inline(entries) AS (item_id, item_name, quantity, revenue)",
         )
         .groupBy("session_key", "item_id", "buyer")
         .agg(*named(**_ITEM_TOTALS))

@@ -69,9 +69,8 @@ def compare_year_to_date(dated_campaigns: DataFrame, as_of: date) -> DataFrame:
         .agg(*named(**{metric: f"double({total})" for metric, total in totals.items()}))
         .unpivot(["shown_as", "is_current"], list(totals), "metric", "value")
     )
-    always = dated_campaigns.sparkSession.sql(
-        f"SELECT shown_as, explode({array_of(totals)}) AS metric FROM explode({array_of([*CHANNELS, 'Total'])}) AS t(shown_as)"
-    )
+    shown_channels = dated_campaigns.sparkSession.sql(f"SELECT explode({array_of([*CHANNELS, 'Total'])}) AS shown_as")
+    always = shown_channels.selectExpr("*", f"explode({array_of(totals)}) AS metric")
 
     def value_where(condition: str) -> str:
         return f"coalesce(max(if({condition}, value, NULL)), if(metric = 'cvr', NULL, 0D))"

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import named
+from marketloom.functions.expressions import computed_once, named
 from marketloom.functions.numbers import money
 from marketloom.functions.text import extract
 from marketloom.operators.campaigns.attribution import CAMPAIGN_KEY
@@ -35,15 +35,15 @@ def with_send_date(campaigns: DataFrame) -> DataFrame:
         for name in ("campaign", "term")
         for year, completion in YEAR_SPELLINGS.items()
     ]
-    return campaigns.selectExpr("*", f"coalesce({', '.join(attempts)}) AS _sent").selectExpr(
-        "* EXCEPT (_sent)", "int(left(_sent, 4)) AS send_year", "substr(_sent, 5) AS mmdd"
-    )
+    spelled = computed_once(campaigns.selectExpr("*", f"coalesce({', '.join(attempts)}) AS _sent"), "_sent")
+    return spelled.selectExpr("* EXCEPT (_sent)", "int(left(_sent, 4)) AS send_year", "substr(_sent, 5) AS mmdd")
 
 
 def mark_dated_sends(campaigns: DataFrame) -> DataFrame:
     """Add the send date, and put the sessions of each day, channel and send date on its first row."""
     dated = with_send_date(campaigns)
-    return _mark_first_rows(dated, dated.where("mmdd IS NOT NULL"), ["send_year", "mmdd"], {"send_sessions": "sum(sessions)"})
+    totals = {"send_sessions": "sum(sessions)"}
+    return _mark_first_rows(dated, dated.where("mmdd IS NOT NULL"), ["send_year", "mmdd"], totals)
 
 
 def _mark_first_rows(rows: DataFrame, counted: DataFrame, send: Sequence[str], totals: Mapping[str, str]) -> DataFrame:

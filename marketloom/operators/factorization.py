@@ -145,7 +145,8 @@ class _JoinedFit:
             return _as_lists(solve_non_negative(_as_matrix(products, len(gram)), gram))
 
         products = f"array({', '.join(f'sum(value * factors[{factor}])' for factor in range(self.rank))})"
-        summed = self.cells.join(to.select(shared_key, "factors"), shared_key).groupBy(key).agg(*named(products=products))
+        joined = self.cells.join(to.select(shared_key, "factors"), shared_key)
+        summed = joined.groupBy(key).agg(*named(products=products))
         return materialize(summed.withColumn("factors", F.arrow_udf(solve, "array<double>")("products")))
 
 

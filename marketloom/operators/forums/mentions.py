@@ -63,7 +63,9 @@ def distinct_mentions(brand_hits: DataFrame) -> DataFrame:
 
 def rank_brands(brand_hits: DataFrame, mentions: DataFrame, rules: RuleBook) -> DataFrame:
     """Posts and mentions per platform and brand, the shop's own brand first. The rule book bounds each ranking."""
-    posts = brand_hits.groupBy(*BRAND).agg(*named(posts="count(DISTINCT post_id)", title_hits="count_if(origin = 'title')"))
+    posts = brand_hits.groupBy(*BRAND).agg(
+        *named(posts="count(DISTINCT post_id)", title_hits="count_if(origin = 'title')")
+    )
     counts = mentions.groupBy(*BRAND).agg(
         *named(mentions="count(*)", comment_mentions="count_if(origin IN ('comment', 'boosted'))")
     )

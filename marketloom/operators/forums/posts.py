@@ -128,12 +128,16 @@ def mark_repeats(screened: DataFrame) -> DataFrame:
 def audit_columns(screened: DataFrame) -> DataFrame:
     """What it takes to review the screening: the search, the verdict and a preview instead of the whole text."""
     preview = f"left(trim({join_texts('title', 'content')}), {PREVIEW_LENGTH}) AS preview"
-    return screened.selectExpr("post_id", "platform", "query_brand", "result_page", "reason", "fingerprint", "url", preview)
+    return screened.selectExpr(
+        "post_id", "platform", "query_brand", "result_page", "reason", "fingerprint", "url", preview
+    )
 
 
 def rejected_posts(verdicts: DataFrame) -> DataFrame:
     """The audited posts that do not count."""
-    return verdicts.where("reason != 'ok'").selectExpr("post_id", "reason", "query_brand AS brand", "url AS link", "preview")
+    return verdicts.where("reason != 'ok'").selectExpr(
+        "post_id", "reason", "query_brand AS brand", "url AS link", "preview"
+    )
 
 
 def count_funnel(verdicts: DataFrame) -> DataFrame:

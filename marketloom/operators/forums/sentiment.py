@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.functions.expressions import computed_once, literal, named
+from marketloom.functions.numbers import smoothed_idf
 from marketloom.functions.rules import RuleBook
 from marketloom.functions.text import contains_any, extract_all
 from marketloom.operators.combining import look_up, stack
@@ -30,6 +31,12 @@ WORD = r"[\p{L}\p{N}_]{2,}"
 SURELY_POSITIVE, SURELY_NEGATIVE = 0.60, 0.40
 SEED_SCORE = 0.58
 
+_VERDICT = f"""CASE
+    WHEN probability >= {SURELY_POSITIVE} THEN struct('positive' AS tone, probability AS score)
+    WHEN probability <= {SURELY_NEGATIVE} THEN struct('negative' AS tone, 1 - probability AS score)
+    WHEN seed IS NOT NULL THEN struct(if(seed = 1, 'positive', 'negative') AS tone, {literal(SEED_SCORE)} AS score)
+    ELSE struct('neutral' AS tone, 0D AS score) END"""
+
 
 @dataclass(frozen=True)
 class _Seeds:
@@ -73,16 +80,12 @@ def judge_mentions(mentions: DataFrame, sentences: DataFrame, rules: RuleBook) -
         .where(f"positive > 0 AND negative > 0 AND positive + negative >= {MIN_TRAINING_SENTENCES}")
     )
     spark = mentions.sparkSession
-    scored = run_together(spark, *(partial(_score_platform, _Seeds(*row), examples, mentions) for row in trainable.collect()))
+    fits = (partial(_score_platform, _Seeds(*row), examples, mentions) for row in trainable.collect())
+    scored = run_together(spark, *fits)
     probabilities = stack(empty_frame(spark, "platform string, text string, probability double"), *scored)
 
-    sentiment = f"""CASE WHEN probability >= {SURELY_POSITIVE} THEN 'positive' WHEN probability <= {SURELY_NEGATIVE} THEN 'negative'
-        WHEN seed = 1 THEN 'positive' WHEN seed = 0 THEN 'negative' ELSE 'neutral' END"""
-    score = f"""CASE WHEN probability >= {SURELY_POSITIVE} THEN probability WHEN probability <= {SURELY_NEGATIVE} THEN 1 - probability
-        WHEN seed IS NOT NULL THEN {literal(SEED_SCORE)} ELSE 0D END"""
-    return look_up(with_seed(mentions, "text", rules), probabilities, ["platform", "text"]).selectExpr(
-        *MENTION_KEY, "seed", "probability", f"{sentiment} AS sentiment", f"{score} AS score"
-    )
+    judged = look_up(with_seed(mentions, "text", rules), probabilities, ["platform", "text"])
+    return judged.selectExpr(*MENTION_KEY, "seed", "probability", f"inline(array({_VERDICT})) AS (sentiment, score)")
 
 
 def count_tones(judged: DataFrame) -> DataFrame:
@@ -126,7 +129,7 @@ def _vocabulary(examples: DataFrame, sentences: int) -> DataFrame:
     return (
         counts.orderBy(F.desc("uses"), "gram")
         .limit(MAX_FEATURES)
-        .selectExpr("gram", "row_number() OVER (ORDER BY gram) - 1 AS feature", f"ln({1 + sentences} / (1 + df)) + 1 AS idf")
+        .select("gram", *named(feature="row_number() OVER (ORDER BY gram) - 1", idf=smoothed_idf("df", sentences)))
     )
 
 
@@ -144,6 +147,7 @@ def _with_features(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .selectExpr("*", "sqrt(aggregate(cells.weight, 0D, (total, x) -> total + x * x)) AS norm")
     )
     # No function builds a sparse vector from arrays, but the JSON reader knows its stored form.
-    stored = f"struct(0 AS type, {MAX_FEATURES} AS size, cells.feature AS indices, transform(cells.weight, x -> x / norm) AS values)"
-    vector = F.from_json(F.expr(f"to_json(struct({stored} AS vector))"), StructType().add("vector", VectorUDT()))["vector"]
-    return computed_once(cells, "norm").select(*texts.columns, vector.alias("features"))
+    values = "transform(cells.weight, x -> x / norm)"
+    stored = f"struct(0 AS type, {MAX_FEATURES} AS size, cells.feature AS indices, {values} AS values)"
+    parsed = F.from_json(F.expr(f"to_json(struct({stored} AS features))"), StructType().add("features", VectorUDT()))
+    return computed_once(cells, "norm").select(*texts.columns, parsed["features"].alias("features"))

@@ -33,9 +33,12 @@ ARTICLE_PICKS = {
 POSTED_AT = "([0-9]{4})[./-]([0-9]{1,2})[./-]([0-9]{1,2})(?:[^0-9]+([0-9]{1,2}):([0-9]{2}))?"
 
 
-def extract_articles(pages: DataFrame, picks: Mapping[str, Pick] | None = None, time_zone: str = TIME_ZONE) -> DataFrame:
+def extract_articles(
+    pages: DataFrame, picks: Mapping[str, Pick] | None = None, time_zone: str = TIME_ZONE
+) -> DataFrame:
     """Title, community, time, body and comments of each article page; ``picks`` overrides where to find them."""
     longest = "aggregate(bodies, '', (best, body) -> if(length(body) > length(best), body, best))"
+    shown_time, machine_time = (_instant(f"get({found}, 0)", time_zone) for found in ("shown_time", "machine_time"))
     return (
         pages.where("kind = 'article'")
         .select("page_id", F.inline_outer(pick_from_html("html", {**ARTICLE_PICKS, **(picks or {})})))
@@ -43,7 +46,7 @@ def extract_articles(pages: DataFrame, picks: Mapping[str, Pick] | None = None,
             "page_id",
             "coalesce(get(array_remove(concat(heading, shared_title, page_title), ''), 0), '') AS title",
             "coalesce(get(community, 0), '') AS community",
-            f"coalesce({_instant('get(shown_time, 0)', time_zone)}, {_instant('get(machine_time, 0)', time_zone)}) AS posted_at",
+            f"coalesce({shown_time}, {machine_time}) AS posted_at",
             f"{longest} AS body",
             "array_join(array_remove(comments, ''), '\\n') AS comments",
         )

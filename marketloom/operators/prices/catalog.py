@@ -22,9 +22,10 @@ def clean_code(code: str) -> str:
 
 def load_catalog(lines: DataFrame) -> DataFrame:
     """One typed row per product code, taken whole from its last line; ``versions`` counts its lines."""
+    last_line = "max_by(struct(name_en, name_ko, list_price, product_url, image_url), row_id)"
     return (
         lines.groupBy(*named(code=clean_code("code")))
-        .agg(*named(line="max_by(struct(name_en, name_ko, list_price, product_url, image_url), row_id)", versions="count(*)"))
+        .agg(*named(line=last_line, versions="count(*)"))
         .where("code NOT IN ('', 'NAN')")
         .selectExpr(
             "code",

@@ -69,8 +69,9 @@ def price_gaps(
 def continue_history(gaps: DataFrame, first_run: date, run_before: DataFrame) -> DataFrame:
     """Fill in the moves of ``first_run`` from the stored result of the run before it."""
     kept = run_before.where("status = 'kept'")
+    stored = kept.selectExpr(f"{literal(first_run)} AS run_date", "code", "lowest AS stored")
     return (
-        gaps.join(kept.selectExpr(f"{literal(first_run)} AS run_date", "code", "lowest AS stored"), list(SEARCH), "left")
+        gaps.join(stored, list(SEARCH), "left")
         .selectExpr("* EXCEPT (previous, move, stored)", "coalesce(previous, stored) AS previous")
         .selectExpr("*", f"{_KEPT_PRICE} - previous AS move")
     )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import all_of, computed_once, named
+from marketloom.functions.expressions import all_of, computed_once, literal, named
 from marketloom.functions.numbers import parse_digits
 from marketloom.functions.rules import RuleBook
 from marketloom.functions.text import contains_any, strip_tags, trim
 from marketloom.operators.combining import look_up
 from marketloom.operators.prices.catalog import clean_code
 from marketloom.operators.ranking import list_by_place, top_per_group
+from marketloom.runtime import spread
 
 MAX_PRICE = 5_000_000
 SEARCH = ("run_date", "code")
@@ -24,11 +25,10 @@ def screen_offers(
 
     An unreadable price is tested as -1, so it passes unless there is a minimum.
     """
-    bounds = {">=": min_price, "<=": max_price}
     plausible = all_of(
         [
             "code != ''",
-            *(f"coalesce(price, -1) {relation} {int(bound)}" for relation, bound in bounds.items() if bound is not None),
+            f"(coalesce(price, -1) < {literal(min_price)} OR coalesce(price, -1) > {literal(max_price)}) IS NOT TRUE",
             f"NOT {contains_any('_mall', rules.lowered_terms('excluded_mall'))}",
             f"NOT {contains_any('_title', rules.lowered_terms('banned'))}",
         ]
@@ -37,7 +37,8 @@ def screen_offers(
     names_brand = contains_any("_title", rules.lowered_terms("own_brand"))
     trusted = contains_any("_mall", rules.lowered_terms("trusted_mall"))
     return (
-        offers.selectExpr(
+        spread(offers, "offer_id")
+        .selectExpr(
             "offer_id",
             "run_date",
             f"{clean_code('code')} AS code",

@@ -99,10 +99,8 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
 
 def sort_columns(order: Sequence[str]) -> list[Column]:
     """An order as columns for ``orderBy`` and ``repartitionByRange``."""
-    return [
-        F.expr(term.removesuffix(" DESC")).desc_nulls_last() if term.endswith(" DESC") else F.expr(term).asc_nulls_last()
-        for term in order
-    ]
+    directions = (F.desc_nulls_last if term.endswith(" DESC") else F.asc_nulls_last for term in order)
+    return [direction(F.expr(term.removesuffix(" DESC"))) for direction, term in zip(directions, order)]
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:

@@ -31,7 +31,13 @@ FEED_ORDERS = {
     "lowest": ["rating", "created_ts DESC", "row_id"],
 }
 
-_REQUIRED_TEXTS = {"id": "review_id", "code": "product_code", "name": "product_name", "time": "created_at", "text": "text"}
+_REQUIRED_TEXTS = {
+    "id": "review_id",
+    "code": "product_code",
+    "name": "product_name",
+    "time": "created_at",
+    "text": "text",
+}
 
 
 def fold_source(source: str) -> str:
@@ -118,7 +124,9 @@ def merge_reviews(archive: DataFrame, fetched: DataFrame) -> DataFrame:
     content = ["review_id", "product_code", "created_at", "text", "rating"]
     rows = stack(
         archive.selectExpr("struct(0 AS input, row_id AS position, 0 AS item_no) AS arrival", "source", *content),
-        fetched.selectExpr("struct(1 AS input, body_id AS position, item_no) AS arrival", f"'{MARKET}' AS source", *content),
+        fetched.selectExpr(
+            "struct(1 AS input, body_id AS position, item_no) AS arrival", f"'{MARKET}' AS source", *content
+        ),
     ).select(
         "arrival",
         *named(
@@ -130,8 +138,9 @@ def merge_reviews(archive: DataFrame, fetched: DataFrame) -> DataFrame:
             rating="coalesce(rating, 0)",
         ),
     )
+    stands_in_for_id = "if(review_id = '', struct(product_code, created_at, text), NULL)"
     merged = (
-        rows.groupBy("source", "review_id", *named(content="if(review_id = '', struct(product_code, created_at, text), NULL)"))
+        rows.groupBy("source", "review_id", *named(content=stands_in_for_id))
         .agg(*named(kept="min(struct(arrival, product_code, created_at, text, rating))", copies="count(*)"))
         .select("source", "review_id", "kept.*", "copies")
     )
@@ -158,7 +167,9 @@ class ReviewSearch:
         if self.low_rating:
             conditions.append("rating <= 2")
         if self.text:
-            conditions.append(any_of(contains(f"lower({name})", self.text.lower()) for name in ("text", "product_name")))
+            conditions.append(
+                any_of(contains(f"lower({name})", self.text.lower()) for name in ("text", "product_name"))
+            )
         return all_of(conditions)
 
 

@@ -51,7 +51,8 @@ def find_clusters(reviews: DataFrame, clusters: int = 10, embedding_size: int =
 
 def _unit_vectors(reviews: DataFrame, embedding_size: int) -> DataFrame:
     # A null, NaN or infinite number leaves the length outside the range that is tested here.
-    measured = reviews.where(f"length(text) >= {MIN_TEXT_LENGTH} AND array_size(embedding) = {embedding_size}").selectExpr(
+    usable = reviews.where(f"length(text) >= {MIN_TEXT_LENGTH} AND array_size(embedding) = {embedding_size}")
+    measured = usable.selectExpr(
         "row_id", "day", "embedding", "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x)) AS norm"
     )
     return (

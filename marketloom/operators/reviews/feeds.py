@@ -28,7 +28,8 @@ _ARRAY = "array<variant>"
 _OPTIONS = "array<struct<name: string, value: string>>"
 _WIDGET_REVIEW = f"""struct<
     id: string, product_code: string, product_name: string, product_url: string, score: variant, created_at: string,
-    filtered_message: string, product_options: {_OPTIONS}, review_options: {_OPTIONS}, images: array<struct<url: string>>>"""
+    filtered_message: string, product_options: {_OPTIONS}, review_options: {_OPTIONS},
+    images: array<struct<url: string>>>"""
 
 
 def parse_review_files(files: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def parse_review_files(files: DataFrame) -> DataFrame:
     reviews, items = field(document, "reviews", _ARRAY), field(document, "items", _ARRAY)
     listed = let(reviews, lambda found: f"if(array_size({found}) > 0, {found}, coalesce({items}, {found}))")
     return with_parsed_json(files, texts, "documents", each_element=True).selectExpr(
-        "* EXCEPT (body, documents)", f"if({_IS_JSON_LINES}, documents, coalesce({elements(document)}, {listed})) AS entries"
+        "* EXCEPT (body, documents)",
+        f"if({_IS_JSON_LINES}, documents, coalesce({elements(document)}, {listed})) AS entries",
     )
 
 
@@ -51,7 +53,8 @@ def exported_reviews(parsed_files: DataFrame) -> DataFrame:
     def text(key: str) -> str:
         return as_text(field("entry", key))
 
-    return parsed_files.selectExpr("body_id", f"posexplode({objects_among('entries')}) AS (position, entry)").selectExpr(
+    entries = parsed_files.selectExpr("body_id", f"posexplode({objects_among('entries')}) AS (position, entry)")
+    return entries.selectExpr(
         "body_id",
         "position + 1 AS item_no",
         f"{text('id')} AS review_id",

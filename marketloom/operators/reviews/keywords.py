@@ -12,6 +12,7 @@ from marketloom.functions.rules import RuleBook
 from marketloom.functions.text import shorten, squeeze
 from marketloom.operators.combining import stack
 from marketloom.operators.ranking import top_per_group
+from marketloom.operators.reviews.wording import LABEL_COUNTS
 from marketloom.runtime import materialize
 
 GLOBAL = "global"
@@ -34,7 +35,8 @@ class NeutralLimits:
     def condition(self) -> str:
         """The limits in whole numbers, so that the bounds are exact."""
         return (
-            f"100 * reviews >= {self.of_reviews} * scope_reviews AND 100 * products >= {self.of_products} * scope_products"
+            f"100 * reviews >= {self.of_reviews} * scope_reviews"
+            f" AND 100 * products >= {self.of_products} * scope_products"
             f" AND 100 * least(pos_uses, neg_uses) >= {self.least_on_either_side} * (pos_uses + neg_uses)"
         )
 
@@ -107,13 +109,14 @@ def drop_stopwords(labelled: DataFrame, stopwords: DataFrame) -> DataFrame:
 def rank_terms(labelled: DataFrame, rules: RuleBook) -> DataFrame:
     """The most used tokens in praise, in complaints and in size complaints, without the other side's seed words."""
     sides = "if(label = 'positive', array('pos'), if(array_contains(tags, 'size'), array('neg', 'size'), array('neg')))"
+    is_praise, is_blame = (is_in("token", rules.terms(seeds)) for seeds in ("pos", "neg"))
     uses = (
         labelled.where("label != 'neutral'")
         .selectExpr(f"explode({sides}) AS side", "tokens")
         .selectExpr("side", "explode_outer(tokens) AS token")
         .groupBy("side", "token")
         .agg(*named(uses="count(token)"))
-        .where(f"uses > 0 AND NOT if(side = 'pos', {is_in('token', rules.terms('neg'))}, {is_in('token', rules.terms('pos'))})")
+        .where(f"uses > 0 AND NOT if(side = 'pos', {is_blame}, {is_praise})")
     )
     return (
         top_per_group(uses, ["side"], ["uses DESC", "token"], max(TOP_TERMS.values()))
@@ -147,7 +150,7 @@ def build_graph(labelled: DataFrame, tokens_per_review: int = 20, nodes: int = 2
     counts = (
         labelled.selectExpr("label", f"explode({contributed}) AS token")
         .groupBy("token")
-        .agg(*named(weight="count(*)", positives="count_if(label = 'positive')", complaints="count_if(label = 'complaint')"))
+        .agg(*named(weight="count(*)", **LABEL_COUNTS))
         .where("weight >= 3")
     )
     leaning = """CASE WHEN complaints >= 2 AND complaints > positives THEN 'neg'

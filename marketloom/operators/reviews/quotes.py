@@ -23,15 +23,18 @@ def score_sentences(reviews: DataFrame, rules: RuleBook) -> DataFrame:
 
     Concrete and longer sentences score higher, stock phrases lower.
     """
-    pieces = f"filter(split({squeeze('text')}, {literal(SENTENCE_BREAK)}), piece -> length(piece) >= {MIN_SENTENCE_LENGTH})"
-    displayed = f"if(length(piece) > {MAX_SENTENCE_LENGTH}, concat(rtrim(left(piece, {MAX_SENTENCE_LENGTH})), '…'), piece)"
+    all_pieces = f"split({squeeze('text')}, {literal(SENTENCE_BREAK)})"
+    pieces = f"filter({all_pieces}, piece -> length(piece) >= {MIN_SENTENCE_LENGTH})"
+    cut = f"concat(rtrim(left(piece, {MAX_SENTENCE_LENGTH})), '…')"
+    displayed = f"if(length(piece) > {MAX_SENTENCE_LENGTH}, {cut}, piece)"
     merits = [
         matches("sentence", "[0-9]"),
         contains_any("sentence", rules.terms("detail")),
         "length(sentence) >= 40",
         "length(sentence) >= 70",
     ]
-    bonus = f"{' + '.join(f'int({merit})' for merit in merits)} - 3 * {count_present('sentence', rules.terms('trivial'))}"
+    stock_phrases = count_present("sentence", rules.terms("trivial"))
+    bonus = f"{' + '.join(f'int({merit})' for merit in merits)} - 3 * {stock_phrases}"
     return (
         reviews.selectExpr("* EXCEPT (text)", f"posexplode({pieces}) AS (position, piece)")
         .selectExpr("* EXCEPT (position, piece)", "position + 1 AS sentence_no", f"{displayed} AS sentence")
@@ -73,10 +76,11 @@ def pick_highlights(labelled: DataFrame, top_products: DataFrame, rules: RuleBoo
         .where(f"score >= {MIN_QUOTE_SCORE}")
     )
     side, order = ["product_code", "label"], ["score DESC", "created_ts DESC", "row_id", "sentence_no"]
+    praise, blame = (list_by_place("sentence", f"label = '{label}'") for label in ("positive", "complaint"))
     quotes = (
         top_per_group(first_per_group(quotable, [*side, "sentence"], order), side, order, k)
         .groupBy("product_code")
-        .agg(*named(praise=list_by_place("sentence", "label = 'positive'"), blame=list_by_place("sentence", "label = 'complaint'")))
+        .agg(*named(praise=praise, blame=blame))
     )
     return top_products.join(quotes, "product_code", "left").selectExpr(
         *top_products.columns, "coalesce(praise, array()) AS praise", "coalesce(blame, array()) AS blame"

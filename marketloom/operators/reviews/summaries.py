@@ -20,7 +20,7 @@ from marketloom.operators.ranking import (
     top_per_group,
 )
 from marketloom.operators.reviews.archive import NO_PRODUCT, RATED_HIGH, RATED_LOW
-from marketloom.operators.reviews.wording import without_spaces
+from marketloom.operators.reviews.wording import LABEL_COUNTS, without_spaces
 from marketloom.runtime import materialize
 
 FIRST_NAME = "min_by(product_name, row_id)"
@@ -33,7 +33,7 @@ def daily_trend(labelled: DataFrame) -> DataFrame:
     """Reviews, complaints and positive reviews, and their shares, for each day that has reviews."""
     return (
         labelled.groupBy("day")
-        .agg(*named(reviews="count(*)", complaints="count_if(label = 'complaint')", positives="count_if(label = 'positive')"))
+        .agg(*named(reviews="count(*)", **LABEL_COUNTS))
         .selectExpr("*", "complaints / reviews AS complaint_rate", "positives / reviews AS positive_rate")
     )
 
@@ -79,7 +79,7 @@ def rank_issue_rates(tagged: DataFrame) -> DataFrame:
 
 
 def sample_texts(reviews: DataFrame, key: str, order: Sequence[str], k: int = 2) -> DataFrame:
-    """Per ``key``, the first ``k`` unlike texts with a low and with a high rating, as ``low_texts`` and ``high_texts``."""
+    """Per ``key``, the first ``k`` unlike texts of each side by rating, as ``low_texts`` and ``high_texts``."""
     texts = reviews.where(f"({RATED_LOW} OR {RATED_HIGH}) AND text != ''").selectExpr(
         key, "row_id", "created_ts", f"{RATED_HIGH} AS is_high", f"{squeeze('text')} AS text"
     )
@@ -120,4 +120,5 @@ def daily_samples(tagged: DataFrame) -> DataFrame:
 
 def _with_samples(rows: DataFrame, samples: DataFrame) -> DataFrame:
     key, *lists = samples.columns
-    return rows.join(samples, key, "left").selectExpr(*rows.columns, *(f"coalesce({name}, array()) AS {name}" for name in lists))
+    filled = (f"coalesce({name}, array()) AS {name}" for name in lists)
+    return rows.join(samples, key, "left").selectExpr(*rows.columns, *filled)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.expressions import named
+from marketloom.functions.numbers import smoothed_idf
 from marketloom.operators.factorization import factorize
 from marketloom.operators.ranking import list_by_place, top_per_group
 from marketloom.operators.reviews.groupings import Grouping, daily_volumes, with_day_volume
@@ -52,7 +53,7 @@ class Corpus:
             .join(self.vocabulary, "token")
             .repartition("row_id")
             .groupBy("row_id", "token", "df")
-            .agg(*named(tf="count(*)", raw=f"count(*) * (ln({1 + self.size} / (1 + df)) + 1)"))
+            .agg(*named(tf="count(*)", raw=f"count(*) * {smoothed_idf('df', self.size)}"))
             .selectExpr("row_id", "token", "tf", "df", f"raw / sqrt(sum(raw * raw) OVER ({_WHOLE_DOCUMENT})) AS weight")
         )
 

@@ -12,6 +12,7 @@ from marketloom.functions.rules import RuleBook, first_label
 from marketloom.functions.text import SPACES, contains_any, extract_all, join_texts, quoted, substitute
 
 SIZE_DIRECTIONS = ("too_small", "too_big", "other")
+LABEL_COUNTS = {"complaints": "count_if(label = 'complaint')", "positives": "count_if(label = 'positive')"}
 
 URL = rf"(?i)(?:https?://|www\.)[^{SPACES}]+"
 HASHTAG = "#[A-Za-z0-9_가-힣]+"
@@ -37,7 +38,8 @@ def with_tokens(reviews: DataFrame, rules: RuleBook) -> DataFrame:
     stems = substitute("clean_text", f"[0-9](?<!{TOKEN_CHARACTER}.)[0-9]*+(?!{TOKEN_CHARACTER})")
     for suffixes in (rules.terms("particle"), rules.terms("ending")):
         stems = _strip_suffix(stems, suffixes)
-    tokens = f"filter({extract_all(stems, TOKEN_CHARACTER + '{2,}')}, token -> NOT {is_in('token', rules.terms('stop'))})"
+    words = extract_all(stems, TOKEN_CHARACTER + "{2,}")
+    tokens = f"filter({words}, token -> NOT {is_in('token', rules.terms('stop'))})"
     return reviews.selectExpr("*", f"{clean_wording('text')} AS clean_text").selectExpr("*", f"{tokens} AS tokens")
 
 
@@ -92,7 +94,8 @@ def with_label(reviews: DataFrame, rules: RuleBook) -> DataFrame:
         f" OR ({hint} AND {contains_any('clean_text', rules.terms('severe'))})"
     )
     pressing_request = f"array_contains(tags, 'req') AND ({_mentions(rules, 'demand')} OR neg_score > pos_score)"
-    worded_complaint = f"neg_score >= 1 AND ({hint} OR (neg_score >= 2 AND neg_score > pos_score) OR ({pressing_request}))"
+    mostly_negative = "neg_score >= 2 AND neg_score > pos_score"
+    worded_complaint = f"neg_score >= 1 AND ({hint} OR ({mostly_negative}) OR ({pressing_request}))"
     label = f"""CASE
         WHEN rating <= 2 THEN 'complaint'
         WHEN rating >= 4 THEN if({hidden_complaint}, 'complaint', 'positive')

@@ -11,6 +11,7 @@ from marketloom.functions.rules import RuleBook
 from marketloom.functions.text import trim
 from marketloom.operators.combining import stack
 from marketloom.operators.periods import into_trailing_days, on_days, trailing_series
+from marketloom.operators.traffic.sessions import item_entries
 
 SERIES_DAYS = 7
 LOOKBACK_DAYS = 30
@@ -60,13 +61,9 @@ def _item_days(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
         ((f"pair <= {pair}", f"{2 * index} + int(pair = {pair})") for index, pair in enumerate(known)),
         otherwise=str(2 * len(known)),
     )
+    entries = item_entries("item_id", "item_category", "item_category2", "item_category3")
     return (
-        events.selectExpr(
-            "event_date AS day",
-            "event_name",
-            "inline(arrays_zip(items.item_id, items.item_category, items.item_category2, items.item_category3))"
-            " AS (item_id, level1, level2, level3)",
-        )
+        events.selectExpr("event_date AS day", "event_name", f"inline({entries}) AS (item_id, level1, level2, level3)")
         .where("item_id IS NOT NULL")
         .groupBy("item_id", "day", "level1", "level2", "level3")
         .agg(*named(views="count_if(event_name = 'view_item')"))

@@ -54,9 +54,9 @@ def build_cards(kpis: DataFrame, target_day: date) -> DataFrame:
 
     Histories have gaps, and a nearby day never stands in for a missing one.
     """
-    history = "PARTITION BY shop, mode ORDER BY unix_date(day)"
+    figures, history = f"struct({', '.join(KPIS)})", "PARTITION BY shop, mode ORDER BY unix_date(day)"
     bases = [
-        f"first(struct({', '.join(KPIS)})) OVER ({history} RANGE BETWEEN {days} PRECEDING AND {days} PRECEDING) AS {name}"
+        f"first({figures}) OVER ({history} RANGE BETWEEN {days} PRECEDING AND {days} PRECEDING) AS {name}"
         for name, days in COMPARISONS.items()
     ]
     changes = [

@@ -21,7 +21,7 @@ from marketloom.operators.periods import (
 )
 from marketloom.operators.ranking import first_per_group, top_per_group
 from marketloom.operators.sheets import below_headers, find_headers, in_folder
-from marketloom.operators.traffic.sessions import IS_PURCHASE
+from marketloom.operators.traffic.sessions import IS_PURCHASE, item_entries
 
 ITEM_METRICS = ("quantity", "views", "revenue")
 PLACEHOLDER_NAMES = ("", "(not set)", "not set")
@@ -40,15 +40,11 @@ def clean_sku(item_id: str) -> str:
 
 def item_days(events: DataFrame) -> DataFrame:
     """Views, units sold and revenue per day, product and product name."""
+    entries = item_entries("item_id", "item_name", "quantity", "item_revenue")
     # The codes and names are cleaned between the two aggregations, once per spelling instead of once per entry.
     as_spelled = (
         events.where("event_name IN ('view_item', 'purchase')")
-        .selectExpr(
-            "event_date AS day",
-            "event_name",
-            "inline(arrays_zip(items.item_id, items.item_name, items.quantity, items.item_revenue))"
-            " AS (item_id, item_name, quantity, item_revenue)",
-        )
+        .selectExpr("event_date AS day", "event_name", f"inline({entries})")
         .groupBy("day", "item_id", "item_name")
         .agg(
             *named(

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, GroupedData
 
 from marketloom.functions.dates import DateRange
-from marketloom.functions.expressions import literal, named
+from marketloom.functions.expressions import computed_once, literal, named
 from marketloom.functions.numbers import array_total, money
+from marketloom.operators.combining import stack
 from marketloom.operators.ranking import first_per_group
 
 # For each acquisition field: its name in collected_traffic_source and in traffic_source.
@@ -24,16 +25,11 @@ SESSION_COLUMNS = ("session_key", "user_pseudo_id", "day", *ACQUISITION, "events
 IS_PURCHASE = "event_name = 'purchase'"
 
 _TEXT_PARAMS = ("user_id", *ACQUISITION, *(f"utm_{name}" for name in ACQUISITION))
-_PURCHASE_AMOUNTS = {
-    "purchase_events": "1",
-    "item_revenue": array_total("items.item_revenue", "decimal(28,2)"),
-    "item_quantity": array_total("items.quantity", "bigint"),
-    "event_revenue": "ecommerce.purchase_revenue",
-    "event_quantity": "ecommerce.total_item_quantity",
-}
-# Only minima and sums, so that summaries of any parts of a session merge into the summary of the whole: in map
+_SESSION = ["_hash", "session_key"]
+
+# Only minima and sums, so that the summaries of any parts of a visit merge into the summary of the whole: in map
 # tasks before a shuffle, or across the batches of a stream.
-_SUMMARY = {
+_VISIT_SUMMARY = {
     "user_pseudo_id": ("min", "user_pseudo_id"),
     "day": ("min", "event_date"),
     **{
@@ -41,15 +37,17 @@ _SUMMARY = {
         for name in ACQUISITION
     },
     "events": ("sum", "1"),
-    **{name: ("sum", name) for name in _PURCHASE_AMOUNTS},
 }
-_SUMMARY_OF_EVENTS = {name: f"{function}({value})" for name, (function, value) in _SUMMARY.items()}
-_SUMMARY_OF_PARTS = {name: f"{function}({name})" for name, (function, _) in _SUMMARY.items()}
 
 
 def param(key: str, value_field: str = "string_value") -> str:
-    """The value of an event's first parameter named ``key``."""
-    return f"get(event_params, {_param_position(key)} - 1).value.{value_field}"
+    """The value of an event's first parameter named ``key``. Only that one value field is read from the files."""
+    return f"get(event_params.value.{value_field}, {_param_position(key)} - 1)"
+
+
+def item_entries(*fields: str) -> str:
+    """An event's item list with just these fields, so that no others are read from the files."""
+    return f"arrays_zip({', '.join(f'items.{name}' for name in fields)})"
 
 
 def flatten_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -57,9 +55,10 @@ def flatten_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     ``keep`` names further columns of the raw event to carry along.
     """
-    session_id = param("ga_session_id", "int_value")
+    session_key = f"concat(user_pseudo_id, '-', string({param('ga_session_id', 'int_value')}))"
     return (
-        events.where(f"user_pseudo_id IS NOT NULL AND {session_id} IS NOT NULL")
+        computed_once(events.selectExpr("*", f"{session_key} AS session_key"), "session_key")
+        .where("session_key IS NOT NULL")
         # Finding all positions in one step lets them share one pass over the parameter list.
         .selectExpr("*", *(f"{_param_position(key)} AS _{key}_at" for key in _TEXT_PARAMS))
         .selectExpr(
@@ -68,7 +67,7 @@ def flatten_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             "event_timestamp",
             "event_name",
             "user_pseudo_id",
-            f"concat(user_pseudo_id, '-', string({session_id})) AS session_key",
+            "session_key",
             f"nullif(if(user_id != '', user_id, {_found_param('user_id')}), '') AS user_id",
             *(f"{_acquisition(name)} AS {name}" for name in ACQUISITION),
             *keep,
@@ -82,7 +81,19 @@ def build_sessions(events: DataFrame) -> DataFrame:
     Item amounts are preferred; the event-level amounts stand in when the items add up to nothing. Besides the
     session columns, ``item_revenue`` is kept for reconciliation.
     """
-    return _sessions(_with_purchases(events), _SUMMARY_OF_EVENTS)
+    return _with_purchase_totals(_visits(events), _purchases(events))
+
+
+def sessions_begun_in(events: DataFrame, days: DateRange, max_session_days: int | None = None) -> DataFrame:
+    """The whole sessions whose first day lies in ``days``.
+
+    A session's events can lie outside the range. If sessions are known to end within ``max_session_days`` of
+    their first day, only that margin is read around the range; otherwise every event is.
+    """
+    if max_session_days is not None:
+        margin = timedelta(max_session_days)
+        events = events.where(DateRange(days.start - margin, days.end + margin).holds("event_date"))
+    return build_sessions(events).where(days.holds("day"))
 
 
 def without_repeated_purchases(events: DataFrame) -> DataFrame:
@@ -94,25 +105,14 @@ def without_repeated_purchases(events: DataFrame) -> DataFrame:
 
 
 def session_parts(events: DataFrame) -> DataFrame:
-    """Some of the events of their sessions, summarised as far as the distinct transaction ids allow."""
-    return _by_session(_with_purchases(events), "transaction_id").agg(*named(**_SUMMARY_OF_EVENTS)).drop("_hash")
+    """All that sessions need from some of their events: a summary of the visit so far, and each purchase."""
+    return stack(_visits(events).drop("_hash"), _purchases(events))
 
 
 def sessions_from_parts(parts: DataFrame) -> DataFrame:
     """The same as :func:`build_sessions` over all the events behind ``parts``."""
-    return _sessions(parts, _SUMMARY_OF_PARTS)
-
-
-def sessions_begun_in(events: DataFrame, days: DateRange, max_session_days: int | None = None) -> DataFrame:
-    """The whole sessions whose first day lies in ``days``.
-
-    A session's events can lie outside the range. If sessions are known to end within ``max_session_days`` of
-    their first day, only that margin is read around the range; otherwise every event is.
-    """
-    if max_session_days is not None:
-        margin = timedelta(max_session_days)
-        events = events.where(DateRange(days.start - margin, days.end + margin).holds("event_date"))
-    return build_sessions(events).where(days.holds("day"))
+    merged = {name: f"{function}({name})" for name, (function, _) in _VISIT_SUMMARY.items()}
+    return _with_purchase_totals(_by_session(parts).agg(*named(**merged)), parts.where("events IS NULL"))
 
 
 def _param_position(key: str) -> str:
@@ -132,28 +132,46 @@ def _acquisition(name: str) -> str:
     return f"nullif(coalesce({', '.join(choices)}), '')"
 
 
-def _with_purchases(events: DataFrame) -> DataFrame:
-    of_purchase = {"transaction_id": "nullif(ecommerce.transaction_id, '')", **_PURCHASE_AMOUNTS}
-    return flatten_events(events, keep=["ecommerce", "items"]).selectExpr(
-        "*", *(f"if({IS_PURCHASE}, {value}, NULL) AS {name}" for name, value in of_purchase.items())
-    )
-
-
-def _by_session(rows: DataFrame, *more_keys: str) -> GroupedData:
+def _by_session(rows: DataFrame) -> GroupedData:
     # Minima of texts are found by sorting, which compares a leading hash much faster than look-alike keys.
-    return rows.groupBy(*named(_hash="xxhash64(session_key)"), "session_key", *more_keys)
-
-
-def _sessions(rows: DataFrame, summary: Mapping[str, str]) -> DataFrame:
-    totals = _by_session(rows).agg(*named(**summary, transactions="count(DISTINCT transaction_id)"))
-    return totals.selectExpr(
+    return rows.selectExpr("*", "xxhash64(session_key) AS _hash").groupBy(*_SESSION)
+
+
+def _visits(events: DataFrame) -> DataFrame:
+    summary = {name: f"{function}({value})" for name, (function, value) in _VISIT_SUMMARY.items()}
+    return _by_session(flatten_events(events)).agg(*named(**summary))
+
+
+def _purchases(events: DataFrame) -> DataFrame:
+    amounts = {
+        "transaction_id": "nullif(ecommerce.transaction_id, '')",
+        "item_revenue": array_total("items.item_revenue", "decimal(28,2)"),
+        "item_quantity": array_total("items.quantity", "bigint"),
+        "event_revenue": "ecommerce.purchase_revenue",
+        "event_quantity": "ecommerce.total_item_quantity",
+    }
+    purchases = events.where(IS_PURCHASE).select("*", *named(**amounts))
+    return flatten_events(purchases, keep=list(amounts)).select("session_key", *amounts)
+
+
+def _with_purchase_totals(visits: DataFrame, purchases: DataFrame) -> DataFrame:
+    # Counting distinct transactions takes a second shuffle, so only the few purchases go through it.
+    totals = _by_session(purchases).agg(
+        *named(
+            orders="if(count(transaction_id) > 0, count(DISTINCT transaction_id), count(*))",
+            revenue="if(sum(item_revenue) > 0, sum(item_revenue), sum(event_revenue))",
+            quantity="if(sum(item_quantity) > 0, sum(item_quantity), sum(event_quantity))",
+            item_revenue="sum(item_revenue)",
+        )
+    )
+    return visits.join(totals, _SESSION, "left").selectExpr(
         "session_key",
         "user_pseudo_id",
         "day",
         *(f"first_{name}.value AS {name}" for name in ACQUISITION),
         "events",
-        "if(transactions > 0, transactions, coalesce(purchase_events, 0)) AS orders",
-        f"{money('if(item_revenue > 0, item_revenue, event_revenue)')} AS revenue",
-        "if(item_quantity > 0, item_quantity, coalesce(event_quantity, 0)) AS quantity",
+        "coalesce(orders, 0) AS orders",
+        f"{money('revenue')} AS revenue",
+        "coalesce(quantity, 0) AS quantity",
         f"{money('item_revenue')} AS item_revenue",
     )

@@ -77,7 +77,8 @@ screened AS (
         ELSE 'ok' END AS verdict
     FROM posts)
 SELECT *, if(platform = 'cafe' AND verdict = 'ok'
-             AND {place('post_id', 'platform, verdict, query_brand, url, title, content')} > 1, 'dup', verdict) AS reason
+             AND {place('post_id', 'platform, verdict, query_brand, url, title, content')} > 1,
+             'dup', verdict) AS reason
 FROM screened
 """
 

@@ -87,8 +87,16 @@ FROM (SELECT *, left(code, 2) AS line FROM ({PRICE_MONITOR_JOB})) GROUP BY run_d
 """
 
 _ORDERS = (
-    *("abs_gap DESC", "gap DESC", "gap ASC", "lowest ASC", "lowest DESC"),
-    *("list_price DESC", "code ASC", "move ASC", "move DESC", "confidence DESC"),
+    "abs_gap DESC",
+    "gap DESC",
+    "gap ASC",
+    "lowest ASC",
+    "lowest DESC",
+    "list_price DESC",
+    "code ASC",
+    "move ASC",
+    "move DESC",
+    "confidence DESC",
 )
 _RANKINGS = " UNION ALL ".join(
     f"""SELECT run_date, '{order.lower().replace(' ', '_')}' AS sort_order,

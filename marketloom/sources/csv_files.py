@@ -57,7 +57,8 @@ def read_sheet_files(
         newest = first_per_group(rows, ["folder"], ["source_mtime DESC", "_file DESC"])
         rows = look_up(rows, newest.select("_file"), ["_file"], "left_semi")
     split = has_oversized_group(rows, [])
-    numbered = number_rows(number_rows(rows, ["_file"], _LINE_ORDER, "row_no", split), [], _LINE_ORDER, "line_id", split)
+    within_files = number_rows(rows, ["_file"], _LINE_ORDER, "row_no", split)
+    numbered = number_rows(within_files, [], _LINE_ORDER, "line_id", split)
     return numbered.selectExpr("line_id", "folder", "source_file", "source_mtime", "int(row_no) AS row_no", "cells")
 
 

@@ -39,7 +39,12 @@ class StoredTable:
     """The table ``name`` under ``folder``, as Parquet, JSON Lines or CSV files."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = f"{str(folder).rstrip('/')}/{name}"

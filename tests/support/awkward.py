@@ -33,8 +33,17 @@ TABLES = {
 NOON = datetime(2025, 3, 31, 3, tzinfo=timezone.utc)
 
 TIMES = (
-    *("2025-03-31T15:00:00Z", "2025-03-31T14:59:59.999999Z", "2024-12-31T10:00:00-05:00", "2025-02-30", "20250229"),
-    *("2025-03-01T24:00:00", "2025-03-01 10:00", "2025-3-1", "2025.03-01", "2025-03-01T10:00:00.1234567", "\t20250301\n"),
+    "2025-03-31T15:00:00Z",
+    "2025-03-31T14:59:59.999999Z",
+    "2024-12-31T10:00:00-05:00",
+    "2025-02-30",
+    "20250229",
+    "2025-03-01T24:00:00",
+    "2025-03-01 10:00",
+    "2025-3-1",
+    "2025.03-01",
+    "2025-03-01T10:00:00.1234567",
+    "\t20250301\n",
 )
 REVIEW_TEXTS = (
     "Leak never, leaknever, warm not at all and light nope. #awful https://x.example/torn WWW.broken.example",
@@ -43,31 +52,76 @@ REVIEW_TEXTS = (
     "too\xa0small but toosmall; please  add a re fund",
 )
 LINKS = (
-    *("../../../up/./x/../y/..", "?a=1&&b&utm_x=1&%75tm_y=2&UTM_z=3#top", "#only", "./", "..", "a b/ü?q=%zz%2&r=%FF+*~"),
-    *("//cdn.example/p?clickid=1", "HTTP://Upper.example/A?=&a==b&PtRef", "/p&utm_a=1?", "mailto:x@y.example", "?é=😀"),
+    "../../../up/./x/../y/..",
+    "?a=1&&b&utm_x=1&%75tm_y=2&UTM_z=3#top",
+    "#only",
+    "./",
+    "..",
+    "a b/ü?q=%zz%2&r=%FF+*~",
+    "//cdn.example/p?clickid=1",
+    "HTTP://Upper.example/A?=&a==b&PtRef",
+    "/p&utm_a=1?",
+    "mailto:x@y.example",
+    "?é=😀",
 )
 FORUM_LINKS = (
-    *("https://cafe.example/app/cafes/70100/articles/5?menuid=&menuid=2#clubid=1", "https://cafe.example//Xapadoclub//7/"),
-    *("https://cafe.example/xapadoclub/12x?articleid=", "https://cafe.example/app", "::not a link?clubid=70113"),
-    *("https://cafe.example/?next=http://cafe.example/cafes/1/menus/2", "http://cafe.example/apple/1001"),
+    "https://cafe.example/app/cafes/70100/articles/5?menuid=&menuid=2#clubid=1",
+    "https://cafe.example//Xapadoclub//7/",
+    "https://cafe.example/xapadoclub/12x?articleid=",
+    "https://cafe.example/app",
+    "::not a link?clubid=70113",
+    "https://cafe.example/?next=http://cafe.example/cafes/1/menus/2",
+    "http://cafe.example/apple/1001",
 )
 ITEM = {"id": 7, "text": " so\xa0 warm ", "rating": " 4.9 "}
 BODIES = (
     ("market", "a.json", json.dumps({"data": {"result": {"payload": {"data": {"data": {"data": [ITEM, 3]}}}}}})),
-    ("market", "b.json", json.dumps({"data": {"items": [], "data": [ITEM]}, "result": [1], "payload": {"list": [ITEM]}})),
-    ("market", "c.json", json.dumps({"reviews": {"x": 1}, "content": [{"id": 1.0, "productName": "x", "options": " L "}]})),
-    ("market", "d.json", json.dumps([{"id": 10**20, "rating": -1.5, "options": [None, {"name": "S"}, 2, {"name": 3}]}])),
+    (
+        "market",
+        "b.json",
+        json.dumps({"data": {"items": [], "data": [ITEM]}, "result": [1], "payload": {"list": [ITEM]}}),
+    ),
+    (
+        "market",
+        "c.json",
+        json.dumps({"reviews": {"x": 1}, "content": [{"id": 1.0, "productName": "x", "options": " L "}]}),
+    ),
+    (
+        "market",
+        "d.json",
+        json.dumps([{"id": 10**20, "rating": -1.5, "options": [None, {"name": "S"}, 2, {"name": 3}]}]),
+    ),
     ("market", "e.json", json.dumps([{"id": True, "text": "t", "rating": 10**12}, {"id": 0, "rating": True}, {}])),
     ("market", "f.json", '{"list": [{"id": 1, "id": 2}], "list": [{"id": 3, "id": 4}]}'),
     ("market", "g.json", '[{"id": 1}] [{"id": 2}]'),
     ("export", "h.json", '{"reviews": [{"id": 1}]}, {"reviews": [{"id": 2}]}'),
-    ("export", "i.jsonl", '{"id": 1, "rating": "1e1"}\r\n\n{"id": 2} junk\n[{"id": 3}]\nnull\n{"id": 4.5, "rating": 2e0}'),
+    (
+        "export",
+        "i.jsonl",
+        '{"id": 1, "rating": "1e1"}\r\n\n{"id": 2} junk\n[{"id": 3}]\nnull\n{"id": 4.5, "rating": 2e0}',
+    ),
     ("export", "j.json", '{"reviews": {"id": 1}, "items": [{"id": "x", "text": {"a": 1}, "source": 5}]}'),
-    ("widget", "k.json", json.dumps({"reviews": [[], {"id": " 9 ", "score": 4.5, "images": [None], "product_options": 3}]})),
+    (
+        "widget",
+        "k.json",
+        json.dumps({"reviews": [[], {"id": " 9 ", "score": 4.5, "images": [None], "product_options": 3}]}),
+    ),
     ("widget", "l.json", json.dumps({"reviews": [{"review_options": [{"name": " fit ", "value": 5}, None]}]})),
-    ("digest", "z/daily/2025-03-31.json", '{"kpis": {"sessions": 2.5, "orders": "3.5", "revenue": 0.125, "cvr": true}}'),
-    ("digest", "z/daily/2025-03-24.json", '{"kpis": {"sessions": "0", "orders": [], "revenue": -1e3, "signups": 1e30}}'),
-    ("digest", "z/weekly/END_2025-04-02.json", '{"overall": {"current": {"sessions": 0, "cvr": " 1,0.5 "}}, "kpis": 5}'),
+    (
+        "digest",
+        "z/daily/2025-03-31.json",
+        '{"kpis": {"sessions": 2.5, "orders": "3.5", "revenue": 0.125, "cvr": true}}',
+    ),
+    (
+        "digest",
+        "z/daily/2025-03-24.json",
+        '{"kpis": {"sessions": "0", "orders": [], "revenue": -1e3, "signups": 1e30}}',
+    ),
+    (
+        "digest",
+        "z/weekly/END_2025-04-02.json",
+        '{"overall": {"current": {"sessions": 0, "cvr": " 1,0.5 "}}, "kpis": 5}',
+    ),
     ("digest", "z/daily/2025-02-30.json", "{}"),
     ("digest", "y/z/daily/2025-03-31.json", "{}"),
 )
@@ -76,11 +130,20 @@ PAGES = (
     ("article", '<p id="post_content">one<p class="article_body">two</p></p><time datetime="2025-03-01 9:05"></time>'),
     ("home", '<ul><li class="slide" data-index="99999999999"><a>x</a><a href="">y</a><li class=slide><p>inner</ul>'),
     ("home", '<div class="slide" data-bg="data:x" data-index=" 07 "><b style="color:red"></b><img srcset="/a.png 2x">'),
-    ("landing", "<body><main><h1>'Big Sale'</h1><h2>BIG SALE</h2><h2>x</h2><p>Robot <b>check</b></main>2025.13.1 ~ 1.2"),
+    (
+        "landing",
+        "<body><main><h1>'Big Sale'</h1><h2>BIG SALE</h2><h2>x</h2><p>Robot <b>check</b></main>2025.13.1 ~ 1.2",
+    ),
     ("landing", "<p>2025-03-01 10h 부터 until 2025/2/3</p>"),
 )
 SHEETS = (
-    ("spend", "REPORT_20250301.XLS", ["title"], [" da\nte ", "media", "cost", "cost"], ["2025-03-01 25:00:00", "x", "1"]),
+    (
+        "spend",
+        "REPORT_20250301.XLS",
+        ["title"],
+        [" da\nte ", "media", "cost", "cost"],
+        ["2025-03-01 25:00:00", "x", "1"],
+    ),
     ("spend", "x_report_250301.xlsx", ["date", "media", "cost"], ["2025/03/02", "Seekora", " -1,000.005 "], None),
     ("spend", "y_report_250301.xlsx", ["date", "media", "cost"], ["2025.03.02", "Seekora", "1" * 16], ["2025.03.03"]),
     ("images", "odd.xlsx", ["a"], [None, None, "x.00", None, " HTTP://x "], [None, None, ".0", None, "http://y"]),
@@ -97,7 +160,9 @@ EXTRA_ROWS = {
         for rating, text in zip((3, 3, 5, -1), REVIEW_TEXTS)
     ],
     "stored_json": [{"feed": feed, "file_name": name, "fetched_at": NOON, "body": body} for feed, name, body in BODIES],
-    "site_pages": [{"kind": kind, "url": "https://x.example/", "fetched_at": NOON, "html": page} for kind, page in PAGES],
+    "site_pages": [
+        {"kind": kind, "url": "https://x.example/", "fetched_at": NOON, "html": page} for kind, page in PAGES
+    ],
     "forum_posts": [
         {"platform": "cafe", "query_brand": "J9", "link": link, "title": "J9", "snippet": "&amp;lt; &lt;b&gt;j9 hike<>"}
         for link in FORUM_LINKS * 2

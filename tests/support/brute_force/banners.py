@@ -78,7 +78,9 @@ def image_fingerprints(tables: Tables) -> list[dict]:
             return {"signature": hashlib.sha1(node["image_key"].encode()).hexdigest()[:10], "basis": "url"}
         return {"signature": "", "basis": "none"}
 
-    return [{"node_id": n["node_id"], "img_bytes": len(n["img_data"] or b"")} | sign(n) for n in addressed_nodes(tables)]
+    return [
+        {"node_id": n["node_id"], "img_bytes": len(n["img_data"] or b"")} | sign(n) for n in addressed_nodes(tables)
+    ]
 
 
 def banner_candidates(tables: Tables) -> list[dict]:
@@ -97,13 +99,19 @@ def banner_candidates(tables: Tables) -> list[dict]:
         only(node, "node_id", "capture_date", "brand_key", "scan", "link", "image_url")
         | {"place": place, "confidence": CONFIDENCE[scan], "is_fallback": scan != "slider"}
         | {"is_primary": place == 1 and scan in ("slider", "broad")}
-        for (scan, *_), nodes in grouped(filter(sort_key, addressed_nodes(tables)), "scan", "capture_date", "brand_key").items()
-        for place, node in enumerate(first_of_each(sorted(nodes, key=sort_key), lambda n: (n["link"], n["image_key"])), 1)
+        for (scan, *_), nodes in grouped(
+            filter(sort_key, addressed_nodes(tables)), "scan", "capture_date", "brand_key"
+        ).items()
+        for place, node in enumerate(
+            first_of_each(sorted(nodes, key=sort_key), lambda n: (n["link"], n["image_key"])), 1
+        )
     ]
 
 
 def dedupe(banners: list[dict]) -> list[dict]:
-    ordered = sorted(banners, key=lambda b: (b["rank"] or 9999, not b["is_primary"], b["is_fallback"], -b["confidence"]))
+    ordered = sorted(
+        banners, key=lambda b: (b["rank"] or 9999, not b["is_primary"], b["is_fallback"], -b["confidence"])
+    )
     survivors = first_of_each(first_of_each(ordered, lambda b: b["link"]), lambda b: bare(b["image_url"]))
     return [banner | {"rank": rank} for rank, banner in enumerate(survivors, 1)]
 
@@ -253,7 +261,12 @@ def in_week(rows: list[dict], weeks_ago: int = 0) -> list[dict]:
 
 def change_activity(tables: Tables) -> list[dict]:
     changes = banner_changes(tables)
-    levels = {"brand_day": ("brand_key", "snapshot_date"), "brand": ("brand_key",), "day": ("snapshot_date",), "all": ()}
+    levels = {
+        "brand_day": ("brand_key", "snapshot_date"),
+        "brand": ("brand_key",),
+        "day": ("snapshot_date",),
+        "all": (),
+    }
     return [
         {"level": level, "brand_key": None, "snapshot_date": None, **dict(zip(keys, values))}
         | count_kinds(group)
@@ -289,7 +302,10 @@ def banner_monitor_job(tables: Tables) -> list[dict]:
             sites.append(
                 {"brand_key": site, "busiest_day": max(sorted(per_day), key=per_day.get), **now}
                 | {"previous_events": before["events"], "event_delta_pct": percent(now["events"], before["events"])}
-                | {"previous_changed": before["changed"], "changed_delta_pct": percent(now["changed"], before["changed"])}
+                | {
+                    "previous_changed": before["changed"],
+                    "changed_delta_pct": percent(now["changed"], before["changed"]),
+                }
             )
     sites.sort(key=lambda site: (-site["events"], -site["changed"], site["brand_key"]))
     return [site | {"place": place} for place, site in enumerate(sites, 1)]

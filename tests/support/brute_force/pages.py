@@ -10,8 +10,8 @@ from datetime import date, datetime
 
 from tests.support.brute_force.tables import SEOUL, Tables, squeeze
 
-MARKUP = re.compile(r"""<!--.*?-->|<(script|style)\b.*?</\1>|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>])*)>|<![^>]*>""",
-                    re.S | re.I)
+TAG = r"""<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>])*)>"""
+MARKUP = re.compile(rf"<!--.*?-->|<(script|style)\b.*?</\1>|{TAG}|<![^>]*>", re.S | re.I)
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 CHILDLESS = {"meta", "img", "br", "source", "link", "input", "hr"}
 
@@ -92,7 +92,9 @@ def article_extract(tables: Tables) -> list[dict]:
     return [
         {
             "page_id": page_id,
-            "title": page.first(classed("title_text")).text or page.meta("og:title") or page.first(tagged("title")).text,
+            "title": page.first(
+                classed("title_text")
+            ).text or page.meta("og:title") or page.first(tagged("title")).text,
             "community": page.first(classed("cafe_name")).text,
             "posted_at": instant(page.first(classed("date")).text) or instant(page.first(tagged("time"))["datetime"]),
             "body": max((node.text for node in page.all(is_body)), key=len, default=""),
@@ -115,9 +117,15 @@ def slide_extract(tables: Tables) -> list[dict]:
         for number, slide in enumerate(page.all(lambda n: "slide" in n.classes and "clone" not in n.classes), 1):
             image = slide.first(tagged("img"))
             addresses = [
-                *(background(slide), slide.first(lambda node: "poster" in node.attributes)["poster"]),
-                *(slide["data-bg"], slide["data-src"], background(slide.first(background))),
-                *(first_url(slide.first(tagged("source"))), image["src"], image["data-src"], first_url(image)),
+                background(slide),
+                slide.first(lambda node: "poster" in node.attributes)["poster"],
+                slide["data-bg"],
+                slide["data-src"],
+                background(slide.first(background)),
+                first_url(slide.first(tagged("source"))),
+                image["src"],
+                image["data-src"],
+                first_url(image),
             ]
             slides.append(
                 {

@@ -40,7 +40,9 @@ def nodes(table):
 
 
 def test_a_banner_dropped_for_its_picture_has_still_claimed_its_link(table):
-    rows = ({"snapshot_date": FIRST, "brand_key": "s", "href": link, "img_url": image} for link, image in ("ax", "bx", "by"))
+    rows = (
+        {"snapshot_date": FIRST, "brand_key": "s", "href": link, "img_url": image} for link, image in ("ax", "bx", "by")
+    )
     assert tuples_of(capture.dedupe_snapshots(table(schemas.BANNER_SNAPSHOTS, *rows), NO_RULES), "banner_id") == [(1,)]
 
 
@@ -48,7 +50,12 @@ def test_a_full_site_takes_no_fallback_scan_but_still_its_sections(nodes):
     full = [node("a"), node("b"), node("c", "broad"), node("d", "section")]
     short = [node("e", site="short"), node("f", "broad", "short"), node("g", "generic", "short")]
     captured = capture.capture_banners(nodes(*full, *short), NO_RULES, limit=2)
-    assert tuples_of(captured, "title", "banner_rank") == [("About a", 1), ("About d", 2), ("About e", 1), ("About f", 2)]
+    assert tuples_of(captured, "title", "banner_rank") == [
+        ("About a", 1),
+        ("About d", 2),
+        ("About e", 1),
+        ("About f", 2),
+    ]
 
 
 def test_scan_profiles_are_configuration(nodes):
@@ -72,7 +79,10 @@ def test_each_site_follows_its_own_profile(table, nodes):
         "site": f'<ul>{slides("x", "y", "z")}</ul><ul class="slider">{slides("a", "b")}</ul>',
         "special": f'<ul>{slides("no")}{slides("p", kind="pane")}</ul>',
     }
-    pages = [{"kind": "home", "url": f"https://www.{site}.example/", "fetched_at": FETCHED, "html": homes[site]} for site in homes]
+    pages = [
+        {"kind": "home", "url": f"https://www.{site}.example/", "fetched_at": FETCHED, "html": homes[site]}
+        for site in homes
+    ]
     pages.append(pages[0] | {"fetched_at": datetime(2025, 4, 5, tzinfo=timezone.utc), "html": slides("later")})
     profiles = {
         "other": SiteProfile(wanted=2, fallback_scans=("broad",), containers=1),
@@ -99,7 +109,12 @@ def test_hero_lists_have_no_gaps_and_no_repeats(spark, awkward_dir):
 
 
 def test_captures_become_snapshots_that_the_monitor_compares(spark, table, nodes, tmp_path):
-    landing = {"kind": "landing", "url": "https://site.example/a?utm_x=1", "fetched_at": FETCHED, "html": "<h1>Sale</h1>"}
+    landing = {
+        "kind": "landing",
+        "url": "https://site.example/a?utm_x=1",
+        "fetched_at": FETCHED,
+        "html": "<h1>Sale</h1>",
+    }
     pages, folder, out = table(schemas.SITE_PAGES, landing), tmp_path / "captures", tmp_path / "report"
     publish_captures(nodes(node("a"), node("b"), node("icon", site="bare", width=9.0)), pages, NO_RULES, str(folder))
     assert [line["brand_key"] for line in json_lines(folder / "empty_sites")] == ["bare"]
@@ -126,5 +141,7 @@ def test_alert_thresholds_and_the_segment_filter_narrow_their_reports(spark, sma
     alerts = banners.change_alerts(spark, small_dir, thresholds=AlertThresholds(events=6, changed=3))
     assert [row.alerts for row in alerts.collect()] == [len(strong)] * len(strong)
 
-    technical = sorted((row["brand_key"],) for row in EXPECTED["brand_profiles"](tables) if row["segment"] == "technical")
+    technical = sorted(
+        (row["brand_key"],) for row in EXPECTED["brand_profiles"](tables) if row["segment"] == "technical"
+    )
     assert tuples_of(banners.brand_profiles(spark, small_dir, "technical"), "brand_key") == technical

@@ -28,13 +28,17 @@ POST = {"platform": "board", "link": "b/1", "article_time": datetime(2025, 3, 31
 
 
 def test_a_comment_counts_twice_under_a_title_that_names_the_brand(table):
-    rows = table(schemas.FORUM_POSTS, POST | {"title": "PEBBLE", "comments": "My pebble shoes. Nothing\nMy pebble shoes"})
+    rows = table(
+        schemas.FORUM_POSTS, POST | {"title": "PEBBLE", "comments": "My pebble shoes. Nothing\nMy pebble shoes"}
+    )
     found = mentions.distinct_mentions(mentions.find_brand_hits(posts.screen_posts(rows, RULES), RULES))
     assert tuples_of(found, "origin") == [("boosted",), ("comment",), ("title",)]
 
 
 def test_a_brand_may_have_context_words_of_its_own_and_repeats_may_go_by_article(table):
-    rows = table(schemas.FORUM_POSTS, *(HIT | {"title": title} for title in ("pebble beach", "pebble boots", "Pebble boots!")))
+    rows = table(
+        schemas.FORUM_POSTS, *(HIT | {"title": title} for title in ("pebble beach", "pebble boots", "Pebble boots!"))
+    )
     by_content, by_article = (
         tuples_of(posts.mark_repeats(posts.screen_posts(rows, RULES, same_hit=same)), "post_id", "reason")
         for same in (posts.SAME_CONTENT, posts.SAME_ARTICLE)
@@ -59,7 +63,9 @@ def test_the_job_rejects_old_posts_and_leaves_other_reports_in_the_summary(spark
 def test_a_community_filter_keeps_the_places_of_the_full_feed(spark, small_dir):
     feed = forums.mention_feed(spark, small_dir).collect()
     community = max(row.community for row in feed)
-    assert set(forums.mention_feed(spark, small_dir, community).collect()) == {row for row in feed if row.community == community}
+    assert set(forums.mention_feed(spark, small_dir, community).collect()) == {
+        row for row in feed if row.community == community
+    }
 
 
 def test_article_selectors_can_be_replaced_and_broken_pages_are_survived(table):

@@ -55,7 +55,13 @@ def test_markup_is_decoded_only_once(apply):
 
 
 def test_prices_are_their_digits(apply):
-    assert apply(numbers.parse_price("x"), ["₩129,000", "12.5", "free", "9" * 19, None]) == [129000, 125, None, None, None]
+    assert apply(numbers.parse_price("x"), ["₩129,000", "12.5", "free", "9" * 19, None]) == [
+        129000,
+        125,
+        None,
+        None,
+        None,
+    ]
 
 
 def test_the_three_ways_to_grow_from_zero(apply):

@@ -46,7 +46,9 @@ def greedy(rows: list[dict]) -> list[tuple]:
 
 def test_numbering_by_ranges_equals_numbering_by_window(table, max_group_rows):
     chance = random.Random(3)
-    rows = [{"key": chance.choice(["hot"] * 6 + ["a", "b", None]), "score": chance.choice([None, 1, 2])} for _ in range(300)]
+    rows = [
+        {"key": chance.choice(["hot"] * 6 + ["a", "b", None]), "score": chance.choice([None, 1, 2])} for _ in range(300)
+    ]
     df = table("id bigint, key string, score int", *rows)
     assert not has_oversized_group(df, ["key"])
     max_group_rows(100)

@@ -29,7 +29,9 @@ def assert_day_volumes(rows: list[dict], group: str) -> None:
 
 def test_topics_explain_nearly_as_much_as_the_best_unconstrained_fit(spark, medium_dir, tmp_path):
     rows = rows_of(reviews.review_topics(spark, medium_dir, str(tmp_path)))
-    cells = pd.DataFrame(run_sql(reviews_sql.REVIEW_TFIDF, medium_dir)).pivot(index="row_id", columns="token", values="weight")
+    cells = pd.DataFrame(run_sql(reviews_sql.REVIEW_TFIDF, medium_dir)).pivot(
+        index="row_id", columns="token", values="weight"
+    )
     matrix = cells.reindex([row["row_id"] for row in rows]).fillna(0).to_numpy()
     weights = np.array([row["weights"] for row in rows])
     token_weights = np.ones((8, matrix.shape[1]))
@@ -65,12 +67,16 @@ def test_broadcast_and_joined_factorisation_agree_and_ignore_partitioning(table)
 
 
 def test_topics_need_a_vocabulary(table):
-    found = find_topics(table(DOCUMENTS, *({"day": DAY, "text": "long enough", "tokens": [f"t{n}"]} for n in range(40))))
+    found = find_topics(
+        table(DOCUMENTS, *({"day": DAY, "text": "long enough", "tokens": [f"t{n}"]} for n in range(40)))
+    )
     assert found.reviews.isEmpty() and "vocabulary" in found.record().first().reason
 
 
 def test_clusters_are_about_as_tight_as_the_best_of_ten_restarts(spark, medium_dir):
-    rows = sorted(rows_of(reviews.review_clusters(spark, medium_dir)), key=lambda row: (DAY - row["day"], row["row_id"]))
+    rows = sorted(
+        rows_of(reviews.review_clusters(spark, medium_dir)), key=lambda row: (DAY - row["day"], row["row_id"])
+    )
     stored = {row["row_id"]: row["embedding"] for row in run_sql("SELECT * FROM product_reviews", medium_dir)}
     points = np.array([stored[row["row_id"]] for row in rows])
     points /= np.linalg.norm(points, axis=1, keepdims=True)
@@ -97,7 +103,9 @@ def test_clusters_are_about_as_tight_as_the_best_of_ten_restarts(spark, medium_d
 def test_rare_vectors_get_clusters_beside_a_mass_of_copies_whatever_the_layout(table):
     vectors = [*np.eye(16)[[0] * 500 + [1] * 100 + list(range(2, 10))].tolist()]
     unusable = [None, [0.0] * 16, [1.0] * 15, [float("nan")] * 16, [float("inf")] * 16, [None, *[1.0] * 15]]
-    documents = table(DOCUMENTS, *({"day": DAY, "text": "long enough", "embedding": each} for each in vectors + unusable))
+    documents = table(
+        DOCUMENTS, *({"day": DAY, "text": "long enough", "embedding": each} for each in vectors + unusable)
+    )
     first, second = (tuples_of(find_clusters(documents.repartition(count)).reviews) for count in (1, 7))
     assert first == second and len(first) == len(vectors) and len({row[2] for row in first}) == 10
 
@@ -130,6 +138,10 @@ def test_every_mention_gets_the_tone_that_its_probability_or_seed_says(spark, aw
 def test_a_platform_with_one_class_or_few_sentences_has_no_model(table):
     seeded = [("one class", 1)] * 12 + [("few", 0), ("few", 1)] * 4
     rows = table("id int, platform string, seed int", *({"platform": name, "seed": seed} for name, seed in seeded))
-    mentions = rows.selectExpr("platform", "'' AS brand", "'' AS url", "'Superb' AS text", "'title' AS origin").distinct()
-    judged = sentiment.judge_mentions(mentions, rows.selectExpr("*", "'any words' AS sentence"), RuleBook({"like": ["superb"]}))
+    mentions = rows.selectExpr(
+        "platform", "'' AS brand", "'' AS url", "'Superb' AS text", "'title' AS origin"
+    ).distinct()
+    judged = sentiment.judge_mentions(
+        mentions, rows.selectExpr("*", "'any words' AS sentence"), RuleBook({"like": ["superb"]})
+    )
     assert tuples_of(judged, "probability", "sentiment", "score") == [(None, "positive", 0.58)] * 2

@@ -26,9 +26,18 @@ def plan_of(df: DataFrame) -> str:
 @pytest.mark.parametrize(
     "name",
     [
-        *("session_channels", "metric_report", "category_view_trend", "campaign_buyers", "bundle_kpis"),
-        *("market_review_conform", "review_labels", "daily_review_samples", "brand_mentions", "canonical_urls"),
-        *("banner_keywords", "collection_health"),
+        "session_channels",
+        "metric_report",
+        "category_view_trend",
+        "campaign_buyers",
+        "bundle_kpis",
+        "market_review_conform",
+        "review_labels",
+        "daily_review_samples",
+        "brand_mentions",
+        "canonical_urls",
+        "banner_keywords",
+        "collection_health",
     ],
 )
 def test_no_cross_joins_and_no_python(spark, small_dir, name):

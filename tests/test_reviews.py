@@ -37,7 +37,9 @@ def test_suffixes_are_stripped_in_rule_order_whatever_their_length(texts):
 
     def stem(word):
         for suffixes in (particles, endings):
-            word = next((word[: -len(end)] for end in suffixes if word.endswith(end) and len(word) - len(end) >= 2), word)
+            word = next(
+                (word[: -len(end)] for end in suffixes if word.endswith(end) and len(word) - len(end) >= 2), word
+            )
         return word
 
     tokenized = wording.with_tokens(texts(" ".join(words)), RuleBook({"particle": particles, "ending": endings}))
@@ -46,14 +48,23 @@ def test_suffixes_are_stripped_in_rule_order_whatever_their_length(texts):
 
 def test_a_negator_turns_a_seed_word_over(texts):
     rules = RuleBook({"pos": ["warm"], "neg": ["냄새"], "negator": ["없", "never"]})
-    scored = wording.with_polarity(wording.with_tokens(texts("냄새 없어요", "WARM, never!", "warm warm", None), rules), rules)
+    scored = wording.with_polarity(
+        wording.with_tokens(texts("냄새 없어요", "WARM, never!", "warm warm", None), rules), rules
+    )
     assert tuples_of(scored, "row_id", "pos_score", "neg_score") == [(1, 1, 0), (2, 0, 1), (3, 1, 0), (4, 0, 0)]
 
 
 def test_every_feed_filter_narrows_the_search(table):
     wanted = {"source": "official", "created_at": "2025-03-31", "product_code": "P", "option_size": "M", "rating": 2}
     wanted["text"] = "On the TRAIL"
-    others = {"source": "market", "created_at": "20250330", "product_code": "Q", "option_size": "L", "rating": 3, "text": ""}
+    others = {
+        "source": "market",
+        "created_at": "20250330",
+        "product_code": "Q",
+        "option_size": "L",
+        "rating": 3,
+        "text": "",
+    }
     reviews = table(schemas.PRODUCT_REVIEWS, wanted, *(wanted | {name: value} for name, value in others.items()))
     search = ReviewSearch("Official", DAY, "P", "M", low_rating=True, text="Trail")
     assert tuples_of(archive.normalize_reviews(reviews).where(search.condition()), "row_id") == [(1,)]
@@ -61,7 +72,9 @@ def test_every_feed_filter_narrows_the_search(table):
 
 def test_a_backfill_survives_a_stop_and_a_crash_and_adds_nothing_twice(spark, shop, tmp_path, monkeypatch):
     def run(**options):
-        return rows_of(backfill_reviews(shop.stored_json, shop.reviews, shop.catalog, str(tmp_path), QUARTER, **options))
+        return rows_of(
+            backfill_reviews(shop.stored_json, shop.reviews, shop.catalog, str(tmp_path), QUARTER, **options)
+        )
 
     def lose_the_machine(*arguments):
         raise OSError("made up for the test")

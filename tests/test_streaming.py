@@ -54,7 +54,11 @@ def test_late_events_move_sessions_and_take_back_what_they_counted(spark, table,
         event(session=2, at=9, campaign="edm_a"),
         event(session=3, day=quiet_day, campaign="edm_a"),
     ]
-    late = [event(session=1, day=day_before, campaign="lms_b"), event(session=2, campaign="paid"), purchase("t", 5, at=9)]
+    late = [
+        event(session=1, day=day_before, campaign="lms_b"),
+        event(session=2, campaign="paid"),
+        purchase("t", 5, at=9),
+    ]
     stream = CampaignStream(spark, str(tmp_path))
     stream.apply_batch(table(schemas.WEB_EVENTS, *on_time), 0)
     assert tuples_of(stream.results(), "day", "sessions", "users") == [(quiet_day, 1, 1), (DAY, 2, 1)]

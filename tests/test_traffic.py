@@ -54,7 +54,9 @@ def test_a_repeated_purchase_adds_revenue_but_no_order_unless_it_is_removed(even
 def test_a_session_belongs_whole_to_its_first_day(events, margin):
     before, after = DAY - timedelta(1), DAY + timedelta(1)
     rows = events(event(day=before), event(), event(session=2), purchase("t", 5, session=2, day=after))
-    assert tuples_of(sessions_begun_in(rows, DateRange(DAY, DAY), margin), "session_key", "revenue") == [("device-2", 5)]
+    assert tuples_of(
+        sessions_begun_in(rows, DateRange(DAY, DAY), margin), "session_key", "revenue"
+    ) == [("device-2", 5)]
 
 
 def test_refunds_never_make_the_remainder_bucket_negative(events):
@@ -83,7 +85,13 @@ def test_a_metric_report_by_item_with_range_filter_order_and_limit(events):
         purchase("t3", 100, session=2),
     )
     report = report_metrics(
-        rows, ["item_id"], ["item_revenue", "transactions"], DateRange(DAY, DAY), {"medium": "cpc"}, ["item_revenue DESC"], 1
+        rows,
+        ["item_id"],
+        ["item_revenue", "transactions"],
+        DateRange(DAY, DAY),
+        {"medium": "cpc"},
+        ["item_revenue DESC"],
+        1,
     )
     assert tuples_of(report) == [("item-1", 16, 2)]
     assert tuples_of(report_metrics(rows, [], ["sessions", "items_purchased"])) == [(2, 5)]
@@ -131,7 +139,9 @@ def test_the_digest_keeps_stored_bundles_but_recomputes_the_last_day(spark, shop
     bundles = spark.read.json(str(tmp_path / "bundles"))
     by_channel, by_sub_channel, by_kpi = (unpack_section(bundles, name) for name in ("channels", "paid_detail", "kpis"))
     report = ("day", "mode", "sessions")
-    assert tuples_of(by_channel.where("bucket = 'Paid AD'"), *report) == tuples_of(by_sub_channel.where("kind = 'total'"), *report)
+    assert tuples_of(by_channel.where("bucket = 'Paid AD'"), *report) == tuples_of(
+        by_sub_channel.where("kind = 'total'"), *report
+    )
     headline = by_kpi.where("metric = 'sessions'").selectExpr("day", "mode", "bigint(current_value)")
     assert tuples_of(by_channel.where("bucket = 'Total'"), *report) == tuples_of(headline)
 
@@ -142,7 +152,9 @@ def test_the_digest_keeps_stored_bundles_but_recomputes_the_last_day(spark, shop
 
 def test_the_newest_report_restates_the_ledger_and_an_unusable_drop_leaves_it(table, tmp_path):
     line = ["2025-03-31", "Search"]
-    older = sheet("spend", "b_report_250330.xlsx", SPEND_HEADER, [*line, "5"], [*line, "5"], ["2025-03-30", "Search", "1"])
+    older = sheet(
+        "spend", "b_report_250330.xlsx", SPEND_HEADER, [*line, "5"], [*line, "5"], ["2025-03-30", "Search", "1"]
+    )
     newer = sheet("spend", "a_report_250331.xlsx", ["title"], SPEND_HEADER, [*line, "7"], hour=9)
     unusable = [
         *sheet("spend", "~$report_250331.xlsx", SPEND_HEADER, [*line, "9"]),
@@ -152,7 +164,11 @@ def test_the_newest_report_restates_the_ledger_and_an_unusable_drop_leaves_it(ta
     for rows in ([*older, *newer, *unusable], unusable):
         ledger = publish_ledger(table(schemas.SHEET_ROWS, *rows), SPEND_RULES, str(tmp_path))
         assert tuples_of(ledger, "day", "spend") == [(date(2025, 3, 30), 1), (DAY, 7)]
-    assert {line["reason"] for line in csv_lines(tmp_path / "skipped_files")} == {"lock_file", "not_a_report", "no_header"}
+    assert {line["reason"] for line in csv_lines(tmp_path / "skipped_files")} == {
+        "lock_file",
+        "not_a_report",
+        "no_header",
+    }
     assert tuples_of(spend.total_spend(ledger, DateRange(DAY, DAY))) == [("search", 7)]
 
 
@@ -163,7 +179,9 @@ def test_kpi_cards_are_written_with_their_display_texts(spark, table, shop, tmp_
         "a/daily/2025-03-24.json": '{"overview": {"sessions": 1000, "cvr": 0.035}}',
         "a/weekly/END_2025-03-30.json": "{cut off",
     }
-    stored = table(schemas.STORED_JSON, *({"file_name": name, "body": body, **fetched} for name, body in bodies.items()))
+    stored = table(
+        schemas.STORED_JSON, *({"file_name": name, "body": body, **fetched} for name, body in bodies.items())
+    )
     publish_cards(stored, shop.rules, str(tmp_path), DAY)
     assert [card["sessions"] for card in json_lines(tmp_path / "cards")] == [1500, None]
     shown = ("sessions", "sessions_wow", "sessions_yoy", "revenue", "cvr", "cvr_wow")
