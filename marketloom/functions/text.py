@@ -86,8 +86,9 @@ def shorten(text: str, length: int) -> str:
 
 
 def strip_tags(text: str, replacement: str = " ") -> str:
-    """Replace everything that looks like a markup tag."""
-    return substitute(text, "<[^>]++>", replacement)
+    """Replace everything that looks like a markup tag. A ``replacement`` may also be appended to the end."""
+    # The first '<' that is never closed ends the search; trying every later one too would take quadratic time.
+    return substitute(text, r"<[^>]++>|(<[^>]*+\z)", f"$1{replacement}")
 
 
 def strip_markup(text: str) -> str:

@@ -12,7 +12,7 @@ from marketloom.functions.dates import DateRange
 from marketloom.functions.expressions import is_in
 from marketloom.operators.campaigns import attribution, history, messages, sends
 from marketloom.operators.combining import stack
-from marketloom.operators.periods import days_of, on_days
+from marketloom.operators.periods import days_table, list_days
 from marketloom.operators.traffic.sessions import build_sessions, sessions_begun_in
 from marketloom.runtime import materialize, run_together
 from marketloom.sources.stores import StoredTable, cluster_by, publish, write_manifest
@@ -58,7 +58,7 @@ def publish_campaigns(
     )
     schedule = titles.selectExpr("'SCHEDULE' AS row_type", "day", "channel", "titles AS message_title")
     facts = history.stack_facts(campaigns, attribution.total_products(buyers), buyers)
-    store_bundles(stack(facts, on_days(schedule, days_of(campaigns))), out_dir, days, overwrite)
+    store_bundles(stack(facts, schedule), out_dir, days, overwrite)
 
     own_rows = read_campaigns(spark, out_dir).where("day = bundle_day")
     return (own_rows.where(days.holds("bundle_day")) if days else own_rows).drop("bundle_day")
@@ -72,16 +72,19 @@ def publish_workbook(workbook: DataFrame, out_dir: str) -> DataFrame:
 
 
 def store_bundles(facts: DataFrame, out_dir: str, days: DateRange | None = None, overwrite: bool = False) -> None:
-    """Write a bundle for each day of ``facts``, with last year's rows of that day, and update the manifest."""
+    """Write a bundle for each day with campaigns, with last year's rows of that day, and update the manifest."""
     store = _bundle_store(facts.sparkSession, out_dir)
     stored_days = set(store.days())
     replaced = stored_days.intersection(days.days() if days else stored_days) if overwrite else set()
-    kept = sorted(stored_days - replaced)
-
-    new_facts = facts.where(f"NOT {is_in('day', kept)}")
-    kept_facts = store.read(BUNDLE_ROWS).where(f"{is_in('bundle_day', kept)} AND day = bundle_day").drop("bundle_day")
-    bundle_days = days_of(new_facts.where("row_type = 'CAMPAIGN'"))
-    bundles = materialize(history.with_prior_year(stack(kept_facts, new_facts), bundle_days))
+    kept = stored_days - replaced
+    due = sorted(set(list_days(facts.where("row_type = 'CAMPAIGN'"), "day")) - kept)
+
+    # Of the kept bundles, only those a year before a due one are opened.
+    anniversaries = {(day.year - 1, day.month, day.day) for day in due}
+    partners = sorted(day for day in kept if (day.year, day.month, day.day) in anniversaries)
+    kept_facts = store.read(BUNDLE_ROWS).where(f"{is_in('bundle_day', partners)} AND day = bundle_day")
+    all_facts = stack(kept_facts.drop("bundle_day"), facts.where(is_in("day", due)))
+    bundles = materialize(history.with_prior_year(all_facts, days_table(facts.sparkSession, due)))
     store.replace_days(cluster_by(bundles, "bundle_day"), replaced)
     write_manifest(store, out_dir)
 

@@ -14,7 +14,7 @@ from marketloom.defaults import TIME_ZONE
 from marketloom.functions.dates import DateRange, local_day
 from marketloom.functions.expressions import computed_once, literal, named, structs_of
 from marketloom.functions.text import trim
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import mark_known, stack
 from marketloom.operators.prices.catalog import load_catalog
 from marketloom.operators.ranking import max_group_rows, number_rows
 from marketloom.operators.reviews.archive import OFFICIAL, fold_source, with_created_ts
@@ -123,9 +123,8 @@ def _mark_new(fetched: DataFrame, stored: DataFrame) -> DataFrame:
     """A review ``is_new`` in the first chunk that has it, unless the archive knows its id."""
     known = stored.where(f"{fold_source('source')} = '{OFFICIAL}'").selectExpr(f"{trim('review_id')} AS review_id")
     is_first = "chunk_start = min(chunk_start) OVER (PARTITION BY review_id)"
-    return fetched.join(known.distinct().selectExpr("*", "true AS known"), "review_id", "left").selectExpr(
-        "* EXCEPT (known)", f"known IS NULL AND {is_first} AS is_new"
-    )
+    marked = mark_known(fetched, known, ["review_id"])
+    return marked.selectExpr("* EXCEPT (is_known)", f"NOT is_known AND {is_first} AS is_new")
 
 
 def _load_chunks(

@@ -20,6 +20,15 @@ def look_up(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return facts.join(materialize(lookup), list(keys), how)
 
 
+def mark_known(arrivals: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_known`` to materialised ``arrivals``: whether the much larger ``history`` has their key.
+
+    The history is narrowed to the arriving keys first, so it is only scanned, not shuffled, while they are few.
+    """
+    seen = history.select(*keys).join(arrivals, list(keys), "left_semi").distinct().selectExpr("*", "true AS is_known")
+    return arrivals.join(seen, list(keys), "left").fillna(False, ["is_known"])
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of ``frames``, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from marketloom.functions.expressions import named
 from marketloom.runtime import materialize, ship_with_tasks
 
+CELLS = ("terms", "values")
+
 # With eight topics, the factors of this many terms take 16 MB.
 MAX_BROADCAST_TERMS = 250_000
 
@@ -32,7 +34,10 @@ _STEP = 2.0**-22
 
 @dataclass(frozen=True)
 class Factorization:
-    """The ``factors`` array of every ``row_id`` and of every ``term``. Each factor has unit length over the terms."""
+    """The matrix with ``factors`` in place of its cells, and the ``factors`` of every ``term``.
+
+    Each factor has unit length over the terms, so that a row's factors can be compared with each other.
+    """
 
     rows: DataFrame
     terms: DataFrame
@@ -80,7 +85,7 @@ class _BroadcastFit:
     """Row factors are worked out inside the scan and never stored; only sums per term leave the tasks."""
 
     def __init__(self, matrix: DataFrame, vocabulary: pa.Array, start: pa.RecordBatch, rank: int) -> None:
-        self.matrix, self.vocabulary, self.rank = matrix.select("row_id", "terms", "values"), vocabulary, rank
+        self.matrix, self.vocabulary, self.rank = matrix, vocabulary, rank
         self.factors = np.zeros((len(vocabulary), rank))
         self.factors[pc.index_in(start["term"], vocabulary).to_numpy()] = _as_matrix(start["factors"], rank)
 
@@ -100,13 +105,12 @@ class _BroadcastFit:
         def row_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 weights = _Cells(batch, model.value[0]).fit_rows(model.value[1])
-                yield pa.record_batch({"row_id": batch["row_id"], "factors": _as_lists(weights)})
+                yield batch.drop_columns(list(CELLS)).append_column("factors", _as_lists(weights))
 
         terms = pa.table({"term": self.vocabulary, "factors": _as_lists(self.factors)})
-        return Factorization(
-            self.matrix.mapInArrow(row_factors, "row_id bigint, factors array<double>"),
-            self.matrix.sparkSession.createDataFrame(terms),
-        )
+        schema = self.matrix.drop(*CELLS).selectExpr("*", "cast(NULL AS array<double>) AS factors").schema
+        rows = self.matrix.mapInArrow(row_factors, schema)
+        return Factorization(rows, self.matrix.sparkSession.createDataFrame(terms))
 
     def _broadcast(self) -> Broadcast:
         return self.matrix.sparkSession.sparkContext.broadcast((self.vocabulary, self.factors))
@@ -132,7 +136,7 @@ class _JoinedFit:
         terms = self.terms.selectExpr("term", f"array({scaled}) AS factors")
         rows = self.matrix.join(self._fit_side("row_id", to=terms, shared_key="term"), "row_id", "left")
         rounded = f"transform(coalesce(factors, array_repeat(0D, {self.rank})), factor -> round(factor, 7))"
-        return Factorization(rows.selectExpr("row_id", f"{rounded} AS factors"), terms)
+        return Factorization(rows.selectExpr(*self.matrix.drop(*CELLS).columns, f"{rounded} AS factors"), terms)
 
     def _gram(self, side: DataFrame) -> np.ndarray:
         pairs = (f"sum(factors[{i}] * factors[{j}])" for i in range(self.rank) for j in range(self.rank))
@@ -203,7 +207,7 @@ def _sum_over_batches(
         touched = np.flatnonzero(total)
         yield pa.record_batch({"position": touched, "part": total[touched]})
 
-    parts = matrix.select("terms", "values").mapInArrow(sum_in_task, "position bigint, part double")
+    parts = matrix.select(*CELLS).mapInArrow(sum_in_task, "position bigint, part double")
     summed = parts.groupBy("position").agg(*named(total="sum(part)")).toArrow()
     sums = np.zeros(shape)
     sums.flat[summed["position"].to_numpy()] = summed["total"].to_numpy()

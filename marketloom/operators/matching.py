@@ -22,6 +22,7 @@ from marketloom.runtime import materialize, ship_with_tasks
 
 _ROWS_PER_BUCKET = 50_000
 _QUEUE = ["level", "queue"]
+_MEMBER = [*_QUEUE, "is_right", "rank", "id"]
 
 
 def match_in_order(rows: DataFrame, total_rows: int, largest_group: int) -> DataFrame:
@@ -44,21 +45,16 @@ def match_by_bidding(rows: DataFrame) -> DataFrame:
     """The same matching for groups of any size, by joins and running totals alone.
 
     The rows sharing an identity form a queue, in which the n-th waiting left row bids for the n-th available right
-    row. A right row goes to its earliest bidder and leaves its other queues; a served left row leaves its later
-    queues. Repeating this settles the matches in the order in which the greedy walk makes them, independent ones
-    at the same time, and the only state that no longer changes is the greedy result.
+    row. A right row goes to its earliest bidder and leaves its other queues; a left row waits in its queues up to
+    the first that has a right row for it. Repeating this settles the matches in the order in which the greedy walk
+    makes them, independent ones at the same time, and the only state that no longer changes is the greedy result.
+    The number of passes follows the longest chain of rows that displace one another, not the size of the group.
     """
     members = _queue_members(rows)
     while True:
+        members = materialize(_with_turns(members))
         wins = materialize(_winning_bids(members))
-        taken_at = wins.selectExpr("true AS is_right", "right_id AS id", "level AS settled_at")
-        served_at = wins.groupBy(*named(is_right="false", id="left_id")).agg(*named(settled_at="min(level)"))
-        stays = "settled_at IS NULL OR if(is_right, level = settled_at, level <= settled_at)"
-        members = materialize(
-            members.join(stack(taken_at, served_at), ["is_right", "id"], "left").selectExpr(
-                *_QUEUE, "is_right", "rank", "id", f"{stays} AS present", f"({stays}) != present AS changed"
-            )
-        )
+        members = materialize(_requeue(members, wins))
         if members.where("changed").isEmpty():
             break
     lefts = rows.where("NOT is_right").selectExpr("id AS left_id", "payload AS left")
@@ -82,14 +78,33 @@ def _queue_members(rows: DataFrame) -> DataFrame:
     )
     preferred = "level = min(level) OVER (PARTITION BY is_right, id)"
     members = look_up(entries, queues, identity, "inner")
-    return materialize(members.selectExpr(*_QUEUE, "is_right", "rank", "id", f"is_right OR {preferred} AS present"))
+    return materialize(members.selectExpr(*_MEMBER, f"is_right OR {preferred} AS present"))
+
+
+def _with_turns(members: DataFrame) -> DataFrame:
+    # A row that left a queue gets the turn that it would have there, so that it can come back.
+    counted = running_total(members, [*_QUEUE, "is_right"], ["rank", "id"], "int(present)", "so_far")
+    return counted.selectExpr(*_MEMBER, "present", "so_far + int(NOT present) AS turn")
+
+
+def _requeue(members: DataFrame, wins: DataFrame) -> DataFrame:
+    """Who is ``present`` in each queue after a pass of bidding, and for whom that has ``changed``."""
+    rights = materialize(
+        members.where("is_right")
+        .join(wins.selectExpr("right_id AS id", "level AS taken_at"), "id", "left")
+        .selectExpr("*", "coalesce(level = taken_at, true) AS stays")
+    )
+    supply = rights.groupBy(*_QUEUE).agg(*named(available="count_if(stays)"))
+    served_at = "min(if(turn <= available, level, NULL)) OVER (PARTITION BY id)"
+    lefts = look_up(members.where("NOT is_right"), supply, _QUEUE).selectExpr(
+        "*", f"coalesce(level <= {served_at}, true) AS stays"
+    )
+    return stack(lefts, rights).selectExpr(*_MEMBER, "stays AS present", "stays != present AS changed")
 
 
 def _winning_bids(members: DataFrame) -> DataFrame:
-    counted = running_total(members, [*_QUEUE, "is_right"], ["rank", "id"], "int(present)", "turn")
-    bidders = counted.where("NOT is_right AND present").selectExpr(*_QUEUE, "turn", "struct(rank, id, level) AS bid")
-    # A right row that left a queue still hears the bid it would get there, so that it can come back.
-    offered = counted.where("is_right").selectExpr(*_QUEUE, "turn + int(NOT present) AS turn", "id AS right_id")
+    bidders = members.where("NOT is_right AND present").selectExpr(*_QUEUE, "turn", "struct(rank, id, level) AS bid")
+    offered = members.where("is_right").selectExpr(*_QUEUE, "turn", "id AS right_id")
     return (
         offered.join(bidders, [*_QUEUE, "turn"])
         .groupBy("right_id")

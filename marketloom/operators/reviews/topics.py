@@ -80,7 +80,7 @@ def find_topics(tokenized: DataFrame, topics: int = 8, words: int = 8) -> Groupi
     heaviest = top_per_group(term_weights, ["topic"], ["weight DESC", "term"], words)
     topic_words = materialize(heaviest.groupBy("topic").agg(*named(topic_words=list_by_place("term"))))
     assigned = materialize(
-        fitted.rows.join(matrix.select("row_id", "day"), "row_id").selectExpr(
+        fitted.rows.selectExpr(
             "row_id", "day", "int(array_position(factors, array_max(factors))) - 1 AS topic", "factors AS weights"
         )
     )

@@ -80,11 +80,17 @@ def image_links(sheets: DataFrame, max_header_row: int = 50) -> DataFrame:
     return first_per_group(links, ["sku"], newest).select("sku", "image_url")
 
 
+def attach_images(products: DataFrame, links: DataFrame, placeholder: str | None = None) -> DataFrame:
+    """Add each ``sku``'s ``image_url``, or the ``placeholder`` if it has none."""
+    pictured = products.join(links, "sku", "left")
+    return pictured if placeholder is None else pictured.fillna(placeholder, ["image_url"])
+
+
 def choose_best_sellers(items: DataFrame, links: DataFrame, days: DataFrame, pool: int = 50, k: int = 5) -> DataFrame:
     """Per report, ``k`` named products among the ``pool`` that sold most, those with a picture first."""
     by_sales = ["quantity DESC", "sku", "item_name"]
     sold = on_days(_units_per_period(items), days).where("quantity > 0")
-    candidates = top_per_group(sold, REPORT, by_sales, pool, "_pool_place").where("named").join(links, "sku", "left")
+    candidates = attach_images(top_per_group(sold, REPORT, by_sales, pool, "_pool_place").where("named"), links)
     return top_per_group(candidates, REPORT, ["image_url IS NULL", "_pool_place"], k)
 
 

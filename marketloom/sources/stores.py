@@ -33,6 +33,7 @@ FORMAT_OPTIONS = {
 _EMPTIED = "_emptied"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BYTES_PER_WRITE_TASK = 64 * 1024 * 1024
+_MAX_WRITE_TASKS = 100_000
 
 
 class StoredTable:
@@ -85,7 +86,7 @@ class StoredTable:
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``rows`` the content of ``days``, emptying stored days that no longer have any.
 
-        ``rows`` is evaluated more than once, so it should be a materialised table.
+        ``rows`` may be evaluated twice, so it should come straight from materialised tables.
         """
         column = self.partition_by[0]
         stored = set(self.days()).intersection(days)
@@ -128,7 +129,8 @@ def cluster_by(rows: DataFrame, partition_column: str) -> DataFrame:
 
     Ranges over the partition column and a row hash let a dominant day span as many tasks as it needs.
     """
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows) // _BYTES_PER_WRITE_TASK)
+    by_size = min(stored_bytes(rows) // _BYTES_PER_WRITE_TASK, _MAX_WRITE_TASKS)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, by_size)
     return rows.repartitionByRange(tasks, partition_column, F.expr(f"xxhash64({', '.join(rows.columns)})"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.expressions import named
+from marketloom.operators.combining import mark_known
 from marketloom.operators.reviews.archive import normalize_reviews
 from marketloom.runtime import materialize, run_together
 from marketloom.sources import schemas
@@ -32,15 +33,14 @@ class ReviewStream:
 
     def apply_batch(self, arrived: DataFrame, batch: int) -> None:
         """Append the reviews with unseen keys, and count the copies that were skipped."""
-        known = self._reviews.read(STORED_REVIEWS, before=batch).selectExpr(*REVIEW_KEY, "true AS is_known")
-        judged = materialize(
+        firsts = materialize(
             normalize_reviews(arrived)
             .where("review_id != ''")
             .groupBy(*REVIEW_KEY)
             .agg(*named(first="min(struct(row_id, product_code, rating, text))", copies="count(*)"))
-            .join(known, REVIEW_KEY, "left")
-            .selectExpr(*REVIEW_KEY, "first", "is_known IS NULL AS is_new", "copies - int(is_known IS NULL) AS skipped")
         )
+        marked = mark_known(firsts, self._reviews.read(STORED_REVIEWS, before=batch), REVIEW_KEY)
+        judged = materialize(marked.selectExpr("*", "NOT is_known AS is_new", "copies - int(NOT is_known) AS skipped"))
         counts = judged.agg(*named(added="count_if(is_new)", skipped="coalesce(sum(skipped), 0)"))
         run_together(
             self._spark,

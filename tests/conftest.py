@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -16,6 +17,11 @@ from marketloom.runtime import build_session
 from marketloom.sources.tables import ShopTables
 from tests.support.awkward import write_awkward_tables, write_empty_tables
 
+# Hundreds of tiny queries gain nothing from the optimising compiler, and Hadoop starts a process for every local file.
+JAVA_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+if sys.platform == "linux":
+    JAVA_OPTIONS.append("-Djdk.lang.Process.launchMechanism=vfork")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -29,8 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Hundreds of tiny queries gain nothing from the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
