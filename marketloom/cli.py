@@ -14,7 +14,7 @@ from marketloom.functions.dates import DateRange
 from marketloom.jobs.banner_capture import publish_captures
 from marketloom.jobs.banner_monitor import WINDOW_DAYS, monitor_snapshots
 from marketloom.jobs.brand_mentions import publish_mentions
-from marketloom.jobs.daily_store import DailyStore
+from marketloom.jobs.daily_store import DailyStore, total_days
 from marketloom.jobs.kpi_summary import publish_cards
 from marketloom.jobs.owned_campaigns import publish_campaigns
 from marketloom.jobs.price_monitor import publish_price_runs
@@ -117,8 +117,9 @@ def owned_campaigns(shop: ShopTables, args: Namespace) -> None:
 @command(last_day=_LAST_DAY, days={"type": int, "default": 7}, overwrite=_FLAG, max_session_days=_SESSION_DAYS)
 def refresh_days(shop: ShopTables, args: Namespace) -> None:
     """Take late events into the store of daily totals."""
-    days, run = DateRange.ending(args.last_day, args.days), f"refresh of {args.last_day}"
-    DailyStore(shop.spark, args.out).refresh(shop.events, days, run, args.overwrite, args.max_session_days)
+    days = DateRange.ending(args.last_day, args.days)
+    totals = total_days(shop.events, f"refresh of {args.last_day}", days, args.max_session_days)
+    DailyStore(shop.spark, args.out).refresh(totals, days, args.overwrite)
 
 
 @command(sheets=_SHEETS)

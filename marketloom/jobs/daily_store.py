@@ -24,33 +24,37 @@ def publish_sessions(events: DataFrame, out_dir: str) -> DataFrame:
     return sessions
 
 
+def total_days(
+    events: DataFrame, run: str, days: DateRange | None = None, max_session_days: int | None = None
+) -> DataFrame:
+    """The session totals of all or the given ``days``, marked with the name of the ``run`` and ready for storing."""
+    sessions = sessions_begun_in(events, days, max_session_days) if days else build_sessions(events)
+    return materialize(daily_totals(sessions).selectExpr(f"{literal(run)} AS run", "*"))
+
+
 class DailyStore:
-    """Daily totals under ``days/day=…``, each marked with the run that wrote it, and ``manifest.json``."""
+    """The results of :func:`total_days` under ``days/day=…``, and ``manifest.json``.
+
+    A day's folder is swapped in only once it is complete, so a stopped write can simply be run again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
         self._table = StoredTable(spark, folder, "days", "json", ["day"])
 
-    def load(self, events: DataFrame, run: str) -> None:
-        """Write every day on which ``events`` has a session."""
-        self._write(build_sessions(events), run, replacing=[])
-
-    def refresh(
-        self, events: DataFrame, days: DateRange, run: str, overwrite: bool, max_session_days: int | None = None
-    ) -> None:
-        """Compute ``days`` again, replacing stored ones only with ``overwrite``. No other day's files are touched.
+    def load(self, totals: DataFrame) -> None:
+        """Write every day of ``totals``."""
+        self._write(totals, replacing=[])
 
-        A day's folder is swapped in only once it is complete, so a stopped refresh can simply be run again.
-        """
+    def refresh(self, totals: DataFrame, days: DateRange, overwrite: bool) -> None:
+        """Write ``days`` anew, replacing stored ones only with ``overwrite``. No other day's files are touched."""
         due = sorted(set(days.days()).difference([] if overwrite else self._table.days()))
-        sessions = sessions_begun_in(events, days, max_session_days)
-        self._write(sessions.where(is_in("day", due)), run, replacing=due)
+        self._write(totals.where(is_in("day", due)), replacing=due)
 
     def read(self) -> DataFrame:
         """All stored days."""
         return self._table.read(DAY_TOTALS).selectExpr("day", "* EXCEPT (day)")
 
-    def _write(self, sessions: DataFrame, run: str, replacing: Sequence[date]) -> None:
-        totals = materialize(daily_totals(sessions).selectExpr(f"{literal(run)} AS run", "*"))
+    def _write(self, totals: DataFrame, replacing: Sequence[date]) -> None:
         self._table.replace_days(cluster_by(totals, "day"), replacing)
         write_manifest(self._table, self._folder)

@@ -81,6 +81,25 @@ def with_fingerprint(nodes: DataFrame) -> DataFrame:
     ).selectExpr("*", f"{signature} AS signature")
 
 
+def gather_lists(banners: DataFrame, site: Sequence[str], split: bool) -> DataFrame:
+    """Unless they must be ``split``, bring each site's banners into one task, so that later windows share a shuffle."""
+    return banners if split else banners.repartition(*site)
+
+
+def drop_repeats(
+    banners: DataFrame, site: Sequence[str], order: Sequence[str], unique: str, split: bool, among: str = "true"
+) -> DataFrame:
+    """Keep the first row per link and then the first of those per image, and number the survivors as ``new_rank``.
+
+    The two passes matter: a row dropped for its image has already claimed its link. Empty values, and rows outside
+    ``among``, stand in groups of their own and so never collide.
+    """
+    for key in ("link", "image_key"):
+        banners = first_per_group(banners, [*site, key, f"if({key} != '' AND {among}, NULL, {unique})"], order)
+    numbered = number_rows(banners, [*site, among], order, "new_rank", split)
+    return numbered.selectExpr("* EXCEPT (new_rank)", "int(new_rank) AS new_rank")
+
+
 def select_candidates(
     nodes: DataFrame, rules: RuleBook, split: bool, profiles: Mapping[str, ScanProfile] = SCAN_PROFILES
 ) -> DataFrame:
@@ -107,7 +126,7 @@ def select_candidates(
         .selectExpr("*", f"{by_scan(sort_keys)} AS _sort_key")
     )
     scan, order = [*CAPTURE, "scan"], ["_sort_key", "node_id"]
-    distinct = first_per_group(_gathered(pictured, CAPTURE, split), [*scan, "link", "image_key"], order)
+    distinct = first_per_group(gather_lists(pictured, CAPTURE, split), [*scan, "link", "image_key"], order)
     return number_rows(distinct, scan, order, "place", split).selectExpr(
         "* EXCEPT (_sort_key, place)",
         "int(place) AS place",
@@ -121,15 +140,15 @@ def merge_scans(
     candidates: DataFrame,
     scans: Sequence[str],
     split: bool,
-    limit: str | None = None,
+    limit: int | None = None,
     always_merged: Collection[str] = ALWAYS_MERGED,
 ) -> DataFrame:
     """Merge each site's ``scans`` one at a time, dropping repeats after each, and give the rest a ``banner_rank``.
 
-    ``limit`` is an expression for the most banners that a site may have. A site that has them takes no further
-    scans, apart from those ``always_merged``.
+    A site keeps at most ``limit`` banners. Once it has them it takes no further scans, apart from those
+    ``always_merged``.
     """
-    order = ["banner_rank", "is_primary DESC", "is_fallback", "confidence DESC", "scan", "place"]
+    order = ["banner_rank", "is_primary DESC", "is_fallback", "confidence DESC", "node_id"]
     banners = candidates.selectExpr("*", "place AS banner_rank")
     for step, scan in enumerate(scans):
         is_merged = is_in("scan", scans[: step + 1])
@@ -137,8 +156,8 @@ def merge_scans(
             banners = materialize(banners)
             full = banners.where(f"{is_in('scan', scans[:step])} AND banner_rank = {limit}")
             closed = full.selectExpr(*CAPTURE, f"{literal(scan)} AS scan")
-            banners = _gathered(banners.join(closed, [*CAPTURE, "scan"], "left_anti"), CAPTURE, split)
-        banners = _drop_repeats(banners, CAPTURE, order, "struct(scan, place)", split, is_merged).selectExpr(
+            banners = gather_lists(banners.join(closed, [*CAPTURE, "scan"], "left_anti"), CAPTURE, split)
+        banners = drop_repeats(banners, CAPTURE, order, "node_id", split, is_merged).selectExpr(
             "* EXCEPT (banner_rank, new_rank)", f"if({is_merged}, new_rank, banner_rank) AS banner_rank"
         )
         if limit:
@@ -152,7 +171,7 @@ def capture_banners(
     """Each site's banners of each capture day, ranked from 1, with their titles and signatures."""
     split = has_oversized_group(nodes, CAPTURE)
     candidates = select_candidates(nodes, rules, split, profiles)
-    return with_title(merge_scans(candidates, list(profiles), split, None if limit is None else str(int(limit))), rules)
+    return with_title(merge_scans(candidates, list(profiles), split, limit), rules)
 
 
 def dedupe_snapshots(snapshots: DataFrame, rules: RuleBook) -> DataFrame:
@@ -168,23 +187,4 @@ def dedupe_snapshots(snapshots: DataFrame, rules: RuleBook) -> DataFrame:
         "*", f"{clean_link('href', rules.terms('tracking'))} AS link", f"{without_query(trim('img_url'))} AS image_key"
     )
     split = has_oversized_group(snapshots, SITE_DAY)
-    return _drop_repeats(_gathered(keyed, SITE_DAY, split), SITE_DAY, order, "banner_id", split)
-
-
-def _gathered(banners: DataFrame, site: Sequence[str], split: bool) -> DataFrame:
-    # With every list in one task, all the windows that follow share this one shuffle.
-    return banners if split else banners.repartition(*site)
-
-
-def _drop_repeats(
-    banners: DataFrame, site: Sequence[str], order: Sequence[str], unique: str, split: bool, among: str = "true"
-) -> DataFrame:
-    """Keep the first row per link and then the first of those per image, and number the survivors as ``new_rank``.
-
-    The two passes matter: a row dropped for its image has already claimed its link. Empty values, and rows outside
-    ``among``, stand in groups of their own and so never collide.
-    """
-    for key in ("link", "image_key"):
-        banners = first_per_group(banners, [*site, key, f"if({key} != '' AND {among}, NULL, {unique})"], order)
-    numbered = number_rows(banners, [*site, among], order, "new_rank", split)
-    return numbered.selectExpr("* EXCEPT (new_rank)", "int(new_rank) AS new_rank")
+    return drop_repeats(gather_lists(keyed, SITE_DAY, split), SITE_DAY, order, "banner_id", split)

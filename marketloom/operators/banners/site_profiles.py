@@ -17,7 +17,8 @@ from marketloom.operators.banners.capture import (
     CAPTURE,
     SCAN_PROFILES,
     UNRANKED,
-    merge_scans,
+    drop_repeats,
+    gather_lists,
     select_candidates,
     with_canonical_urls,
     with_title,
@@ -50,8 +51,7 @@ SITE_PROFILES = {
     DEFAULT_PROFILE: SiteProfile(wanted=5, fallback_scans=("slider", "broad", "generic")),
 }
 
-_CANDIDATE = (*CAPTURE, "profile", "scan", "place", "link", "image_url", "image_key", "txt", "alt")
-_MARKS = ("confidence", "is_fallback", "is_primary")
+_CANDIDATE = (*CAPTURE, "profile", "scan", "place", "link", "image_url", "image_key", "txt", "alt", "confidence")
 
 
 def extract_heroes(
@@ -68,12 +68,23 @@ def extract_heroes(
 
     allowed = _by_profile(profiles, lambda profile: is_in("scan", profile.fallback_scans))
     candidates = stack(
-        _carousel_slides(_home_pages(pages, profiled), rules, profiles).select(*_CANDIDATE, *_MARKS),
-        select_candidates(computed_once(profiled, "profile").where(allowed), rules, split).select(*_CANDIDATE, *_MARKS),
+        _carousel_slides(_home_pages(pages, profiled), rules, profiles).select(*_CANDIDATE),
+        select_candidates(computed_once(profiled, "profile").where(allowed), rules, split).select(*_CANDIDATE),
     )
-    wanted = _by_profile(profiles, lambda profile: str(profile.wanted))
-    return with_title(merge_scans(candidates, [CAROUSEL, *SCAN_PROFILES], split, wanted), rules).select(
-        *CAPTURE, "profile", "banner_rank", "scan", "title", "link", "image_url", *_MARKS
+    order = [f"array_position({array_of([CAROUSEL, *SCAN_PROFILES])}, scan)", "place"]
+    distinct = drop_repeats(gather_lists(candidates, CAPTURE, split), CAPTURE, order, "struct(scan, place)", split)
+    heroes = distinct.where(f"new_rank <= {_by_profile(profiles, lambda profile: str(profile.wanted))}")
+    return with_title(heroes, rules).selectExpr(
+        *CAPTURE,
+        "profile",
+        "new_rank AS banner_rank",
+        "scan",
+        "title",
+        "link",
+        "image_url",
+        "confidence",
+        f"scan != '{CAROUSEL}' AS is_fallback",
+        "new_rank = 1 AS is_primary",
     )
 
 
@@ -117,5 +128,5 @@ def _carousel_slides(homes: DataFrame, rules: RuleBook, profiles: Mapping[str, S
     )
     order = ["container_rank", f"coalesce(slide_index, {UNRANKED})", "slide_no"]
     distinct = first_per_group(in_best_containers, [*CAPTURE, "link", "image_key"], order)
-    marks = named(confidence=literal(CAROUSEL_CONFIDENCE), is_fallback="false", is_primary="place = 1")
-    return number_rows(distinct, CAPTURE, order, "place", split=False).select("*", *named(scan=f"'{CAROUSEL}'"), *marks)
+    placed = number_rows(distinct, CAPTURE, order, "place", split=False)
+    return placed.select("*", *named(scan=literal(CAROUSEL), confidence=literal(CAROUSEL_CONFIDENCE)))

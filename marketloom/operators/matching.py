@@ -21,6 +21,7 @@ from marketloom.operators.ranking import max_group_rows, running_total
 from marketloom.runtime import materialize, ship_with_tasks
 
 _ROWS_PER_BUCKET = 50_000
+_BUCKETS_PER_CORE = 4
 _QUEUE = ["level", "queue"]
 _MEMBER = [*_QUEUE, "is_right", "rank", "id"]
 
@@ -114,7 +115,8 @@ def _winning_bids(members: DataFrame) -> DataFrame:
 
 
 def _match_within_tasks(rows: DataFrame, total_rows: int) -> DataFrame:
-    buckets = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total_rows / _ROWS_PER_BUCKET))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    buckets = max(_BUCKETS_PER_CORE * cores, math.ceil(total_rows / _ROWS_PER_BUCKET))
     payload = rows.schema["payload"].dataType.simpleString()
     return (
         rows.selectExpr("*", f"pmod(xxhash64(group), {buckets}) AS bucket")

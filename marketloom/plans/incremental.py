@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.defaults import REPORT_DAY
 from marketloom.functions.dates import DateRange
 from marketloom.functions.expressions import is_in, literal, named
-from marketloom.jobs.daily_store import DailyStore
-from marketloom.runtime import materialize, new_folder
+from marketloom.jobs.daily_store import DailyStore, total_days
+from marketloom.runtime import materialize, new_folder, run_together
 from marketloom.sources.summary_store import SummaryStore
 from marketloom.sources.tables import ShopTables
 from marketloom.streaming.arrivals import replay, slices_by_position, split_evenly
@@ -73,13 +73,17 @@ def refresh_recent_days(spark: SparkSession, data_dir: str, as_of: date = REPORT
     events = ShopTables(spark, data_dir).events
     last_days = events.where(f"event_date >= {literal(as_of - timedelta(2))}")
     first_unseen = last_days.selectExpr("min(event_id)").first()[0]
-    store = DailyStore(spark, new_folder(spark, "daily-store"))
-    store.load(events if first_unseen is None else events.where(f"event_id < {first_unseen}"), run="earlier")
-
+    seen = events if first_unseen is None else events.where(f"event_id < {first_unseen}")
     week = DateRange.ending(as_of, REFRESHED_DAYS)
-    store.refresh(events, week, run="refresh", overwrite=False)
+    earlier, refreshed = run_together(
+        spark, lambda: total_days(seen, "earlier"), lambda: total_days(events, "refresh", week)
+    )
+
+    store = DailyStore(spark, new_folder(spark, "daily-store"))
+    store.load(earlier)
+    store.refresh(refreshed, week, overwrite=False)
     added_to = materialize(store.read().selectExpr("false AS overwrite", "*"))
-    store.refresh(events, week, run="refresh", overwrite=True)
+    store.refresh(refreshed, week, overwrite=True)
     return added_to.union(store.read().selectExpr("true AS overwrite", "*"))
 
 

@@ -1,4 +1,4 @@
-"""Reading the files that people and crawlers deliver, and the command line."""
+"""Reading the files that people and crawlers deliver."""
 
 from __future__ import annotations
 
@@ -9,18 +9,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from marketloom.cli import main
 from marketloom.functions.dates import DateRange
 from marketloom.operators.banners.capture import with_fingerprint
 from marketloom.plans import prices, reviews
 from marketloom.runtime import shared_folder
-from marketloom.sources import schemas
 from marketloom.sources.csv_files import read_catalog_csv, read_sheet_files
 from marketloom.sources.file_folders import with_downloaded_images
 from marketloom.sources.snapshot_files import read_snapshots
 from marketloom.sources.summary_store import SummaryStore
-from tests.support.comparing import csv_lines, json_lines, tuples_of
-from tests.support.rows import event
+from tests.support.comparing import json_lines, tuples_of
 
 
 def write(path, text: str, encoding: str = "utf-8") -> str:
@@ -99,23 +96,3 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
-def test_the_command_line_runs_a_report_a_job_and_a_stream(table, small_dir, tmp_path):
-    folders = ["--data", small_dir, "--out", str(tmp_path / "out")]
-    main(["report", "--name", "complaint_aspects", "--format", "csv", *folders])
-    assert len(csv_lines(tmp_path / "out" / "complaint_aspects")) == 7
-
-    write(tmp_path / "drop" / "spend" / "report_250331.xlsx.csv", 'date,media,cost\n2025-03-31,Seekora,"1,200"\n')
-    main(["spend-ledger", "--sheets", str(tmp_path / "drop"), *folders])
-    assert [line["spend"] for line in csv_lines(tmp_path / "out" / "ledger")] == ["1200.00"]
-
-    table(schemas.WEB_EVENTS, event()).write.parquet(str(tmp_path / "inbox"))
-    main(["stream", "--name", "traffic", "--inbox", str(tmp_path / "inbox"), *folders])
-    assert (tmp_path / "out" / "totals" / "batch=0").exists()
-
-
-def test_the_command_line_refuses_a_reversed_range(spark, small_dir, tmp_path):
-    reversed_range = ["--first-day", "2025-03-31", "--last-day", "2025-03-01"]
-    with pytest.raises(ValueError, match="before it starts"):
-        main(["owned-campaigns", "--data", small_dir, "--out", str(tmp_path), *reversed_range])

@@ -10,7 +10,7 @@ import pytest
 
 from marketloom.functions.dates import DateRange
 from marketloom.functions.rules import Rule, RuleBook
-from marketloom.jobs.daily_store import DailyStore, publish_sessions
+from marketloom.jobs.daily_store import DailyStore, publish_sessions, total_days
 from marketloom.jobs.kpi_summary import publish_cards
 from marketloom.jobs.spend_ledger import publish_ledger
 from marketloom.jobs.traffic_digest import publish_digests, unpack_section
@@ -201,11 +201,12 @@ def test_the_session_table_has_a_folder_per_day(events, tmp_path):
 def test_a_refresh_touches_only_its_days_and_withdraws_a_day_that_emptied(spark, events, tmp_path):
     old, yesterday = date(2025, 3, 1), DAY - timedelta(1)
     store, loaded = DailyStore(spark, str(tmp_path)), [event(day=old), event(session=2)]
-    store.load(events(*loaded), "first")
+    store.load(total_days(events(*loaded), "first"))
     old_files = data_files(tmp_path / "days" / f"day={old}")
     with_late_events = events(*loaded, event(session=3, day=old), event(session=2, day=yesterday))
+    recent = DateRange(yesterday, DAY)
     for _ in range(2):
-        store.refresh(with_late_events, DateRange(yesterday, DAY), "second", overwrite=True)
+        store.refresh(total_days(with_late_events, "second", recent), recent, overwrite=True)
         assert tuples_of(store.read(), "day", "run", "sessions") == [(old, "first", 1), (yesterday, "second", 1)]
     assert data_files(tmp_path / "days" / f"day={old}") == old_files
     assert json.loads((tmp_path / "manifest.json").read_text()) == {"available_days": [str(old), str(yesterday)]}
