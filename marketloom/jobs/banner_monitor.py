@@ -1,7 +1,7 @@
 """Which competitors changed their banners most.
 
-Writes ``changes``, ``window_summary``, ``alerts`` and ``health`` as JSON under the output folder, and updates the
-shared summary.
+Writes the day's ``changes``, the ``window_summary``, ``ranking``, ``alerts`` and ``health`` as JSON under the output
+folder, and updates the shared summary.
 """
 
 from __future__ import annotations
@@ -35,13 +35,13 @@ def monitor_snapshots(
     """Publish the report for the window ending on ``report_day`` and return the sites ranked by their changes."""
     spark = snapshots.sparkSession
     window = DateRange.ending(report_day, window_days)
-    compared_days = activity.with_week_before(window).days()
+    compared_days = activity.with_window_before(window).days()
     changes = materialize(change_records(find_changes(snapshots, rules, SnapshotIndex.of(snapshots), compared_days)))
     site_days = activity.count_site_days(changes)
 
     def report_ranking() -> DataFrame:
         ranking = materialize(activity.rank_sites(activity.measure_momentum(site_days, window)))
-        publish(ranking, out_dir, "window_summary")
+        publish(ranking, out_dir, "ranking")
         figures = ranking.selectExpr("brand_key AS metric", "events AS value")
         SummaryStore(spark, summary_dir or out_dir).update(REPORT_KEY, figures, report_day)
         return ranking
@@ -50,6 +50,7 @@ def monitor_snapshots(
         spark,
         report_ranking,
         lambda: publish(changes.where(f"snapshot_date = {literal(report_day)}"), out_dir, "changes"),
+        lambda: publish(activity.summarize_market(site_days, window), out_dir, "window_summary"),
         lambda: publish(activity.raise_alerts(site_days, window), out_dir, "alerts"),
         lambda: publish(check_collection(snapshots, [report_day]), out_dir, "health"),
     )

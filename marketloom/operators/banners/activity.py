@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from marketloom.functions.dates import DateRange
-from marketloom.functions.expressions import array_of, named
+from marketloom.functions.expressions import array_of, literal, named
 from marketloom.functions.numbers import divide_half_even, growth_percent
 from marketloom.operators.banners.capture import SITE_DAY
 from marketloom.operators.banners.changes import KINDS, OTHER_SUBTYPE, SUBTYPE_FIELDS
@@ -35,7 +35,7 @@ class AlertThresholds:
         return f"(events >= {self.events} OR changed >= {self.changed})"
 
 
-def with_week_before(window: DateRange) -> DateRange:
+def with_window_before(window: DateRange) -> DateRange:
     """``window`` together with the equally long one before it."""
     return DateRange.ending(window.end, 2 * len(window.days()))
 
@@ -67,18 +67,15 @@ def count_at_all_levels(changes: DataFrame) -> DataFrame:
     )
 
 
-def measure_momentum(site_days: DataFrame, window: DateRange) -> DataFrame:
-    """For each site that changed something in ``window``, its counts against the equally long window before."""
+def measure_momentum(site_days: DataFrame, window: DateRange, keys: Sequence[str] = ("brand_key",)) -> DataFrame:
+    """Each site's counts in ``window`` against the equally long window before, and its busiest day."""
     current = window.holds("snapshot_date")
+    now = {name: f"coalesce(sum(if({current}, {name}, 0)), 0)" for name in COUNTS}
+    before = {f"previous_{name}": f"coalesce(sum(if({current}, 0, {name})), 0)" for name in ("events", "changed")}
     return (
-        site_days.where(with_week_before(window).holds("snapshot_date"))
-        .groupBy("brand_key")
-        .agg(
-            *named(**{name: f"sum(if({current}, {name}, 0))" for name in COUNTS}),
-            *named(**{f"previous_{name}": f"sum(if({current}, 0, {name}))" for name in ("events", "changed")}),
-            *named(busiest=f"min(if({current}, struct(-events, snapshot_date), NULL))"),
-        )
-        .where("events > 0")
+        site_days.where(with_window_before(window).holds("snapshot_date"))
+        .groupBy(*keys)
+        .agg(*named(**now, **before, busiest=f"min(if({current}, struct(-events, snapshot_date), NULL))"))
         .selectExpr(
             "* EXCEPT (busiest)",
             f"{growth_percent('events', 'previous_events')} AS event_delta_pct",
@@ -88,9 +85,19 @@ def measure_momentum(site_days: DataFrame, window: DateRange) -> DataFrame:
     )
 
 
+def summarize_market(site_days: DataFrame, window: DateRange) -> DataFrame:
+    """:func:`measure_momentum` for all sites as one, with the number of ``sites`` that changed something."""
+    market_days = site_days.groupBy("snapshot_date").agg(*named(**{name: f"sum({name})" for name in COUNTS}))
+    sites = site_days.where(window.holds("snapshot_date")).select("brand_key").distinct().count()
+    return measure_momentum(market_days, window, keys=[]).selectExpr(
+        f"{literal(window.start)} AS first_day", f"{literal(window.end)} AS last_day", f"{sites}L AS sites", "*"
+    )
+
+
 def rank_sites(momentum: DataFrame) -> DataFrame:
-    """Give all sites their ``place`` by activity. ``momentum`` is read more than once."""
-    return number_rows(momentum, [], MOST_ACTIVE, "place", split=has_oversized_group(momentum, []))
+    """The sites that changed something, each with its ``place`` by activity. ``momentum`` is read more than once."""
+    active = momentum.where("events > 0")
+    return number_rows(active, [], MOST_ACTIVE, "place", split=has_oversized_group(active, []))
 
 
 def raise_alerts(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import computed_once, first_match, is_in, literal
+from marketloom.functions.expressions import columns, computed_once, first_match, is_in, literal
 from marketloom.functions.rules import RuleBook
 from marketloom.functions.text import trim
 from marketloom.functions.titles import choose_title
@@ -108,31 +108,29 @@ def select_candidates(
     ``split`` is as for :func:`~marketloom.operators.ranking.number_rows`.
     """
 
-    def by_scan(values: Mapping[str, str], otherwise: str = "NULL") -> str:
-        return first_match(((f"scan = {literal(scan)}", value) for scan, value in values.items()), otherwise)
+    def by_scan(value: Callable[[ScanProfile], str]) -> str:
+        return first_match(((f"scan = {literal(scan)}", value(profile)) for scan, profile in profiles.items()), "NULL")
 
-    measures = ("y", "width", "height")
-    accepted = spread(nodes, "node_id").selectExpr(
-        f"* EXCEPT ({', '.join(measures)})", *(f"nanvl({name}, NULL) AS {name}" for name in measures)
-    ).where(by_scan({scan: profile.accepts for scan, profile in profiles.items()}, otherwise="false"))
-    sort_keys = {
-        scan: f"cast(array({', '.join(profile.order)}) AS array<double>)" for scan, profile in profiles.items()
-    }
+    measures = columns(**{name: f"nanvl({name}, NULL)" for name in ("y", "width", "height")})
+    sort_key = by_scan(lambda profile: f"cast(array({', '.join(profile.order)}) AS array<double>)")
     pictured = (
-        computed_once(with_canonical_urls(accepted, rules), "image_url")
+        spread(nodes, "node_id")
+        .withColumns(measures)
+        .where(by_scan(lambda profile: profile.accepts))
+        .transform(with_canonical_urls, rules)
+        .transform(computed_once, "image_url")
         .where("image_url != ''")
         .transform(with_fingerprint)
-        .drop("img_data")
-        .selectExpr("*", f"{by_scan(sort_keys)} AS _sort_key")
+        .selectExpr("* EXCEPT (img_data)", f"{sort_key} AS _sort_key")
     )
     scan, order = [*CAPTURE, "scan"], ["_sort_key", "node_id"]
     distinct = first_per_group(gather_lists(pictured, CAPTURE, split), [*scan, "link", "image_key"], order)
     return number_rows(distinct, scan, order, "place", split).selectExpr(
         "* EXCEPT (_sort_key, place)",
         "int(place) AS place",
-        f"{by_scan({name: literal(profile.confidence) for name, profile in profiles.items()})} AS confidence",
-        f"{by_scan({name: literal(profile.is_fallback) for name, profile in profiles.items()})} AS is_fallback",
-        f"place = 1 AND {is_in('scan', (name for name in profiles if profiles[name].finds_hero))} AS is_primary",
+        f"{by_scan(lambda profile: literal(profile.confidence))} AS confidence",
+        f"{by_scan(lambda profile: literal(profile.is_fallback))} AS is_fallback",
+        f"place = 1 AND {by_scan(lambda profile: literal(profile.finds_hero))} AS is_primary",
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from marketloom.functions.dates import DateRange
 from marketloom.functions.expressions import array_of, literal, named
 from marketloom.functions.rules import RuleBook, label_of_term
-from marketloom.operators.banners.activity import count_site_days, measure_momentum, with_week_before
+from marketloom.operators.banners.activity import count_site_days, measure_momentum, with_window_before
 from marketloom.operators.banners.capture import SITE_DAY, UNRANKED
 from marketloom.operators.banners.changes import KINDS, SnapshotIndex, find_changes
 from marketloom.operators.banners.wording import rank_keywords, with_themes
@@ -22,7 +22,7 @@ _NO_TITLES = "cast(array() AS array<string>)"
 def profile_sites(snapshots: DataFrame, rules: RuleBook, window: DateRange, segment: str | None = None) -> DataFrame:
     """Every site, or those of one ``segment``, with its changes in ``window`` and its banners on the last day."""
     index = SnapshotIndex.of(snapshots)
-    touched = materialize(_touched_titles(find_changes(snapshots, rules, index, with_week_before(window).days())))
+    touched = materialize(_touched_titles(find_changes(snapshots, rules, index, with_window_before(window).days())))
     momentum = measure_momentum(count_site_days(touched), window).select("brand_key", "events", "event_delta_pct")
     most_events = 2 * index.longest_list * len(index.pairs(window.days()))
     walk = touched.where(f"{window.holds('snapshot_date')} AND title IS NOT NULL")

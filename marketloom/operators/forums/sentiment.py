@@ -24,7 +24,7 @@ from marketloom.sources.stores import empty_frame
 MIN_SENTENCE_LENGTH = 4
 MIN_TRAINING_SENTENCES = 10
 MAX_FEATURES = 8000
-RIDGE_PENALTY = 0.05
+MAX_ITERATIONS = 20
 WORD = r"[\p{L}\p{N}_]{2,}"
 
 # The model decides from these probabilities on; between them a seed decides, with a fixed score.
@@ -101,7 +101,10 @@ def _score_platform(seeds: _Seeds, examples: DataFrame, mentions: DataFrame) ->
     vocabulary = materialize(_vocabulary(examples, seeds.total))
     balanced = f"copies * {seeds.total}D / (2 * if(seed = 1, {seeds.positive}L, {seeds.negative}L)) AS weight"
     training = materialize(_with_features(examples.selectExpr("text", "seed", balanced), vocabulary).drop("text"))
-    model = LogisticRegression(labelCol="seed", weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-3).fit(training)
+    # Standardising would free rare words from the penalty, and they would lend neutral sentences a chance tone.
+    model = LogisticRegression(
+        labelCol="seed", weightCol="weight", regParam=1 / seeds.total, standardization=False, maxIter=MAX_ITERATIONS
+    ).fit(training)
     texts = mentions.where(on_platform).select("platform", "text").distinct()
     return model.transform(_with_features(texts, vocabulary)).select(
         "platform", "text", vector_to_array("probability")[1].alias("probability")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from marketloom.operators.banners.changes import SnapshotIndex
 from marketloom.operators.banners.lifetimes import trace_lifetimes
 from marketloom.operators.banners.profiles import profile_sites
 from marketloom.operators.banners.site_profiles import SITE_PROFILES, SiteProfile, extract_heroes
+from marketloom.operators.combining import stack
 from marketloom.operators.pages import landing
 from marketloom.operators.pages.slides import SlideSelectors, extract_slides
 from marketloom.operators.periods import list_days
@@ -165,6 +166,16 @@ def change_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.count_at_all_levels(_changes(ShopTables(spark, data_dir)))
 
 
+def market_change_momentum(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, window_days: Sequence[int] = (1, 3, 7)
+) -> DataFrame:
+    """All competitors' banner changes together, over the last day, three days and week against the time before."""
+    windows = [DateRange.ending(as_of, days) for days in window_days]
+    compared_days = DateRange.ending(as_of, 2 * max(window_days)).days()
+    site_days = materialize(activity.count_site_days(_changes(ShopTables(spark, data_dir), compared_days)))
+    return stack(*(activity.summarize_market(site_days, window) for window in windows))
+
+
 def change_alerts(
     spark: SparkSession,
     data_dir: str,

@@ -19,6 +19,7 @@ from marketloom.operators.traffic.sessions import (
     without_repeated_purchases,
 )
 from marketloom.runtime import materialize, new_folder, run_together
+from marketloom.sources.csv_files import read_sheet_files
 from marketloom.sources.tables import ShopTables, events_in
 
 
@@ -30,10 +31,13 @@ def traffic_digest_job(
     return traffic_digest.publish_digests(shop.events, shop.sheets, shop.rules, folder, as_of)
 
 
-def spend_ledger_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish one spend ledger from overlapping agency reports, the newest restating the older."""
+def spend_ledger_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, drop_dir: str | None = None
+) -> DataFrame:
+    """Publish one spend ledger from the stored agency reports or those in ``drop_dir``; newer restate older."""
     shop = ShopTables(spark, data_dir)
-    return spend_ledger.publish_ledger(shop.sheets, shop.rules, out_dir or new_folder(spark, "ledger"))
+    sheets = read_sheet_files(spark, drop_dir) if drop_dir else shop.sheets
+    return spend_ledger.publish_ledger(sheets, shop.rules, out_dir or new_folder(spark, "ledger"))
 
 
 def kpi_summary_job(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.expressions import named
 from marketloom.functions.numbers import array_total, money
-from marketloom.operators.ranking import first_per_group
 from marketloom.runtime import session_setting
 from marketloom.sources import schemas
-from marketloom.streaming.arrivals import BatchLog, arriving_files, start_on_available
+from marketloom.sources.stores import StoredTable
+from marketloom.streaming.arrivals import arriving_files, start_on_available
 
 TOTALS = "day date, event_name string, events bigint, item_lines bigint, quantity bigint, revenue decimal(18,2)"
 
@@ -34,15 +34,19 @@ class DailyTrafficStream:
 
     def __init__(self, spark: SparkSession, store_dir: str) -> None:
         self._spark, self._store_dir = spark, store_dir
-        self._updates = BatchLog(spark, store_dir, "totals")
+        self._totals = StoredTable(spark, store_dir, "totals", partition_by=["year"])
 
     def catch_up(self, inbox_dir: str, files_per_batch: int | None = None) -> None:
-        """Take in the event files that have not been seen yet, storing the totals that each batch changes."""
+        """Take in the event files that have not been seen yet, updating the stored totals after each batch."""
         totals = total_events(arriving_files(self._spark, inbox_dir, schemas.WEB_EVENTS, files_per_batch))
         with session_setting(self._spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-            query = start_on_available(totals, self._store_dir, self._updates.write, mode="update")
+            query = start_on_available(totals, self._store_dir, self.store_totals, mode="complete")
         query.awaitTermination()
 
+    def store_totals(self, totals: DataFrame, batch: int) -> None:
+        """Swap in the totals as of ``batch``, each year's folder only once it is completely written."""
+        self._totals.replace_partitions(totals.selectExpr("*", f"{batch}L AS batch", "year(day) AS year"))
+
     def totals(self) -> DataFrame:
         """The current totals."""
-        return first_per_group(self._updates.read(TOTALS), ["day", "event_name"], ["batch DESC"]).drop("batch")
+        return self._totals.read(TOTALS).drop("year")

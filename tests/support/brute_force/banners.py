@@ -255,8 +255,8 @@ def count_kinds(changes: list[dict]) -> dict:
     return {kind: sum(change["kind"] == kind for change in changes) for kind in KINDS} | {"events": len(changes)}
 
 
-def in_week(rows: list[dict], weeks_ago: int = 0) -> list[dict]:
-    return [row for row in rows if (LAST_DAY - row["snapshot_date"]).days // 7 == weeks_ago]
+def in_window(rows: list[dict], days: int = 7, windows_ago: int = 0) -> list[dict]:
+    return [row for row in rows if (LAST_DAY - row["snapshot_date"]).days // days == windows_ago]
 
 
 def change_activity(tables: Tables) -> list[dict]:
@@ -285,28 +285,39 @@ def stream_banner_changes(tables: Tables) -> list[dict]:
 
 
 def change_alerts(tables: Tables) -> list[dict]:
-    alerts = [row for row in in_week(stream_banner_changes(tables)) if row.pop("alert")]
+    alerts = [row for row in in_window(stream_banner_changes(tables)) if row.pop("alert")]
     alerts.sort(key=lambda row: (-row["changed"], -row["events"], row["brand_key"], row["snapshot_date"]))
     return [row | {"place": place, "alerts": len(alerts)} for place, row in enumerate(alerts[:50], 1)]
 
 
-def banner_monitor_job(tables: Tables) -> list[dict]:
+def momentum(changes: list[dict], days: int = 7) -> dict:
     def percent(now, before):
         return float(round(Fraction(100 * (now - before), before), 1) if before else 100 * bool(now))
 
-    sites = []
-    for (site,), changes in grouped(banner_changes(tables), "brand_key").items():
-        now, before = count_kinds(in_week(changes)), count_kinds(in_week(changes, 1))
-        per_day = Counter(change["snapshot_date"] for change in in_week(changes))
-        if per_day:
-            sites.append(
-                {"brand_key": site, "busiest_day": max(sorted(per_day), key=per_day.get), **now}
-                | {"previous_events": before["events"], "event_delta_pct": percent(now["events"], before["events"])}
-                | {
-                    "previous_changed": before["changed"],
-                    "changed_delta_pct": percent(now["changed"], before["changed"]),
-                }
-            )
+    now, before = (count_kinds(in_window(changes, days, windows_ago)) for windows_ago in (0, 1))
+    per_day = Counter(change["snapshot_date"] for change in in_window(changes, days))
+    return now | {
+        "previous_events": before["events"],
+        "previous_changed": before["changed"],
+        "event_delta_pct": percent(now["events"], before["events"]),
+        "changed_delta_pct": percent(now["changed"], before["changed"]),
+        "busiest_day": max(sorted(per_day), key=per_day.get, default=None),
+    }
+
+
+def market_change_momentum(tables: Tables) -> list[dict]:
+    changes = banner_changes(tables)
+    return [
+        {"first_day": LAST_DAY - timedelta(days - 1), "last_day": LAST_DAY}
+        | {"sites": len(grouped(in_window(changes, days), "brand_key"))}
+        | momentum(changes, days)
+        for days in (1, 3, 7)
+    ]
+
+
+def banner_monitor_job(tables: Tables) -> list[dict]:
+    by_site = grouped(banner_changes(tables), "brand_key")
+    sites = [{"brand_key": site} | momentum(changes) for (site,), changes in by_site.items() if in_window(changes)]
     sites.sort(key=lambda site: (-site["events"], -site["changed"], site["brand_key"]))
     return [site | {"place": place} for place, site in enumerate(sites, 1)]
 
@@ -314,7 +325,7 @@ def banner_monitor_job(tables: Tables) -> list[dict]:
 def change_heatmap(tables: Tables) -> list[dict]:
     events = Counter((change["brand_key"], change["snapshot_date"]) for change in banner_changes(tables))
     days = dates(tables)[1:]
-    cells = in_week(
+    cells = in_window(
         [
             {"brand_key": site["brand_key"], "snapshot_date": day, "events": events[site["brand_key"], day]}
             for site in banner_monitor_job(tables)[:10]
@@ -334,7 +345,7 @@ def remember(titles: list[str]) -> list[str]:
 
 
 def brand_profiles(tables: Tables) -> list[dict]:
-    banners, changes = snapshots(tables), grouped(in_week(banner_changes(tables)), "brand_key")
+    banners, changes = snapshots(tables), grouped(in_window(banner_changes(tables)), "brand_key")
     monitored = {site["brand_key"]: site for site in banner_monitor_job(tables)}
     segments = {rule["term"]: rule["label"] for rule in reversed(tables.rules("segment"))}
     themes = {row["banner_id"]: row["themes"] for row in run_sql(banners_sql.BANNER_THEMES, tables.data_dir)}
@@ -399,6 +410,7 @@ REPORTS = (
     stream_banner_changes,
     change_alerts,
     banner_monitor_job,
+    market_change_momentum,
     change_heatmap,
     brand_profiles,
     banner_lifetimes,

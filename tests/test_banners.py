@@ -130,7 +130,7 @@ def test_captures_become_snapshots_that_the_monitor_compares(spark, table, nodes
     assert tuples_of(ranking, "brand_key", "added", "removed", "changed") == [("site", 0, 1, 1)]
     [changed] = (line for line in json_lines(out / "changes") if line["kind"] == "changed")
     assert changed["differences"] == [{"field": "title", "previous": "About a", "current": 'Now, "new" too'}]
-    assert len(json_lines(out / "alerts")) == len(json_lines(out / "window_summary")) == 1
+    assert [json_lines(out / name)[0]["events"] for name in ("alerts", "ranking", "window_summary")] == [2, 2, 2]
     assert {line["scope"] for line in json_lines(out / "health")} == {"brand", "all"}
     assert tuples_of(SummaryStore(spark, str(out)).read()) == [("banner_changes", "site", 2, SECOND)]
 

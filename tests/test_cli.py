@@ -10,7 +10,7 @@ import pytest
 from marketloom import cli
 from marketloom.functions.dates import DateRange
 from marketloom.sources import schemas
-from tests.support.comparing import csv_lines, json_lines
+from tests.support.comparing import csv_lines, json_lines, tuples_of
 from tests.support.rows import DAY, event
 
 LAST_DAY = f"--last-day {DAY}"
@@ -79,11 +79,11 @@ def test_a_refresh_stores_its_days(run, tmp_path):
     assert [line["run"] for line in json_lines(tmp_path / "out" / "days")] == [f"refresh of {DAY}"] * 2
 
 
-def test_a_stream_takes_its_files_in_batches_of_the_given_size(run, table, tmp_path):
+def test_a_stream_takes_its_files_in_batches_of_the_given_size(spark, run, table, tmp_path):
     for name in ("first", "second"):
         table(schemas.WEB_EVENTS, event()).coalesce(1).write.parquet(str(tmp_path / "inbox" / name))
     run(f"stream --name traffic --inbox {tmp_path / 'inbox'} --files-per-batch 1")
-    assert {folder.name for folder in (tmp_path / "out" / "totals").iterdir()} == {"batch=0", "batch=1"}
+    assert tuples_of(spark.read.parquet(str(tmp_path / "out" / "totals")), "events", "batch") == [(2, 1)]
 
 
 def test_a_reversed_range_is_refused(run):

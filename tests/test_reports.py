@@ -72,6 +72,7 @@ def test_empty_tables_give_only_the_rows_that_are_always_there(results, name, da
         "traffic_digest_job": 56,
         "owned_year_to_date": 28,
         "review_backfill_job": 7,
+        "market_change_momentum": 3,
         "admission_funnel": 1,
         "change_activity": 1,
         "review_health": 1,

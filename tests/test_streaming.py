@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from marketloom.functions.rules import RuleBook
 from marketloom.sources import schemas
-from marketloom.streaming.arrivals import BatchLog, replay
+from marketloom.streaming.arrivals import replay
 from marketloom.streaming.banner_changes import BannerStream
 from marketloom.streaming.campaign_results import CampaignStream
 from marketloom.streaming.daily_traffic import DailyTrafficStream
@@ -32,16 +32,16 @@ def test_the_first_copy_of_a_review_wins_also_when_a_batch_is_repeated(spark, ta
 
 def test_totals_count_a_batch_once_when_the_stream_dies_after_writing_it(spark, table, tmp_path, monkeypatch):
     deliveries = [table(schemas.WEB_EVENTS, purchase("t", 5, 1)), table(schemas.WEB_EVENTS, purchase("u", 4))]
-    write = BatchLog.write
+    write = DailyTrafficStream.store_totals
 
-    def write_and_die(log, rows, batch):
-        write(log, rows, batch)
+    def write_and_die(stream, rows, batch):
+        write(stream, rows, batch)
         if batch == 1:
             raise OSError("made up for the test")
 
     stream = DailyTrafficStream(spark, str(tmp_path))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(BatchLog, "write", write_and_die)
+        patched.setattr(DailyTrafficStream, "store_totals", write_and_die)
         replay(deliveries, str(tmp_path), stream.catch_up)
     replay(deliveries, str(tmp_path), stream.catch_up)
     assert tuples_of(stream.totals()) == [(DAY, "purchase", 2, 3, 3, 10)]
