@@ -77,10 +77,17 @@ def command(**options: dict) -> Callable[[Command], Command]:
 @command(
     name={"choices": sorted(REPORTS), "required": True, "metavar": "NAME", "help": "one of: %(choices)s"},
     format={"choices": list(FORMAT_OPTIONS), "default": "parquet"},
+    as_of={**_DAY, "help": "the last day, for the reports that cover a window"},
 )
 def report(shop: ShopTables, args: Namespace) -> None:
-    """Write the rows of one named report."""
-    publish(REPORTS[args.name](shop.spark, shop.folder), args.out, args.name, args.format)
+    """Write the rows of one named report, beside any files that it publishes itself."""
+    run = REPORTS[args.name]
+    accepted = inspect.signature(run).parameters
+    if args.as_of and "as_of" not in accepted:
+        raise ValueError(f"{args.name} covers all days and takes no --as-of")
+    given = {"as_of": args.as_of, "out_dir": args.out}
+    rows = run(shop.spark, shop.folder, **{name: value for name, value in given.items() if value and name in accepted})
+    publish(rows, args.out, args.name, args.format)
 
 
 @command(

@@ -16,7 +16,7 @@ from marketloom.functions.expressions import computed_once, literal, named, stru
 from marketloom.functions.text import trim
 from marketloom.operators.combining import mark_known, stack
 from marketloom.operators.prices.catalog import load_catalog
-from marketloom.operators.ranking import max_group_rows, number_rows
+from marketloom.operators.ranking import number_rows
 from marketloom.operators.reviews.archive import OFFICIAL, fold_source, with_created_ts
 from marketloom.operators.reviews.feeds import widget_reviews
 from marketloom.runtime import materialize, run_together
@@ -141,8 +141,7 @@ def _load_chunks(
         stored.selectExpr("count(*)", "coalesce(max(row_id), 0)").first,
     )
 
-    many = sum(row.added for row in counts) > max_group_rows(judged)
-    numbered = number_rows(judged.where("is_new"), [], ["chunk_start", "body_id", "item_no"], "number", split=many)
+    numbered = number_rows(judged.where("is_new"), [], ["chunk_start", "body_id", "item_no"], "number")
     added = numbered.selectExpr(
         f"{last_row_id}L + number AS row_id", "review_id", f"'{OFFICIAL}' AS source", *_REVIEW_FIELDS, "chunk_start"
     )

@@ -14,7 +14,7 @@ from marketloom.functions.numbers import divide_half_even, growth_percent
 from marketloom.operators.banners.capture import SITE_DAY
 from marketloom.operators.banners.changes import KINDS, OTHER_SUBTYPE, SUBTYPE_FIELDS
 from marketloom.operators.combining import stack
-from marketloom.operators.ranking import has_oversized_group, number_rows, top_per_group
+from marketloom.operators.ranking import number_rows, top_per_group
 
 COUNTS = (*KINDS, "events")
 MOST_ACTIVE = ("events DESC", "changed DESC", "brand_key")
@@ -95,9 +95,8 @@ def summarize_market(site_days: DataFrame, window: DateRange) -> DataFrame:
 
 
 def rank_sites(momentum: DataFrame) -> DataFrame:
-    """The sites that changed something, each with its ``place`` by activity. ``momentum`` is read more than once."""
-    active = momentum.where("events > 0")
-    return number_rows(active, [], MOST_ACTIVE, "place", split=has_oversized_group(active, []))
+    """The sites that changed something, each with its ``place`` by activity."""
+    return number_rows(momentum.where("events > 0"), [], MOST_ACTIVE, "place")
 
 
 def raise_alerts(

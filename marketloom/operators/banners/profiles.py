@@ -58,7 +58,7 @@ def remember_titles(walk: DataFrame, split: bool) -> DataFrame:
     last time, until none ends differently. A few new titles flush the memory, so that takes very few passes.
     """
     if split:
-        numbered = number_rows(walk, ["brand_key"], ["step"], "number", split=True)
+        numbered = number_rows(walk, ["brand_key"], ["step"], "number")
         walk = numbered.selectExpr("*", f"(number - 1) DIV {max_group_rows(walk)} AS stretch")
     else:
         walk = walk.selectExpr("*", "0L AS stretch")

@@ -60,11 +60,10 @@ def has_oversized_group(df: DataFrame, keys: Sequence[str]) -> bool:
     return not df.groupBy(*keys).count().where(f"count > {max_group_rows(df)}").isEmpty()
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, split: bool) -> DataFrame:
-    """Number all rows of each group from 1, as a bigint.
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, split: bool = True) -> DataFrame:
+    """Number all rows of each group from 1, as a bigint, spreading every group over as many tasks as it needs.
 
-    ``split`` spreads every group over as many tasks as it needs, at the price of one more pass; decide it
-    with :func:`has_oversized_group`. The numbers are the same either way.
+    Where :func:`has_oversized_group` finds none, turning ``split`` off saves a pass and gives the same numbers.
     """
     if split:
         return running_total(df, keys, order, "1", name)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -22,7 +20,8 @@ SEED = 42
 CLUSTER_ROWS = "row_id bigint, day date, cluster int, day_volume bigint, is_sample boolean"
 CLUSTER_SUMMARY = "cluster int, samples array<string>, volumes array<struct<day: date, reviews: bigint>>"
 
-_VECTORS_PER_TASK = 50_000
+_MIN_TASKS = 8
+_VECTORS_PER_TASK = 500_000
 
 
 def find_clusters(reviews: DataFrame, clusters: int = 10, embedding_size: int = EMBEDDING_SIZE) -> Grouping:
@@ -64,7 +63,8 @@ def _unit_vectors(reviews: DataFrame, embedding_size: int) -> DataFrame:
 
 def _fit(points: DataFrame, size: int, clusters: int) -> KMeansModel:
     """Fit k-means so that the result depends on the rows alone, not on how files or tasks happen to hold them."""
-    arranged = points.repartition(math.ceil(size / _VECTORS_PER_TASK), "row_id").sortWithinPartitions("row_id")
+    tasks = max(_MIN_TASKS, size // _VECTORS_PER_TASK)
+    arranged = points.repartition(tasks, "row_id").sortWithinPartitions("row_id")
     estimator = KMeans(k=clusters, seed=SEED, maxIter=100, tol=0.01, predictionCol="cluster")
     model = estimator.fit(arranged.select("features"))
     if len(model.clusterCenters()) < clusters:

@@ -12,13 +12,7 @@ from marketloom.functions.numbers import whole_percent
 from marketloom.functions.rules import RuleBook
 from marketloom.functions.text import contains_any, squeeze
 from marketloom.operators.combining import stack
-from marketloom.operators.ranking import (
-    first_per_group,
-    has_oversized_group,
-    list_by_place,
-    number_rows,
-    top_per_group,
-)
+from marketloom.operators.ranking import first_per_group, list_by_place, number_rows, top_per_group
 from marketloom.operators.reviews.archive import NO_PRODUCT, RATED_HIGH, RATED_LOW
 from marketloom.operators.reviews.wording import LABEL_COUNTS, without_spaces
 from marketloom.runtime import materialize
@@ -57,22 +51,16 @@ def count_aspects(labelled: DataFrame, rules: RuleBook) -> DataFrame:
 
 def rank_issue_rates(tagged: DataFrame) -> DataFrame:
     """Every product's shares of size talk and of low ratings, with its place by each and by their sum."""
-    rates = materialize(
-        tagged.groupBy("product_code").agg(
-            *named(
-                product_name=FIRST_NAME,
-                reviews="count(*)",
-                size_rate=whole_percent("count_if(array_contains(tags, 'size'))", "count(*)"),
-                low_rate=whole_percent("count_if(array_contains(tags, 'low'))", "count(*)"),
-            )
-        )
-    )
+    shares = {
+        f"{tag}_rate": whole_percent(f"count_if(array_contains(tags, '{tag}'))", "count(*)") for tag in ("size", "low")
+    }
+    rates = tagged.groupBy("product_code").agg(*named(product_name=FIRST_NAME, reviews="count(*)", **shares))
     scores = {"size": "size_rate", "low": "low_rate", "both": "size_rate + low_rate"}
     listed = ", ".join(f"'{name}', {score}" for name, score in scores.items())
     entries = rates.selectExpr("*", f"stack({len(scores)}, {listed}) AS (ranking, score)")
     order = ["score DESC", "reviews DESC", "product_code"]
     return (
-        number_rows(entries, ["ranking"], order, "place", split=has_oversized_group(rates, []))
+        number_rows(entries, ["ranking"], order, "place")
         .groupBy(*rates.columns)
         .agg(*named(**{f"{name}_place": f"max(if(ranking = '{name}', place, NULL))" for name in scores}))
     )

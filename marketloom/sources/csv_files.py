@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from marketloom.functions.text import substitute
 from marketloom.operators.combining import look_up
-from marketloom.operators.ranking import first_per_group, has_oversized_group, number_rows
+from marketloom.operators.ranking import first_per_group, number_rows
 from marketloom.runtime import materialize
 from marketloom.sources import schemas
 from marketloom.sources.stores import FORMAT_OPTIONS
@@ -56,9 +56,7 @@ def read_sheet_files(
     if newest_only:
         newest = first_per_group(rows, ["folder"], ["source_mtime DESC", "_file DESC"])
         rows = look_up(rows, newest.select("_file"), ["_file"], "left_semi")
-    split = has_oversized_group(rows, [])
-    within_files = number_rows(rows, ["_file"], _LINE_ORDER, "row_no", split)
-    numbered = number_rows(within_files, [], _LINE_ORDER, "line_id", split)
+    numbered = number_rows(number_rows(rows, ["_file"], _LINE_ORDER, "row_no"), [], _LINE_ORDER, "line_id")
     return numbered.selectExpr("line_id", "folder", "source_file", "source_mtime", "int(row_no) AS row_no", "cells")
 
 
@@ -109,5 +107,4 @@ def _read_columns(
     quoted = ["`" + header.replace("`", "``") + "`" for header in grid.columns]
     cells = (f"{quoted[found[name]] if name in found else 'string(NULL)'} AS {name}" for name in aliases)
     lines = materialize(grid.selectExpr(*_LINE_POSITION, *cells))
-    numbered = number_rows(lines, [], _LINE_ORDER, position_column, has_oversized_group(lines, []))
-    return numbered.select(position_column, *aliases)
+    return number_rows(lines, [], _LINE_ORDER, position_column).select(position_column, *aliases)

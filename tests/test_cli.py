@@ -62,8 +62,10 @@ def test_options_reach_the_job(run, monkeypatch, line, job, expected):
 
 
 def test_a_report_is_written_in_the_chosen_format(run, tmp_path):
-    run("report --name complaint_aspects --format csv")
-    assert len(csv_lines(tmp_path / "out" / "complaint_aspects")) == 7
+    run("report --name complaint_aspects --format csv --as-of 2020-01-01")
+    assert [line["complaints"] for line in csv_lines(tmp_path / "out" / "complaint_aspects")] == ["0"] * 7
+    with pytest.raises(ValueError, match="covers all days"):
+        run("report --name campaign_kpis --as-of 2020-01-01")
 
 
 def test_the_ledger_is_built_from_a_drop_folder(run, tmp_path):
