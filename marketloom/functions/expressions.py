@@ -55,7 +55,11 @@ def structs_of(rows: Iterable[Sequence], fields: str) -> str:
 def is_in(value: str, options: Iterable) -> str:
     """Whether ``value`` equals one of the constants; false for null and for no options."""
     listed = ", ".join(map(literal, options))
-    return f"coalesce({value} IN ({listed}), false)" if listed else "false"
+    if not listed:
+        return "false"
+    # A test on a plain column is written so that file scans can apply it.
+    is_listed = f"{value} IN ({listed})"
+    return f"({value} IS NOT NULL AND {is_listed})" if value.isidentifier() else f"coalesce({is_listed}, false)"
 
 
 def any_of(conditions: Iterable[str]) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import batched
 
 from marketloom.functions.expressions import any_of, literal
 
@@ -110,4 +111,8 @@ def contains_any(text: str, terms: Iterable[str]) -> str:
 
 def count_present(text: str, terms: Iterable[str]) -> str:
     """How many of the constant ``terms`` occur in ``text``."""
-    return f"({' + '.join(f'int({contains(text, term)})' for term in terms) or '0'})"
+    counts = [f"int({contains(text, term)})" for term in terms] or ["0"]
+    # Added in pairs, because a long chain of additions is too deep for Spark's parser.
+    while len(counts) > 1:
+        counts = [f"({' + '.join(pair)})" for pair in batched(counts, 2)]
+    return counts[0]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.functions.dates import DateRange
 from marketloom.functions.expressions import is_in
 from marketloom.operators.campaigns import attribution, history, messages, sends
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.periods import days_table, list_days
 from marketloom.operators.traffic.sessions import build_sessions, sessions_begun_in
 from marketloom.runtime import materialize, run_together
@@ -58,7 +58,7 @@ def publish_campaigns(
     )
     schedule = titles.selectExpr("'SCHEDULE' AS row_type", "day", "channel", "titles AS message_title")
     facts = history.stack_facts(campaigns, attribution.total_products(buyers), buyers)
-    store_bundles(stack(facts, schedule), out_dir, days, overwrite)
+    store_bundles(union_all(facts, schedule), out_dir, days, overwrite)
 
     own_rows = read_campaigns(spark, out_dir).where("day = bundle_day")
     return (own_rows.where(days.holds("bundle_day")) if days else own_rows).drop("bundle_day")
@@ -83,7 +83,7 @@ def store_bundles(facts: DataFrame, out_dir: str, days: DateRange | None = None,
     anniversaries = {(day.year - 1, day.month, day.day) for day in due}
     partners = sorted(day for day in kept if (day.year, day.month, day.day) in anniversaries)
     kept_facts = store.read(BUNDLE_ROWS).where(f"{is_in('bundle_day', partners)} AND day = bundle_day")
-    all_facts = stack(kept_facts.drop("bundle_day"), facts.where(is_in("day", due)))
+    all_facts = union_all(kept_facts.drop("bundle_day"), facts.where(is_in("day", due)))
     bundles = materialize(history.with_prior_year(all_facts, days_table(facts.sparkSession, due)))
     store.replace_days(cluster_by(bundles, "bundle_day"), replaced)
     write_manifest(store, out_dir)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from marketloom.defaults import TIME_ZONE
 from marketloom.functions.dates import DateRange, local_day
 from marketloom.functions.expressions import computed_once, literal, named, structs_of
 from marketloom.functions.text import trim
-from marketloom.operators.combining import mark_known, stack
+from marketloom.operators.combining import mark_known, union_all
 from marketloom.operators.prices.catalog import load_catalog
 from marketloom.operators.ranking import number_rows
 from marketloom.operators.reviews.archive import OFFICIAL, fold_source, with_created_ts
@@ -57,7 +58,7 @@ class ArchiveCopy:
     def read(self) -> DataFrame:
         """All reviews; appended ones also have their ``load`` and ``chunk_start``."""
         added = self._added.read(f"{schemas.PRODUCT_REVIEWS}, load string, chunk_start date")
-        return stack(self._base.read(schemas.PRODUCT_REVIEWS), added)
+        return union_all(self._base.read(schemas.PRODUCT_REVIEWS), added)
 
     def append(self, reviews: DataFrame, load: str) -> None:
         """Add reviews. Writing a chunk of the same load again replaces it instead of doubling it."""
@@ -95,8 +96,8 @@ def backfill_reviews(
     fetched, _ = run_together(spark, fetch, lambda: archive.start_from(reviews))
     done = progress["done"]
     pending = chunks[len(done) :][:max_chunks]
-    for first in range(0, len(pending), chunks_per_commit):
-        done += _load_chunks(pending[first : first + chunks_per_commit], fetched, archive, progress["load"], out_dir)
+    for together in batched(pending, chunks_per_commit):
+        done += _load_chunks(together, fetched, archive, progress["load"], out_dir)
         write_record(spark, out_dir, "progress", progress)
 
     totals = {name: sum(chunk[name] for chunk in done) for name in _COUNTS}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from marketloom.functions.dates import DateRange
 from marketloom.functions.expressions import literal, named
 from marketloom.functions.rules import RuleBook
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.reviews import archive, keywords, quotes, summaries
 from marketloom.operators.reviews.clusters import find_clusters
 from marketloom.operators.reviews.groupings import Grouping
@@ -62,7 +62,7 @@ def publish_dashboard(
         lambda: _model_section("topics", find_topics(year)),
         lambda: _model_section("clusters", find_clusters(year)),
     )
-    parts = stack(*sections)
+    parts = union_all(*sections)
     publish(parts.agg(*named(**{name: f"any_value({name}, true)" for name in parts.columns})), out_dir, "summary")
     return published
 
@@ -70,7 +70,7 @@ def publish_dashboard(
 def _sections(**tables: DataFrame) -> DataFrame:
     """For each of these short, capped tables, one row that holds it as a list."""
     lists = (table.agg(*named(**{name: "sort_array(collect_list(struct(*)))"})) for name, table in tables.items())
-    return materialize(stack(*lists))
+    return materialize(union_all(*lists))
 
 
 def _keyword_sections(recent: DataFrame, rules: RuleBook) -> DataFrame:

@@ -15,7 +15,7 @@ from marketloom.functions.dates import DateRange
 from marketloom.functions.expressions import any_of, array_of, is_in, named
 from marketloom.functions.numbers import array_total, money
 from marketloom.functions.rules import RuleBook
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.periods import MODE_DAYS, REPORT, YEAR_SHIFT, days_table, into_periods, on_days
 from marketloom.operators.traffic import categories, channels, kpis, products, search, spend
 from marketloom.operators.traffic.sessions import sessions_begun_in
@@ -99,7 +99,7 @@ def build_bundles(
     }
     packed = run_together(spark, *(partial(_pack, name, section, days) for name, section in sections.items()))
     lists = {name: f"sort_array(collect_list({name}))" for name in sections}
-    return stack(*packed).groupBy(*REPORT).agg(*named(**lists))
+    return union_all(*packed).groupBy(*REPORT).agg(*named(**lists))
 
 
 def unpack_section(bundles: DataFrame, section: str) -> DataFrame:

@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from marketloom.functions.dates import DateRange
-from marketloom.functions.expressions import array_of, literal, named
+from marketloom.functions.expressions import array_of, is_in, literal, named
 from marketloom.functions.numbers import divide_half_even, growth_percent
 from marketloom.operators.banners.capture import SITE_DAY
 from marketloom.operators.banners.changes import KINDS, OTHER_SUBTYPE, SUBTYPE_FIELDS
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.ranking import number_rows, top_per_group
 
 COUNTS = (*KINDS, "events")
@@ -61,7 +61,7 @@ def count_at_all_levels(changes: DataFrame) -> DataFrame:
         return {name: f"coalesce(sum({name}), 0)" for name in names}
 
     return (
-        stack(site_days, changes.sparkSession.sql("SELECT 'all' AS level"))
+        union_all(site_days, changes.sparkSession.sql("SELECT 'all' AS level"))
         .groupBy("level", "brand_key", "snapshot_date")
         .agg(*named(**sums(COUNTS), brands="count(DISTINCT site)", **sums(subtypes)))
     )
@@ -110,10 +110,9 @@ def raise_alerts(
 
 def build_heatmap(site_days: DataFrame, days: Sequence[date], sites: int = 10) -> DataFrame:
     """Events and an intensity ``level`` for each of the most active ``sites`` on each of ``days``, zeros included."""
-    calendar = array_of(days, "date")
     events_by_day = "map_from_entries(collect_list(struct(snapshot_date, events)))"
     totals = (
-        site_days.where(f"array_contains({calendar}, snapshot_date)")
+        site_days.where(is_in("snapshot_date", days))
         .groupBy("brand_key")
         .agg(*named(events="sum(events)", changed="sum(changed)", by_day=events_by_day))
     )
@@ -121,7 +120,7 @@ def build_heatmap(site_days: DataFrame, days: Sequence[date], sites: int = 10) -
     return (
         top_per_group(totals, [], MOST_ACTIVE, sites)
         .selectExpr("brand_key", "by_day", "max(array_max(map_values(by_day))) OVER () AS most_events")
-        .selectExpr("*", f"explode({calendar}) AS snapshot_date")
+        .selectExpr("*", f"explode({array_of(days, 'date')}) AS snapshot_date")
         .selectExpr("*", "coalesce(by_day[snapshot_date], 0) AS events")
         .selectExpr("brand_key", "snapshot_date", "events", f"if(events = 0, 0, {level}) AS level")
     )

@@ -9,7 +9,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import array_of, computed_once, let, literal, named
+from marketloom.functions.expressions import array_of, computed_once, is_in, let, named
 from marketloom.functions.rules import RuleBook
 from marketloom.functions.text import squeeze, trim
 from marketloom.functions.urls import clean_link, without_query
@@ -145,12 +145,11 @@ def diff_slots(snapshots: DataFrame, rules: RuleBook, dates: Sequence[date]) ->
 
 def _comparable(snapshots: DataFrame, rules: RuleBook, pairs: Sequence[tuple[date, date]]) -> DataFrame:
     """The banners of the paired dates, with clean links and a single way to say "nothing"."""
-    dates = ", ".join(map(literal, sorted({day for pair in pairs for day in pair}))) or "NULL"
     as_null = {"string": "nullif({0}, '') AS {0}", "double": "nanvl({0}, NULL) AS {0}"}
     fields = (as_null.get(kind, "{0}").format(name) for name, kind in snapshots.dtypes if name in COMPARED_FIELDS)
     return (
         spread(snapshots, "banner_id")
-        .where(f"snapshot_date IN ({dates})")
+        .where(is_in("snapshot_date", sorted({day for pair in pairs for day in pair})))
         .selectExpr("* EXCEPT (href)", f"{clean_link('href', rules.terms('tracking'))} AS href")
         .selectExpr("banner_id", *SITE_DAY, *fields)
     )

@@ -7,11 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import any_of, array_of, first_match, named
+from marketloom.functions.expressions import any_of, array_of, first_match, is_in, named
 from marketloom.functions.numbers import ratio
 from marketloom.functions.text import trim
 from marketloom.operators.banners.capture import SITE_DAY
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 
 # The first condition that an image status meets decides where it is counted.
 IMAGE_OUTCOMES = {
@@ -40,14 +40,14 @@ def check_collection(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
     }
     calendar = array_of(dates, "date")
     banners = (
-        snapshots.where(f"array_contains({calendar}, snapshot_date)")
+        snapshots.where(is_in("snapshot_date", dates))
         .selectExpr("*", f"lower({trim('img_status')}) AS status")
         .selectExpr("*", f"{outcome} AS outcome")
     )
     expected = snapshots.select("brand_key").distinct().selectExpr("brand_key", f"explode({calendar}) AS snapshot_date")
     too_high = any_of(f"{share} > {limit}" for share, limit in WARN_ABOVE.items())
     return (
-        stack(banners, expected)
+        union_all(banners, expected)
         .groupBy(*SITE_DAY)
         .agg(*named(**{name: f"count_if({condition})" for name, condition in counted.items()}))
         .selectExpr("* EXCEPT (brand_key)", "stack(2, 'brand', brand_key, 'all', '') AS (scope, brand_key)")

@@ -11,7 +11,7 @@ from marketloom.functions.dates import local_day, local_time
 from marketloom.functions.expressions import named
 from marketloom.functions.rules import RuleBook
 from marketloom.functions.urls import clean_link
-from marketloom.operators.combining import look_up, stack
+from marketloom.operators.combining import look_up, union_all
 from marketloom.operators.pages.landing import landing_pages, with_landing_texts, with_promo_period
 from marketloom.runtime import materialize
 
@@ -43,7 +43,11 @@ def with_landing_details(
     is_fresh = f"{age} <= {time_to_live // timedelta(microseconds=1)}"
     latest = materialize(
         latest_fetches(banners.where(_NEEDS_PAGE), fetches, "link").selectExpr(
-            "link", "capture_date", "true AS is_wanted", f"if({is_fresh}, page_id, NULL) AS page_id"
+            "link",
+            "capture_date",
+            "true AS is_wanted",
+            "true AS is_cached",
+            f"if({is_fresh}, page_id, NULL) AS page_id",
         )
     )
     fresh = latest.where("page_id IS NOT NULL")
@@ -54,7 +58,7 @@ def with_landing_details(
         "plan_start",
         "plan_end",
     )
-    cached = stack(fresh.join(details, "page_id"), latest.where("page_id IS NULL")).selectExpr("*", "true AS is_cached")
+    cached = union_all(fresh.join(details, "page_id"), latest.where("page_id IS NULL"))
     state = """CASE WHEN banner_rank > 1 THEN 'skipped' WHEN link = '' THEN 'no_href'
         WHEN is_cached IS NULL THEN 'missing' WHEN page_id IS NULL THEN 'stale' ELSE 'fresh' END"""
     asking = banners.selectExpr("*", f"{_NEEDS_PAGE} AS is_wanted")
@@ -69,7 +73,7 @@ def latest_fetches(wanted: DataFrame, fetches: DataFrame, key: str) -> DataFrame
     A fetch counts from its own ``capture_date`` on. This is an as-of join on a shared timeline with one row per key
     and day, so a page that is fetched or wanted very often costs no more than any other.
     """
-    timeline = stack(
+    timeline = union_all(
         fetches.selectExpr(key, "capture_date", "struct(fetched_at, page_id) AS fetch"),
         wanted.selectExpr(key, "capture_date", "true AS is_wanted"),
     )

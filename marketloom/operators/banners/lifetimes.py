@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from marketloom.functions.expressions import array_of, literal, named
 from marketloom.operators.banners.changes import differing_fields
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 
 
 def trace_lifetimes(snapshots: DataFrame, matches: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -21,7 +21,7 @@ def trace_lifetimes(snapshots: DataFrame, matches: DataFrame, dates: Sequence[da
     """
     calendar = array_of(dates, "date")
     first_day = snapshots.where(f"snapshot_date = {literal(dates[0] if dates else None)}")
-    banners = stack(
+    banners = union_all(
         first_day.selectExpr("brand_key", "snapshot_date", "banner_id", "banner_rank", "0L AS edits"),
         matches.where("current_id IS NOT NULL").selectExpr(
             "brand_key",

@@ -23,7 +23,7 @@ def profile_sites(snapshots: DataFrame, rules: RuleBook, window: DateRange, segm
     """Every site, or those of one ``segment``, with its changes in ``window`` and its banners on the last day."""
     index = SnapshotIndex.of(snapshots)
     touched = materialize(_touched_titles(find_changes(snapshots, rules, index, with_window_before(window).days())))
-    momentum = measure_momentum(count_site_days(touched), window).select("brand_key", "events", "event_delta_pct")
+    momentum = measure_momentum(count_site_days(touched), window).where("events > 0")
     most_events = 2 * index.longest_list * len(index.pairs(window.days()))
     walk = touched.where(f"{window.holds('snapshot_date')} AND title IS NOT NULL")
     titles = remember_titles(walk, split=most_events > max_group_rows(snapshots))

@@ -24,7 +24,7 @@ from marketloom.operators.banners.capture import (
     with_title,
 )
 from marketloom.operators.banners.landing_cache import latest_fetches
-from marketloom.operators.combining import look_up, stack
+from marketloom.operators.combining import look_up, union_all
 from marketloom.operators.pages.slides import SlideSelectors, extract_slides
 from marketloom.operators.ranking import first_per_group, has_oversized_group, number_rows
 
@@ -67,7 +67,7 @@ def extract_heroes(
     split = has_oversized_group(nodes, CAPTURE)
 
     allowed = _by_profile(profiles, lambda profile: is_in("scan", profile.fallback_scans))
-    candidates = stack(
+    candidates = union_all(
         _carousel_slides(_home_pages(pages, profiled), rules, profiles).select(*_CANDIDATE),
         select_candidates(computed_once(profiled, "profile").where(allowed), rules, split).select(*_CANDIDATE),
     )
@@ -108,7 +108,7 @@ def _slides_by_profile(homes: DataFrame, profiles: Mapping[str, SiteProfile]) ->
     for name, profile in profiles.items():
         users[profile.slides].append(name)
     slides = (extract_slides(homes.where(is_in("profile", names)), selectors) for selectors, names in users.items())
-    return stack(*slides).withColumnsRenamed({"image": "img", "caption": "txt"})
+    return union_all(*slides).withColumnsRenamed({"image": "img", "caption": "txt"})
 
 
 def _carousel_slides(homes: DataFrame, rules: RuleBook, profiles: Mapping[str, SiteProfile]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from marketloom.functions.expressions import is_in, named
 from marketloom.functions.rules import RuleBook, all_labels, first_label
-from marketloom.functions.text import extract_all, join_texts
+from marketloom.functions.text import extract_all, first_filled, join_texts, squeeze
 from marketloom.operators.ranking import top_per_group
 
 LANDING_TEXTS = ("landing_title", "landing_subtitle", "landing_summary")
@@ -61,6 +61,21 @@ def with_themes(snapshots: DataFrame, rules: RuleBook, picture_text: str | None
     )
 
 
+def with_card_texts(snapshots: DataFrame) -> DataFrame:
+    """Add the ``headline``, ``byline`` and ``blurb`` under which a banner is shown.
+
+    Landing texts are preferred to the banner's own caption, and the byline never repeats the headline.
+    """
+    headline = first_filled("landing_title", "landing_subtitle", "title", "'-'")
+    candidates = f"array({squeeze('title')}, {squeeze('landing_subtitle')})"
+    bylines = f"array_except({candidates}, array('', {squeeze('headline')}))"
+    return (
+        snapshots.selectExpr("*", f"{headline} AS headline")
+        .selectExpr("*", f"coalesce(get({bylines}, 0), '') AS byline")
+        .selectExpr("*", f"{first_filled('landing_summary', 'byline', 'title')} AS blurb")
+    )
+
+
 def _words(df: DataFrame, texts: Sequence[str], keep: Sequence[str]) -> DataFrame:
     found = df.selectExpr(*keep, f"explode({extract_all(join_texts(*texts), KEYWORD)}) AS word")
     return found.selectExpr(*keep, "upper(trim(TRAILING '-/' FROM word)) AS keyword")

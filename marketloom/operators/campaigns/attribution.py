@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from marketloom.functions.expressions import any_of, computed_once, named
 from marketloom.functions.numbers import money
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.traffic.sessions import IS_PURCHASE, flatten_events, item_entries
 
 CAMPAIGN_KEY = ("day", "channel", "send_id", "campaign", "term")
@@ -94,7 +94,7 @@ def reconcile_revenue(owned: DataFrame, campaigns: DataFrame, products: DataFram
     and buyers never do.
     """
     fallbacks = owned.where("revenue != item_revenue")
-    amounts = stack(
+    amounts = union_all(
         campaigns.selectExpr("day", "channel", "revenue AS kpi"),
         products.selectExpr("day", "channel", "revenue AS product"),
         buyers.selectExpr("day", "channel", "revenue AS buyer"),

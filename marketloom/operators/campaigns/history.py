@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.expressions import array_of, named
 from marketloom.functions.numbers import growth_or_null, ratio
 from marketloom.operators.campaigns.attribution import CHANNELS
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.ranking import first_per_group
 
 
@@ -21,7 +21,7 @@ def campaign_facts(campaigns: DataFrame) -> DataFrame:
 
 def stack_facts(campaigns: DataFrame, products: DataFrame, buyers: DataFrame) -> DataFrame:
     """The three grains in one table, told apart by ``row_type``."""
-    return stack(
+    return union_all(
         campaign_facts(campaigns),
         products.selectExpr("'PRODUCT' AS row_type", "*"),
         buyers.selectExpr("'PRODUCT_USER' AS row_type", "*"),
@@ -77,7 +77,7 @@ def compare_year_to_date(dated_campaigns: DataFrame, as_of: date) -> DataFrame:
 
     change = f"if(metric = 'cvr', current_value - previous_value, {growth_or_null('current_value', 'previous_value')})"
     return (
-        stack(measured, always)
+        union_all(measured, always)
         .groupBy("shown_as", "metric")
         .agg(*named(current_value=value_where("is_current"), previous_value=value_where("NOT is_current")))
         .selectExpr("shown_as AS channel", "metric", "current_value", "previous_value", f"{change} AS yoy")

@@ -29,6 +29,6 @@ def mark_known(arrivals: DataFrame, history: DataFrame, keys: Sequence[str]) ->
     return arrivals.join(seen, list(keys), "left").fillna(False, ["is_known"])
 
 
-def stack(*frames: DataFrame) -> DataFrame:
+def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of ``frames``, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from marketloom.functions.expressions import array_of, computed_once, is_in, literal, named
 from marketloom.functions.rules import RuleBook, all_labels
 from marketloom.functions.text import SPACES, extract_all
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.ranking import first_per_group, top_per_group
 
 ORIGINS = ("title", "content", "comment", "boosted")
@@ -79,7 +79,7 @@ def rank_brands(brand_hits: DataFrame, mentions: DataFrame, rules: RuleBook) ->
 
 def daily_activity(posts: DataFrame, mentions: DataFrame) -> DataFrame:
     """Posts, mentions, brands and communities per platform and day, with totals over the last dates that have data."""
-    rows = stack(
+    rows = union_all(
         posts.groupBy("platform", "day").agg(*named(posts="count(*)")),
         mentions.groupBy("platform", "day", "brand", "community").agg(*named(mentions="count(*)")),
     )
@@ -99,6 +99,19 @@ def daily_activity(posts: DataFrame, mentions: DataFrame) -> DataFrame:
     )
 
 
+def community_totals(posts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Posts, mentions, mentioned brands and the most mentioned brand of each community on each platform."""
+    per_brand = mentions.groupBy("platform", "community", "brand").agg(*named(mentions="count(*)"))
+    totals = named(
+        posts="sum(posts)",
+        mentions="coalesce(sum(mentions), 0)",
+        brands="count(brand)",
+        top_brand="min(if(brand IS NULL, NULL, struct(-mentions, brand))).brand",
+    )
+    post_counts = posts.groupBy("platform", "community").agg(*named(posts="count(*)"))
+    return union_all(post_counts, per_brand).groupBy("platform", "community").agg(*totals)
+
+
 def reading_list(mentions: DataFrame, community: str | None = None, k: int = 40) -> DataFrame:
     """The first ``k`` mentions per platform and brand. A ``community`` narrows that list without renumbering it."""
     order = ["post_id", f"array_position({array_of(ORIGINS)}, origin)", "text"]

@@ -13,7 +13,7 @@ from marketloom.functions.expressions import any_of, columns, computed_once, fir
 from marketloom.functions.rules import Rule, RuleBook, any_hit
 from marketloom.functions.text import extract, first_filled, join_texts, strip_markup, trim
 from marketloom.functions.urls import query_value, url_path, url_query
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.ranking import first_per_group
 
 CAFE_ADDRESS = "https://cafe.example/"
@@ -152,7 +152,7 @@ def count_funnel(verdicts: DataFrame) -> DataFrame:
         .selectExpr(f"stack(3, {levels}) AS (level, query_brand, result_page)", *counts)
     )
     return (
-        stack(pages, verdicts.sparkSession.sql("SELECT 'all' AS level"))
+        union_all(pages, verdicts.sparkSession.sql("SELECT 'all' AS level"))
         .groupBy("level", "query_brand", "result_page")
         .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in counts}))
     )

@@ -16,7 +16,7 @@ from marketloom.functions.expressions import computed_once, literal, named
 from marketloom.functions.numbers import smoothed_idf
 from marketloom.functions.rules import RuleBook
 from marketloom.functions.text import contains_any, extract_all
-from marketloom.operators.combining import look_up, stack
+from marketloom.operators.combining import look_up, union_all
 from marketloom.operators.forums.mentions import BRAND, MENTION_KEY, split_sentences
 from marketloom.runtime import materialize, run_together
 from marketloom.sources.stores import empty_frame
@@ -82,7 +82,7 @@ def judge_mentions(mentions: DataFrame, sentences: DataFrame, rules: RuleBook) -
     spark = mentions.sparkSession
     fits = (partial(_score_platform, _Seeds(*row), examples, mentions) for row in trainable.collect())
     scored = run_together(spark, *fits)
-    probabilities = stack(empty_frame(spark, "platform string, text string, probability double"), *scored)
+    probabilities = union_all(empty_frame(spark, "platform string, text string, probability double"), *scored)
 
     judged = look_up(with_seed(mentions, "text", rules), probabilities, ["platform", "text"])
     return judged.selectExpr(*MENTION_KEY, "seed", "probability", f"inline(array({_VERDICT})) AS (sentiment, score)")

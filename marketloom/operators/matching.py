@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marketloom.functions.expressions import named
-from marketloom.operators.combining import look_up, stack
+from marketloom.operators.combining import look_up, union_all
 from marketloom.operators.ranking import max_group_rows, running_total
 from marketloom.runtime import materialize, ship_with_tasks
 
@@ -36,7 +36,7 @@ def match_in_order(rows: DataFrame, total_rows: int, largest_group: int) -> Data
     if largest_group <= limit:
         return _match_within_tasks(rows, total_rows)
     oversized = materialize(rows.groupBy("group").count().where(f"count > {limit}"))
-    return stack(
+    return union_all(
         _match_within_tasks(rows.join(oversized, "group", "left_anti"), total_rows),
         match_by_bidding(materialize(rows.join(oversized, "group", "left_semi"))),
     )
@@ -60,7 +60,7 @@ def match_by_bidding(rows: DataFrame) -> DataFrame:
             break
     lefts = rows.where("NOT is_right").selectExpr("id AS left_id", "payload AS left")
     rights = rows.where("is_right").selectExpr("id AS right_id", "payload AS right")
-    return stack(
+    return union_all(
         wins.join(lefts, "left_id").join(rights, "right_id"),
         lefts.join(wins, "left_id", "left_anti"),
         rights.join(wins, "right_id", "left_anti"),
@@ -100,7 +100,7 @@ def _requeue(members: DataFrame, wins: DataFrame) -> DataFrame:
     lefts = look_up(members.where("NOT is_right"), supply, _QUEUE).selectExpr(
         "*", f"coalesce(level <= {served_at}, true) AS stays"
     )
-    return stack(lefts, rights).selectExpr(*_MEMBER, "stays AS present", "stays != present AS changed")
+    return union_all(lefts, rights).selectExpr(*_MEMBER, "stays AS present", "stays != present AS changed")
 
 
 def _winning_bids(members: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from marketloom.defaults import TIME_ZONE
 from marketloom.functions.dates import DateRange, local_day, parse_instant
 from marketloom.functions.expressions import all_of, any_of, computed_once, literal, named
 from marketloom.functions.text import contains, first_filled, is_blank, squeeze, trim
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.ranking import top_per_order
 
 RECENT_DAYS = 90
@@ -95,7 +95,7 @@ def check_archive(reviews: DataFrame, now: datetime) -> DataFrame:
     )
     always = reviews.sparkSession.sql("SELECT 'all' AS scope, '' AS source")
     return (
-        stack(per_key, always)
+        union_all(per_key, always)
         .groupBy("scope", "source")
         .agg(
             *named(**{name: f"coalesce(sum({name}), 0)" for name in counted}),
@@ -122,7 +122,7 @@ def merge_reviews(archive: DataFrame, fetched: DataFrame) -> DataFrame:
     A review is known by its source and id, or without an id by its source, product, time and text.
     """
     content = ["review_id", "product_code", "created_at", "text", "rating"]
-    rows = stack(
+    rows = union_all(
         archive.selectExpr("struct(0 AS input, row_id AS position, 0 AS item_no) AS arrival", "source", *content),
         fetched.selectExpr(
             "struct(1 AS input, body_id AS position, item_no) AS arrival", f"'{MARKET}' AS source", *content

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.expressions import any_of, array_of, is_in, literal, named
 from marketloom.functions.rules import RuleBook
 from marketloom.functions.text import shorten, squeeze
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.ranking import top_per_group
 from marketloom.operators.reviews.wording import LABEL_COUNTS
 from marketloom.runtime import materialize
@@ -170,4 +170,4 @@ def build_graph(labelled: DataFrame, tokens_per_review: int = 20, nodes: int = 2
         .where("weight >= 2")
     )
     edge_rows = top_per_group(pairs, [], ["weight DESC", "token", "partner"], edges)
-    return stack(node_rows, edge_rows.selectExpr("'edge' AS kind", "token", "partner", "weight"))
+    return union_all(node_rows, edge_rows.selectExpr("'edge' AS kind", "token", "partner", "weight"))

@@ -11,7 +11,7 @@ from marketloom.functions.expressions import array_of, literal, named
 from marketloom.functions.numbers import whole_percent
 from marketloom.functions.rules import RuleBook
 from marketloom.functions.text import contains_any, squeeze
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.ranking import first_per_group, list_by_place, number_rows, top_per_group
 from marketloom.operators.reviews.archive import NO_PRODUCT, RATED_HIGH, RATED_LOW
 from marketloom.operators.reviews.wording import LABEL_COUNTS, without_spaces
@@ -46,7 +46,7 @@ def count_aspects(labelled: DataFrame, rules: RuleBook) -> DataFrame:
         .where("aspect IS NOT NULL")
     )
     always = labelled.sparkSession.sql(f"SELECT explode({array_of(aspects)}) AS aspect")
-    return stack(found, always).groupBy("aspect").agg(*named(complaints="count(found)"))
+    return union_all(found, always).groupBy("aspect").agg(*named(complaints="count(found)"))
 
 
 def rank_issue_rates(tagged: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from marketloom.functions.expressions import array_of, first_match, literal, named
 from marketloom.functions.rules import RuleBook
 from marketloom.functions.text import trim
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.periods import into_trailing_days, on_days, trailing_series
 from marketloom.operators.traffic.sessions import item_entries
 
@@ -45,7 +45,7 @@ def category_views(events: DataFrame, days: DataFrame, rules: RuleBook) -> DataF
     totals = named(
         series=f"array({', '.join(sums)})", last_views=sums[-1], average_views=f"({' + '.join(sums)}) / {SERIES_DAYS}"
     )
-    return stack(labelled, always).groupBy("day", "label").agg(*totals)
+    return union_all(labelled, always).groupBy("day", "label").agg(*totals)
 
 
 def _item_days(events: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

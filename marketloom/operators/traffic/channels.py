@@ -10,7 +10,7 @@ from marketloom.functions.expressions import array_of, columns, is_in, literal,
 from marketloom.functions.numbers import growth, money
 from marketloom.functions.rules import RuleBook, first_label
 from marketloom.functions.text import contains_any, first_filled, squeeze, trim
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.periods import REPORT, YEAR_SHIFT, compare_periods, into_periods, on_days, reports_of
 from marketloom.operators.ranking import top_per_group
 from marketloom.operators.traffic.kpis import TRAFFIC_METRICS, daily_totals
@@ -62,7 +62,7 @@ def compare_channels(traffic: DataFrame, days: DataFrame, year_shift: int = YEAR
     always = reports_of(days).selectExpr("*", f"explode({array_of([*NAMED_BUCKETS, OTHER, TOTAL])}) AS bucket")
     # Refunds can make the remainder negative; it is then shown as nothing.
     revenue = money(f"if(bucket = '{OTHER}', greatest(revenue, 0), revenue)")
-    compared = compare_periods(stack(into_periods(counted), always), days, ["bucket"], TRAFFIC_METRICS, year_shift)
+    compared = compare_periods(union_all(into_periods(counted), always), days, ["bucket"], TRAFFIC_METRICS, year_shift)
     return compared.selectExpr(
         *REPORT,
         "bucket",
@@ -87,7 +87,7 @@ def break_down_paid(
     always = reports_of(days).selectExpr("*", f"explode({array_of([*core, None])}) AS sub_channel")
     kind = f"CASE WHEN sub_channel IS NULL THEN 'total' WHEN {is_in('sub_channel', core)} THEN 'core' ELSE 'extra' END"
     compared = compare_periods(
-        stack(into_periods(counted), always), days, ["sub_channel"], ["sessions", "revenue"], year_shift
+        union_all(into_periods(counted), always), days, ["sub_channel"], ["sessions", "revenue"], year_shift
     ).selectExpr("*", f"{kind} AS kind")
     # Only the extras compete for places; every other row is alone in its group.
     rivals = [*REPORT, "kind", "if(kind = 'core', sub_channel, NULL)"]

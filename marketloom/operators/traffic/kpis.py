@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.expressions import array_of, is_in, named
 from marketloom.functions.numbers import growth, money, ratio
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.periods import REPORT, YEAR_SHIFT, compare_periods, into_periods, reports_of
 
 SIGNUP_EVENTS = ("signup", "signup_complete")
@@ -57,7 +57,7 @@ def compare_kpis(daily: DataFrame, signups: DataFrame, days: DataFrame, year_shi
     Conversion changes by a difference, everything else relatively.
     """
     additive = (*TRAFFIC_METRICS, "signups")
-    rows = stack(into_periods(daily.select("day", *TRAFFIC_METRICS)), signups, reports_of(days))
+    rows = union_all(into_periods(daily.select("day", *TRAFFIC_METRICS)), signups, reports_of(days))
     periods = ("", "previous_", "year_ago_")
     values = {metric: [f"double({period}{metric})" for period in periods] for metric in additive}
     values["cvr"] = [ratio(f"{period}orders", f"{period}sessions") for period in periods]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, GroupedData
 from marketloom.functions.dates import DateRange
 from marketloom.functions.expressions import computed_once, literal, named
 from marketloom.functions.numbers import array_total, money
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.ranking import first_per_group
 
 # For each acquisition field: its name in collected_traffic_source and in traffic_source.
@@ -106,7 +106,7 @@ def without_repeated_purchases(events: DataFrame) -> DataFrame:
 
 def session_parts(events: DataFrame) -> DataFrame:
     """All that sessions need from some of their events: a summary of the visit so far, and each purchase."""
-    return stack(_visits(events).drop("_hash"), _purchases(events))
+    return union_all(_visits(events).drop("_hash"), _purchases(events))
 
 
 def sessions_from_parts(parts: DataFrame) -> DataFrame:

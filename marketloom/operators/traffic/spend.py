@@ -9,7 +9,7 @@ from marketloom.functions.expressions import computed_once, named
 from marketloom.functions.numbers import MONEY, money, parse_grouped_number, parse_number, ratio
 from marketloom.functions.rules import RuleBook, first_label, label_of_term
 from marketloom.functions.text import join_texts, matches, substitute, trim
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.periods import REPORT, into_periods, on_days
 from marketloom.operators.ranking import first_per_group
 from marketloom.operators.sheets import FILE, below_headers, cell, find_headers, in_folder
@@ -101,7 +101,7 @@ def return_on_spend(
     adds it up twice.
     """
     parent = label_of_term(rules["paid_core"], "sub_channel", otherwise="sub_channel")
-    rows = stack(
+    rows = union_all(
         traffic.where("sub_channel IS NOT NULL").select("day", "sub_channel", *TRAFFIC_METRICS),
         ledger.selectExpr("day", "sub_channel", "spend AS own_spend"),
         ledger.where(f"{parent} != sub_channel").selectExpr("day", f"{parent} AS sub_channel", "spend AS child_spend"),

@@ -19,7 +19,7 @@ from marketloom.operators.banners.changes import SnapshotIndex
 from marketloom.operators.banners.lifetimes import trace_lifetimes
 from marketloom.operators.banners.profiles import profile_sites
 from marketloom.operators.banners.site_profiles import SITE_PROFILES, SiteProfile, extract_heroes
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.pages import landing
 from marketloom.operators.pages.slides import SlideSelectors, extract_slides
 from marketloom.operators.periods import list_days
@@ -173,7 +173,7 @@ def market_change_momentum(
     windows = [DateRange.ending(as_of, days) for days in window_days]
     compared_days = DateRange.ending(as_of, 2 * max(window_days)).days()
     site_days = materialize(activity.count_site_days(_changes(ShopTables(spark, data_dir), compared_days)))
-    return stack(*(activity.summarize_market(site_days, window) for window in windows))
+    return union_all(*(activity.summarize_market(site_days, window) for window in windows))
 
 
 def change_alerts(
@@ -212,6 +212,12 @@ def banner_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return themed.select("banner_id", "themes", "landing_category")
 
 
+def banner_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline, byline and blurb to show for every stored banner, whichever of its texts are missing."""
+    cards = wording.with_card_texts(ShopTables(spark, data_dir).snapshots)
+    return cards.select("banner_id", *SITE_DAY, "headline", "byline", "blurb")
+
+
 def brand_profiles(
     spark: SparkSession, data_dir: str, segment: str | None = None, as_of: date = REPORT_DAY
 ) -> DataFrame:

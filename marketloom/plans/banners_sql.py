@@ -55,6 +55,16 @@ SELECT banner_id, coalesce(labels, []) AS themes,
 FROM texts LEFT JOIN lists USING (banner_id)
 """
 
+BANNER_CARDS = f"""
+SELECT banner_id, snapshot_date, brand_key,
+       coalesce(nullif(landing_title, ''), nullif(landing_subtitle, ''), nullif(title, ''), '-') AS headline,
+       CASE WHEN {squeezed('title')} NOT IN ('', {squeezed('headline')}) THEN {squeezed('title')}
+            WHEN {squeezed('landing_subtitle')} <> {squeezed('headline')} THEN {squeezed('landing_subtitle')}
+            ELSE '' END AS byline,
+       coalesce(nullif(landing_summary, ''), nullif(byline, ''), title, '') AS blurb
+FROM banner_snapshots
+"""
+
 
 def _banners(where: str) -> str:
     return total("1", f"banner_id IS NOT NULL AND ({where})")

@@ -57,9 +57,12 @@ def brand_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mention_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily posts, mentions, brands and communities per platform, with totals over the last seven dates."""
-    shop = ShopTables(spark, data_dir)
-    admitted = materialize(_admitted(shop))
-    return mentions.daily_activity(admitted, mentions.distinct_mentions(mentions.find_brand_hits(admitted, shop.rules)))
+    return mentions.daily_activity(*_posts_and_mentions(ShopTables(spark, data_dir)))
+
+
+def community_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which communities talk about the watched brands, how much, and about which brand most."""
+    return mentions.community_totals(*_posts_and_mentions(ShopTables(spark, data_dir)))
 
 
 def mention_feed(spark: SparkSession, data_dir: str, community: str | None = None) -> DataFrame:
@@ -76,9 +79,8 @@ def sentence_seed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def mention_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The tone of every mention, from a model per platform; the counts per brand are published."""
     shop = ShopTables(spark, data_dir)
-    admitted = materialize(_admitted(shop))
-    found = materialize(mentions.distinct_mentions(mentions.find_brand_hits(admitted, shop.rules)))
-    judged = sentiment.judge_mentions(found, sentiment.seed_sentences(admitted, shop.rules), shop.rules)
+    admitted, found = _posts_and_mentions(shop)
+    judged = sentiment.judge_mentions(materialize(found), sentiment.seed_sentences(admitted, shop.rules), shop.rules)
     publish(sentiment.count_tones(judged), out_dir or new_folder(spark, "sentiment"), "tones")
     return judged
 
@@ -90,3 +92,8 @@ def article_extract(spark: SparkSession, data_dir: str, picks: Mapping[str, Pick
 
 def _admitted(shop: ShopTables) -> DataFrame:
     return posts.admitted_posts(posts.screen_posts(shop.forum_posts, shop.rules))
+
+
+def _posts_and_mentions(shop: ShopTables) -> tuple[DataFrame, DataFrame]:
+    admitted = materialize(_admitted(shop))
+    return admitted, mentions.distinct_mentions(mentions.find_brand_hits(admitted, shop.rules))

@@ -143,6 +143,15 @@ SELECT *, CAST(sum(posts) OVER last_dates AS BIGINT) AS week_posts,
 FROM days WINDOW last_dates AS (PARTITION BY platform ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
+COMMUNITY_ACTIVITY = f"""
+WITH {_PIECES}
+SELECT platform, community, posts, {total('uses')} AS mentions, count(brand) AS brands,
+       first(brand ORDER BY uses DESC, brand) AS top_brand
+FROM (SELECT platform, community, count(*) AS posts FROM admitted GROUP BY ALL)
+LEFT JOIN (SELECT platform, community, brand, count(*) AS uses FROM mentions GROUP BY ALL) USING (platform, community)
+GROUP BY platform, community, posts
+"""
+
 _READING_ORDER = "post_id, list_position(['title', 'content', 'comment', 'boosted'], origin), text"
 
 MENTION_FEED = f"""

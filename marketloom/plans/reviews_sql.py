@@ -323,5 +323,6 @@ counted AS (
     SELECT row_id, token, n, count(*) AS tf, count(*) OVER (PARTITION BY token) AS df
     FROM (SELECT row_id, n, unnest(tokens) AS token FROM documents) GROUP BY row_id, token, n),
 weighted AS (SELECT *, tf * (ln((1 + n) / (1 + df)) + 1) AS raw FROM counted WHERE df >= 3 AND df <= 0.95 * n)
-SELECT row_id, token, tf, df, raw / sqrt(sum(raw * raw) OVER (PARTITION BY row_id)) AS weight FROM weighted
+SELECT row_id, token, tf, df, raw / sqrt(sum(raw * raw) OVER document) AS weight FROM weighted
+WINDOW document AS (PARTITION BY row_id ORDER BY token ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 """

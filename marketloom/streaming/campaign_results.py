@@ -8,7 +8,7 @@ from marketloom.functions.dates import DateRange
 from marketloom.functions.expressions import any_of, is_in, named
 from marketloom.functions.numbers import money
 from marketloom.operators.campaigns.attribution import CAMPAIGN_KEY, CAMPAIGN_METRICS, label_owned
-from marketloom.operators.combining import stack
+from marketloom.operators.combining import union_all
 from marketloom.operators.periods import list_days
 from marketloom.operators.traffic.sessions import session_parts, sessions_from_parts
 from marketloom.runtime import materialize
@@ -51,7 +51,7 @@ class CampaignStream:
         earlier_parts = self._parts.read(new_parts.schema, before=batch)
         old_parts = materialize(earlier_parts.join(touched, "session_key", "left_semi"))
         corrections = (
-            stack(_contributions(old_parts, sign=-1), _contributions(stack(old_parts, new_parts), sign=1))
+            union_all(_contributions(old_parts, sign=-1), _contributions(union_all(old_parts, new_parts), sign=1))
             .groupBy(*_PER_VISITOR)
             .agg(*named(**_SUMS))
             .where(any_of(f"{name} != 0" for name in _SUMS))

@@ -6,6 +6,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 
+from marketloom.functions.dates import DateRange
 from marketloom.functions.html import Selector
 from marketloom.functions.rules import Rule, RuleBook
 from marketloom.jobs.banner_capture import publish_captures
@@ -13,6 +14,7 @@ from marketloom.jobs.banner_monitor import monitor_snapshots
 from marketloom.operators.banners import capture, wording
 from marketloom.operators.banners.activity import AlertThresholds
 from marketloom.operators.banners.capture import ScanProfile
+from marketloom.operators.banners.profiles import profile_sites
 from marketloom.operators.banners.site_profiles import SiteProfile, extract_heroes
 from marketloom.operators.pages.slides import SlideSelectors
 from marketloom.plans import banners
@@ -135,6 +137,13 @@ def test_captures_become_snapshots_that_the_monitor_compares(spark, table, nodes
     assert tuples_of(SummaryStore(spark, str(out)).read()) == [("banner_changes", "site", 2, SECOND)]
 
 
+def test_a_site_that_fell_quiet_has_no_momentum_in_its_profile(table):
+    links = {date(2025, 3, 20): "old", date(2025, 3, 21): "new", FIRST: "new"}
+    rows = ({"snapshot_date": day, "brand_key": "site", "href": link} for day, link in links.items())
+    profiles = profile_sites(table(schemas.BANNER_SNAPSHOTS, *rows), NO_RULES, DateRange.ending(FIRST, 7))
+    assert tuples_of(profiles, "events", "event_delta_pct", "recent_titles") == [(0, 0.0, [])]
+
+
 def test_alert_thresholds_and_the_segment_filter_narrow_their_reports(spark, small_dir):
     tables = Tables(small_dir)
     strong = [row for row in EXPECTED["change_alerts"](tables) if row["events"] >= 6 or row["changed"] >= 3]

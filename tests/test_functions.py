@@ -145,6 +145,11 @@ def test_all_labels_come_once_in_the_order_of_their_first_hit(apply):
     assert apply(all_labels(rules, "x"), ["ab", "b", ""]) == [["early", "late"], ["late", "early"], []]
 
 
+def test_word_lists_may_have_thousands_of_terms(apply):
+    terms = [f"<{number}>" for number in range(2000)]
+    assert apply(text.count_present("x", terms), ["<7> <1999> <7>", ""]) == [2, 0]
+
+
 def test_an_oversized_rule_book_is_refused(spark):
     with pytest.raises(ValueError, match="more than"):
         RuleBook.from_table(spark.range(MAX_RULES + 1))
