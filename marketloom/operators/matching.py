@@ -22,6 +22,8 @@ from marketloom.runtime import materialize, ship_with_tasks
 
 _ROWS_PER_BUCKET = 50_000
 _BUCKETS_PER_CORE = 4
+# Without payload and texts, this many rows take about the room of one.
+_BARE_ROWS_PER_ROW = 5
 _QUEUE = ["level", "queue"]
 _MEMBER = [*_QUEUE, "is_right", "rank", "id"]
 
@@ -30,7 +32,7 @@ def match_in_order(rows: DataFrame, total_rows: int, largest_group: int) -> Data
     """The ``left`` and ``right`` payloads of every match and leftover, and the ``level`` of the shared identity.
 
     Groups that fit into a task are hashed into buckets of bounded size and matched there in linear time. Larger
-    ones are matched by :func:`match_by_bidding`. ``largest_group`` may be an upper bound.
+    ones go to :func:`match_large_groups`. ``largest_group`` may be an upper bound.
     """
     limit = max_group_rows(rows)
     if largest_group <= limit:
@@ -38,26 +40,31 @@ def match_in_order(rows: DataFrame, total_rows: int, largest_group: int) -> Data
     oversized = materialize(rows.groupBy("group").count().where(f"count > {limit}"))
     return union_all(
         _match_within_tasks(rows.join(oversized, "group", "left_anti"), total_rows),
-        match_by_bidding(materialize(rows.join(oversized, "group", "left_semi"))),
+        match_large_groups(materialize(rows.join(oversized, "group", "left_semi")), _BARE_ROWS_PER_ROW * limit),
     )
 
 
-def match_by_bidding(rows: DataFrame) -> DataFrame:
-    """The same matching for groups of any size, by joins and running totals alone.
+def match_large_groups(rows: DataFrame, max_contenders: int) -> DataFrame:
+    """The same matching for groups of any size.
 
-    The rows sharing an identity form a queue, in which the n-th waiting left row bids for the n-th available right
-    row. A right row goes to its earliest bidder and leaves its other queues; a left row waits in its queues up to
-    the first that has a right row for it. Repeating this settles the matches in the order in which the greedy walk
-    makes them, independent ones at the same time, and the only state that no longer changes is the greedy result.
-    The number of passes follows the longest chain of rows that displace one another, not the size of the group.
+    The rows that share an identity form a queue. Only rows in a queue with both sides contend for anything, and
+    they need no more than their queue numbers to do so. If every group is then down to ``max_contenders`` such bare
+    rows, tasks match them as usual; otherwise they are matched by bidding, which no task sees the whole of.
     """
     members = _queue_members(rows)
-    while True:
-        members = materialize(_with_turns(members))
-        wins = materialize(_winning_bids(members))
-        members = materialize(_requeue(members, wins))
-        if members.where("changed").isEmpty():
-            break
+    queue_numbers = "map_from_entries(collect_list(struct(level, string(queue))))"
+    contenders = materialize(
+        members.groupBy("group", "is_right", "rank", "id", "levels")
+        .agg(*named(queues=queue_numbers))
+        .selectExpr("* EXCEPT (queues)", "transform(sequence(0, levels - 1), level -> queues[level]) AS identities")
+    )
+    total, largest = contenders.groupBy("group").count().selectExpr("sum(count)", "max(count)").fillna(0).first()
+    if largest <= max_contenders:
+        matched = _match_within_tasks(contenders.selectExpr("*", "struct(id) AS payload"), total)
+        wins = materialize(matched.selectExpr("left.id AS left_id", "right.id AS right_id", "level").dropna())
+    else:
+        wins = _bid_until_settled(members)
+
     lefts = rows.where("NOT is_right").selectExpr("id AS left_id", "payload AS left")
     rights = rows.where("is_right").selectExpr("id AS right_id", "payload AS right")
     return union_all(
@@ -68,18 +75,35 @@ def match_by_bidding(rows: DataFrame) -> DataFrame:
 
 
 def _queue_members(rows: DataFrame) -> DataFrame:
-    """Each row in each queue that has both sides. At first a left row waits only in its most preferred one."""
+    """Each row in each queue that has both sides. Within its level, a queue is numbered by its lowest left id."""
     identity = ["group", "level", "identity"]
-    entries = rows.selectExpr("group", "is_right", "rank", "id", "posexplode(identities) AS (level, identity)")
-    entries = entries.where("identity IS NOT NULL")
+    entries = rows.selectExpr("*", "size(identities) AS levels", "posexplode(identities) AS (level, identity)")
     queues = (
-        entries.groupBy(*identity)
+        entries.where("identity IS NOT NULL")
+        .groupBy(*identity)
         .agg(*named(queue="min(if(is_right, NULL, id))", has_right="bool_or(is_right)"))
         .where("queue IS NOT NULL AND has_right")
     )
-    preferred = "level = min(level) OVER (PARTITION BY is_right, id)"
-    members = look_up(entries, queues, identity, "inner")
-    return materialize(members.selectExpr(*_MEMBER, f"is_right OR {preferred} AS present"))
+    return materialize(look_up(entries, queues, identity, "inner").select("group", "levels", *_MEMBER))
+
+
+def _bid_until_settled(members: DataFrame) -> DataFrame:
+    """The matches, by joins and running totals alone.
+
+    In each queue the n-th waiting left row bids for the n-th available right row. A right row goes to its earliest
+    bidder and leaves its other queues; a left row waits in its queues up to the first that has a right row for it.
+    Repeating this settles the matches in the order in which the greedy walk makes them, independent ones at the same
+    time, and the only state that no longer changes is the greedy result. The number of passes follows the longest
+    chain of rows that displace one another.
+    """
+    is_first_choice = "level = min(level) OVER (PARTITION BY is_right, id)"
+    members = materialize(members.selectExpr(*_MEMBER, f"is_right OR {is_first_choice} AS present"))
+    while True:
+        members = materialize(_with_turns(members))
+        wins = materialize(_winning_bids(members))
+        members = materialize(_requeue(members, wins))
+        if members.where("changed").isEmpty():
+            return wins
 
 
 def _with_turns(members: DataFrame) -> DataFrame:

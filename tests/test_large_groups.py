@@ -7,7 +7,7 @@ import random
 import pytest
 
 from marketloom.operators.banners.profiles import remember_titles
-from marketloom.operators.matching import match_by_bidding, match_in_order
+from marketloom.operators.matching import match_in_order, match_large_groups
 from marketloom.operators.ranking import has_oversized_group, number_rows
 from marketloom.plans import banners, reviews, reviews_sql
 from marketloom.runtime import session_setting
@@ -75,16 +75,18 @@ def test_matching_within_tasks_is_the_greedy_walk(table):
     assert tuples_of(matches, "left.id", "right.id", "level") == greedy(rows)
 
 
-def test_matching_by_bidding_is_the_greedy_walk(table):
+@pytest.mark.parametrize("max_contenders", [30, 0], ids=["as bare rows", "by bidding"])
+def test_matching_large_groups_is_the_greedy_walk(table, max_contenders):
     rows = contested_rows(seed=2, groups=12, rows_per_group=30, spellings=4)
-    assert tuples_of(match_by_bidding(table(MATCH_ROWS, *rows)), "left.id", "right.id", "level") == greedy(rows)
+    matches = match_large_groups(table(MATCH_ROWS, *rows), max_contenders)
+    assert tuples_of(matches, "left.id", "right.id", "level") == greedy(rows)
 
 
 def test_a_mass_of_copies_is_matched_beside_ordinary_groups(table, max_group_rows):
     rows = contested_rows(seed=3, groups=40, rows_per_group=10, spellings=3)
     for row in rows[:200]:
         row.update(group="copies", identities=["same"] * 4)
-    max_group_rows(50)
+    max_group_rows(20)
     matches = match_in_order(table(MATCH_ROWS, *rows), len(rows), 200)
     assert tuples_of(matches, "left.id", "right.id", "level") == greedy(rows)
 
