@@ -87,5 +87,5 @@ def find_topics(tokenized: DataFrame, topics: int = 8, words: int = 8) -> Groupi
     rows = with_day_volume(assigned, "topic").join(F.broadcast(topic_words), "topic")  # one row per topic
     return Grouping(
         rows.select("row_id", "day", "topic", "weights", "topic_words", "day_volume"),
-        topic_words.join(daily_volumes(assigned, "topic"), "topic"),
+        topic_words.join(daily_volumes(assigned, "topic"), "topic", "left"),
     )

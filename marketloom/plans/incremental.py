@@ -13,7 +13,7 @@ from marketloom.jobs.daily_store import DailyStore, total_days
 from marketloom.runtime import materialize, new_folder, run_together
 from marketloom.sources.summary_store import SummaryStore
 from marketloom.sources.tables import ShopTables
-from marketloom.streaming.arrivals import replay, slices_by_position, split_evenly
+from marketloom.streaming.arrivals import group_days, replay, slices_by_position
 from marketloom.streaming.banner_changes import BannerStream
 from marketloom.streaming.campaign_results import CampaignStream
 from marketloom.streaming.daily_traffic import DailyTrafficStream
@@ -59,7 +59,7 @@ def stream_banner_changes(
     """Stream whole snapshots in the order in which they were collected into change counts and alerts."""
     shop, folder = ShopTables(spark, data_dir), out_dir or new_folder(spark, "banner-stream")
     first_ids = dict(shop.snapshots.groupBy("snapshot_date").min("banner_id").collect())
-    batches = split_evenly(sorted(first_ids, key=first_ids.get), deliveries)
+    batches = group_days(sorted(first_ids, key=first_ids.get), deliveries)
     stream = BannerStream(spark, folder, shop.rules)
     replay((shop.snapshots.where(is_in("snapshot_date", days)) for days in batches), folder, stream.catch_up)
     return stream.site_days()

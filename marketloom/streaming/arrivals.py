@@ -7,6 +7,7 @@ its day and replaces what a former attempt left, so that repeating it changes no
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from marketloom.sources.stores import StoredTable, read_record, write_record
 
 def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear anywhere below ``folder``, oldest first, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    # By default Spark would pass over a file that was last modified a week before the newest one.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -63,9 +65,15 @@ def slices_by_position(table: DataFrame, position: str, count: int) -> list[Data
     return [table.where(f"{position} >= {low} AND {position} < {high}") for low, high in pairwise(cuts)]
 
 
-def split_evenly(values: Sequence, count: int) -> list[Sequence]:
-    """``values`` cut into ``count`` consecutive parts."""
-    return [values[len(values) * part // count : len(values) * (part + 1) // count] for part in range(count)]
+def group_days(arrived: Sequence[date], count: int) -> list[Sequence[date]]:
+    """Days in the order in which they ``arrived``, cut into ``count`` consecutive groups.
+
+    The first day that came late begins the last group, so that it is late in a replay as well.
+    """
+    late = next((position for position, (before, day) in enumerate(pairwise(arrived), 1) if day < before), None)
+    if late and count > 1:
+        return [*group_days(arrived[:late], count - 1), arrived[late:]]
+    return [arrived[len(arrived) * part // count : len(arrived) * (part + 1) // count] for part in range(count)]
 
 
 def replay(deliveries: Iterable[DataFrame], folder: str, catch_up: Callable[[str], None]) -> None:

@@ -58,7 +58,7 @@ def test_every_report_is_checked():
 
 
 @pytest.mark.parametrize("name", [*SQL, *EXPECTED])
-@pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
 def test_report_equals_its_restatement(request, results, name, data):
     data_dir = request.getfixturevalue(data)
     expected = run_sql(SQL[name], data_dir) if name in SQL else EXPECTED[name](Tables(data_dir))
@@ -81,7 +81,7 @@ def test_empty_tables_give_only_the_rows_that_are_always_there(results, name, da
 
 
 @pytest.mark.parametrize("name", ["market_payload_unwrap"])
-@pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
 def test_unwrapped_items_are_the_same_json_values(request, results, name, data):
     items = sorted(results[name, data].result(), key=lambda row: (row["body_id"], row["item_no"]))
     for item in items:

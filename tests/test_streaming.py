@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, timedelta
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from marketloom.functions.rules import RuleBook
 from marketloom.sources import schemas
-from marketloom.streaming.arrivals import replay
+from marketloom.streaming.arrivals import group_days, replay
 from marketloom.streaming.banner_changes import BannerStream
 from marketloom.streaming.campaign_results import CampaignStream
 from marketloom.streaming.daily_traffic import DailyTrafficStream
@@ -47,6 +48,22 @@ def test_totals_count_a_batch_once_when_the_stream_dies_after_writing_it(spark,
     assert tuples_of(stream.totals()) == [(DAY, "purchase", 2, 3, 3, 10)]
 
 
+def test_a_file_that_was_written_long_ago_still_counts_when_it_arrives(spark, table, tmp_path):
+    stream, inbox = DailyTrafficStream(spark, str(tmp_path)), tmp_path / "inbox"
+    for name, modified in (("recent", 10**9), ("old", 10**8)):
+        table(schemas.WEB_EVENTS, event()).write.parquet(str(inbox / name))
+        for file in data_files(inbox / name):
+            os.utime(file, (modified, modified))
+        stream.catch_up(str(inbox))
+    assert tuples_of(stream.totals(), "events") == [(2,)]
+
+
+def test_a_replay_keeps_a_late_day_late():
+    days = [date(2025, 3, day) for day in (1, 2, 3, 5, 4, 6)]
+    assert group_days(days, 3) == [days[:2], days[2:4], days[4:]]
+    assert group_days(days, 2) == [days[:4], days[4:]]
+
+
 def test_late_events_move_sessions_and_take_back_what_they_counted(spark, table, tmp_path):
     quiet_day, day_before = date(2025, 3, 1), DAY - timedelta(1)
     on_time = [
