@@ -16,15 +16,12 @@ from marketloom.functions.expressions import any_of, array_of, is_in, named
 from marketloom.functions.numbers import array_total, money
 from marketloom.functions.rules import RuleBook
 from marketloom.operators.combining import union_all
-from marketloom.operators.periods import MODE_DAYS, REPORT, YEAR_SHIFT, days_table, into_periods, on_days
+from marketloom.operators.periods import MODE_DAYS, REPORT, WEEK_SHIFT, YEAR_SHIFT, days_table, into_periods, on_days
 from marketloom.operators.traffic import categories, channels, kpis, products, search, spend
 from marketloom.operators.traffic.sessions import sessions_begun_in
 from marketloom.runtime import materialize, run_together
 from marketloom.sources.stores import StoredTable, publish
 
-# The furthest that any section looks back from its report day.
-LOOKBACK_DAYS = categories.LOOKBACK_DAYS
-
 
 def publish_digests(
     events: DataFrame,
@@ -69,13 +66,19 @@ def build_bundles(
     """One row per report day and mode, with every section of the digest as a list of structs."""
     spark = events.sparkSession
     days = days_table(spark, report_days)
-    ages = [shift + age for shift in (0, year_shift) for age in range(LOOKBACK_DAYS + 1)]
-    needed = DateRange.covering(day - timedelta(age) for day in report_days for age in ages)
-    dated = events.where(any_of(span.holds("event_date") for span in needed))
-    sessions = sessions_begun_in(events, DateRange(needed[0].start, needed[-1].end), max_session_days)
+    # Each section reads just the days that it looks back on.
+    two_weeks = range(WEEK_SHIFT + MODE_DAYS["weekly"])
+    compared = [*two_weeks, *range(year_shift, year_shift + MODE_DAYS["weekly"])]
+
+    def events_at(ages: Sequence[int]) -> DataFrame:
+        spans = DateRange.covering(day - timedelta(age) for day in report_days for age in ages)
+        return events.where(any_of(span.holds("event_date") for span in spans))
+
+    first_day = min(report_days) - timedelta(max(*compared, *kpis.TREND_SPANS))
+    sessions = sessions_begun_in(events, DateRange(first_day, max(report_days)), max_session_days)
 
     def sales() -> tuple[DataFrame, DataFrame]:
-        items = materialize(products.item_days(dated))
+        items = materialize(products.item_days(events_at(two_weeks)))
         return items, materialize(products.rank_best_sellers(items, links, days))
 
     traffic, ledger, (items, best_sellers) = run_together(
@@ -85,7 +88,7 @@ def build_bundles(
         sales,
     )
     sections = {
-        "kpis": lambda: kpis.compare_kpis(traffic, kpis.signups_per_period(dated), days, year_shift),
+        "kpis": lambda: kpis.compare_kpis(traffic, kpis.signups_per_period(events_at(compared)), days, year_shift),
         "channels": lambda: channels.compare_channels(traffic, days, year_shift),
         "paid_detail": lambda: channels.break_down_paid(traffic, days, rules, year_shift=year_shift),
         "top_paid_sources": lambda: channels.rank_paid_sources(traffic, rules).selectExpr("*", "'daily' AS mode"),
@@ -94,8 +97,8 @@ def build_bundles(
         "trend": lambda: kpis.indexed_trends(traffic, days).withColumnsRenamed({"day": "date", "report_day": "day"}),
         "best_sellers": lambda: best_sellers,
         "rising_products": lambda: products.rank_rising_products(items, best_sellers, days),
-        "categories": lambda: categories.category_views(dated, days, rules),
-        "search_terms": lambda: search.rank_search_terms(dated),
+        "categories": lambda: categories.category_views(events_at(range(categories.LOOKBACK_DAYS + 1)), days, rules),
+        "search_terms": lambda: search.rank_search_terms(events_at(range(search.BASELINE_DAYS + 1))),
     }
     packed = run_together(spark, *(partial(_pack, name, section, days) for name, section in sections.items()))
     lists = {name: f"sort_array(collect_list({name}))" for name in sections}

@@ -61,7 +61,7 @@ def stream_banner_changes(
     first_ids = dict(shop.snapshots.groupBy("snapshot_date").min("banner_id").collect())
     batches = group_days(sorted(first_ids, key=first_ids.get), deliveries)
     stream = BannerStream(spark, folder, shop.rules)
-    replay((shop.snapshots.where(is_in("snapshot_date", days)) for days in batches), folder, stream.catch_up)
+    replay([shop.snapshots.where(is_in("snapshot_date", days)) for days in batches], folder, stream.catch_up)
     return stream.site_days()
 
 

@@ -97,6 +97,13 @@ class StoredTable:
                 self.partition(day).replace(rows.drop(column).limit(0))
                 write_record(self.spark, self.partition(day).path, _EMPTIED, True)
 
+    def move_into(self, folder: str) -> None:
+        """Hand the finished table over to whoever watches ``folder``, all of its files at once."""
+        filesystem, path = hadoop_path(self.spark, self.path)
+        _, target = hadoop_path(self.spark, f"{folder}/{path.getName()}")
+        if not (filesystem.mkdirs(target.getParent()) and filesystem.rename(path, target)):
+            raise OSError(f"Could not move {self.path} into {folder}")
+
     def _days_matching(self, pattern: str) -> set[date]:
         column = self.partition_by[0]
         filesystem, glob = hadoop_path(self.spark, f"{self.path}/{column}={pattern}")

@@ -6,14 +6,16 @@ its day and replaces what a former attempt left, so that repeating it changes no
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from marketloom.runtime import run_together
 from marketloom.sources.stores import StoredTable, read_record, write_record
 
 
@@ -76,15 +78,18 @@ def group_days(arrived: Sequence[date], count: int) -> list[Sequence[date]]:
     return [arrived[len(arrived) * part // count : len(arrived) * (part + 1) // count] for part in range(count)]
 
 
-def replay(deliveries: Iterable[DataFrame], folder: str, catch_up: Callable[[str], None]) -> None:
-    """Feed history to a streaming job: drop each delivery into an inbox under ``folder``, and let the job catch up.
+def replay(deliveries: Sequence[DataFrame], folder: str, catch_up: Callable[[str], None]) -> None:
+    """Feed history to a streaming job: move each delivery into an inbox under ``folder``, and let the job catch up.
 
-    The job starts from its checkpoint every time, as it would after any stop. Deliveries that an earlier replay
-    into this folder completed are not made again.
+    The job starts from its checkpoint every time, as it would after any stop. The deliveries are written once and
+    side by side, so a replay into the same folder goes on with those that are still waiting.
     """
-    for number, delivery in enumerate(deliveries, 1):
-        spark = delivery.sparkSession
-        if number > (read_record(spark, folder, "delivered") or 0):
-            StoredTable(spark, f"{folder}/inbox", f"delivery-{number}").replace(delivery)
-            write_record(spark, folder, "delivered", number)
+    spark = deliveries[0].sparkSession
+    waiting = [StoredTable(spark, f"{folder}/outbox", f"delivery-{number}") for number in range(len(deliveries))]
+    if not read_record(spark, folder, "deliveries_written"):
+        run_together(spark, *(partial(files.replace, rows) for files, rows in zip(waiting, deliveries)))
+        write_record(spark, folder, "deliveries_written", True)
+    for files in waiting:
+        if files.exists():
+            files.move_into(f"{folder}/inbox")
         catch_up(f"{folder}/inbox")

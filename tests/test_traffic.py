@@ -22,7 +22,7 @@ from marketloom.operators.traffic.sessions import build_sessions, sessions_begun
 from marketloom.plans import traffic, traffic_sql
 from marketloom.sources import schemas
 from marketloom.sources.tables import read_events
-from tests.support.comparing import csv_lines, data_files, json_lines, rows_of, run_sql, tuples_of
+from tests.support.comparing import assert_same_rows, csv_lines, data_files, json_lines, rows_of, run_sql, tuples_of
 from tests.support.rows import DAY, event, purchase, sheet
 
 SPEND_RULES = RuleBook({"spend_medium": [Rule("search", "search")]})
@@ -145,6 +145,16 @@ def test_the_digest_keeps_stored_bundles_but_recomputes_the_last_day(spark, shop
     headline = by_kpi.where("metric = 'sessions'").selectExpr("day", "mode", "bigint(current_value)")
     assert tuples_of(by_channel.where("bucket = 'Total'"), *report) == tuples_of(headline)
 
+    sections = {
+        "categories": (traffic_sql.CATEGORY_VIEW_TREND, "day"),
+        "search_terms": (traffic_sql.SEARCH_TERM_TRENDS, "day"),
+        "trend": (f"SELECT report_day, span, sessions, cvr_index FROM ({traffic_sql.KPI_TREND_INDEX})", "report_day"),
+    }
+    last_bundle = bundles.where(f"day = '{DAY}' AND mode = 'weekly'")
+    for name, (sql, day) in sections.items():
+        expected = run_sql(f"SELECT * EXCLUDE ({day}) FROM ({sql}) WHERE {day} = DATE '{DAY}'", shop.folder)
+        assert_same_rows(rows_of(unpack_section(last_bundle, name).select(*expected[0])), expected)
+
     unpictured = {row.sku for row in unpack_section(bundles, "best_sellers").where("image_url IS NULL").collect()}
     listed = [line["sku"] for line in csv_lines(tmp_path / "missing_images")]
     assert listed == sorted(listed) and unpictured <= set(listed)
