@@ -134,11 +134,12 @@ def publish_and_read(rows: DataFrame, folder: str, name: str, file_format: str =
 def cluster_by(rows: DataFrame, partition_column: str) -> DataFrame:
     """Arrange materialised rows for a partitioned write: few files per partition, and no task far above its share.
 
-    Ranges over the partition column and a row hash let a dominant day span as many tasks as it needs.
+    Ranges over a hash of the partition mix sparse days, which cost a file each, with busy ones. A row hash behind
+    it lets a dominant day span as many tasks as it needs.
     """
     by_size = min(stored_bytes(rows) // _BYTES_PER_WRITE_TASK, _MAX_WRITE_TASKS)
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, by_size)
-    return rows.repartitionByRange(tasks, partition_column, F.expr(f"xxhash64({', '.join(rows.columns)})"))
+    return rows.repartitionByRange(tasks, F.xxhash64(partition_column), F.xxhash64(*rows.columns))
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
