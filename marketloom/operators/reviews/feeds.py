@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import first_match, let, named
+from marketloom.functions.expressions import first_match, let, literal, named
 from marketloom.functions.json_values import (
     as_integer,
     as_number,
@@ -176,7 +176,7 @@ def _find_item_list(response: str, body: str) -> str:
     """At most one ``(path, items)``: the first list with objects in it, however deeply it is wrapped.
 
     The search keeps an ordered list of places to look. Each step opens all wrappers among them by one level,
-    and a body cannot be wrapped more often than it has opening braces.
+    so it takes no more steps than the body has wrapper keys, spelled out or with escaped letters.
     """
     contents = ", ".join(
         f"struct(array_append(spot.path, '{key}') AS path, {field('spot.wrapper', key)} AS node)"
@@ -186,9 +186,9 @@ def _find_item_list(response: str, body: str) -> str:
         filter(array({contents}), content -> content.node IS NOT NULL),
         content -> {_spot('content.path', 'content.node')})"""
     step = f"flatten(transform(spots, spot -> if(spot.wrapper IS NULL, array(spot), {opened})))"
-    braces = f"octet_length({body}) - octet_length(replace({body}, '{{', ''))"
+    wrapper_key = rf'"(?:{"|".join(WRAPPER_KEYS)})"|\\u00[67]'
     return f"""aggregate(
-        array_repeat(0, {braces}),
+        array_repeat(0, regexp_count({body}, {literal(wrapper_key)})),
         array({_spot('cast(array() AS array<string>)', response)}),
         (spots, _step) -> if(exists(spots, spot -> spot.wrapper IS NOT NULL), {step}, spots),
         spots -> slice(filter(spots, spot -> array_size(spot.items) > 0), 1, 1))"""

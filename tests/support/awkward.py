@@ -93,6 +93,7 @@ BODIES = (
     ),
     ("market", "e.json", json.dumps([{"id": True, "text": "t", "rating": 10**12}, {"id": 0, "rating": True}, {}])),
     ("market", "f.json", '{"list": [{"id": 1, "id": 2}], "list": [{"id": 3, "id": 4}]}'),
+    ("market", "escaped.json", r'{"d\u0061ta": {"\u0072esult": [{"id": 5}]}}'),
     ("market", "g.json", '[{"id": 1}] [{"id": 2}]'),
     ("export", "h.json", '{"reviews": [{"id": 1}]}, {"reviews": [{"id": 2}]}'),
     (
