@@ -43,11 +43,12 @@ def read_sheet_files(
     """
     cells = [f"cell_{index}" for index in range(max_cells)]
     options = FORMAT_OPTIONS["csv"] | {"header": "false", "recursiveFileLookup": "true", "pathGlobFilter": pattern}
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    file_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    folder, file_name = (f"split_part({file_path}, '/', {part})" for part in (-2, -1))
     rows = materialize(
         spark.read.load(path, "csv", ", ".join(f"{cell} string" for cell in cells), **options).selectExpr(
             *_LINE_POSITION,
-            "split_part(_metadata.file_path, '/', -2) AS folder",
+            f"{folder} AS folder",
             f"{substitute(file_name, _EXPORT_SUFFIX)} AS source_file",
             "_metadata.file_modification_time AS source_mtime",
             f"array({', '.join(cells)}) AS cells",

@@ -19,8 +19,8 @@ from marketloom.sources.stores import cluster_by
 from marketloom.sources.tables import read_events
 
 
-def plan_of(df: DataFrame) -> str:
-    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
 @pytest.mark.parametrize(
@@ -49,7 +49,14 @@ def test_per_row_reports_need_no_shuffle(spark, small_dir, name):
     assert "Exchange" not in plan_of(REPORTS[name](spark, small_dir))
 
 
-def test_sessions_read_the_events_once_and_only_the_fields_in_use(spark, small_dir):
+@pytest.mark.parametrize("name", ["event_flatten", "campaign_kpis", "review_sentence_scores", "brand_mentions"])
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_dir, name):
+    with session_setting(spark, "spark.sql.adaptive.enabled", False):
+        code = plan_of(REPORTS[name](spark, small_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_only_the_event_fields_in_use_are_read(spark, small_dir):
     [read] = re.findall("ReadSchema: .*", plan_of(REPORTS["owned_sessions"](spark, small_dir)))
     assert "items" not in read and "ecommerce" not in read
     [read] = re.findall("ReadSchema: .*", plan_of(REPORTS["item_daily_metrics"](spark, small_dir)))
