@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import Any
@@ -149,18 +150,28 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
-def write_record(spark: SparkSession, folder: str, name: str, record: Any) -> None:
-    """Save a small record, such as a manifest or a run's progress, as one JSON file."""
-    filesystem, path = hadoop_path(spark, f"{folder}/{name}.json")
-    stream = filesystem.create(path, True)
+def write_record(spark: SparkSession, folder: str, name: str, record: Any, overwrite: bool = True) -> None:
+    """Save a small record, such as a manifest or a run's progress, as one JSON file.
+
+    The file gets its name only once it is complete, so a crash leaves the previous record readable. Without
+    ``overwrite``, an existing record makes the call fail.
+    """
+    filesystem, draft = hadoop_path(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+    stream = filesystem.create(draft, False)
     try:
         stream.write(json.dumps(record, ensure_ascii=False, default=str).encode())
     finally:
         stream.close()
+    modes = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    mode = spark.sparkContext._gateway.new_array(modes, 1)
+    mode[0] = modes.OVERWRITE if overwrite else modes.NONE
+    files = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    _, path = hadoop_path(spark, f"{folder}/{name}.json")
+    files.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(draft, path, mode)
 
 
 def read_record(spark: SparkSession, folder: str, name: str) -> Any:
-    """The record saved by :func:`write_record`; ``None`` if it is missing or its write was cut off."""
+    """The record saved by :func:`write_record`; ``None`` if it is missing or unreadable."""
     filesystem, path = hadoop_path(spark, f"{folder}/{name}.json")
     if not filesystem.exists(path):
         return None
