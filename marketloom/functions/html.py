@@ -25,6 +25,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 CODE_TAGS = frozenset(("script", "style"))
 
 _WHITE_SPACE_RUN = re.compile(f"[{SPACES}]+")
+# Eight digits already lie beyond the last code point, so further ones change nothing.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(frozen=True)
@@ -82,6 +84,11 @@ def pick_from_html(html: str, picks: Mapping[str, Pick], scope: Selector | None
     return F.arrow_udf(pick_batch, from_arrow_type(result))(html)
 
 
+def shorten_references(html: str) -> str:
+    """Rewrite decimal character references that are too long for ``int`` as short ones with the same meaning."""
+    return _LONG_REFERENCE.sub(r"&#\1", html)
+
+
 def _squeezed(text: str | None) -> str:
     return _WHITE_SPACE_RUN.sub(" ", text or "").strip(" ")
 
@@ -107,7 +114,7 @@ class _Page(HTMLParser):
         self._open = self.elements[:]
         self._open_tags: Counter[str] = Counter()
         # The base class fails on an unknown marked section, which browsers read as a comment.
-        self.feed(html.replace("<![", "<!"))
+        self.feed(shorten_references(html).replace("<![", "<!"))
         self.close()
 
     def pick(self, picks: Mapping[str, Pick], scope: Selector | None) -> list[dict]:
