@@ -1,0 +1,34 @@
+"""Connected components of any graph, by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from marketloom.functions.expressions import named
+from marketloom.llm.frames import attach
+from marketloom.runtime import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Every linked ``node`` other than the smallest of its component, with that smallest node as its ``root``.
+
+    ``links`` has two columns of comparable, non-null nodes. Each round hangs nodes from their smallest known
+    neighbour, until only stars are left; a chain takes a number of rounds that grows with the logarithm of its length.
+    Neighbours are never gathered into lists, and every round is written out, so a lost executor costs one step.
+    """
+    edges = _tidy(links)
+    while True:
+        ends = edges.selectExpr("inline(array(struct(high AS node, low AS other), struct(low AS node, high AS other)))")
+        around = ends.groupBy("node").agg(*named(smallest="least(node, min(other))", degree="count(*)"))
+        around = materialize(around)
+        if around.where("smallest < node AND degree > 1").isEmpty():
+            return edges.toDF("node", "root")
+        lifted = attach(edges.withColumnRenamed("low", "node"), around, "node", "degree")
+        edges = materialize(lifted.selectExpr("high", "smallest AS low"))
+        below = materialize(edges.groupBy("high").agg(*named(smallest="min(low)", degree="count(*)")))
+        edges = _tidy(attach(edges, below, "high", "degree").selectExpr("if(low = smallest, high, low)", "smallest"))
+
+
+def _tidy(links: DataFrame) -> DataFrame:
+    ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    return materialize(ordered.distinct())
