@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.runtime import materialize
+from marketloom.runtime import materialize, session_setting
 
 # The most rows of a lookup table that are sent to every executor.
 MAX_BROADCAST_KEYS_SETTING = "spark.marketloom.maxBroadcastKeys"
 DEFAULT_MAX_BROADCAST_KEYS = 10_000
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH_BYTES = 2 * 1024 * 1024
+
 
 def unused_name(df: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
@@ -28,6 +31,15 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in held.schema[name].dataType.names}).drop(name)
 
 
+def materialize_in_small_batches(df: DataFrame) -> DataFrame:
+    """Materialise a pass that hands whole texts to Python.
+
+    By default a batch may be a task's whole input, and both the JVM and the worker hold copies of it outside the heap.
+    """
+    with session_setting(df.sparkSession, _ARROW_BATCH_SETTING, _SMALL_BATCH_BYTES):
+        return materialize(df)
+
+
 def attach(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> DataFrame:
     """Left-join ``rows`` to a materialised table with one row per ``key``, whose ``weight`` counts that key's rows.
 

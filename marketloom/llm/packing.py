@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.functions.expressions import let, named
+from marketloom.llm.frames import materialize_in_small_batches
 from marketloom.llm.tokenizer import SharedTokenizer
-from marketloom.runtime import materialize, ship_with_tasks
+from marketloom.runtime import ship_with_tasks
 
 ID_TYPE = np.dtype("<u4")
 
 _ENCODED_COLUMNS = "block int, block_offset bigint, doc_tokens bigint, ids binary"
-_ROWS_PER_BATCH = 1000
 
 
 def pack_documents(docs: DataFrame, tokenizer: SharedTokenizer, sequence_length: int, end_id: int) -> DataFrame:
@@ -38,7 +38,7 @@ def pack_documents(docs: DataFrame, tokenizer: SharedTokenizer, sequence_length:
     """
     if sequence_length < 1:
         raise ValueError("A sequence holds at least one token")
-    encoded = materialize(_encode_blocks(docs, tokenizer, end_id))
+    encoded = materialize_in_small_batches(_encode_blocks(docs, tokenizer, end_id))
     placed = encoded.join(F.broadcast(_block_starts(encoded)), "block").selectExpr(
         "doc_id", "doc_tokens", "ids", "block_start + block_offset AS position"
     )
@@ -77,19 +77,17 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int = 0)
 
 def _encode_blocks(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int) -> DataFrame:
     ending = np.array(end_id, ID_TYPE).tobytes()
-    schema = StructType().add("doc_id", docs.schema["doc_id"].dataType)
-    schema = StructType([*schema, *StructType.fromDDL(_ENCODED_COLUMNS)])
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(_ENCODED_COLUMNS)])
 
     def encode_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, block, before = tokenizer.encoder(), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in pa.Table.from_batches([batch]).to_batches(_ROWS_PER_BATCH):
-                ids = [each.astype(ID_TYPE, copy=False).tobytes() + ending for each in encoder.encode(rows["text"])]
-                counts = np.fromiter(map(len, ids), np.int64) // ID_TYPE.itemsize
-                offsets = before + np.cumsum(counts) - counts
-                before += counts.sum()
-                blocks = np.full(len(ids), block, np.int32)
-                yield pa.record_batch([rows["doc_id"], blocks, offsets, counts, ids], names=schema.names)
+            ids = [each.astype(ID_TYPE, copy=False).tobytes() + ending for each in encoder.encode(batch["text"])]
+            counts = np.fromiter(map(len, ids), np.int64) // ID_TYPE.itemsize
+            offsets = before + np.cumsum(counts) - counts
+            before += counts.sum()
+            blocks = np.full(len(ids), block, np.int32)
+            yield pa.record_batch([batch["doc_id"], blocks, offsets, counts, ids], names=schema.names)
 
     return docs.select("doc_id", "text").mapInArrow(encode_block, schema)
 

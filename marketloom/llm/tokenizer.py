@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched, chain, pairwise
 from pathlib import Path
 
@@ -17,9 +18,9 @@ from pyspark.sql import SparkSession
 
 from marketloom.runtime import ship_with_tasks
 
-_SLICE_BYTES = 2 * 1024 * 1024
-_WORDS_PER_CALL = 2000
-_REMEMBERED_BYTES = 8 * 1024 * 1024
+_SLICE_BYTES = 1024 * 1024
+_WORDS_PER_CALL = 200
+_REMEMBERED_BYTES = 4 * 1024 * 1024
 
 
 class SharedTokenizer:
@@ -71,20 +72,21 @@ class WordEncoder(Encoder):
         slice_numbers = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _SLICE_BYTES
         for start, end in pairwise([*np.flatnonzero(np.diff(slice_numbers, prepend=-1)), len(texts)]):
             yield from self._encode_slice(texts[start:end].fill_null("").cast(pa.large_binary()).to_pylist())
+        # Spark keeps the worker process alive, and Arrow would keep its freed memory with it.
+        pa.default_memory_pool().release_unused()
 
     def _encode_slice(self, texts: list[bytes]) -> list[np.ndarray]:
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        text_bounds = np.cumsum([0, *map(len, texts)])
-        # The library always starts a new word at a space that has a visible character on either side.
-        visible = (data > 0x20) & (data < 0x7F)
-        is_bound = np.zeros(data.size + 1, bool)
-        is_bound[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
-        is_bound[text_bounds] = True
+        # A zero byte after each text keeps the next one from having a say in where it is cut.
+        data = np.frombuffer(b"\0".join([*texts, b""]), np.uint8)
+        text_bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        starts, ends = text_bounds[:-1], text_bounds[1:] - 1
+        is_bound = np.append(_word_starts(data), True)
+        is_bound[starts] = is_bound[ends] = True
         bounds = np.flatnonzero(is_bound)
-        words = self._number(pa.LargeStringArray.from_buffers(bounds.size - 1, *map(pa.py_buffer, (bounds, data))))
-        encoded = pa.LargeListArray.from_arrays(self._id_bounds, self._ids).take(words)
-        text_ends = encoded.offsets.to_numpy()[np.searchsorted(bounds, text_bounds[1:-1])]
-        return np.split(encoded.flatten().to_numpy(), text_ends)
+        numbers = self._number(_cut(data, bounds))
+        encoded = pa.LargeListArray.from_arrays(self._id_bounds, self._ids).take(numbers)
+        ids, id_bounds = encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
+        return [ids[start:end] for start, end in zip(*id_bounds[bounds.searchsorted([starts, ends])])]
 
     def _number(self, words: pa.Array) -> pa.Array:
         """The place of each word among the remembered ones, after encoding and remembering those that are new."""
@@ -93,22 +95,52 @@ class WordEncoder(Encoder):
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = numbered.dictionary
-        new = self._words[known:]
-        encodings = (
-            self._tokenizer.encode_batch_fast([group], is_pretokenized=True, add_special_tokens=False)[0].ids
-            for group in map(list, batched(new.to_pylist(), _WORDS_PER_CALL))
-        )
-        ids = np.fromiter(chain.from_iterable(encodings), np.uint32)
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(pc.binary_length(new).to_numpy()), "right")
+        _, bounds, data = self._words.buffers()
+        self._learn(np.frombuffer(data, np.uint8), np.frombuffer(bounds, np.int64)[known : len(self._words) + 1])
+        return numbered.indices[known:]
+
+    def _learn(self, data: np.ndarray, bounds: np.ndarray) -> None:
+        """Encode the words between ``bounds``, many in one string where the library is sure to split them again."""
+        inner = bounds[1:-1]
+        is_apart = (data[inner] != 0x20) | ~_is_visible(data[inner - 1])
+        is_apart[::_WORDS_PER_CALL] = True
+        runs = _cut(data, np.concatenate([bounds[:1], inner[is_apart], bounds[-1:]])).to_pylist()
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = chain.from_iterable(map(encode, map(list, batched(runs, _WORDS_PER_CALL))))
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        ends = np.cumsum(self._token_bytes[ids]).searchsorted(bounds[1:] - bounds[0], "right")
         self._id_bounds = np.concatenate([self._id_bounds, self._ids.size + ends])
         self._ids = np.concatenate([self._ids, ids])
-        return numbered.indices[known:]
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids, self._id_bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """The bytes before which the byte-level splitter always cuts, and does the same on both sides as without the other.
+
+    These are a space beside a visible character, a full stop or comma after a letter, and the start of a line when
+    the line break stands between visible characters.
+    """
+    padded = np.pad(data, (2, 1))
+    visible, before = _is_visible(padded), padded[1:-2]
+    after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    return (
+        ((data == ord(" ")) & (visible[1:-2] | visible[3:]))
+        | (after_letter & ((data == ord(".")) | (data == ord(","))))
+        | ((before == ord("\n")) & visible[:-3] & visible[2:-1])
+    )
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data > 0x20) & (data < 0x7F)
+
+
+def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(bounds.size - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+
+
 def _encodes_words_separately(definition: dict) -> bool:
     """Whether tokens spell out the bytes of the text and never reach across the start of a word."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
@@ -119,7 +151,8 @@ def _encodes_words_separately(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and model["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
-        and not any(" " in each["content"] or each["lstrip"] or each["rstrip"] for each in definition["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
+        and all(set(" .,\n").isdisjoint(token["content"]) for token in definition["added_tokens"])
     )
 
 
