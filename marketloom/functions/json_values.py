@@ -20,7 +20,7 @@ def with_parsed_json(df: DataFrame, text: str, name: str, each_element: bool = F
     """Add ``text`` as the variant column ``name``; null unless all of the text is one valid JSON value.
 
     With ``each_element``, ``text`` is an array of such texts. A repeated key keeps its last value, which Spark
-    allows only through a session setting; it is switched on here.
+    allows only through a session setting. ``build_session`` has it on; in any other session it is switched on here.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = f"transform({text}, _text -> {_parse('_text')})" if each_element else _parse(text)

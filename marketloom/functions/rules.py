@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from marketloom.functions.expressions import all_of, any_of, first_match, literal
 from marketloom.functions.text import contains, matches, quoted
 
-MAX_RULES = 20_000
+# The most rules that are collected and compiled. A larger rule book is refused, never cut.
+MAX_RULES_SETTING = "spark.marketloom.maxRules"
+DEFAULT_MAX_RULES = 20_000
 
 
 @dataclass(frozen=True)
@@ -44,9 +46,10 @@ class RuleBook:
     @classmethod
     def from_table(cls, rule_book: DataFrame) -> RuleBook:
         """Load a rule table. It is configuration, so one that is too large to compile is refused."""
-        rows = rule_book.limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"The rule book has more than {MAX_RULES} rules")
+        limit = int(rule_book.sparkSession.conf.get(MAX_RULES_SETTING, str(DEFAULT_MAX_RULES)))
+        rows = rule_book.limit(limit + 1).collect()
+        if len(rows) > limit:
+            raise ValueError(f"The rule book has more than {limit} rules; {MAX_RULES_SETTING} sets that limit")
         sets = defaultdict(list)
         for row in sorted(rows, key=lambda row: row.rule_id):
             sets[row.rule_set].append(Rule(row.label, row.term, row.and_term, row.campaign_term, row.whole_word))

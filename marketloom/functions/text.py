@@ -86,6 +86,11 @@ def shorten(text: str, length: int) -> str:
     return f"if(length({text}) > {length}, concat(left({text}, {length}), '…'), {text})"
 
 
+def file_safe(text: str, length: int = 110) -> str:
+    """``text`` as a file name: runs of anything but ASCII letters, digits, Hangul, '.', '_' and '-' become one '_'."""
+    return f"left(btrim({substitute(text, '[^A-Za-z0-9가-힣._-]+', '_')}, '_'), {length})"
+
+
 def strip_tags(text: str, replacement: str = " ") -> str:
     """Replace everything that looks like a markup tag. A ``replacement`` may also be appended to the end."""
     # The first '<' that is never closed ends the search; trying every later one too would take quadratic time.

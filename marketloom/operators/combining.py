@@ -3,12 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from marketloom.functions.expressions import is_in
 from marketloom.runtime import materialize
 
+# The most rows of a lookup table that ``attach`` sends to every executor.
+MAX_BROADCAST_KEYS_SETTING = "spark.marketloom.maxBroadcastKeys"
+DEFAULT_MAX_BROADCAST_KEYS = 10_000
+
+_BUCKETS = 4096
+_SLOTS = 1 << 22
+
+
+@dataclass(frozen=True)
+class BucketedKey:
+    """Key ``columns`` whose values fall into a fixed number of buckets, by which a large table can be narrowed.
+
+    ``neighbourhood`` is an expression over the columns that is equal for keys that tend to arrive together, such as
+    the leading digits of a rising id. It decides only how much is read, never what is found.
+    """
+
+    columns: tuple[str, ...]
+    neighbourhood: str
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``bucket``."""
+        return rows.selectExpr("*", f"int(pmod(xxhash64({self.neighbourhood}), {_BUCKETS})) AS bucket")
+
+    def narrow(self, bucketed: DataFrame, wanted: DataFrame) -> DataFrame:
+        """All rows that have a key of the materialised ``wanted``, and all rows of a few other keys, without a shuffle.
+
+        The wanted buckets become a filter, by which a scan of stored buckets skips row groups. The hashes of the
+        wanted keys, cut to a fixed number of values, are then broadcast.
+        """
+        keys = self.with_bucket(wanted.select(*self.columns))
+        buckets = sorted(row.bucket for row in keys.select("bucket").distinct().collect())
+        slot = f"int(pmod(xxhash64({', '.join(self.columns)}), {_SLOTS})) AS _slot"
+        nearby = bucketed.where(is_in("bucket", buckets)).selectExpr("* EXCEPT (bucket)", slot)
+        return nearby.join(F.broadcast(keys.selectExpr(slot).distinct()), "_slot", "left_semi").drop("_slot")
+
 
 def look_up(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, of which one key may hold a large share, to a derived table with one row per key.
@@ -20,6 +58,20 @@ def look_up(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return facts.join(materialize(lookup), list(keys), how)
 
 
+def attach(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> DataFrame:
+    """Left-join ``rows`` to a materialised table with one row per ``key``, whose ``weight`` counts that key's rows.
+
+    The heaviest keys, a fixed number of them, are broadcast, so their rows stay where they are. Only the rows of
+    other keys are shuffled, and none of those keys can hold more than the total divided by that number.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
+    if lookup.count() <= limit:
+        return rows.join(F.broadcast(lookup), key, "left")
+    heaviest = materialize(lookup.orderBy(F.desc(weight), key).limit(limit))
+    others = rows.join(F.broadcast(heaviest.select(key)), key, "left_anti").join(lookup, key, "left")
+    return rows.join(F.broadcast(heaviest), key).unionByName(others)
+
+
 def mark_known(arrivals: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``is_known`` to materialised ``arrivals``: whether the much larger ``history`` has their key.
 

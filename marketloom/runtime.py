@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import tempfile
 import threading
@@ -9,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -24,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and a large rule book can make a fused stage that long.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A repeated key in stored JSON keeps its last value instead of making the document unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -33,6 +37,7 @@ _SPLIT_BYTES = 8 * 1024 * 1024
 _CONCURRENT_ACTIONS = 8
 
 _settings_lock = threading.RLock()
+_scoped_stages: ContextVar[list | None] = ContextVar("scoped_stages", default=None)
 
 
 def build_session(
@@ -52,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="marketloom-"))
     return context.getCheckpointDir()
@@ -67,16 +72,33 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder and return a scan of that table.
 
     Unlike a cache, the table outlives lost executors, lets every consumer prune columns, and tells the
-    optimiser its true size. Its folder is made here and goes away when the application ends.
+    optimiser its true size. Its folder is made here and goes away when the application ends, or the enclosing
+    :func:`temporary_stages` block.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "stage")
     df.write.parquet(folder)
     filesystem, path = hadoop_path(spark, folder)
     filesystem.deleteOnExit(path)
+    if (made := _scoped_stages.get()) is not None:
+        made.append((filesystem, path))
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes inside this block when it ends; they must not be read later."""
+    made: list = []
+    outer = _scoped_stages.set(made)
+    try:
+        yield
+    finally:
+        _scoped_stages.reset(outer)
+        for filesystem, path in made:
+            filesystem.delete(path, True)
+            filesystem.cancelDeleteOnExit(path)
+
+
 def spread(scan: DataFrame, id_column: str) -> DataFrame:
     """Use every core for text-heavy work on a file scan that is too small to be split by itself."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -104,7 +126,7 @@ def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[N
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

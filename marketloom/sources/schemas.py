@@ -61,7 +61,23 @@ PAGE_NODES = """
 
 SITE_PAGES = "page_id bigint, kind string, url string, fetched_at timestamp, html string"
 
+SITE_PROFILES = """
+    profile_id bigint, brand_key string, root_class string, slide_class string, clone_class string, index_attr string,
+    confidence double, wanted int, fallback_scans array<string>
+"""
+
+HOME_CAPTURES = """
+    capture_id bigint, capture_date date, brand_key string, page_url string, html string,
+    boxes array<struct<ref: string, y: double, width: double, height: double>>
+"""
+
 RULE_BOOK = """
     rule_id bigint, rule_set string, label string, term string, and_term string, campaign_term string,
     whole_word boolean
 """
+
+# Not collected, but derived from the events and stored with one folder per day.
+SESSIONS = """
+    session_key string, user_pseudo_id string, source string, medium string, campaign string, term string,
+    events bigint, orders bigint, revenue decimal(18,2), quantity bigint, item_revenue decimal(18,2), day date
+"""

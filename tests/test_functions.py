@@ -11,7 +11,7 @@ import pytest
 from marketloom.functions import display, numbers, text, urls
 from marketloom.functions.dates import DateRange, local_day, parse_instant
 from marketloom.functions.expressions import literal
-from marketloom.functions.rules import MAX_RULES, Rule, RuleBook, all_labels, first_label
+from marketloom.functions.rules import DEFAULT_MAX_RULES, Rule, RuleBook, all_labels, first_label
 from tests.support.brute_force import banners, tables
 from tests.support.comparing import rows_of
 
@@ -152,4 +152,4 @@ def test_word_lists_may_have_thousands_of_terms(apply):
 
 def test_an_oversized_rule_book_is_refused(spark):
     with pytest.raises(ValueError, match="more than"):
-        RuleBook.from_table(spark.range(MAX_RULES + 1))
+        RuleBook.from_table(spark.range(DEFAULT_MAX_RULES + 1))
