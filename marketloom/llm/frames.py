@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from marketloom.runtime import materialize, session_setting
 
-# The most rows of a lookup table that are sent to every executor.
-MAX_BROADCAST_KEYS_SETTING = "spark.marketloom.maxBroadcastKeys"
-DEFAULT_MAX_BROADCAST_KEYS = 10_000
-
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_BATCH_BYTES = 2 * 1024 * 1024
 
@@ -38,17 +34,3 @@ def materialize_in_small_batches(df: DataFrame) -> DataFrame:
     """
     with session_setting(df.sparkSession, _ARROW_BATCH_SETTING, _SMALL_BATCH_BYTES):
         return materialize(df)
-
-
-def attach(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> DataFrame:
-    """Left-join ``rows`` to a materialised table with one row per ``key``, whose ``weight`` counts that key's rows.
-
-    The heaviest keys, a fixed number of them, are broadcast, so their rows stay where they are. Only the rows of
-    other keys are shuffled, and none of those keys can hold more than the total divided by that number.
-    """
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
-    if lookup.count() <= limit:
-        return rows.join(F.broadcast(lookup), key, "left")
-    heaviest = materialize(lookup.orderBy(F.desc(weight), key).limit(limit))
-    others = rows.join(F.broadcast(heaviest.select(key)), key, "left_anti").join(lookup, key, "left")
-    return rows.join(F.broadcast(heaviest), key).unionByName(others)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from marketloom.functions.expressions import named
-from marketloom.llm.components import connected_components
-from marketloom.llm.frames import attach, unused_name
+from marketloom.llm.frames import unused_name
 from marketloom.llm.golay import MAX_DISTANCE, fuzzy_keys
+from marketloom.operators.combining import attach
+from marketloom.operators.components import connected_components
 from marketloom.runtime import materialize, ship_with_tasks
 
 SHINGLE_WORDS = 4

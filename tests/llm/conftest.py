@@ -9,9 +9,9 @@ import pytest
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.llm.frames import MAX_BROADCAST_KEYS_SETTING
 from marketloom.llm.queries import SCHEMAS, TOKENIZER_FILE
 from marketloom.llm.tokenizer import SharedTokenizer
+from marketloom.operators.combining import MAX_BROADCAST_KEYS_SETTING
 
 
 @pytest.fixture(scope="session")

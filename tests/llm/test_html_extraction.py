@@ -21,7 +21,7 @@ SINGLE_PAGES = {
     "\ufeffjust  text, 1 < 2": "just text, 1 < 2",
     f"<nav>{MENU}</nav><div class='ad'>Buy</div><footer>Imprint</footer>": "",
     "<title>T</title><script>'<p>x'</script><style>p{}</style><!-- <p>y --><P>a<B>b</b>\n c<br>d<p>e": "ab c d\ne",
-    f"<p title='a>b'>&lt;b&gt; &amp;amp; &eacute;&#x41;&nbsp;&#{'0' * 5000}66; &#{'9' * 5000};": "<b> &amp; éA B \ufffd",
+    f"<p id='>'>&lt;b&gt; &amp;amp; &eacute;&#x41;&nbsp;&#{'0' * 5000}66; &#{'9' * 5000};": "<b> &amp; éA B \ufffd",
     f"<header><h1>Site</h1></header><div id=cookieNotice>{PROSE * 3}</div><main><article><header><h1>Title</h1>"
     f"<span>Share</span></header><section><p>{PROSE}<div class='ad-slot'>Buy</div></section><section><h2 id=social>"
     f"Social</h2><ul><li>one<li><a href=x>two</a></ul></section><form><label>Mail</label></form></article>"
@@ -51,7 +51,8 @@ def templated(story: str, talk: str, number: int) -> str:
 
 
 def test_single_pages(pages):
-    extracted = extract_main_text(with_clashing_columns(pages(*((None, page) for page in SINGLE_PAGES)), "text", "host"))
+    crawl = pages(*((None, page) for page in SINGLE_PAGES))
+    extracted = extract_main_text(with_clashing_columns(crawl, "text", "host"))
     rows = rows_of(extracted.orderBy("page_id"))
     assert [row["text"] for row in rows] == list(SINGLE_PAGES.values())
     assert kept_clashing_columns(rows, "host")
@@ -59,7 +60,7 @@ def test_single_pages(pages):
 
 
 def test_a_host_outvotes_its_misleading_page_and_leaves_other_templates_and_hosts_alone(pages, one_broadcast_key):
-    usual = [(f"https://{host}/{n}", templated(PROSE, "Nice.", n)) for host in ("a.example", "B.example") for n in range(3)]
+    usual = [(f"https://{host}.example/{n}", templated(PROSE, "Nice.", n)) for host in "aB" for n in range(3)]
     misleading = [(f"https://{host}.example/9", templated("Short.", PROSE, 9)) for host in "abc"]
     crawl = pages(*usual, *misleading, *[("https://a.example/other", f"<section>{PROSE}</section>")] * 2)
     texts = [row.text for row in extract_main_text(crawl).orderBy("page_id").collect()]

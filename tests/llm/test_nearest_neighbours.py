@@ -13,7 +13,7 @@ from tests.support.comparing import tuples_of
 SHAPES = {
     "sphere": lambda points, random: points / np.linalg.norm(points, axis=1, keepdims=True),
     "mixed lengths": lambda points, random: points * random.lognormal(0, 1, (len(points), 1)),
-    "clusters": lambda points, random: 0.1 * points + random.normal(size=(30, 64))[random.integers(30, size=len(points))],
+    "clusters": lambda points, random: 0.1 * points + random.choice(random.normal(size=(30, 64)), len(points)),
     "narrow cone": lambda points, random: points + 20,
     "plane": lambda points, random: points[:, :2],
 }

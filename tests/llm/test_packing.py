@@ -26,7 +26,8 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, plain_
     monkeypatch.setattr(tokenizer_module, "_REMEMBERED_BYTES", 3000)
     pick = random.Random(0)
     atoms = [*"    \n\t\r\x00\x1c\x85\xa0\u3000'sa1.,é한😀", "'ll", "the", "<|endoftext|>"]
-    texts = [None, "", " ", *("".join(pick.choices(atoms, k=pick.randrange(30))) for _ in range(3000)), "x" * 50_000, ""]
+    mixed = ["".join(pick.choices(atoms, k=pick.randrange(30))) for _ in range(3000)]
+    texts = [None, "", " ", *mixed, "x" * 50_000, ""]
     encoder = tokenizer.encoder()
     assert isinstance(encoder, WordEncoder)
     for some in (texts, [None], []):

@@ -51,7 +51,7 @@ def test_the_report_matches_a_plain_scan(spark, medium_dir):
     for row in rows:
         spans = plain_spans(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in spans]
-        assert [row[f"n_{kind}"] for kind in PLAIN_PATTERNS] == [sum(s[0] == kind for s in spans) for kind in PLAIN_PATTERNS]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row.spans == ",".join(listed)
 

@@ -11,7 +11,6 @@ import pytest
 import xxhash
 
 from marketloom.llm import queries
-from marketloom.llm.components import connected_components
 from marketloom.llm.golay import MAX_DISTANCE, fuzzy_keys, nearby_codewords
 from marketloom.llm.simhash import drop_near_duplicates, find_near_duplicates, simhash
 from marketloom.runtime import session_setting
@@ -32,8 +31,8 @@ def plain_components(fingerprints: dict[int, int]) -> dict[int, int]:
         waiting = [first]
         while waiting:
             if (doc_id := waiting.pop()) not in components:
-                components[doc_id] = first
-                waiting += [other for other, each in fingerprints.items() if (each ^ fingerprints[doc_id]).bit_count() <= 4]
+                components[doc_id], own = first, fingerprints[doc_id]
+                waiting += [other for other, each in fingerprints.items() if (each ^ own).bit_count() <= 4]
     return components
 
 
@@ -71,7 +70,7 @@ def test_close_fingerprints_always_share_a_home_key(distance):
 
 def test_stored_documents_match_all_pairs(spark, medium_dir):
     fingerprints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in stored_rows(medium_dir, "documents")}
-    expected = {(doc_id, f"{fingerprints[doc_id]:016x}", root) for doc_id, root in plain_components(fingerprints).items()}
+    expected = {(doc, f"{fingerprints[doc]:016x}", root) for doc, root in plain_components(fingerprints).items()}
     assert tuples_of(queries.near_duplicate_groups(spark, medium_dir)) == sorted(expected, key=repr)
 
 
@@ -87,13 +86,6 @@ def test_tiling_crowded_buckets_loses_no_link(spark, documents, one_broadcast_ke
     assert dict(tuples_of(found, "doc_id", "component_id")) == expected
 
 
-def test_a_long_shuffled_chain_and_a_hub_become_two_components(table):
-    chain = random.Random(0).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 600)), (7, 7), (500, 999)]
-    found = connected_components(table("a bigint, b bigint", *({"a": a, "b": b} for a, b in links)))
-    assert dict(tuples_of(found)) == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(501, 600), 999], 500)
-
-
 def test_odd_rows(documents):
     rows = [(5, None), (6, ""), (7, "a"), (7, "a"), (8, "A"), (8, "b"), (9, "b"), (-1, "c"), (None, "c"), (None, "d")]
     docs = documents(*({"doc_id": doc_id, "text": text} for doc_id, text in rows))
