@@ -3,33 +3,39 @@
 MLlib's ALS fits only the stored cells, which suits ratings but not word counts, where an absent word is a real
 zero. Here the zeros enter through the small Gram matrix of the other side's factors, at no cost.
 
-The matrix has one row per ``row_id``, with the parallel arrays ``terms`` and ``values``.
+The matrix has one row per ``row_id``, with the parallel arrays ``terms`` and ``values``. Everything that is summed is
+first rounded to a multiple of a power of two. Such sums are exact, so the result does not depend on the partitioning,
+nor on whether the term factors are broadcast or joined.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.expressions import named
+from marketloom.functions.expressions import literal, named
 from marketloom.runtime import materialize, ship_with_tasks
 
 CELLS = ("terms", "values")
 
-# With eight topics, the factors of this many terms take 16 MB.
+# With eight topics, the factors of this many terms take at most 32 MB.
 MAX_BROADCAST_TERMS = 250_000
 
-_STARTING_TERMS = 256
+_SPARE_DIRECTIONS = 8
 _SWEEPS = 20
-# Sums of multiples of this step are exact, so they do not depend on the order in which tasks add them.
-_STEP = 2.0**-22
+# The rounding of what is summed within one row, and across all rows.
+_ROW_STEP, _STEP = 2.0**-36, 2.0**-22
+
+# Maps a matrix to another, each row by itself.
+RowMap = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -48,63 +54,90 @@ def factorize(
     terms: DataFrame,
     rank: int,
     max_iterations: int = 400,
-    tolerance: float = 1e-2,
+    tolerance: float = 1e-4,
     max_broadcast_terms: int = MAX_BROADCAST_TERMS,
 ) -> Factorization:
     """Iterate until the explained squared sum grows by less than the share ``tolerance``.
 
-    ``terms`` has each distinct ``term`` and the number of ``rows`` that hold it. While they are few enough, their
-    factors are broadcast and an iteration is one scan of ``matrix``. Beyond that both sides stay tables and an
-    iteration is two joins. Pass materialised inputs.
+    ``terms`` has each distinct ``term`` of the matrix. While they are few enough, their factors are broadcast and an
+    iteration is one scan of ``matrix``. Beyond that both sides stay tables and an iteration is two joins. Pass
+    materialised inputs.
     """
-    start = _starting_factors(matrix, terms, rank)
-    vocabulary = terms.select("term").limit(max_broadcast_terms + 1).toArrow()["term"].combine_chunks().sort()
-    if len(vocabulary) <= max_broadcast_terms:
-        fit = _BroadcastFit(matrix, vocabulary, start, rank)
+    width = rank + _SPARE_DIRECTIONS
+    noise = ", ".join(f"xxhash64(term, {column}) / {literal(2.0**63)}" for column in range(width))
+    seeds = terms.selectExpr("term", f"array({noise}) AS factors")
+    if terms.count() <= max_broadcast_terms:
+        vocabulary, factors = (column.combine_chunks() for column in seeds.toArrow().columns)
+        side = _BroadcastTerms(matrix, vocabulary, _as_matrix(factors, width))
     else:
-        fit = _JoinedFit(matrix, start, rank)
+        side = _JoinedTerms(matrix, seeds, width)
+
+    side, gram = _with_unit_columns(_starting_factors(side, rank, max_iterations, math.sqrt(tolerance) / 10))
     explained = 0.0
     for _ in range(max_iterations):
-        before, explained = explained, fit.improve()
+        products, row_gram = side.products(partial(solve_non_negative, gram=gram))
+        fitted = products.mapped(partial(solve_non_negative, gram=row_gram))
+        before, explained = explained, (fitted.gram() * row_gram).sum()
+        side, gram = _with_unit_columns(fitted)
         if explained - before <= tolerance * explained:
             break
-    return fit.result()
+    return side.result(partial(solve_non_negative, gram=gram))
 
 
 def solve_non_negative(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
     """For each row ``p`` of ``products``, the ``w >= 0`` that minimises ``w G w - 2 p w``, by coordinate descent."""
-    weights = np.zeros(products.shape, order="F")
+    residuals = np.array(products.T, order="C")
+    weights = np.zeros(residuals.shape)
     for _ in range(_SWEEPS):
         for factor in np.flatnonzero(gram.diagonal() > 0):
-            step = (products[:, factor] - np.einsum("ij,j->i", weights, gram[factor])) / gram[factor, factor]
-            weights[:, factor] = np.maximum(weights[:, factor] + step, 0)
-    return weights
+            better = np.maximum(weights[factor] + residuals[factor] / gram[factor, factor], 0)
+            residuals -= gram[factor, :, None] * (better - weights[factor])
+            weights[factor] = better
+    return weights.T
+
+
+@dataclass(frozen=True)
+class _BroadcastTerms:
+    """Term factors as an array. Row factors are worked out inside the scan; only sums per term leave the tasks."""
+
+    matrix: DataFrame
+    vocabulary: pa.Array
+    factors: np.ndarray
 
+    def mapped(self, function: RowMap) -> _BroadcastTerms:
+        return replace(self, factors=function(self.factors))
 
-class _BroadcastFit:
-    """Row factors are worked out inside the scan and never stored; only sums per term leave the tasks."""
+    def gram(self) -> np.ndarray:
+        return _gram(self.factors, _finest_step(np.abs(self.factors).max(), len(self.factors)))
 
-    def __init__(self, matrix: DataFrame, vocabulary: pa.Array, start: pa.RecordBatch, rank: int) -> None:
-        self.matrix, self.vocabulary, self.rank = matrix, vocabulary, rank
-        self.factors = np.zeros((len(vocabulary), rank))
-        self.factors[pc.index_in(start["term"], vocabulary).to_numpy()] = _as_matrix(start["factors"], rank)
+    def products(self, fit_rows: RowMap) -> tuple[_BroadcastTerms, np.ndarray]:
+        """Each term's products with the row factors that ``fit_rows`` gives, and the Gram matrix of those."""
+        model = self.matrix.sparkSession.sparkContext.broadcast((self.vocabulary, self.factors))
+        count, width = self.factors.shape
 
-    def improve(self) -> float:
-        model = self._broadcast()
-        shape = (len(self.vocabulary) + self.rank, self.rank)
-        sums = _sum_over_batches(self.matrix, shape, lambda batch: _products_and_gram(batch, *model.value))
+        def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((count + width, width))
+            for batch in batches:
+                cells = _Cells(batch, model.value[0])
+                weights = cells.row_factors(model.value[1], fit_rows)
+                total[:count] += _sum_by(cells.terms, _stepped(cells.values * weights[cells.rows], _STEP), count)
+                total[count:] += _gram(weights, _STEP)
+            touched = np.flatnonzero(total)
+            yield pa.record_batch({"position": touched, "part": total.ravel()[touched]})
+
+        parts = self.matrix.select(*CELLS).mapInArrow(sum_in_task, "position bigint, part double")
+        summed = parts.groupBy("position").agg(*named(total="sum(part)")).toArrow()
         model.unpersist()
-        products, gram = sums[: -self.rank], sums[-self.rank :]
-        factors = solve_non_negative(products, gram)
-        self.factors = _unit_columns(factors)
-        return float((factors * products).sum())
+        sums = np.zeros((count + width, width))
+        sums.flat[summed["position"].to_numpy()] = summed["total"].to_numpy()
+        return replace(self, factors=sums[:count]), sums[count:]
 
-    def result(self) -> Factorization:
-        model = self._broadcast()
+    def result(self, fit_rows: RowMap) -> Factorization:
+        model = self.matrix.sparkSession.sparkContext.broadcast((self.vocabulary, self.factors))
 
         def row_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                weights = _Cells(batch, model.value[0]).fit_rows(model.value[1])
+                weights = _Cells(batch, model.value[0]).row_factors(model.value[1], fit_rows)
                 yield batch.drop_columns(list(CELLS)).append_column("factors", _as_lists(weights))
 
         terms = pa.table({"term": self.vocabulary, "factors": _as_lists(self.factors)})
@@ -112,119 +145,123 @@ class _BroadcastFit:
         rows = self.matrix.mapInArrow(row_factors, schema)
         return Factorization(rows, self.matrix.sparkSession.createDataFrame(terms))
 
-    def _broadcast(self) -> Broadcast:
-        return self.matrix.sparkSession.sparkContext.broadcast((self.vocabulary, self.factors))
 
+@dataclass(frozen=True)
+class _JoinedTerms:
+    """The same steps with term factors as a table. Only Gram matrices are collected."""
+
+    matrix: DataFrame
+    terms: DataFrame
+    width: int
+
+    def mapped(self, function: RowMap) -> _JoinedTerms:
+        width = function(np.zeros((1, self.width))).shape[1]
+        return replace(self, terms=materialize(self._applied(self.terms, function)), width=width)
+
+    def gram(self) -> np.ndarray:
+        extent = self.terms.selectExpr("max(greatest(array_max(factors), -array_min(factors)))", "count(*)").first()
+        return self._gram(self.terms, _finest_step(*extent))
 
-class _JoinedFit:
-    """Both sides are tables, and only their Gram matrices are collected."""
+    def products(self, fit_rows: RowMap) -> tuple[_JoinedTerms, np.ndarray]:
+        rows = self._row_factors(fit_rows)
+        return replace(self, terms=materialize(self._sums("term", rows, "row_id", _STEP))), self._gram(rows, _STEP)
 
-    def __init__(self, matrix: DataFrame, start: pa.RecordBatch, rank: int) -> None:
-        self.matrix, self.rank = matrix, rank
-        self.cells = matrix.selectExpr("row_id", "inline(arrays_zip(terms, values)) AS (term, value)")
-        self.terms = matrix.sparkSession.createDataFrame(pa.table(start))
+    def result(self, fit_rows: RowMap) -> Factorization:
+        rows = self.matrix.drop(*CELLS).join(self._row_factors(fit_rows), "row_id", "left")
+        filled = F.expr(f"coalesce(factors, array_repeat(0D, {self.width}))")
+        return Factorization(rows.withColumn("factors", filled), self.terms)
 
-    def improve(self) -> float:
-        rows = self._fit_side("row_id", to=self.terms, shared_key="term")
-        self.terms = self._fit_side("term", to=rows, shared_key="row_id")
-        explained = " + ".join(f"factors[{factor}] * products[{factor}]" for factor in range(self.rank))
-        return self.terms.selectExpr(f"sum({explained})").first()[0]
+    def _row_factors(self, fit_rows: RowMap) -> DataFrame:
+        products = self._sums("row_id", self.terms, "term", _ROW_STEP)
+        return materialize(self._applied(products, lambda rows: _stepped(fit_rows(rows), _STEP)))
 
-    def result(self) -> Factorization:
-        lengths = np.sqrt(self._gram(self.terms).diagonal())
-        scaled = ", ".join(f"factors[{factor}] / {float(length) or 1.0!r}D" for factor, length in enumerate(lengths))
-        terms = self.terms.selectExpr("term", f"array({scaled}) AS factors")
-        rows = self.matrix.join(self._fit_side("row_id", to=terms, shared_key="term"), "row_id", "left")
-        rounded = f"transform(coalesce(factors, array_repeat(0D, {self.rank})), factor -> round(factor, 7))"
-        return Factorization(rows.selectExpr(*self.matrix.drop(*CELLS).columns, f"{rounded} AS factors"), terms)
+    def _sums(self, key: str, other_side: DataFrame, shared_key: str, step: float) -> DataFrame:
+        cells = self.matrix.selectExpr("row_id", "inline(arrays_zip(terms, values)) AS (term, value)")
+        sums = ", ".join(_stepped_sum(f"value * factors[{column}]", step) for column in range(self.width))
+        return cells.join(other_side, shared_key).groupBy(key).agg(*named(factors=f"array({sums})"))
 
-    def _gram(self, side: DataFrame) -> np.ndarray:
-        pairs = (f"sum(factors[{i}] * factors[{j}])" for i in range(self.rank) for j in range(self.rank))
-        return np.array(side.selectExpr(*pairs).first()).reshape(self.rank, self.rank)
+    def _gram(self, side: DataFrame, step: float) -> np.ndarray:
+        cells = side.selectExpr("posexplode(flatten(transform(factors, a -> transform(factors, b -> a * b))))")
+        sums = cells.groupBy("pos").agg(*named(total=_stepped_sum("col", step))).toArrow().sort_by("pos")
+        return sums["total"].to_numpy().reshape(self.width, self.width)
 
-    def _fit_side(self, key: str, to: DataFrame, shared_key: str) -> DataFrame:
-        gram = self._gram(to)
+    def _applied(self, side: DataFrame, function: RowMap) -> DataFrame:
+        width = self.width
 
-        def solve(products: pa.Array) -> pa.Array:
-            return _as_lists(solve_non_negative(_as_matrix(products, len(gram)), gram))
+        def apply(factors: pa.Array) -> pa.Array:
+            return _as_lists(function(_as_matrix(factors, width)))
 
-        products = f"array({', '.join(f'sum(value * factors[{factor}])' for factor in range(self.rank))})"
-        joined = self.cells.join(to.select(shared_key, "factors"), shared_key)
-        summed = joined.groupBy(key).agg(*named(products=products))
-        return materialize(summed.withColumn("factors", F.arrow_udf(solve, "array<double>")("products")))
+        return side.withColumn("factors", F.arrow_udf(apply, "array<double>")("factors"))
+
+
+_Terms = _BroadcastTerms | _JoinedTerms
 
 
 class _Cells:
-    """The cells that a batch of rows has under the terms of a vocabulary, as parallel arrays."""
+    """The cells of a batch of rows as parallel arrays, with the terms numbered by a vocabulary."""
 
     def __init__(self, batch: pa.RecordBatch, vocabulary: pa.Array) -> None:
         self.row_count = len(batch)
-        positions = pc.index_in(batch["terms"].flatten(), vocabulary)
-        self.terms = positions.drop_null().to_numpy()
-        self.rows = pc.list_parent_indices(batch["terms"]).filter(positions.is_valid()).to_numpy()
-        self.values = batch["values"].flatten().filter(positions.is_valid()).to_numpy()[:, None]
+        self.terms = pc.index_in(batch["terms"].flatten(), vocabulary).to_numpy()
+        self.rows = pc.list_parent_indices(batch["terms"]).to_numpy()
+        self.values = batch["values"].flatten().to_numpy()[:, None]
 
-    def fit_rows(self, term_factors: np.ndarray) -> np.ndarray:
-        products = _sum_by(self.rows, self.values * term_factors[self.terms], self.row_count)
-        return _stepped(solve_non_negative(products, np.einsum("ij,ik->jk", term_factors, term_factors)))
+    def row_factors(self, term_factors: np.ndarray, fit_rows: RowMap) -> np.ndarray:
+        products = _sum_by(self.rows, _stepped(self.values * term_factors[self.terms], _ROW_STEP), self.row_count)
+        return _stepped(fit_rows(products), _STEP)
 
 
-def _starting_factors(matrix: DataFrame, terms: DataFrame, rank: int) -> pa.RecordBatch:
-    """Factors for the most common terms: the heavier sign of each leading singular vector of their columns.
+def _starting_factors(side: _Terms, rank: int, max_iterations: int, tolerance: float) -> _Terms:
+    """The heavier sign of each leading singular vector (Boutsidis and Gallopoulos, 2008), with no zero left.
 
-    This start, after Boutsidis and Gallopoulos (2008), is so near a good fit that a few iterations suffice.
+    The vectors come from subspace iteration over all terms, starting from the noise in ``side``. A term that began at
+    zero in every factor could stay there for ever.
     """
-    common = terms.orderBy(F.desc("rows"), "term").limit(_STARTING_TERMS).toArrow()["term"].combine_chunks()
+    captured = 0.0
+    side, _ = _with_unit_columns(side)
+    for _ in range(max_iterations):
+        products, _ = side.products(np.asarray)
+        squares, axes = (found[..., ::-1] for found in np.linalg.eigh(products.gram()))
+        lengths = np.sqrt(np.where(squares > 1e-10 * squares[0], squares, np.inf))
+        side = products.mapped(partial(_times, axes / lengths))
+        before, captured = captured, np.sqrt(np.abs(squares[:rank])).sum()
+        if captured - before <= tolerance * captured:
+            break
+    positive_shares = side.mapped(partial(np.maximum, 0)).gram().diagonal()[:rank]
+    signs = np.where(positive_shares >= 0.5, 1, -1)
+    return side.mapped(lambda vectors: np.maximum(vectors[:, :rank] * signs, np.abs(vectors[:, :rank]) / 100 + 1e-6))
 
-    def gram(batch: pa.RecordBatch) -> np.ndarray:
-        cells = _Cells(batch, common)
-        dense = np.zeros((len(batch), len(common)))
-        dense[cells.rows, cells.terms] = _stepped(cells.values[:, 0], _STEP**0.5)
-        return dense.T @ dense
 
-    _, vectors = np.linalg.eigh(_sum_over_batches(matrix, (len(common), len(common)), gram))
-    leading = np.pad(vectors[:, ::-1], ((0, 0), (0, rank)))[:, :rank]
-    positive, negative = np.maximum(leading, 0), np.maximum(-leading, 0)
-    heavier = np.where(np.linalg.norm(positive, axis=0) >= np.linalg.norm(negative, axis=0), positive, negative)
-    return pa.record_batch({"term": common, "factors": _as_lists(_unit_columns(heavier))})
+def _with_unit_columns(side: _Terms) -> tuple[_Terms, np.ndarray]:
+    gram = side.gram()
+    lengths = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), np.inf))
+    return side.mapped(lambda factors: factors / lengths), gram / np.outer(lengths, lengths)
 
 
-def _products_and_gram(batch: pa.RecordBatch, vocabulary: pa.Array, term_factors: np.ndarray) -> np.ndarray:
-    """Each term's products with the best row factors of a batch, followed by the rows of their Gram matrix."""
-    cells = _Cells(batch, vocabulary)
-    weights = cells.fit_rows(term_factors)
-    products = _sum_by(cells.terms, _stepped(cells.values * weights[cells.rows]), len(vocabulary))
-    return np.vstack([products, _stepped(weights[:, :, None] * weights[:, None, :]).sum(axis=0)])
+def _times(right: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A matrix product whose rounding, unlike that of BLAS, does not depend on how the rows are batched."""
+    return sum(column[:, None] * weights for column, weights in zip(rows.T, right))
 
 
-def _sum_over_batches(
-    matrix: DataFrame, shape: tuple[int, int], summand: Callable[[pa.RecordBatch], np.ndarray]
-) -> np.ndarray:
-    """Add up a matrix of bounded ``shape`` per batch: first within each task, then across tasks by Spark."""
+def _gram(factors: np.ndarray, step: float) -> np.ndarray:
+    return np.array([_stepped(column[:, None] * factors, step).sum(axis=0) for column in factors.T])
 
-    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(summand, batches), np.zeros(shape)).ravel()
-        touched = np.flatnonzero(total)
-        yield pa.record_batch({"position": touched, "part": total[touched]})
 
-    parts = matrix.select(*CELLS).mapInArrow(sum_in_task, "position bigint, part double")
-    summed = parts.groupBy("position").agg(*named(total="sum(part)")).toArrow()
-    sums = np.zeros(shape)
-    sums.flat[summed["position"].to_numpy()] = summed["total"].to_numpy()
-    return sums
+def _finest_step(largest: float, count: int) -> float:
+    """The smallest step at which ``count`` products of numbers up to ``largest`` still add up exactly."""
+    return 2.0 ** (math.frexp(largest * largest * count)[1] - 52)
 
 
 def _sum_by(index: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
-    return np.stack([np.bincount(index, column, length) for column in values.T], axis=1)
+    return np.stack([np.bincount(index, column, length) for column in values.T], axis=1, dtype=float)
 
 
-def _stepped(values: np.ndarray, step: float = _STEP) -> np.ndarray:
+def _stepped(values: np.ndarray, step: float) -> np.ndarray:
     return np.rint(values / step) * step
 
 
-def _unit_columns(factors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(factors, axis=0)
-    return factors / np.where(lengths > 0, lengths, 1)
+def _stepped_sum(value: str, step: float) -> str:
+    return f"sum(rint({value} / {literal(step)}) * {literal(step)})"
 
 
 def _as_matrix(lists: pa.Array, width: int) -> np.ndarray:

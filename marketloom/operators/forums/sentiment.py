@@ -24,7 +24,10 @@ from marketloom.sources.stores import empty_frame
 MIN_SENTENCE_LENGTH = 4
 MIN_TRAINING_SENTENCES = 10
 MAX_FEATURES = 8000
-MAX_ITERATIONS = 20
+# Far more than a fit needs to converge.
+MAX_ITERATIONS = 1000
+# Each platform gets a model of its own, so a table with more is refused.
+MAX_PLATFORMS = 1000
 WORD = r"[\p{L}\p{N}_]{2,}"
 
 # The model decides from these probabilities on; between them a seed decides, with a fixed score.
@@ -79,8 +82,10 @@ def judge_mentions(mentions: DataFrame, sentences: DataFrame, rules: RuleBook) -
         .agg(*named(positive="sum(copies * seed)", negative="sum(copies * (1 - seed))"))
         .where(f"positive > 0 AND negative > 0 AND positive + negative >= {MIN_TRAINING_SENTENCES}")
     )
-    spark = mentions.sparkSession
-    fits = (partial(_score_platform, _Seeds(*row), examples, mentions) for row in trainable.collect())
+    spark, platforms = mentions.sparkSession, trainable.take(MAX_PLATFORMS + 1)
+    if len(platforms) > MAX_PLATFORMS:
+        raise ValueError(f"The posts come from more than {MAX_PLATFORMS} platforms")
+    fits = (partial(_score_platform, _Seeds(*row), examples, mentions) for row in platforms)
     scored = run_together(spark, *fits)
     probabilities = union_all(empty_frame(spark, "platform string, text string, probability double"), *scored)
 

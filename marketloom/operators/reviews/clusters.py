@@ -16,6 +16,7 @@ MIN_TEXT_LENGTH = 8
 EMBEDDING_SIZE = 16
 SAMPLES, SAMPLE_LENGTH = 3, 600
 SEED = 42
+MAX_ITERATIONS = 300
 
 CLUSTER_ROWS = "row_id bigint, day date, cluster int, day_volume bigint, is_sample boolean"
 CLUSTER_SUMMARY = "cluster int, samples array<string>, volumes array<struct<day: date, reviews: bigint>>"
@@ -24,8 +25,13 @@ _MIN_TASKS = 8
 _VECTORS_PER_TASK = 500_000
 
 
-def find_clusters(reviews: DataFrame, clusters: int = 10, embedding_size: int = EMBEDDING_SIZE) -> Grouping:
-    """Give every review with a usable embedding a ``cluster``, and mark each cluster's newest reviews as samples."""
+def find_clusters(
+    reviews: DataFrame, clusters: int = 10, embedding_size: int = EMBEDDING_SIZE, tolerance: float = 1e-4
+) -> Grouping:
+    """Give every review with a usable embedding a ``cluster``, and mark each cluster's newest reviews as samples.
+
+    The fit ends when no centre moves further than ``tolerance``.
+    """
     points = materialize(_unit_vectors(reviews, embedding_size))
     size, needed = points.count(), max(60, 6 * clusters)
     if size < needed:
@@ -33,7 +39,8 @@ def find_clusters(reviews: DataFrame, clusters: int = 10, embedding_size: int =
         return Grouping.skipped(reviews.sparkSession, reason, CLUSTER_ROWS, CLUSTER_SUMMARY)
 
     featured = points.withColumn("features", array_to_vector("vector"))
-    assigned = materialize(_fit(featured, size, clusters).transform(featured).select("row_id", "day", "cluster"))
+    model = _fit(featured, size, clusters, tolerance)
+    assigned = materialize(model.transform(featured).select("row_id", "day", "cluster"))
     samples = top_per_group(assigned, ["cluster"], ["day DESC", "row_id"], SAMPLES)
     marked = with_day_volume(assigned, "cluster").join(F.broadcast(samples.select("row_id", "place")), "row_id", "left")
     sample_texts = (
@@ -61,11 +68,11 @@ def _unit_vectors(reviews: DataFrame, embedding_size: int) -> DataFrame:
     )
 
 
-def _fit(points: DataFrame, size: int, clusters: int) -> KMeansModel:
+def _fit(points: DataFrame, size: int, clusters: int, tolerance: float) -> KMeansModel:
     """Fit k-means so that the result depends on the rows alone, not on how files or tasks happen to hold them."""
     tasks = max(_MIN_TASKS, size // _VECTORS_PER_TASK)
     arranged = points.repartition(tasks, "row_id").sortWithinPartitions("row_id")
-    estimator = KMeans(k=clusters, seed=SEED, maxIter=100, tol=0.01, predictionCol="cluster")
+    estimator = KMeans(k=clusters, seed=SEED, maxIter=MAX_ITERATIONS, tol=tolerance, predictionCol="cluster")
     model = estimator.fit(arranged.select("features"))
     if len(model.clusterCenters()) < clusters:
         # Many copies of a few vectors can hide the rare ones from the usual two seeding steps.

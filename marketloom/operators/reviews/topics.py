@@ -58,8 +58,11 @@ class Corpus:
         )
 
 
-def find_topics(tokenized: DataFrame, topics: int = 8, words: int = 8) -> Grouping:
-    """Give every review its ``weights`` for the topics and the strongest ``topic``, described by its heaviest words."""
+def find_topics(tokenized: DataFrame, topics: int = 8, words: int = 8, tolerance: float = 1e-4) -> Grouping:
+    """Give every review its ``weights`` for the topics and the strongest ``topic``, described by its heaviest words.
+
+    The fit ends when an iteration improves it by less than the share ``tolerance``.
+    """
     corpus = Corpus.of(tokenized)
     needed = max(20, 4 * topics)
     if corpus.size < needed:
@@ -74,7 +77,7 @@ def find_topics(tokenized: DataFrame, topics: int = 8, words: int = 8) -> Groupi
             "row_id", "day", "coalesce(cells.token, array()) AS terms", "coalesce(cells.weight, array()) AS values"
         )
     )
-    fitted = factorize(matrix, corpus.vocabulary.selectExpr("token AS term", "df AS rows"), topics)
+    fitted = factorize(matrix, corpus.vocabulary.selectExpr("token AS term"), topics, tolerance=tolerance)
 
     term_weights = fitted.terms.selectExpr("term", "posexplode(factors) AS (topic, weight)")
     heaviest = top_per_group(term_weights, ["topic"], ["weight DESC", "term"], words)

@@ -63,7 +63,24 @@ def test_broadcast_and_joined_factorisation_agree_and_ignore_partitioning(table)
     rebuilt = fit(1)
     assert np.linalg.norm(rebuilt[:-1] - planted) < 0.1 * np.linalg.norm(planted) and not rebuilt[-1].any()
     assert (fit(5) == rebuilt).all()
-    assert fit(2, max_broadcast_terms=5) == pytest.approx(rebuilt, abs=1e-4)
+    assert (fit(2, max_broadcast_terms=5) == rebuilt).all()
+
+
+@pytest.mark.parametrize("max_broadcast_terms", [1000, 0], ids=["broadcast", "joined"])
+def test_small_topics_with_words_of_their_own_are_found(table, max_broadcast_terms):
+    chance = np.random.default_rng(0)
+    documents = [chance.choice(300, 3, replace=False) for _ in range(5000)]
+    documents += [300 + 4 * group + np.arange(4) for group in range(8) for _ in range(38)]
+    dense = np.zeros((len(documents), 332))
+    for row, terms in zip(dense, documents):
+        row[terms] = len(terms) ** -0.5
+    cells = ({"terms": list(map(str, terms)), "values": row[terms]} for row, terms in zip(dense, documents))
+    vocabulary = table("rows bigint, term string", *({"term": str(term)} for term in range(332)))
+    fitted = factorize(materialize(table(MATRIX, *cells)), vocabulary, 8, max_broadcast_terms=max_broadcast_terms)
+    weights = np.array([row.factors for row in fitted.rows.orderBy("row_id").collect()])
+    by_term = dict(fitted.terms.collect())
+    residual = dense - weights @ np.array([by_term[str(term)] for term in range(332)]).T
+    assert (dense**2).sum() - (residual**2).sum() >= 0.85 * np.linalg.eigvalsh(dense.T @ dense)[-8:].sum()
 
 
 def test_topics_need_a_vocabulary(table):
@@ -110,7 +127,15 @@ def test_rare_vectors_get_clusters_beside_a_mass_of_copies_whatever_the_layout(t
     assert first == second and len(first) == len(vectors) and len({row[2] for row in first}) == 10
 
 
-def test_sentiment_generalises_to_sentences_that_it_has_not_seen(spark, medium_dir):
+def test_sentiment_converges_and_generalises_to_sentences_that_it_has_not_seen(spark, medium_dir, monkeypatch):
+    fit, iterations = sentiment.LogisticRegression.fit, []
+
+    def counted_fit(estimator, training):
+        model = fit(estimator, training)
+        iterations.append(model.summary.totalIterations)
+        return model
+
+    monkeypatch.setattr(sentiment.LogisticRegression, "fit", counted_fit)
     sentences = materialize(forums.sentence_seed_labels(spark, medium_dir).where("seed IS NOT NULL"))
     is_held_out = "pmod(xxhash64(sentence), 5) = 0"
     mentions = sentences.where(is_held_out).selectExpr(
@@ -118,6 +143,7 @@ def test_sentiment_generalises_to_sentences_that_it_has_not_seen(spark, medium_d
     )
     judged = rows_of(sentiment.judge_mentions(mentions, sentences.where(f"NOT {is_held_out}"), RuleBook({})))
     assert np.mean([(row["probability"] > 0.5) == (row["brand"] == "1") for row in judged]) >= 0.9
+    assert 0 < max(iterations) < sentiment.MAX_ITERATIONS
 
 
 def test_every_mention_gets_the_tone_that_its_probability_or_seed_says(spark, awkward_dir, tmp_path):
