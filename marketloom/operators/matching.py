@@ -3,8 +3,8 @@
 Each left row in turn tries its identities in order and takes the first unused right row that shares one. Every
 match uses a row up, so joining and keeping the best candidate would give different answers.
 
-Rows have the columns ``group``, ``is_right``, ``rank`` and ``id`` (their order within a side; ``id`` is unique on
-each side), ``identities`` (an array of texts, null where a row has none) and a ``payload`` struct.
+Rows have the columns ``group``, ``is_right``, ``rank`` and ``id`` (together their order within a side of
+the group), ``identities`` (an array of texts, null where a row has none) and a ``payload`` struct.
 """
 
 from __future__ import annotations
@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame
 
 from marketloom.functions.expressions import named
 from marketloom.operators.combining import look_up, union_all
-from marketloom.operators.ranking import max_group_rows, running_total
+from marketloom.operators.components import connected_components
+from marketloom.operators.ranking import max_group_rows, number_rows, running_total
 from marketloom.runtime import materialize, ship_with_tasks
 
 _ROWS_PER_BUCKET = 50_000
 _BUCKETS_PER_CORE = 4
-# Without payload and texts, this many rows take about the room of one.
-_BARE_ROWS_PER_ROW = 5
 _QUEUE = ["level", "queue"]
 _MEMBER = [*_QUEUE, "is_right", "rank", "id"]
 
@@ -40,30 +39,35 @@ def match_in_order(rows: DataFrame, total_rows: int, largest_group: int) -> Data
     oversized = materialize(rows.groupBy("group").count().where(f"count > {limit}"))
     return union_all(
         _match_within_tasks(rows.join(oversized, "group", "left_anti"), total_rows),
-        match_large_groups(materialize(rows.join(oversized, "group", "left_semi")), _BARE_ROWS_PER_ROW * limit),
+        match_large_groups(rows.join(oversized, "group", "left_semi"), limit),
     )
 
 
 def match_large_groups(rows: DataFrame, max_contenders: int) -> DataFrame:
     """The same matching for groups of any size.
 
-    The rows that share an identity form a queue. Only rows in a queue with both sides contend for anything, and
-    they need no more than their queue numbers to do so. If every group is then down to ``max_contenders`` such bare
-    rows, tasks match them as usual; otherwise they are matched by bidding, which no task sees the whole of.
+    The rows that share an identity form a queue, and only rows in a queue with both sides contend for anything. Rows
+    affect each other only through shared queues, so a group falls apart into independent contests, most of them one
+    pair. Contests of up to ``max_contenders`` rows are matched in tasks, in one pass however long their chains of rows
+    that displace one another are. Only larger ones are matched by bidding, which no task sees the whole of.
     """
+    numbered = number_rows(rows, [], ["group", "is_right", "rank", "id"], "number")
+    rows = materialize(numbered.selectExpr("* EXCEPT (id, number)", "number AS id"))
     members = _queue_members(rows)
-    queue_numbers = "map_from_entries(collect_list(struct(level, string(queue))))"
-    contenders = materialize(
-        members.groupBy("group", "is_right", "rank", "id", "levels")
-        .agg(*named(queues=queue_numbers))
-        .selectExpr("* EXCEPT (queues)", "transform(sequence(0, levels - 1), level -> queues[level]) AS identities")
-    )
-    total, largest = contenders.groupBy("group").count().selectExpr("sum(count)", "max(count)").fillna(0).first()
-    if largest <= max_contenders:
-        matched = _match_within_tasks(contenders.selectExpr("*", "struct(id) AS payload"), total)
-        wins = materialize(matched.selectExpr("left.id AS left_id", "right.id AS right_id", "level").dropna())
-    else:
-        wins = _bid_until_settled(members)
+    contenders = _in_contests(members)
+    pair = named(left_id="min(if(is_right, NULL, id))", right_id="min(if(is_right, id, NULL))", level="min(node.level)")
+    contests = materialize(contenders.groupBy("group").agg(*named(size="count(*)"), *pair))
+    wins = [contests.where("size = 2").select("left_id", "right_id", "level")]
+
+    small = contests.where(f"size > 2 AND size <= {max_contenders}")
+    if total := small.selectExpr("sum(size)").first()[0]:
+        bare = contenders.join(small, "group", "left_semi").selectExpr("*", "struct(id) AS payload")
+        matched = _match_within_tasks(bare, total)
+        wins.append(matched.selectExpr("left.id AS left_id", "right.id AS right_id", "level").dropna())
+    large = contests.where(f"size > greatest(2, {max_contenders})")
+    if not large.isEmpty():
+        wins.append(_bid_until_settled(members.join(contenders.join(large, "group", "left_semi"), "id", "left_semi")))
+    wins = materialize(union_all(*wins))
 
     lefts = rows.where("NOT is_right").selectExpr("id AS left_id", "payload AS left")
     rights = rows.where("is_right").selectExpr("id AS right_id", "payload AS right")
@@ -84,7 +88,20 @@ def _queue_members(rows: DataFrame) -> DataFrame:
         .agg(*named(queue="min(if(is_right, NULL, id))", has_right="bool_or(is_right)"))
         .where("queue IS NOT NULL AND has_right")
     )
-    return materialize(look_up(entries, queues, identity, "inner").select("group", "levels", *_MEMBER))
+    return materialize(look_up(entries, queues, identity, "inner").select("levels", *_MEMBER))
+
+
+def _in_contests(members: DataFrame) -> DataFrame:
+    """Each contender with its queue numbers as ``identities``, and as its ``group`` the contest that it is in."""
+    own_queues = named(queues="collect_list(struct(level, queue))", node="min(struct(level, queue))")
+    queued = materialize(members.groupBy("is_right", "rank", "id", "levels").agg(*own_queues))
+    roots = connected_components(queued.selectExpr("node", "explode(queues)"))
+    identities = "transform(sequence(0, levels - 1), level -> string(map_from_entries(queues)[level]))"
+    return materialize(
+        queued.join(roots, "node", "left").select(
+            "is_right", "rank", "id", "node", *named(group="string(coalesce(root, node))", identities=identities)
+        )
+    )
 
 
 def _bid_until_settled(members: DataFrame) -> DataFrame:

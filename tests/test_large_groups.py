@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from marketloom.operators import matching
 from marketloom.operators.banners.profiles import remember_titles
+from marketloom.operators.components import connected_components
 from marketloom.operators.matching import match_in_order, match_large_groups
 from marketloom.operators.ranking import has_oversized_group, number_rows
 from marketloom.plans import banners, reviews, reviews_sql
@@ -59,6 +61,13 @@ def test_numbering_by_ranges_equals_numbering_by_window(table, max_group_rows):
         assert tuples_of(by_ranges) == tuples_of(by_window)
 
 
+def test_a_long_shuffled_chain_and_a_hub_become_two_components(table):
+    chain = random.Random(0).sample(range(300), 300)
+    links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 600)), (7, 7), (500, 999)]
+    found = connected_components(table("a bigint, b bigint", *({"a": a, "b": b} for a, b in links)))
+    assert dict(tuples_of(found)) == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(501, 600), 999], 500)
+
+
 def test_an_earlier_row_takes_the_partner_that_a_later_one_fits_better(table):
     rows = [
         {"is_right": False, "rank": 1, "identities": ["old link", "title"]},
@@ -82,6 +91,22 @@ def test_matching_large_groups_is_the_greedy_walk(table, max_contenders):
     assert tuples_of(matches, "left.id", "right.id", "level") == greedy(rows)
 
 
+def test_a_long_chain_of_displacements_in_an_oversized_group_needs_no_bidding(table, max_group_rows, monkeypatch):
+    # Each left row prefers the partner that the one before it ends up taking.
+    lefts = [{"is_right": False, "identities": [f"link {number - 1}", f"title {number}"]} for number in range(1000)]
+    rights = [{"is_right": True, "identities": [f"link {number}", f"title {number}"]} for number in range(1000)]
+    pairs = [{"is_right": bool(number % 2), "identities": [f"own {number // 2}", None]} for number in range(1000)]
+    rows = [
+        row | {"id": number, "group": "site", "rank": 1, "payload": {"id": number}}
+        for number, row in enumerate(lefts + rights + pairs)
+    ]
+    max_group_rows(2500)
+    monkeypatch.delattr(matching, "_bid_until_settled")
+    matches = match_in_order(table(MATCH_ROWS, *rows), len(rows), len(rows))
+    expected = {(left, 1000 + left, 1) for left in range(1000)} | {(left, left + 1, 0) for left in range(2000, 3000, 2)}
+    assert tuples_of(matches, "left.id", "right.id", "level") == sorted(expected, key=repr)
+
+
 def test_a_mass_of_copies_is_matched_beside_ordinary_groups(table, max_group_rows):
     rows = contested_rows(seed=3, groups=40, rows_per_group=10, spellings=3)
     for row in rows[:200]:
