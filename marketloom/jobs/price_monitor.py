@@ -1,6 +1,6 @@
 """List prices against the marketplace.
 
-Writes ``runs/run_date=…`` as CSV and ``status_counts`` as JSON under the history folder.
+Writes ``runs/run_date=…`` as CSV and ``status_counts/run_date=…`` as JSON under the history folder.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from marketloom.operators.prices.catalog import load_catalog, official_images
 from marketloom.operators.prices.gaps import continue_history, price_gaps
 from marketloom.operators.prices.offers import MAX_PRICE, pick_cheapest, screen_offers
 from marketloom.runtime import materialize, run_together
-from marketloom.sources.stores import StoredTable, publish
+from marketloom.sources.stores import StoredTable
 
 # As stored in CSV, where the cheapest offers are JSON text.
 RUN_ROWS = """
@@ -36,7 +36,7 @@ def compare_prices(
     excluded_codes: Iterable[str] = (),
 ) -> DataFrame:
     """The gap and move of every catalog product in each of ``runs``. The rule book adds to ``excluded_codes``."""
-    cheapest = pick_cheapest(materialize(screen_offers(offers, rules, min_price, max_price)))
+    cheapest = pick_cheapest(screen_offers(offers, rules, min_price, max_price))
     excluded = [*rules.terms("excluded_code"), *excluded_codes]
     return price_gaps(catalog, cheapest, official_images(sheets), runs, excluded)
 
@@ -68,9 +68,10 @@ def publish_price_runs(
     if earlier_runs:
         gaps = continue_history(gaps, runs[0], history.partition(earlier_runs[-1]).read(RUN_ROWS))
     gaps = materialize(gaps)
+    counts = StoredTable(spark, history_dir, "status_counts", "json", ["run_date"])
     run_together(
         spark,
         lambda: history.replace_partitions(gaps),
-        lambda: publish(gaps.groupBy("run_date", "status").count(), history_dir, "status_counts"),
+        lambda: counts.replace_partitions(gaps.groupBy("run_date", "status").count()),
     )
     return gaps

@@ -69,24 +69,16 @@ def best_matches(screened: DataFrame) -> DataFrame:
 def pick_cheapest(screened: DataFrame, k: int = 3) -> DataFrame:
     """Per run and product, the cheapest of its best-matching offers, and the ``k`` cheapest as ``top_offers``.
 
-    The counts and the first ``k`` are both reduced before their shuffle, so a product with a great many offers
-    costs no more than any other.
+    Each product is cut to ``k`` offers before the shuffle, so one with a great many costs no more than any other.
     """
-    counts = (
-        screened.groupBy(*SEARCH)
-        .agg(*named(tier="min(tier)", by_code=f"count_if(tier = {NAMES_CODE})", in_all="count(*)"))
-        .selectExpr(*SEARCH, "tier AS best_tier", "if(by_code > 0, by_code, in_all) AS offers")
-    )
     offer = f"struct(offer_id, price, mall, link, {trim('image')} AS image, confidence)"
+    of_best_tier = f"coalesce(nullif(count_if(tier = {NAMES_CODE}), 0), {k})"
     return (
         top_per_group(screened, SEARCH, ["tier", "price", "offer_id"], k)
-        .join(counts, list(SEARCH))
-        .where("tier <= best_tier")
-        .groupBy(*SEARCH, "offers")
-        .agg(*named(top_offers=list_by_place(offer)))
+        .groupBy(*SEARCH)
+        .agg(*named(top_offers=f"slice({list_by_place(offer)}, 1, int({of_best_tier}))"))
         .selectExpr(
             *SEARCH,
-            "offers",
             "top_offers[0].offer_id AS offer_id",
             "top_offers[0].price AS lowest",
             "top_offers[0].mall AS mall",
@@ -96,3 +88,9 @@ def pick_cheapest(screened: DataFrame, k: int = 3) -> DataFrame:
             "top_offers",
         )
     )
+
+
+def count_best_matches(screened: DataFrame) -> DataFrame:
+    """Per run and product, the number of ``offers`` in the best tier that it has."""
+    by_code = f"nullif(count_if(tier = {NAMES_CODE}), 0)"
+    return screened.groupBy(*SEARCH).agg(*named(offers=f"coalesce({by_code}, count(*))"))

@@ -56,7 +56,9 @@ def matched_offers(
 def cheapest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's lowest and three cheapest offers per run, with a match confidence."""
     shop = ShopTables(spark, data_dir)
-    return offers.pick_cheapest(materialize(offers.screen_offers(shop.offers, shop.rules))).drop("top_offers")
+    screened = materialize(offers.screen_offers(shop.offers, shop.rules))
+    cheapest = offers.pick_cheapest(screened).drop("top_offers")
+    return offers.count_best_matches(screened).join(cheapest, list(offers.SEARCH))
 
 
 def price_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,8 +54,9 @@ def test_a_new_run_is_compared_with_the_stored_one_and_replaces_only_itself(moni
 
     [stored] = (line for line in csv_lines(tmp_path / "runs" / f"run_date={RUNS[1]}") if line["code"] == "A")
     assert [each["price"] for each in json.loads(stored["top_offers"])] == [80, 99]
-    counts = {line["status"]: line["count"] for line in json_lines(tmp_path / "status_counts")}
-    assert counts == {"kept": 1, "excluded": 1, "no_price": 1}
+    first, second = (json_lines(tmp_path / "status_counts" / f"run_date={run}") for run in RUNS[:2])
+    assert {line["status"]: line["count"] for line in first} == {"kept": 1, "no_price": 2}
+    assert {line["status"]: line["count"] for line in second} == {"kept": 1, "excluded": 1, "no_price": 1}
 
 
 def test_gaps_can_be_searched_and_filtered(monitor):
