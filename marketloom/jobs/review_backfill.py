@@ -74,12 +74,13 @@ def backfill_reviews(
     chunk_days: int = 14,
     resume: bool = True,
     max_chunks: int | None = None,
-    chunks_per_commit: int = 8,
+    chunks_per_commit: int = 1,
 ) -> DataFrame:
     """Append the unseen reviews written in ``days`` and return what each finished chunk fetched, added and skipped.
 
     The daily run is a backfill of a single day. ``max_chunks`` stops early; with ``resume`` the next run for the same
-    range goes on from there. ``chunks_per_commit`` chunks share one pass over the archive and one saved step.
+    range goes on from there. Progress is saved after each chunk. Raising ``chunks_per_commit`` lets several share
+    one pass over the archive, at the price of redoing them together after a crash.
     """
     require_columns(catalog_lines, ["code"], "The catalog")
     spark = reviews.sparkSession

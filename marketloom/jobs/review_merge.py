@@ -1,35 +1,50 @@
 """Merging fetched marketplace reviews into the archive.
 
-Writes ``reviews`` (newest first), ``marketplace_reviews`` and ``source_counts`` as JSON under the output folder.
+Writes ``reviews`` (newest first) and ``source_counts``, and adds to ``marketplace_reviews``, all as JSON.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.expressions import named
 from marketloom.functions.rules import RuleBook
+from marketloom.jobs.review_archive import WHOLE_REVIEWS, ReviewShelf
 from marketloom.operators.ranking import sort_columns
 from marketloom.operators.reviews.archive import MARKET, merge_reviews
-from marketloom.operators.reviews.feeds import market_items, market_reviews
+from marketloom.operators.reviews.feeds import STORE_URL, market_items, market_reviews
 from marketloom.runtime import materialize, run_together
-from marketloom.sources.stores import publish
+from marketloom.sources.stores import StoredTable, publish
 
 
 def publish_merged_reviews(
-    base_reviews: DataFrame, stored_json: DataFrame, rules: RuleBook, out_dir: str, marketplace_dir: str | None = None
+    base_reviews: DataFrame,
+    stored_json: DataFrame,
+    rules: RuleBook,
+    out_dir: str,
+    marketplace_dir: str | None = None,
+    store_url: str = STORE_URL,
 ) -> DataFrame:
-    """Publish and return the merged reviews. Unusable responses add nothing and take nothing away.
+    """Publish and return the base reviews, those that earlier runs fetched and the new ones, each whole and once.
 
-    All marketplace reviews known so far go to ``marketplace_dir``, by default the output folder.
+    The marketplace reviews accumulate in ``marketplace_dir``, by default the output folder. Unusable responses add
+    nothing and take nothing away.
     """
-    merged = materialize(merge_reviews(base_reviews, market_reviews(market_items(stored_json), rules)))
-    newest_first = sort_columns(["created_ts DESC", "source", "review_id"])
+    spark = base_reviews.sparkSession
+    shelf = ReviewShelf(spark, marketplace_dir or out_dir, "marketplace_reviews", "json", WHOLE_REVIEWS)
+    fetched = market_reviews(market_items(stored_json), rules, store_url)
+    merged = materialize(merge_reviews(base_reviews, shelf.read(), fetched))
+    newest_first = sort_columns(["created_ts DESC", "source", "review_id", "row_id"])
     counts = merged.groupBy("source").agg(*named(reviews="count(*)", added="count_if(origin = 'fetched')"))
     run_together(
-        merged.sparkSession,
+        spark,
         lambda: publish(merged.orderBy(*newest_first), out_dir, "reviews"),
-        lambda: publish(merged.where(f"source = '{MARKET}'"), marketplace_dir or out_dir, "marketplace_reviews"),
+        lambda: shelf.add(merged.where(f"source = '{MARKET}'"), "row_id"),
         lambda: publish(counts, out_dir, "source_counts"),
     )
     return merged
+
+
+def read_merged_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The published reviews, in the shape that the dashboard takes."""
+    return StoredTable(spark, out_dir, "reviews", "json").read(WHOLE_REVIEWS)

@@ -13,7 +13,10 @@ from marketloom.functions.dates import DateRange, local_day, parse_instant
 from marketloom.functions.expressions import all_of, any_of, computed_once, literal, named
 from marketloom.functions.text import contains, first_filled, is_blank, squeeze, trim
 from marketloom.operators.combining import union_all
-from marketloom.operators.ranking import top_per_order
+from marketloom.operators.ranking import number_rows, top_per_order
+from marketloom.runtime import materialize
+from marketloom.sources import schemas
+from marketloom.sources.stores import empty_frame
 
 RECENT_DAYS = 90
 YEAR_DAYS = 365
@@ -31,6 +34,16 @@ FEED_ORDERS = {
     "lowest": ["rating", "created_ts DESC", "row_id"],
 }
 
+IDENTITY = ("source", "review_id", "content")
+
+_TRIMMED = ("product_code", "product_name", "product_url", "created_at", "option_size", "option_color", "fit_q")
+_ARCHIVED = {name: trim(name) for name in _TRIMMED} | {
+    "text": squeeze("text"),
+    "rating": "coalesce(rating, 0)",
+    "tags": "array_compact(coalesce(tags, array()))",
+    "size_direction": "size_direction",
+    "embedding": "embedding",
+}
 _REQUIRED_TEXTS = {
     "id": "review_id",
     "code": "product_code",
@@ -116,36 +129,49 @@ def check_archive(reviews: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def merge_reviews(archive: DataFrame, fetched: DataFrame) -> DataFrame:
-    """One row per review among the archived and the fetched marketplace reviews; the first copy wins.
+def with_identity(reviews: DataFrame) -> DataFrame:
+    """Complete the ``IDENTITY`` columns: a review without an id is known by its product, time and text."""
+    return reviews.selectExpr("*", "if(review_id = '', to_json(array(product_code, created_at, text)), '') AS content")
+
 
-    A review is known by its source and id, or without an id by its source, product, time and text.
+def first_copies(*inputs: DataFrame) -> DataFrame:
+    """The first copy of each review in ``inputs``, whole and cleaned, with its ``arrival`` and its ``copies`` in each.
+
+    Inputs count in the order given, and their rows by ``row_id`` or else by ``body_id`` and ``item_no``.
     """
-    content = ["review_id", "product_code", "created_at", "text", "rating"]
-    rows = union_all(
-        archive.selectExpr("struct(0 AS input, row_id AS position, 0 AS item_no) AS arrival", "source", *content),
-        fetched.selectExpr(
-            "struct(1 AS input, body_id AS position, item_no) AS arrival", f"'{MARKET}' AS source", *content
-        ),
-    ).select(
-        "arrival",
+    fields = f"{schemas.PRODUCT_REVIEWS}, product_url string, body_id bigint, item_no int"
+    numbered = (rows.selectExpr("*", f"{number} AS input") for number, rows in enumerate(inputs))
+    cleaned = union_all(empty_frame(inputs[0].sparkSession, fields), *numbered).select(
         *named(
+            arrival="struct(input, coalesce(row_id, body_id) AS position, item_no)",
             source=first_filled(trim("source"), "'Unknown'"),
             review_id=trim("review_id"),
-            product_code=trim("product_code"),
-            created_at=trim("created_at"),
-            text=squeeze("text"),
-            rating="coalesce(rating, 0)",
-        ),
+            **_ARCHIVED,
+        )
     )
-    stands_in_for_id = "if(review_id = '', struct(product_code, created_at, text), NULL)"
-    merged = (
-        rows.groupBy("source", "review_id", *named(content=stands_in_for_id))
-        .agg(*named(kept="min(struct(arrival, product_code, created_at, text, rating))", copies="count(*)"))
+    copies = ", ".join(f"count_if(arrival.input = {number})" for number in range(len(inputs)))
+    return (
+        with_identity(cleaned)
+        .groupBy(*IDENTITY)
+        .agg(*named(kept=f"min(struct(arrival, {', '.join(_ARCHIVED)}))", copies=f"array({copies})"))
         .select("source", "review_id", "kept.*", "copies")
     )
-    return with_created_ts(merged).selectExpr(
-        "source", *content, "created_ts", "if(arrival.input = 0, 'archive', 'fetched') AS origin", "copies"
+
+
+def merge_reviews(archive: DataFrame, fetched_before: DataFrame, fetched: DataFrame) -> DataFrame:
+    """One whole row per review among the archived ones and those fetched from the marketplace; the first copy wins.
+
+    Archived reviews keep their ``row_id`` and the others get the next ones. ``copies`` counts a review's rows in
+    ``archive`` and ``fetched``, but at least one, so merging the same responses again gives the same rows.
+    """
+    firsts = materialize(first_copies(archive, fetched_before, fetched.selectExpr("*", f"'{MARKET}' AS source")))
+    kept = firsts.where("arrival.input = 0").selectExpr("*", "arrival.position AS row_id", "'archive' AS origin")
+    last_row_id = kept.selectExpr("coalesce(max(row_id), 0)").first()[0]
+    added = number_rows(firsts.where("arrival.input > 0"), [], ["arrival"], "number").selectExpr(
+        "* EXCEPT (number)", f"{last_row_id}L + number AS row_id", "'fetched' AS origin"
+    )
+    return with_created_ts(union_all(kept, added)).selectExpr(
+        "* EXCEPT (arrival, copies)", "greatest(1, copies[0] + copies[2]) AS copies"
     )
 
 

@@ -18,11 +18,15 @@ from marketloom.functions.json_values import (
 from marketloom.functions.rules import RuleBook
 from marketloom.functions.text import first_filled, is_blank, squeeze, trim
 from marketloom.operators.combining import look_up
+from marketloom.operators.ranking import running_total
 
 # Where marketplace responses keep their list of items, and what they may be wrapped in.
 LIST_KEYS = ("reviews", "items", "content", "list", "results")
 WRAPPER_KEYS = ("data", "result", "payload")
 
+# The shop's page on the marketplace, for reviews that do not link to their product.
+STORE_URL = "https://market.example/store"
+
 _IS_JSON_LINES = "endswith(file_name, '.jsonl')"
 _ARRAY = "array<variant>"
 _OPTIONS = "array<struct<name: string, value: string>>"
@@ -33,53 +37,49 @@ _WIDGET_REVIEW = f"""struct<
 
 
 def parse_review_files(files: DataFrame) -> DataFrame:
-    """Add the ``entries`` of each file ``body``, one per non-blank JSON line or per element of its list.
+    """Replace each ``body`` by its typed ``reviews`` and the numbers of its ``listed`` and ``readable`` entries.
 
-    A corrupt line is a null entry, and a file that cannot be read has null for the whole list.
+    An entry is a non-blank JSON line or an element of the file's list; the reviews are those that are objects. A file
+    that cannot be read has nulls throughout.
     """
     texts = f"if({_IS_JSON_LINES}, filter(split(body, '\\n'), line -> NOT {is_blank('line')}), array(body))"
     document = "documents[0]"
     reviews, items = field(document, "reviews", _ARRAY), field(document, "items", _ARRAY)
     listed = let(reviews, lambda found: f"if(array_size({found}) > 0, {found}, coalesce({items}, {found}))")
-    return with_parsed_json(files, texts, "documents", each_element=True).selectExpr(
+    readers = dict.fromkeys(("source", "product_code", "rating", "created_at", "text"), as_text) | {"rating": _rating}
+    typed = [f"{as_text(field('entry', 'id'))} AS review_id"]
+    typed += (f"{read(field('entry', name))} AS {name}" for name, read in readers.items())
+    entries = with_parsed_json(files, texts, "documents", each_element=True).selectExpr(
         "* EXCEPT (body, documents)",
         f"if({_IS_JSON_LINES}, documents, coalesce({elements(document)}, {listed})) AS entries",
     )
+    return entries.selectExpr(
+        "* EXCEPT (entries)",
+        "array_size(entries) AS listed",
+        "array_size(filter(entries, entry -> entry IS NOT NULL)) AS readable",
+        f"transform({objects_among('entries')}, entry -> struct({', '.join(typed)})) AS reviews",
+    )
 
 
 def exported_reviews(parsed_files: DataFrame) -> DataFrame:
-    """One typed row for each entry that is an object."""
-
-    def text(key: str) -> str:
-        return as_text(field("entry", key))
-
-    entries = parsed_files.selectExpr("body_id", f"posexplode({objects_among('entries')}) AS (position, entry)")
-    return entries.selectExpr(
-        "body_id",
-        "position + 1 AS item_no",
-        f"{text('id')} AS review_id",
-        f"{text('source')} AS source",
-        f"{text('product_code')} AS product_code",
-        f"{_rating(field('entry', 'rating'))} AS rating",
-        f"{text('created_at')} AS created_at",
-        f"{text('text')} AS text",
-    )
+    """One row per review, numbered within its file, also where a file comes as several rows ordered by ``piece``."""
+    if "piece" in parsed_files.columns:
+        counted = running_total(parsed_files, ["body_id"], ["piece"], "array_size(reviews)", "so_far")
+    else:
+        counted = parsed_files.selectExpr("*", "array_size(reviews) AS so_far")
+    listed = counted.selectExpr("body_id", "so_far - array_size(reviews) AS before", "posexplode(reviews)")
+    return listed.selectExpr("body_id", "int(before) + pos + 1 AS item_no", "col.*")
 
 
 def count_skipped(parsed_files: DataFrame) -> DataFrame:
     """One row saying how many files, lines and entries could not be used."""
-    readable = "filter(entries, entry -> entry IS NOT NULL)"
-    return parsed_files.selectExpr(
-        "array_size(entries) AS listed",
-        f"array_size({readable}) AS readable",
-        f"array_size({objects_among('entries')}) AS objects",
-    ).agg(
+    return parsed_files.agg(
         *named(
-            files="count(*)",
+            files="count(DISTINCT body_id)",
             skipped_files="count_if(listed IS NULL)",
             skipped_lines="coalesce(sum(listed - readable), 0)",
-            skipped_entries="coalesce(sum(readable - objects), 0)",
-            reviews="coalesce(sum(objects), 0)",
+            skipped_entries="coalesce(sum(readable - array_size(reviews)), 0)",
+            reviews="coalesce(sum(array_size(reviews)), 0)",
         )
     )
 
@@ -132,8 +132,11 @@ def market_items(stored_json: DataFrame) -> DataFrame:
     )
 
 
-def market_reviews(items: DataFrame, rules: RuleBook) -> DataFrame:
-    """Marketplace items in the common review schema, each field from the first of its known paths."""
+def market_reviews(items: DataFrame, rules: RuleBook, store_url: str | None = None) -> DataFrame:
+    """Marketplace items in the common review schema, each field from the first of its known paths.
+
+    Given a ``store_url`` to fall back on, they also get their ``product_url``.
+    """
 
     def found(name: str) -> str:
         return first_field("item", rules.terms_of("market_path", name))
@@ -157,6 +160,10 @@ def market_reviews(items: DataFrame, rules: RuleBook) -> DataFrame:
         "option_color": text("option_color"),
         "options": field("item", "options"),
     }
+    if store_url is not None:
+        links = f"array({field('item', 'productUrl')}, {field('item', 'product.url')})"
+        usable = f"filter({links}, link -> schema_of_variant(link) = 'STRING' AND string(link) != '')"
+        fields["product_url"] = f"coalesce(string(get({usable}, 0)), {literal(store_url)})"
     review = f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
     says_something = "review -> concat(review.review_id, review.product_name, review.text) != ''"
     return items.selectExpr("body_id", "item_no", f"inline(filter(array({review}), {says_something}))").selectExpr(

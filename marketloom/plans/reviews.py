@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
@@ -9,17 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.defaults import REPORT_DAY, TIME_ZONE
 from marketloom.functions.dates import DateRange
+from marketloom.functions.expressions import literal
 from marketloom.functions.json_values import keys
 from marketloom.jobs import review_backfill, review_dashboard, review_merge
+from marketloom.jobs.review_archive import ReviewArchive
 from marketloom.operators.prices.catalog import load_catalog
 from marketloom.operators.reviews import archive, clusters, feeds, keywords, quotes, summaries, topics, wording
 from marketloom.operators.reviews.archive import OFFICIAL, RECENT_DAYS, YEAR_DAYS, ReviewSearch
 from marketloom.runtime import materialize, new_folder
-from marketloom.sources.file_folders import read_json_files
+from marketloom.sources.file_folders import read_review_files
 from marketloom.sources.stores import publish
 from marketloom.sources.tables import ShopTables
 
 TRAIL_SEARCH = ReviewSearch(source=OFFICIAL, text="trail")
+# The local times, in the night after the report day, at which one collection run ends and the next begins.
+RUN_CHANGES = (time(3), time(5))
+
+_REVIEW = ("source", "review_id", "product_code", "created_at", "text", "rating")
 
 
 def review_backfill_job(
@@ -34,7 +41,31 @@ def review_backfill_job(
 def review_merge_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the archive merged with the fetched marketplace reviews, the first copy of each winning."""
     shop, folder = ShopTables(spark, data_dir), out_dir or new_folder(spark, "merge")
-    return review_merge.publish_merged_reviews(shop.reviews, shop.stored_json, shop.rules, folder)
+    merged = review_merge.publish_merged_reviews(shop.reviews, shop.stored_json, shop.rules, folder)
+    return merged.select(*_REVIEW, "created_ts", "origin", "copies")
+
+
+def review_archive_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = REPORT_DAY,
+    run_changes: Sequence[time] = RUN_CHANGES,
+) -> DataFrame:
+    """Add the night's collection runs to the archive in turn, publish its dashboard, and return it with labels."""
+    shop, folder = ShopTables(spark, data_dir), out_dir or new_folder(spark, "archive")
+    store, catalog = ReviewArchive(spark, folder), materialize(load_catalog(shop.catalog))
+    store.start_from(shop.reviews)
+    changes = (datetime.combine(as_of + timedelta(1), clock, ZoneInfo(TIME_ZONE)) for clock in run_changes)
+    run_of_body = " + ".join(["1", *(f"int(fetched_at >= {literal(change)})" for change in changes)])
+    for run in range(1, len(run_changes) + 2):
+        store.add_responses(run, shop.stored_json.where(f"{run_of_body} = {run}"), catalog, shop.rules)
+
+    stored = store.read()
+    review_dashboard.publish_dashboard(stored, shop.rules, f"{folder}/dashboard", as_of)
+    shown = (*_REVIEW, "product_name", "product_url", "option_size", "option_color", "fit_q", "tags", "run")
+    normalized = archive.normalize_reviews(stored.selectExpr("*", f"struct({', '.join(shown)}) AS as_stored"))
+    return wording.analyze_reviews(normalized, shop.rules).select("as_stored.*", "label")
 
 
 def review_dashboard_job(
@@ -49,8 +80,8 @@ def review_files_read(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
     """Reviews from the stored export files or those in ``files_dir``; counts of what was skipped are published."""
-    stored = read_json_files(spark, files_dir) if files_dir else ShopTables(spark, data_dir).stored_json
-    files = feeds.parse_review_files(stored.where("feed = 'export'"))
+    stored = read_review_files(spark, files_dir) if files_dir else ShopTables(spark, data_dir).stored_json
+    files = materialize(feeds.parse_review_files(stored.where("feed = 'export'")))
     publish(feeds.count_skipped(files), out_dir or new_folder(spark, "review-files"), "read_counts")
     return feeds.exported_reviews(files)
 

@@ -1,4 +1,4 @@
-"""CSV files that people maintain: exported spreadsheets, the product list and the message workbook."""
+"""CSV files that people maintain: exported spreadsheets, the product list, the message workbook and spend sheets."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketloom.functions.text import substitute
+from marketloom.functions.expressions import any_of, array_of
+from marketloom.functions.text import substitute, trim
 from marketloom.operators.combining import look_up
 from marketloom.operators.ranking import first_per_group, number_rows
+from marketloom.operators.sheets import cell
 from marketloom.runtime import materialize
 from marketloom.sources import schemas
 from marketloom.sources.stores import FORMAT_OPTIONS
@@ -25,34 +27,28 @@ CATALOG_ALIASES = {
 }
 # Where a list with unknown headers has them, counted from 1; the first column is a line number.
 CATALOG_POSITIONS = {"code": 2, "name_en": 3, "name_ko": 4, "list_price": 5}
+# The headers under which hand-kept spend sheets carry each column.
+SPEND_ALIASES = {
+    "media": ("channel", "media", "매체", "채널"),
+    "amount": ("spend", "budget", "cost"),
+    "date": ("date", "일자"),
+    "year": ("year", "연도"),
+}
 
 _EXPORT_SUFFIX = r"(?i)(?<=\.xls[xm]?)\.csv\z"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-# A file with multi-line cells is read by one task from top to bottom, so rising ids follow its lines.
-_LINE_POSITION = ("_metadata.file_path AS _file", "monotonically_increasing_id() AS _position")
+_QUOTED_CELL = r'(?<![^,])"(?:[^"]++|"")*+"(?=,|\s*\z)'
 _LINE_ORDER = ("_file", "_position")
 
 
-def read_sheet_files(
-    spark: SparkSession, path: str, pattern: str = "*.csv", newest_only: bool = False, max_cells: int = 64
-) -> DataFrame:
-    """Every row of the spreadsheets below ``path``, shaped like the table of sheet rows.
+def read_sheet_files(spark: SparkSession, path: str, pattern: str = "*.csv", newest_only: bool = False) -> DataFrame:
+    """Every row of the spreadsheets below ``path``, however wide, shaped like the table of sheet rows.
 
     A sheet belongs to the folder that it lies in. A workbook exported as 'name.xlsx.csv' keeps its own name. With
     ``newest_only``, each folder gives just its most recently modified file.
     """
-    cells = [f"cell_{index}" for index in range(max_cells)]
-    options = FORMAT_OPTIONS["csv"] | {"header": "false", "recursiveFileLookup": "true", "pathGlobFilter": pattern}
-    file_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    folder, file_name = (f"split_part({file_path}, '/', {part})" for part in (-2, -1))
-    rows = materialize(
-        spark.read.load(path, "csv", ", ".join(f"{cell} string" for cell in cells), **options).selectExpr(
-            *_LINE_POSITION,
-            f"{folder} AS folder",
-            f"{substitute(file_name, _EXPORT_SUFFIX)} AS source_file",
-            "_metadata.file_modification_time AS source_mtime",
-            f"array({', '.join(cells)}) AS cells",
-        )
+    folder, file_name = (f"split_part(url_decode(replace(_file, '+', '%2B')), '/', {part})" for part in (-2, -1))
+    rows = _read_grids(spark, path, recursiveFileLookup="true", pathGlobFilter=pattern).selectExpr(
+        "*", f"{folder} AS folder", f"{substitute(file_name, _EXPORT_SUFFIX)} AS source_file"
     )
     if newest_only:
         newest = first_per_group(rows, ["folder"], ["source_mtime DESC", "_file DESC"])
@@ -68,44 +64,80 @@ def read_catalog_csv(
     positions: Mapping[str, int] = CATALOG_POSITIONS,
 ) -> DataFrame:
     """The lines of a product list, shaped like the catalog table. One without rows or codes is refused."""
-    lines = _read_columns(spark, path, "row_id", aliases, positions, required=["code"])
+    lines = _read_columns(spark, path, aliases, positions, required=["code"])
     if lines.isEmpty():
         raise ValueError(f"The catalog {path} is empty")
-    return lines
+    return number_rows(lines, [], _LINE_ORDER, "row_id").select("row_id", *aliases)
 
 
 def read_workbook_csv(spark: SparkSession, path: str) -> DataFrame:
     """The message workbook, shaped like the table of message edits."""
     position_column, *names = StructType.fromDDL(schemas.MESSAGE_EDITS).names
-    lines = _read_columns(spark, path, position_column, {name: (name,) for name in names}, {}, required=[])
-    return lines.selectExpr("* EXCEPT (day)", "try_cast(day AS date) AS day")
+    lines = number_rows(_read_columns(spark, path, {name: (name,) for name in names}), [], _LINE_ORDER, position_column)
+    return lines.select(position_column, *names).selectExpr("* EXCEPT (day)", "try_cast(day AS date) AS day")
+
+
+def read_spend_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """The ``media``, ``amount``, ``date`` and ``year`` cells of hand-kept spend sheets.
+
+    ``dated_by`` says whether a line's sheet has a 'date' column, else a 'year' column, else 'nothing'. A sheet without
+    a channel or an amount column gives no lines.
+    """
+    dated_by = "CASE WHEN date_at > 0 THEN 'date' WHEN year_at > 0 THEN 'year' ELSE 'nothing' END"
+    lines = _read_columns(spark, path, SPEND_ALIASES).where("media_at > 0 AND amount_at > 0")
+    return lines.selectExpr(*SPEND_ALIASES, f"{dated_by} AS dated_by")
+
+
+def _read_grids(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """All ``cells`` of every record. They are written out, so their order stays fixed and the files may be replaced."""
+    options = FORMAT_OPTIONS["csv"] | {"header": "false", "columnNameOfCorruptRecord": "record"} | options
+    # Given a single column, the reader hands over the raw text of every record that has more.
+    records = spark.read.load(path, "csv", "first string, record string", **options)
+    commas = f"regexp_count({substitute('record', _QUOTED_CELL)}, ',')"
+    width, _ = records.selectExpr(f"coalesce(max({commas}), 0) + 1", "count(first)").first()
+    cells = [f"cell_{index}" for index in range(width)]
+    grid = spark.read.load(path, "csv", ", ".join(f"{name} string" for name in cells), **options)
+    # A file with multi-line cells is read by one task from top to bottom, so rising ids follow its lines.
+    return materialize(
+        grid.selectExpr(
+            "_metadata.file_path AS _file",
+            "monotonically_increasing_id() AS _position",
+            "_metadata.file_modification_time AS source_mtime",
+            f"array({', '.join(cells)}) AS cells",
+        )
+    )
 
 
 def _read_columns(
     spark: SparkSession,
     path: str,
-    position_column: str,
     aliases: Mapping[str, Sequence[str]],
-    positions: Mapping[str, int],
-    required: Sequence[str],
+    positions: Mapping[str, int] | None = None,
+    required: Sequence[str] = (),
 ) -> DataFrame:
-    """Find each column by a header in any case, else by position, else leave it blank.
+    """Find each column by a header in any case, else by position, else leave it blank; each file by its own header.
 
-    The lines are numbered in file order and written out, so the numbers stay fixed and the file may be replaced.
+    ``<name>_at`` is where the column was found, or 0.
     """
-    grid = spark.read.options(**FORMAT_OPTIONS["csv"]).csv(path)
-    headers = [header.removeprefix(_BYTE_ORDER_MARK).strip().lower() for header in grid.columns]
-    by_header = {
-        name: next((headers.index(alias.lower()) for alias in spellings if alias.lower() in headers), None)
-        for name, spellings in aliases.items()
-    }
-    unclaimed = set(range(len(headers))).difference(by_header.values())
-    found = {name: position - 1 for name, position in positions.items() if position - 1 in unclaimed}
-    found |= {name: index for name, index in by_header.items() if index is not None}
-    missing = [name for name in required if name not in found]
-    if missing:
-        raise ValueError(f"{path} is empty or has no column for: {', '.join(missing)}")
-    quoted = ["`" + header.replace("`", "``") + "`" for header in grid.columns]
-    cells = (f"{quoted[found[name]] if name in found else 'string(NULL)'} AS {name}" for name in aliases)
-    lines = materialize(grid.selectExpr(*_LINE_POSITION, *cells))
-    return number_rows(lines, [], _LINE_ORDER, position_column).select(position_column, *aliases)
+
+    def by_header(name: str) -> str:
+        found = f"transform({array_of(aliases[name])}, spelling -> array_position(labels, lower(spelling)))"
+        return f"coalesce(get(array_remove({found}, 0), 0), 0) AS {name}_at"
+
+    def or_by_position(name: str) -> str:
+        position, claimed = (positions or {}).get(name, 0), ", ".join(f"{other}_at" for other in aliases)
+        is_free = f"{position} <= size(labels) AND {position} NOT IN ({claimed})"
+        return f"if({name}_at = 0 AND {is_free}, {position}, {name}_at) AS {name}_at"
+
+    rows = _read_grids(spark, path)
+    label = "lower(" + trim(substitute("label", r"^\x{FEFF}")) + ")"
+    headers = materialize(
+        first_per_group(rows, ["_file"], ["_position"])
+        .selectExpr("_file", "_position AS _header", f"transform(cells, label -> {label}) AS labels")
+        .selectExpr("*", *map(by_header, aliases))
+        .selectExpr("_file", "_header", *map(or_by_position, aliases))
+    )
+    if lacking := headers.where(any_of(f"{name}_at = 0" for name in required)).first():
+        raise ValueError(f"{lacking['_file']} is empty or lacks a column for one of: {', '.join(required)}")
+    lines = rows.join(headers, "_file").where("_position > _header")
+    return lines.selectExpr("* EXCEPT (cells)", *(f"{cell(f'{name}_at')} AS {name}" for name in aliases))

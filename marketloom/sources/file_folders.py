@@ -1,4 +1,4 @@
-"""Folders of saved responses, review exports and downloaded pictures, read with one row per file."""
+"""Folders of saved responses, review exports and downloaded pictures."""
 
 from __future__ import annotations
 
@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.expressions import literal
 from marketloom.functions.text import substitute
+from marketloom.operators.combining import look_up, union_all
+from marketloom.operators.ranking import number_rows
 
 FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
+_JSON_FILES = "*.{json,jsonl}"
+_FILE = "_metadata.file_path AS _file"
+
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The files anywhere below ``folder`` whose name matches the glob ``pattern``."""
@@ -18,16 +23,25 @@ def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 def read_json_files(spark: SparkSession, folder: str, feed: str = "export") -> DataFrame:
     """JSON and JSON Lines files, shaped like the table of stored JSON bodies.
 
-    KPI bundles keep the two folders above them in their name, because those say their shop and mode.
+    Files are numbered by modification time, then by path, so that a lower ``body_id`` means fetched earlier. KPI
+    bundles keep the two folders above them in their name, because those say their shop and mode.
     """
-    text = substitute("make_valid_utf8(string(content))", r"^\x{FEFF}")
-    return read_files(spark, folder, "*.{json,jsonl}").selectExpr(
-        "xxhash64(path) AS body_id",
-        f"{literal(feed)} AS feed",
-        f"substring_index(path, '/', {-3 if feed == 'digest' else -1}) AS file_name",
-        "modificationTime AS fetched_at",
-        f"{text} AS body",
+    return _as_bodies(read_files(spark, folder, _JSON_FILES).selectExpr(_FILE, "string(content) AS body"), folder, feed)
+
+
+def read_review_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_json_files`, but with a row for each line of a JSON Lines file, so that tasks can share it.
+
+    ``piece`` orders the rows of one file. Every file has at least one.
+    """
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.jsonl", recursiveFileLookup="true")
+    piece = "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line) AS piece"
+    pieces = union_all(
+        read_files(spark, folder, "*.json").selectExpr(_FILE, "string(content) AS body"),
+        read_files(spark, folder, "*.jsonl").selectExpr(_FILE, "'' AS body"),
+        lines.selectExpr(_FILE, "value AS body", piece),
     )
+    return _as_bodies(pieces, folder, "export")
 
 
 def with_downloaded_images(nodes: DataFrame, folder: str, file_name: str = "img_file") -> DataFrame:
@@ -35,3 +49,20 @@ def with_downloaded_images(nodes: DataFrame, folder: str, file_name: str = "img_
     files = nodes.sparkSession.read.load(folder, "binaryFile", FILES)
     images = files.selectExpr(f"substring_index(path, '/', -1) AS {file_name}", "content AS img_data")
     return nodes.join(images, file_name, "left")
+
+
+def _as_bodies(texts: DataFrame, folder: str, feed: str) -> DataFrame:
+    listing = read_files(texts.sparkSession, folder, _JSON_FILES).selectExpr(
+        _FILE,
+        f"substring_index(path, '/', {-3 if feed == 'digest' else -1}) AS file_name",
+        "modificationTime AS fetched_at",
+    )
+    body = substitute("make_valid_utf8(body)", r"^\x{FEFF}")
+    return look_up(texts, number_rows(listing, [], ["fetched_at", "_file"], "body_id"), ["_file"], "inner").selectExpr(
+        "body_id",
+        f"{literal(feed)} AS feed",
+        "file_name",
+        "fetched_at",
+        f"{body} AS body",
+        *texts.drop("_file", "body").columns,
+    )

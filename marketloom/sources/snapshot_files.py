@@ -23,7 +23,8 @@ def read_snapshots(
 ) -> DataFrame:
     """The snapshots below ``folder``, each dated by the name of its file or folder; undated files are ignored.
 
-    Flags may be written as 0 and 1 or as words. With ``days``, the files of other days are not opened.
+    Flags may be written as 0 and 1 or as words. With ``days``, the files of other days are not opened. A CSV
+    file whose header lists other columns, or the same in another order, is refused.
     """
     fields = StructType.fromDDL(schemas.BANNER_SNAPSHOTS)
     types = {field.name: field.dataType.simpleString() for field in fields if field.name != "snapshot_date"}
@@ -32,7 +33,7 @@ def read_snapshots(
     identifier, *values = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in types.items())
     dated = f"try_cast({extract('_metadata.file_path', _LAST_DATE_IN_PATH)} AS date) AS snapshot_date"
     return (
-        spark.read.load(folder, file_format, stored, **options)
+        spark.read.load(folder, file_format, stored, enforceSchema="false", **options)
         .selectExpr(identifier, dated, *values)
         .where(days.holds("snapshot_date") if days else "snapshot_date IS NOT NULL")
     )

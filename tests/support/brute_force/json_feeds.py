@@ -7,6 +7,9 @@ import re
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_EVEN, Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from marketloom.plans import prices_sql, reviews_sql, traffic_sql
 from tests.support.brute_force.tables import SEOUL, Tables, grouped, only, squeeze, trim
 from tests.support.comparing import run_sql
@@ -214,6 +217,33 @@ def review_merge_job(tables: Tables) -> list[dict]:
     return list(merged.values())
 
 
+def review_archive_job(tables: Tables) -> list[dict]:
+    def link(found):
+        links = (at(found["item"], path) for path in ("productUrl", "product.url"))
+        return next((url for url in links if url and isinstance(url, str)), "https://market.example/store")
+
+    changes = [datetime(2025, 4, 1, hour, tzinfo=SEOUL) for hour in (3, 5)]
+    runs = {row["body_id"]: 1 + sum(row["fetched_at"] >= each for each in changes) for row in tables["stored_json"]}
+    links = {(found["body_id"], found["item_no"]): link(found) for found in market_items(tables)}
+    fetched = [row | {"source": "Official"} for row in widget_review_flatten(tables) if row["review_id"]]
+    for row in market_review_conform(tables):
+        fetched.append(row | {"source": "Market", "product_url": links[row["body_id"], row["item_no"]]})
+    rows = [row | {"run": runs.get(row.get("body_id"), 0)} for row in tables["product_reviews"] + fetched]
+    archive = {}
+    for row in sorted(rows, key=lambda row: row["run"]):
+        review = {"source": trim(row["source"]) or "Unknown", "text": squeeze(row["text"])}
+        review |= {name: trim(row[name]) for name in ("review_id", "product_code", "created_at")}
+        identity = (review["source"], review["review_id"]) if review["review_id"] else tuple(review.values())
+        for name in ("product_name", "product_url", "option_size", "option_color", "fit_q"):
+            review[name] = trim(row.get(name))
+        tags = [tag for tag in row["tags"] or [] if tag is not None]
+        archive.setdefault(identity, review | {"rating": row["rating"] or 0, "tags": tags, "run": row["run"]})
+    numbered = [review | {"row_id": number} for number, review in enumerate(archive.values())]
+    stored = pa.Table.from_pylist(numbered, pq.read_schema(f"{tables.data_dir}/product_reviews.parquet"))
+    labelled = run_sql(f"{reviews_sql.REVIEW_LABELS} ORDER BY row_id", tables.data_dir, product_reviews=stored)
+    return [review | only(row, "label") for review, row in zip(archive.values(), labelled)]
+
+
 def review_backfill_job(tables: Tables) -> list[dict]:
     stored = run_sql(reviews_sql.REVIEW_NORMALIZE, tables.data_dir)
     known, store_rows = {row["review_id"] for row in stored if row["source"] == "Official"}, len(stored)
@@ -286,6 +316,7 @@ REPORTS = (
     widget_review_flatten,
     market_review_conform,
     review_merge_job,
+    review_archive_job,
     review_backfill_job,
     traffic_digest_job,
 )

@@ -12,6 +12,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -42,12 +43,14 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
-def run_sql(sql: str, data_dir: str) -> list[dict]:
-    """Run DuckDB SQL over views of the tables in ``data_dir``."""
+def run_sql(sql: str, data_dir: str, **replaced: pa.Table) -> list[dict]:
+    """Run DuckDB SQL over views of the tables in ``data_dir``, or of the ones that they are ``replaced`` by."""
     with duckdb.connect() as database:
         database.execute("SET enable_progress_bar = false")
         for table in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(table)).create_view(table.stem)
+        for name, rows in replaced.items():
+            database.from_arrow(rows).create_view(name)
         return database.sql(sql).to_arrow_table().to_pylist()
 
 

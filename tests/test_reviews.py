@@ -5,24 +5,28 @@ from __future__ import annotations
 import json
 import random
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from marketloom.functions.dates import DateRange
-from marketloom.functions.rules import RuleBook
+from marketloom.functions.rules import Rule, RuleBook
 from marketloom.jobs import review_backfill
+from marketloom.jobs.review_archive import ReviewArchive
 from marketloom.jobs.review_backfill import ArchiveCopy, backfill_reviews
 from marketloom.jobs.review_dashboard import publish_dashboard
-from marketloom.jobs.review_merge import publish_merged_reviews
+from marketloom.jobs.review_merge import publish_merged_reviews, read_merged_reviews
+from marketloom.operators.prices.catalog import load_catalog
 from marketloom.operators.reviews import archive, wording
 from marketloom.operators.reviews.archive import ReviewSearch
 from marketloom.plans import reviews_sql
 from marketloom.sources import schemas
 from tests.support.brute_force import EXPECTED, Tables
-from tests.support.comparing import assert_same_rows, json_lines, rows_of, run_sql, tuples_of
+from tests.support.comparing import assert_same_rows, data_files, json_lines, rows_of, run_sql, tuples_of
 from tests.support.rows import DAY
 
 QUARTER = DateRange.ending(DAY, 90)
+MARKET_PATHS = RuleBook({"market_path": map(Rule, ("review_id", "product_name", "created_at"), ("id", "name", "at"))})
 
 
 @pytest.fixture
@@ -79,21 +83,28 @@ def test_a_backfill_survives_a_stop_and_a_crash_and_adds_nothing_twice(spark, sh
     def lose_the_machine(*arguments):
         raise OSError("made up for the test")
 
-    assert len(run(max_chunks=2, chunks_per_commit=1)) == 2
+    assert len(run(max_chunks=2)) == 2
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(review_backfill, "write_record", lose_the_machine)
-        run(max_chunks=3)
+        run(max_chunks=3, chunks_per_commit=3)
     log = run()
     assert_same_rows(log, EXPECTED["review_backfill_job"](Tables(shop.folder)))
     assert json.loads((tmp_path / "progress.json").read_text()) == {}
     assert json.loads((tmp_path / "health.json").read_text())["added"] == sum(chunk["added"] for chunk in log) > 0
     assert len(json_lines(tmp_path / "snapshots")) == sum(chunk["added"] + chunk["skipped"] for chunk in log)
 
-    assert {chunk["added"] for chunk in run()} == {0}
+    assert {chunk["added"] for chunk in run(chunks_per_commit=7)} == {0}
     stored = ArchiveCopy(spark, str(tmp_path)).read()
     assert stored.count() == stored.select("row_id").distinct().count() == log[-1]["store_rows"]
 
 
+def test_a_crash_costs_a_backfill_only_its_current_chunk(shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(ArchiveCopy, "append", Mock(side_effect=[None, OSError("made up for the test")]))
+    with pytest.raises(OSError):
+        backfill_reviews(shop.stored_json, shop.reviews, shop.catalog, str(tmp_path), QUARTER)
+    assert len(json.loads((tmp_path / "progress.json").read_text())["done"]) == 1
+
+
 def test_a_backfill_refuses_a_catalog_without_codes(shop, tmp_path):
     with pytest.raises(ValueError, match="code"):
         backfill_reviews(shop.stored_json, shop.reviews, shop.catalog.drop("code"), str(tmp_path), QUARTER)
@@ -109,6 +120,46 @@ def test_merged_reviews_are_written_newest_first_and_survive_unusable_responses(
     assert json_lines(tmp_path / "source_counts") == [{"source": "Market", "reviews": 3, "added": 0}]
 
 
+def response(feed: str, *reviews: dict) -> dict:
+    return {"feed": feed, "body": json.dumps({"reviews": reviews})}
+
+
+def test_merged_reviews_accumulate_over_runs_and_feed_the_dashboard(spark, table, tmp_path):
+    base = table(schemas.PRODUCT_REVIEWS, {"row_id": 7, "source": "Official", "review_id": "o1", "tags": ["size"]})
+
+    def run(review_id, name):
+        fetched = response("market", {"id": review_id, "name": name, "at": str(DAY)})
+        merged = publish_merged_reviews(base, table(schemas.STORED_JSON, fetched), MARKET_PATHS, str(tmp_path))
+        return tuples_of(merged, "row_id", "review_id", "product_name", "copies")
+
+    run("m1", "Tent")
+    assert run("m2", "Boot") == [(7, "o1", "", 1), (8, "m1", "Tent", 1), (9, "m2", "Boot", 1)]
+    files = data_files(tmp_path / "marketplace_reviews")
+    assert run("m2", "Renamed") == [(7, "o1", "", 1), (8, "m1", "Tent", 1), (9, "m2", "Boot", 1)]
+    assert data_files(tmp_path / "marketplace_reviews") == files
+    shown = publish_dashboard(read_merged_reviews(spark, str(tmp_path)), MARKET_PATHS, str(tmp_path / "shown"), DAY)
+    assert tuples_of(shown, "review_id", "product_name") == [("m1", "Tent"), ("m2", "Boot")]
+
+
+def test_the_archive_keeps_first_copies_and_a_repeated_run_changes_nothing(spark, table, tmp_path):
+    store, catalog = ReviewArchive(spark, str(tmp_path)), load_catalog(table(schemas.PRODUCT_CATALOG))
+    runs = {
+        1: [response("market", {"id": "1", "productUrl": 5, "product": {"url": " a"}}), response("widget", {"id": 1})],
+        2: [response("market", {"id": "1", "productUrl": "edited"}, {"id": "2"}), {"feed": "market", "body": "{cut"}],
+    }
+    for run in (1, 2, 1):
+        files = data_files(tmp_path / "archive")
+        store.add_responses(run, table(schemas.STORED_JSON, *runs[run]), catalog, MARKET_PATHS, "shop")
+    assert data_files(tmp_path / "archive") == files
+    assert tuples_of(store.read(), "row_id", "source", "review_id", "product_url", "run") == [
+        (1, "Official", "1", "", 1),
+        (2, "Market", "1", "a", 1),
+        (3, "Market", "2", "shop", 2),
+    ]
+    assert sorted(line["product_url"] for line in json_lines(tmp_path / "marketplace_reviews")) == ["a", "shop"]
+    assert [line["reviews"] for line in json_lines(tmp_path / "source_counts" / "run=1")] == [1, 1]
+
+
 def test_the_dashboard_summary_holds_the_reports_as_sections(shop, tmp_path):
     published = publish_dashboard(shop.reviews, shop.rules, str(tmp_path), DAY)
     [summary] = json_lines(tmp_path / "summary")

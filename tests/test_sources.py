@@ -8,13 +8,14 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from marketloom.functions.dates import DateRange
 from marketloom.operators.banners.capture import with_fingerprint
 from marketloom.plans import prices, reviews
-from marketloom.runtime import shared_folder
+from marketloom.runtime import session_setting, shared_folder
 from marketloom.sources.csv_files import read_catalog_csv, read_sheet_files
-from marketloom.sources.file_folders import with_downloaded_images
+from marketloom.sources.file_folders import read_json_files, read_review_files, with_downloaded_images
 from marketloom.sources.snapshot_files import read_snapshots
 from marketloom.sources.summary_store import SummaryStore
 from tests.support.comparing import json_lines, tuples_of
@@ -65,13 +66,47 @@ def test_review_files_in_every_layout_are_read_and_the_rest_is_counted(spark, tm
 def test_sheet_files_keep_their_folder_name_and_row_order(spark, tmp_path):
     os.utime(write(tmp_path / "spend" / "old.csv", "x\n"), (0, 0))
     write(tmp_path / "spend" / "a+b report.xlsx.csv", 'title\n"da\nte",cost\n')
-    rows = read_sheet_files(spark, str(tmp_path), newest_only=True, max_cells=2)
+    rows = read_sheet_files(spark, str(tmp_path), newest_only=True)
     assert tuples_of(rows, "folder", "source_file", "row_no", "cells") == [
         ("spend", "a+b report.xlsx", 1, ["title", None]),
         ("spend", "a+b report.xlsx", 2, ["da\nte", "cost"]),
     ]
 
 
+def test_each_catalog_file_is_read_by_its_own_header(spark, tmp_path):
+    write(tmp_path / "a.csv", "code,price\nA,100\n")
+    write(tmp_path / "b.csv", "price,code\n200,B\n")
+    assert tuples_of(read_catalog_csv(spark, str(tmp_path)), "code", "list_price") == [("A", "100"), ("B", "200")]
+
+
+def test_a_sheet_is_read_to_its_last_cell(spark, tmp_path):
+    cells = [*map(str, range(49)), "two,\nlines", *map(str, range(50))]
+    write(tmp_path / "wide.csv", "title\n" + ",".join(f'"{cell}"' if "," in cell else cell for cell in cells))
+    assert read_sheet_files(spark, str(tmp_path)).where("row_no = 2").first().cells == cells
+
+
+def test_saved_responses_are_numbered_by_time_and_then_by_name(spark, tmp_path):
+    names = ["z.json", *(f"page {number}.json" for number in range(1, 7))]
+    for name in names:
+        os.utime(write(tmp_path / name, "{}"), (0, 1000 if name == "z.json" else 2000))
+    assert tuples_of(read_json_files(spark, str(tmp_path)), "body_id", "file_name") == list(enumerate(names, 1))
+
+
+def test_one_large_json_lines_file_is_shared_by_tasks_and_keeps_its_order(spark, tmp_path):
+    write(tmp_path / "in" / "large.jsonl", "".join(f'{{"id": {number}}}\n0\n' for number in range(1, 2001)))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 4096):
+        lines = read_review_files(spark, str(tmp_path / "in")).where("body != ''")
+        assert lines.selectExpr("spark_partition_id()").distinct().count() > 4
+        read = reviews.review_files_read(spark, "unused", str(tmp_path / "out"), str(tmp_path / "in"))
+    assert read.count() == read.where("string(item_no) = review_id").count() == 2000
+
+
+def test_a_snapshot_file_with_other_columns_is_refused(spark, tmp_path):
+    write(tmp_path / "2025-03-31.csv", "brand_key,banner_id\nsite,1\n")
+    with pytest.raises(Py4JJavaError, match="header"):
+        read_snapshots(spark, str(tmp_path)).collect()
+
+
 def test_snapshots_take_their_date_from_the_file_name(spark, tmp_path):
     for name in ("banners_2025-03-30.json", "banners_2025-03-31.json", "latest.json"):
         write(tmp_path / name, '{"banner_id": 1, "is_fallback": 1, "is_primary_hero": false}')
@@ -92,7 +127,8 @@ def test_a_report_key_cannot_name_another_folder(spark, tmp_path):
         SummaryStore(spark, str(tmp_path)).update("../other", spark.range(0))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
