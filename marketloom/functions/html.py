@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import islice
@@ -23,7 +24,9 @@ from marketloom.runtime import ship_with_tasks
 # Elements that never have content, by the HTML standard.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CODE_TAGS = frozenset(("script", "style"))
+BOX_ATTRIBUTE = "data-box"
 
+_TEXTS = pa.list_(pa.string())
 _WHITE_SPACE_RUN = re.compile(f"[{SPACES}]+")
 # Eight digits already lie beyond the last code point, so further ones change nothing.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -56,12 +59,13 @@ class Selector:
 class Pick:
     """The text, or an ``attribute``, of the first or of ``every`` descendant that one of ``selectors`` matches.
 
-    Without selectors it reads the enclosing element itself.
+    Without selectors it reads the enclosing element itself, and with ``or_enclosing`` also when nothing matches.
     """
 
     selectors: tuple[Selector, ...] = ()
     attribute: str | None = None
     every: bool = False
+    or_enclosing: bool = False
 
 
 def meta_content(name: str) -> Pick:
@@ -72,18 +76,40 @@ def meta_content(name: str) -> Pick:
 def pick_from_html(html: str, picks: Mapping[str, Pick], scope: Selector | None = None) -> Column:
     """An array with one struct for each element matching ``scope``, or with one for the whole page.
 
-    A struct holds the squeezed values of each pick as an array, and the ``parent_no`` in document order and the
-    ``parent_classes`` of its element. Null and broken pages are read as far as they go.
+    A struct holds the squeezed values of each pick as an array. Null and broken pages are read as far as they go.
     """
-    texts = pa.list_(pa.string())
-    result = pa.list_(pa.struct({"parent_no": pa.int32(), "parent_classes": texts, **dict.fromkeys(picks, texts)}))
+    result = pa.list_(pa.struct(dict.fromkeys(picks, _TEXTS)))
+
+    def pick_page(page: _Page) -> list[dict]:
+        return [page.pick(picks, root) for root in page.roots(scope)]
 
     def pick_batch(pages: pa.Array) -> pa.Array:
-        return pa.array([_Page(page or "").pick(picks, scope) for page in pages.to_pylist()], result)
+        return pa.array([pick_page(_Page(page or "")) for page in pages.to_pylist()], result)
 
     return F.arrow_udf(pick_batch, from_arrow_type(result))(html)
 
 
+def pick_by_profile(
+    html: str, profile: Column, names: Iterable[str], configure: Callable[..., tuple[Mapping[str, Pick], Selector]]
+) -> Column:
+    """Like :func:`pick_from_html`, with the picks and scope that ``configure`` makes of each row's ``profile`` fields.
+
+    Each struct also lists its element's ``ancestors``, nearest first, with their ``number`` in document order, their
+    ``classes``, and the reference to the ``box`` that a browser measured for them.
+    """
+    ancestor = pa.struct({"number": pa.int32(), "classes": _TEXTS, "box": pa.string()})
+    result = pa.list_(pa.struct({"ancestors": pa.list_(ancestor), **dict.fromkeys(names, _TEXTS)}))
+
+    def pick_page(page: _Page, picks: Mapping[str, Pick], scope: Selector) -> list[dict]:
+        return [page.pick(picks, root) | {"ancestors": list(root.ancestors())} for root in page.roots(scope)]
+
+    def pick_batch(pages: pa.Array, profiles: pa.Array) -> pa.Array:
+        rows = zip(pages.to_pylist(), profiles.to_pylist())
+        return pa.array([pick_page(_Page(page or ""), *configure(**fields)) for page, fields in rows], result)
+
+    return F.arrow_udf(pick_batch, from_arrow_type(result))(html, profile)
+
+
 def shorten_references(html: str) -> str:
     """Rewrite decimal character references that are too long for ``int`` as short ones with the same meaning."""
     return _LONG_REFERENCE.sub(r"&#\1", html)
@@ -103,6 +129,12 @@ class _Element:
         self.number, self.first_piece = number, first_piece
         self.end_number = self.end_piece = None
 
+    def ancestors(self) -> Iterator[tuple]:
+        above = self
+        while above.number:
+            above = above.parent
+            yield above.number, above.classes, above.attributes.get(BOX_ATTRIBUTE)
+
 
 class _Page(HTMLParser):
     """The elements and text pieces of a page in document order. An unclosed element ends with its parent."""
@@ -113,17 +145,17 @@ class _Page(HTMLParser):
         self.pieces: list[str] = []
         self._open = self.elements[:]
         self._open_tags: Counter[str] = Counter()
-        # The base class fails on an unknown marked section, which browsers read as a comment.
-        self.feed(shorten_references(html).replace("<![", "<!"))
-        self.close()
-
-    def pick(self, picks: Mapping[str, Pick], scope: Selector | None) -> list[dict]:
-        roots = filter(scope.matches, self.elements[1:]) if scope else self.elements[:1]
-        return [
-            {"parent_no": root.parent.number, "parent_classes": root.parent.classes}
-            | {name: self._values(pick, root) for name, pick in picks.items()}
-            for root in roots
-        ]
+        # The base class fails on an unknown marked section, which browsers read as a comment. Should it give up on
+        # anything else, what it has read so far is the page.
+        with suppress(AssertionError, ValueError):
+            self.feed(shorten_references(html).replace("<![", "<!"))
+            self.close()
+
+    def roots(self, scope: Selector | None) -> Iterable[_Element]:
+        return filter(scope.matches, self.elements[1:]) if scope else self.elements[:1]
+
+    def pick(self, picks: Mapping[str, Pick], root: _Element) -> dict[str, list[str]]:
+        return {name: self._values(pick, root) for name, pick in picks.items()}
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.pieces.append(" ")
@@ -154,6 +186,8 @@ class _Page(HTMLParser):
         inside = self.elements[root.number + 1 : root.end_number]
         found = (element for element in inside for selector in pick.selectors if selector.matches(element))
         chosen = dict.fromkeys(islice(found, None if pick.every else 1)) if pick.selectors else [root]
+        if pick.or_enclosing and not chosen:
+            chosen = [root]
         if pick.attribute:
             return [_squeezed(element.attributes.get(pick.attribute)) for element in chosen]
         return [_squeezed("".join(self.pieces[element.first_piece : element.end_piece])) for element in chosen]

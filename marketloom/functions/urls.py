@@ -63,7 +63,7 @@ def clean_link(value: str, tracking_keys: Iterable[str]) -> str:
         query = substitute(substitute(pairs, f"&(?:{tracking})=[^&]*"), "^&", "?")
         return f"if(contains({link}, '?'), concat(substring_index({link}, '?', 1), {query}), {link})"
 
-    return let(f"substring_index({trim(value)}, '#', 1)", cleaned)
+    return trim(let(f"substring_index({trim(value)}, '#', 1)", cleaned))
 
 
 def _resolve_path(link: str, page_url: str) -> str:

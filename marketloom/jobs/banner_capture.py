@@ -26,14 +26,15 @@ def publish_captures(
     empty_sites = nodes.select(*CAPTURE).distinct().join(banners.where("banner_rank = 1"), list(CAPTURE), "left_anti")
 
     def store_snapshots() -> None:
-        rows = _as_snapshot(with_landing_details(banners, pages, rules))
+        rows = as_snapshot(with_landing_details(banners, pages, rules))
         snapshot_table(spark, snapshot_dir).replace_days(rows, list_days(nodes, "capture_date"))
 
     run_together(spark, store_snapshots, lambda: publish(empty_sites, snapshot_dir, "empty_sites"))
     return banners
 
 
-def _as_snapshot(banners: DataFrame) -> DataFrame:
+def as_snapshot(banners: DataFrame, img_status: str = "if(basis = 'content', 'ok', 'download_fail')") -> DataFrame:
+    """Captured banners with their landing details, as rows of the snapshot table."""
     return banners.select(
         *named(
             banner_id="node_id",
@@ -43,7 +44,7 @@ def _as_snapshot(banners: DataFrame) -> DataFrame:
             title="title",
             href="link",
             img_url="image_url",
-            img_status="if(basis = 'content', 'ok', 'download_fail')",
+            img_status=img_status,
             img_signature="signature",
             plan_start="plan_start",
             plan_end="plan_end",

@@ -6,6 +6,7 @@ folder, and updates the shared summary.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,9 @@ from marketloom.functions.dates import DateRange
 from marketloom.functions.expressions import literal
 from marketloom.functions.rules import RuleBook
 from marketloom.operators.banners import activity
-from marketloom.operators.banners.changes import SnapshotIndex, change_records, find_changes
+from marketloom.operators.banners.changes import CHANGE_ORDER, SnapshotIndex, change_records, find_changes
 from marketloom.operators.banners.health import check_collection
+from marketloom.operators.periods import list_days
 from marketloom.runtime import materialize, run_together
 from marketloom.sources.stores import publish
 from marketloom.sources.summary_store import SummaryStore
@@ -33,10 +35,29 @@ def monitor_snapshots(
     summary_dir: str | None = None,
 ) -> DataFrame:
     """Publish the report for the window ending on ``report_day`` and return the sites ranked by their changes."""
-    spark = snapshots.sparkSession
     window = DateRange.ending(report_day, window_days)
-    compared_days = activity.with_window_before(window).days()
-    changes = materialize(change_records(find_changes(snapshots, rules, SnapshotIndex.of(snapshots), compared_days)))
+    changes = recent_changes(snapshots, rules, window, list_days(snapshots, "snapshot_date"))
+    return publish_changes(changes, snapshots, out_dir, window, summary_dir)
+
+
+def recent_changes(snapshots: DataFrame, rules: RuleBook, window: DateRange, dates: Sequence[date]) -> DataFrame:
+    """The change records of ``window`` and the one before it, each with its ``step`` and ``touched_rank``.
+
+    ``dates`` are those of all snapshots. Only the ones in the two windows and the last one before them are read.
+    """
+    compared = activity.with_window_before(window)
+    baseline = max((day for day in dates if day < compared.start), default=compared.start)
+    index = SnapshotIndex.of(snapshots.where(DateRange(baseline, compared.end).holds("snapshot_date")))
+    touched_rank = "if(kind = 'removed', previous.banner_rank, current.banner_rank) AS touched_rank"
+    return materialize(change_records(find_changes(snapshots, rules, index), f"{CHANGE_ORDER} AS step", touched_rank))
+
+
+def publish_changes(
+    changes: DataFrame, snapshots: DataFrame, out_dir: str, window: DateRange, summary_dir: str | None = None
+) -> DataFrame:
+    """Publish the report on the :func:`recent_changes` of ``window`` and return the ranked sites."""
+    spark, report_day = snapshots.sparkSession, window.end
+    changes = changes.drop("step", "touched_rank")
     site_days = activity.count_site_days(changes)
 
     def report_ranking() -> DataFrame:

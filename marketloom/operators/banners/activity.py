@@ -94,6 +94,21 @@ def summarize_market(site_days: DataFrame, window: DateRange) -> DataFrame:
     )
 
 
+def summarize_sites(changes: DataFrame, window: DateRange) -> DataFrame:
+    """For each site with a change in ``window``: the last day's counts, the window's, and what it touched last.
+
+    ``changes`` have their ``step`` in time and the ``touched_rank``, of which ``last_rank`` is the last known one.
+    """
+    on_last_day = {kind: f"count_if(kind = '{kind}' AND snapshot_date = {literal(window.end)})" for kind in KINDS}
+    last_rank = "max_by(touched_rank, if(touched_rank IS NULL, NULL, step))"
+    return (
+        changes.where(window.holds("snapshot_date"))
+        .groupBy("brand_key")
+        .agg(*named(**on_last_day, week_events="count(*)", last_changed="max(snapshot_date)", last_rank=last_rank))
+        .selectExpr(f"{literal(window.end)} AS capture_date", "*")
+    )
+
+
 def rank_sites(momentum: DataFrame) -> DataFrame:
     """The sites that changed something, each with its ``place`` by activity."""
     return number_rows(momentum.where("events > 0"), [], MOST_ACTIVE, "place")

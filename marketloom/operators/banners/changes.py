@@ -34,6 +34,12 @@ OTHER_SUBTYPE = "content_changed"
 COMPARED_FIELDS = sorted({"img_status", "landing_text_status"}.union(*SUBTYPE_FIELDS.values()))
 SLOT_FIELDS = ("href", "img_status", "img_url", "plan_end", "plan_start", "title")
 
+# The order in which a site's changes are taken to have happened.
+CHANGE_ORDER = f"""struct(
+    snapshot_date, array_position({array_of(KINDS)}, kind),
+    coalesce(if(kind = 'added', current.banner_rank, previous.banner_rank), {UNRANKED}),
+    coalesce(previous_id, current_id))"""
+
 
 @dataclass(frozen=True)
 class SnapshotIndex:
@@ -119,16 +125,15 @@ def find_changes(
     return describe_changes(match_snapshots(snapshots, rules, index, days))
 
 
-def change_records(changes: DataFrame) -> DataFrame:
-    """Changes for publishing: ``differences`` holds both values of just the fields that differ."""
+def change_records(changes: DataFrame, *more: str) -> DataFrame:
+    """Changes for publishing, and ``more`` expressions. ``differences`` has both values of the fields that differ."""
     values = ", ".join(
         f"struct('{name}' AS field, string(previous.{name}) AS previous, string(current.{name}) AS current)"
         for name in COMPARED_FIELDS
     )
     differences = f"if(kind = 'changed', filter(array({values}), pair -> array_contains(fields, pair.field)), array())"
-    return changes.selectExpr(
-        *SITE_DAY, "previous_id", "current_id", "kind", "fields", "subtypes", "subtype", f"{differences} AS differences"
-    )
+    described = ("previous_id", "current_id", "kind", "fields", "subtypes", "subtype")
+    return changes.selectExpr(*SITE_DAY, *described, f"{differences} AS differences", *more)
 
 
 def diff_slots(snapshots: DataFrame, rules: RuleBook, dates: Sequence[date]) -> DataFrame:

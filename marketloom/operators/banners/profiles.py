@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marketloom.functions.dates import DateRange
-from marketloom.functions.expressions import array_of, literal, named
+from marketloom.functions.expressions import literal, named
 from marketloom.functions.rules import RuleBook, label_of_term
 from marketloom.operators.banners.activity import count_site_days, measure_momentum, with_window_before
-from marketloom.operators.banners.capture import SITE_DAY, UNRANKED
-from marketloom.operators.banners.changes import KINDS, SnapshotIndex, find_changes
+from marketloom.operators.banners.capture import SITE_DAY
+from marketloom.operators.banners.changes import CHANGE_ORDER, SnapshotIndex, find_changes
 from marketloom.operators.banners.wording import rank_keywords, with_themes
 from marketloom.operators.ranking import first_per_group, list_by_place, max_group_rows, number_rows
 from marketloom.runtime import materialize
@@ -72,11 +72,9 @@ def remember_titles(walk: DataFrame, split: bool) -> DataFrame:
 
 
 def _touched_titles(changes: DataFrame) -> DataFrame:
-    rank = f"coalesce(if(kind = 'added', current.banner_rank, previous.banner_rank), {UNRANKED})"
-    step = f"struct(snapshot_date, array_position({array_of(KINDS)}, kind), {rank}, coalesce(previous_id, current_id))"
     title = """CASE kind WHEN 'added' THEN current.title WHEN 'removed' THEN previous.title
         ELSE coalesce(current.landing_title, current.title) END"""
-    return changes.selectExpr(*SITE_DAY, "kind", f"{step} AS step", f"{title} AS title")
+    return changes.selectExpr(*SITE_DAY, "kind", f"{CHANGE_ORDER} AS step", f"{title} AS title")
 
 
 def _walk_stretches(stretches: DataFrame, start: str) -> DataFrame:

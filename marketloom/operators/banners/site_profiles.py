@@ -1,17 +1,13 @@
-"""Hero banners by a profile per competitor site: its own carousel first, broader scans only to fill up."""
+"""Hero banners by a profile per competitor site: its own carousel first, and broader scans while it has too few."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from marketloom.defaults import TIME_ZONE
 from marketloom.functions.dates import local_day
-from marketloom.functions.expressions import array_of, computed_once, first_match, is_in, literal, named
-from marketloom.functions.rules import RuleBook, label_of_term
+from marketloom.functions.expressions import array_of, computed_once, let, literal, named
+from marketloom.functions.rules import RuleBook
 from marketloom.functions.urls import url_host
 from marketloom.operators.banners.capture import (
     CAPTURE,
@@ -25,58 +21,58 @@ from marketloom.operators.banners.capture import (
 )
 from marketloom.operators.banners.landing_cache import latest_fetches
 from marketloom.operators.combining import look_up, union_all
-from marketloom.operators.pages.slides import SlideSelectors, extract_slides
+from marketloom.operators.pages.slides import extract_profiled_slides
 from marketloom.operators.ranking import first_per_group, has_oversized_group, number_rows
+from marketloom.runtime import materialize
 
 CAROUSEL = "carousel"
-CAROUSEL_CONFIDENCE = 0.92
 SLIDER_CLASSES = ("slider", "carousel", "carousel-inner", "swiper-wrapper", "slick-track")
-DEFAULT_PROFILE = "other"
-
-
-@dataclass(frozen=True)
-class SiteProfile:
-    """Where a site keeps its hero banners, which scans may stand in for them, and how many are wanted."""
-
-    wanted: int
-    fallback_scans: tuple[str, ...]
-    containers: int = 2
-    slides: SlideSelectors = SlideSelectors()
-
-
-# By site key or by segment. Technical brands lead with a carousel, lifestyle brands with stacked sections.
-SITE_PROFILES = {
-    "technical": SiteProfile(wanted=6, fallback_scans=("slider", "broad")),
-    "lifestyle": SiteProfile(wanted=8, fallback_scans=("slider", "section"), containers=1),
-    DEFAULT_PROFILE: SiteProfile(wanted=5, fallback_scans=("slider", "broad", "generic")),
+HERO_CONTAINERS = 2
+
+# For a site without a profile, as SQL. With no number of banners ``wanted``, none is ever enough to skip a scan.
+DEFAULT_PROFILE = {
+    "slide_class": "'slide'",
+    "clone_class": "'clone'",
+    "index_attr": "'data-index'",
+    "confidence": literal(SCAN_PROFILES["slider"].confidence),
+    "fallback_scans": array_of(SCAN_PROFILES),
 }
 
-_CANDIDATE = (*CAPTURE, "profile", "scan", "place", "link", "image_url", "image_key", "txt", "alt", "confidence")
+_CANDIDATE = (*CAPTURE, "scan", "place", "link", "image_url", "image_key", "txt", "alt", "confidence")
 
 
 def extract_heroes(
-    pages: DataFrame, nodes: DataFrame, rules: RuleBook, profiles: Mapping[str, SiteProfile] = SITE_PROFILES
+    captures: DataFrame,
+    profiles: DataFrame,
+    pages: DataFrame,
+    nodes: DataFrame,
+    rules: RuleBook,
+    containers: int = HERO_CONTAINERS,
 ) -> DataFrame:
-    """The ranked hero banners of every captured site and day, with the ``profile`` and ``scan`` that gave each.
+    """The ranked hero banners of every captured site and day, with the ``profile_id`` and ``scan`` that gave each.
 
-    A site uses the profile named after it, else that of its segment, else the default one.
+    The site's latest profile says how to read the slides of its home page: the day's last rendered capture, else the
+    latest stored page. Its fallback scans of ``nodes`` follow from the narrowest to the broadest. A scan is taken, and
+    then taken whole, if the site has fewer distinct banners than ``wanted`` before it.
     """
-    profiled_segments = [rule for rule in rules["segment"] if rule.label in profiles]
-    segment = label_of_term(profiled_segments, "brand_key", literal(DEFAULT_PROFILE))
-    profiled = nodes.selectExpr("*", f"if({is_in('brand_key', profiles)}, brand_key, {segment}) AS profile")
+    sites = materialize(_profiled_days(union_all(captures.select(*CAPTURE), nodes.select(*CAPTURE)), profiles))
     split = has_oversized_group(nodes, CAPTURE)
-
-    allowed = _by_profile(profiles, lambda profile: is_in("scan", profile.fallback_scans))
+    homes = _home_pages(captures, pages, nodes).join(sites, list(CAPTURE))
+    allowed = sites.selectExpr(*CAPTURE, "explode(array_distinct(fallback_scans)) AS scan")
     candidates = union_all(
-        _carousel_slides(_home_pages(pages, profiled), rules, profiles).select(*_CANDIDATE),
-        select_candidates(computed_once(profiled, "profile").where(allowed), rules, split).select(*_CANDIDATE),
+        _carousel_slides(homes, rules, containers).select(*_CANDIDATE),
+        select_candidates(nodes, rules, split).join(allowed, [*CAPTURE, "scan"], "left_semi").select(*_CANDIDATE),
     )
     order = [f"array_position({array_of([CAROUSEL, *SCAN_PROFILES])}, scan)", "place"]
-    distinct = drop_repeats(gather_lists(candidates, CAPTURE, split), CAPTURE, order, "struct(scan, place)", split)
-    heroes = distinct.where(f"new_rank <= {_by_profile(profiles, lambda profile: str(profile.wanted))}")
+    distinct = materialize(
+        drop_repeats(gather_lists(candidates, CAPTURE, split), CAPTURE, order, "struct(scan, place)", split)
+    )
+    scans = distinct.groupBy(*CAPTURE, "scan").agg(*named(found_before="min(new_rank) - 1")).join(sites, list(CAPTURE))
+    taken = scans.where(f"scan = '{CAROUSEL}' OR wanted IS NULL OR found_before < wanted")
+    heroes = look_up(distinct, taken.select(*CAPTURE, "scan", "profile_id"), [*CAPTURE, "scan"], "inner")
     return with_title(heroes, rules).selectExpr(
         *CAPTURE,
-        "profile",
+        "profile_id",
         "new_rank AS banner_rank",
         "scan",
         "title",
@@ -88,45 +84,59 @@ def extract_heroes(
     )
 
 
-def _by_profile(profiles: Mapping[str, SiteProfile], value: Callable[[SiteProfile], str]) -> str:
-    return first_match(((f"profile = {literal(name)}", value(profile)) for name, profile in profiles.items()), "NULL")
+def _profiled_days(site_days: DataFrame, profiles: DataFrame) -> DataFrame:
+    latest = first_per_group(profiles, ["brand_key"], ["profile_id DESC"])
+    defaults = (f"if(profile_id IS NULL, {value}, {name}) AS {name}" for name, value in DEFAULT_PROFILE.items())
+    joined = site_days.distinct().join(latest, "brand_key", "left")
+    return joined.selectExpr(*CAPTURE, "profile_id", "root_class", "wanted", *defaults)
 
 
-def _home_pages(pages: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For each capture, the latest home page stored for its host up to that day."""
+def _home_pages(captures: DataFrame, pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each site and day its last rendered page, else the latest home page stored for its host up to that day."""
     homes = pages.where("kind = 'home' AND html IS NOT NULL")
-    captures = nodes.groupBy(*CAPTURE, "profile").agg(*named(host=url_host("min(page_url)")))
+    hosts = nodes.groupBy(*CAPTURE).agg(*named(host=url_host("min(page_url)")))
     fetches = homes.select("*", *named(host=url_host("url"), capture_date=local_day("fetched_at", TIME_ZONE)))
-    chosen = captures.join(latest_fetches(captures, fetches, "host"), ["host", "capture_date"])
-    stored = look_up(homes, chosen.select(*CAPTURE, "profile", "page_id"), ["page_id"], "inner")
-    return stored.withColumnRenamed("url", "page_url")
+    chosen = hosts.join(latest_fetches(hosts, fetches, "host"), ["host", "capture_date"])
+    stored = look_up(homes, chosen.select(*CAPTURE, "page_id"), ["page_id"], "inner")
+    versions = union_all(captures.where("html IS NOT NULL"), stored.selectExpr(*CAPTURE, "url AS page_url", "html"))
+    return first_per_group(versions, CAPTURE, ["capture_id DESC"])
+
+
+def _measures(ref: str) -> str:
+    """The ``area`` and ``y`` of the element with this box reference; null where it was not measured."""
+    found = f"get(filter(boxes, measured -> measured.ref = {ref}), 0)"
+    return let(found, lambda box: f"struct(nanvl({box}.width * {box}.height, NULL) AS area, nanvl({box}.y, NULL) AS y)")
+
+
+def _container() -> str:
+    """The nearest of a slide's ancestors that is the profile's root, else that takes up room, else its parent."""
+    is_root = "array_contains(above.classes, root_class) IS TRUE AS is_root"
+    is_slider = f"arrays_overlap(above.classes, {array_of(SLIDER_CLASSES)}) AS is_slider"
+    described = f"struct(above.number, {is_root}, {is_slider}, {_measures('above.box')} AS size)"
 
+    def nearest(every: str) -> str:
+        choices = (f"get(filter({every}, one -> {test}), 0)" for test in ("one.is_root", "one.size.area > 0", "true"))
+        return f"coalesce({', '.join(choices)})"
 
-def _slides_by_profile(homes: DataFrame, profiles: Mapping[str, SiteProfile]) -> DataFrame:
-    """The slides of every page, read with its own profile's selectors and named like captured elements."""
-    users = defaultdict(list)
-    for name, profile in profiles.items():
-        users[profile.slides].append(name)
-    slides = (extract_slides(homes.where(is_in("profile", names)), selectors) for selectors, names in users.items())
-    return union_all(*slides).withColumnsRenamed({"image": "img", "caption": "txt"})
+    return let(f"transform(ancestors, above -> {described})", nearest)
 
 
-def _carousel_slides(homes: DataFrame, rules: RuleBook, profiles: Mapping[str, SiteProfile]) -> DataFrame:
-    """The pictured slides of each page's best containers: sliders first, then the fuller, then the earlier.
+def _carousel_slides(homes: DataFrame, rules: RuleBook, containers: int) -> DataFrame:
+    """The shown, pictured slides of each page's best containers: roots, then sliders, the larger, the higher up.
 
     These windows cover the slides of a single page, which was a single row.
     """
-    page = ", ".join(CAPTURE)
-    merit = f"arrays_overlap(container_classes, {array_of(SLIDER_CLASSES)}) DESC, container_slides DESC, container_no"
+    merit = ("is_root DESC", "is_slider DESC", "size.area DESC", "size.y NULLS LAST", "number")
+    window = f"PARTITION BY {', '.join(CAPTURE)} ORDER BY {', '.join(f'container.{term}' for term in merit)}"
+    slides = extract_profiled_slides(homes).withColumnsRenamed({"image": "img", "caption": "txt"})
     in_best_containers = (
-        computed_once(with_canonical_urls(_slides_by_profile(homes, profiles), rules), "image_url")
-        .where("image_url != ''")
+        computed_once(with_canonical_urls(slides, rules), "image_url")
+        .where(f"image_url != '' AND ({_measures('box')}.area <= 0) IS NOT TRUE")
+        .selectExpr("* EXCEPT (ancestors, boxes)", f"{_container()} AS container")
         .repartition(*CAPTURE)
-        .selectExpr("*", f"count(*) OVER (PARTITION BY {page}, container_no) AS container_slides")
-        .selectExpr("*", f"dense_rank() OVER (PARTITION BY {page} ORDER BY {merit}) AS container_rank")
-        .where(f"container_rank <= {_by_profile(profiles, lambda profile: str(profile.containers))}")
+        .selectExpr("*", f"dense_rank() OVER ({window}) AS container_rank")
+        .where(f"container_rank <= {containers}")
     )
     order = ["container_rank", f"coalesce(slide_index, {UNRANKED})", "slide_no"]
     distinct = first_per_group(in_best_containers, [*CAPTURE, "link", "image_key"], order)
-    placed = number_rows(distinct, CAPTURE, order, "place", split=False)
-    return placed.select("*", *named(scan=literal(CAROUSEL), confidence=literal(CAROUSEL_CONFIDENCE)))
+    return number_rows(distinct, CAPTURE, order, "place", split=False).select("*", *named(scan=literal(CAROUSEL)))

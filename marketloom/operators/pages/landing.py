@@ -22,7 +22,8 @@ LANDING_PICKS = {
     "subheadings": Pick((Selector("h2", inside="main"),), every=True),
     "description": meta_content("description"),
     "paragraphs": Pick((Selector("p", inside="main"),), every=True),
-    "body": Pick((Selector("body"),)),
+    # HTML lets a page leave out its body tag.
+    "body": Pick((Selector("body"),), or_enclosing=True),
 }
 TITLE_LENGTH, SUBTITLE_LENGTH, SUMMARY_LENGTH = 120, 160, 220
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.html import Pick, Selector, pick_from_html
+from marketloom.functions.html import BOX_ATTRIBUTE, Pick, Selector, pick_by_profile, pick_from_html
 from marketloom.functions.text import extract
 
-BACKGROUND_URL = r"""(?i)background-image *:[^;]*?url\( *['"]?(.*?)['"]? *\)"""
-FIRST_IN_SRCSET = "^[ ,]*([^ ,]+)"
+# A quoted address runs to its closing quote, and a bare one may hold pairs of brackets.
+_CSS_ADDRESS = r"""(?<=')[^']*|(?<=")[^"]*|(?:[^() ]++| ++(?!\))|\([^()]*+\))*+"""
+BACKGROUND_URL = rf"""(?i)background-image *:[^;]*?url\( *+['"]?+({_CSS_ADDRESS})"""
+# Only white space ends an address in a source set, and commas at its end are no part of it.
+FIRST_IN_SRCSET = "^[ ,]*([^ ]*[^ ,])"
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,7 @@ class SlideSelectors:
         image = (Selector("img"),)
         return {
             "index": Pick(attribute=self.index_attribute),
+            "box": Pick(attribute=BOX_ATTRIBUTE),
             "href": Pick((Selector("a", attribute="href"),), "href"),
             "alt": Pick(image, "alt"),
             "caption": Pick(self.captions),
@@ -43,12 +47,30 @@ class SlideSelectors:
 
 
 def extract_slides(pages: DataFrame, selectors: SlideSelectors = SlideSelectors()) -> DataFrame:
-    """One row per slide of the home pages, in document order, with the container that it sits in.
+    """One row per slide of the home pages, in document order.
 
     Sites deliver a slide's picture in many ways; ``image`` is the first address that is not an inlined placeholder.
     The columns of ``pages`` other than ``html`` pass through.
     """
+    return _described(pages.where("kind = 'home'"), pick_from_html("html", selectors.picks(), selectors.slide))
 
+
+def extract_profiled_slides(pages: DataFrame) -> DataFrame:
+    """The same for pages that each name their own ``slide_class``, ``clone_class`` and ``index_attr``.
+
+    Each slide also has its ``ancestors`` and the reference to its measured ``box``.
+    """
+
+    def configure(slide_class: str, clone_class: str | None, index_attr: str | None) -> tuple[dict, Selector]:
+        index = Pick(attribute=index_attr.lower()) if index_attr else Pick((Selector(""),))
+        return picks | {"index": index}, Selector(css_class=slide_class, not_class=clone_class)
+
+    picks, profile = SlideSelectors().picks(), F.struct("slide_class", "clone_class", "index_attr")
+    slides = pick_by_profile("html", profile, picks, configure)
+    return _described(pages, slides, "slide.ancestors", "nullif(slide.box[0], '') AS box")
+
+
+def _described(pages: DataFrame, slides: Column, *more: str) -> DataFrame:
     def first_found(values: str, pattern: str) -> str:
         return f"slice(array_remove(transform(slide.{values}, value -> {extract('value', pattern)}), ''), 1, 1)"
 
@@ -67,16 +89,10 @@ def extract_slides(pages: DataFrame, selectors: SlideSelectors = SlideSelectors(
     texts = {"href": "slide.href", "image": images, "alt": "slide.alt", "caption": "slide.caption"}
     digits = extract("get(slide.index, 0)", r"^[0-9]+\z", 0)
     kept = [name for name in pages.columns if name != "html"]
-    slides = pick_from_html("html", selectors.picks(), selectors.slide)
-    return (
-        pages.where("kind = 'home'")
-        .select(*kept, F.posexplode(slides).alias("position", "slide"))
-        .selectExpr(
-            *kept,
-            "position + 1 AS slide_no",
-            f"try_cast({digits} AS int) AS slide_index",
-            *(f"coalesce(get({values}, 0), '') AS {name}" for name, values in texts.items()),
-            "slide.parent_no AS container_no",
-            "slide.parent_classes AS container_classes",
-        )
+    return pages.select(*kept, F.posexplode(slides).alias("position", "slide")).selectExpr(
+        *kept,
+        "position + 1 AS slide_no",
+        f"try_cast({digits} AS int) AS slide_index",
+        *(f"coalesce(get({values}, 0), '') AS {name}" for name, values in texts.items()),
+        *more,
     )

@@ -12,13 +12,14 @@ from marketloom.functions.dates import DateRange
 from marketloom.functions.html import Pick
 from marketloom.jobs.banner_capture import publish_captures
 from marketloom.jobs.banner_monitor import WINDOW_DAYS, monitor_snapshots
-from marketloom.operators.banners import activity, capture, changes, health, landing_cache, wording
+from marketloom.jobs.banner_watch import SITE_SUMMARY, BannerWatch
+from marketloom.operators.banners import activity, assets, capture, changes, health, landing_cache, wording
 from marketloom.operators.banners.activity import AlertThresholds
 from marketloom.operators.banners.capture import CAPTURE, SCAN_PROFILES, SITE_DAY, ScanProfile
 from marketloom.operators.banners.changes import SnapshotIndex
 from marketloom.operators.banners.lifetimes import trace_lifetimes
 from marketloom.operators.banners.profiles import profile_sites
-from marketloom.operators.banners.site_profiles import SITE_PROFILES, SiteProfile, extract_heroes
+from marketloom.operators.banners.site_profiles import extract_heroes
 from marketloom.operators.combining import union_all
 from marketloom.operators.pages import landing
 from marketloom.operators.pages.slides import SlideSelectors, extract_slides
@@ -26,7 +27,7 @@ from marketloom.operators.periods import list_days
 from marketloom.operators.ranking import has_oversized_group
 from marketloom.runtime import materialize, new_folder, spread
 from marketloom.sources.snapshot_files import read_snapshots
-from marketloom.sources.stores import publish, publish_and_read
+from marketloom.sources.stores import empty_frame, publish, publish_and_read
 from marketloom.sources.tables import ShopTables
 
 _CANDIDATE = ("link", "image_url", "confidence", "is_fallback", "is_primary")
@@ -55,6 +56,18 @@ def banner_monitor_job(
     return monitor_snapshots(snapshots, shop.rules, out_dir or new_folder(spark, "monitor"), as_of, window_days)
 
 
+def banner_daily_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, window_days: int = WINDOW_DAYS
+) -> DataFrame:
+    """Add each capture day in turn to a copy of the snapshot history; return each site's changes and last rank."""
+    shop = ShopTables(spark, data_dir)
+    watch = BannerWatch(spark, out_dir or new_folder(spark, "watch"), shop.rules)
+    watch.start_from(shop.snapshots)
+    days = list_days(shop.page_nodes, "capture_date")
+    summaries = [watch.run_day(shop.page_nodes, shop.site_pages, day, window_days) for day in days]
+    return union_all(empty_frame(spark, SITE_SUMMARY), *summaries)
+
+
 def canonical_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each captured element's link and image address, absolute and free of tracking parameters."""
     shop = ShopTables(spark, data_dir)
@@ -84,6 +97,15 @@ def banner_candidates(
     return candidates.select("node_id", *CAPTURE, "scan", "place", *_CANDIDATE)
 
 
+def banner_asset_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish each downloaded picture once under a file-safe name, and point every candidate at its picture."""
+    shop = ShopTables(spark, data_dir)
+    candidates = capture.select_candidates(shop.page_nodes, shop.rules, has_oversized_group(shop.page_nodes, CAPTURE))
+    index = materialize(assets.index_assets(materialize(candidates)))
+    publish(assets.new_assets(index, shop.page_nodes), out_dir or new_folder(spark, "assets"), "assets", "parquet")
+    return index
+
+
 def banner_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored banners without repeated links and pictures, renumbered per site and day."""
     shop = ShopTables(spark, data_dir)
@@ -97,12 +119,10 @@ def slide_extract(spark: SparkSession, data_dir: str, selectors: SlideSelectors
     return slides.select("page_id", "slide_no", "slide_index", "href", "image", "alt", "caption")
 
 
-def site_profile_hero_extract(
-    spark: SparkSession, data_dir: str, profiles: Mapping[str, SiteProfile] = SITE_PROFILES
-) -> DataFrame:
+def site_profile_hero_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hero banners by its own profile: its best page containers first, then broader scans."""
     shop = ShopTables(spark, data_dir)
-    return extract_heroes(shop.site_pages, shop.page_nodes, shop.rules, profiles)
+    return extract_heroes(shop.home_captures, shop.site_profiles, shop.site_pages, shop.page_nodes, shop.rules)
 
 
 def landing_page_meta(spark: SparkSession, data_dir: str, picks: Mapping[str, Pick] | None = None) -> DataFrame:

@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.dates import DateRange
 from marketloom.functions.rules import RuleBook
+from marketloom.operators.traffic.sessions import build_sessions
 from marketloom.runtime import spread
 from marketloom.sources import schemas
+from marketloom.sources.stores import StoredTable
+
+# The folder of a stored session table that reports are to read instead of building sessions from the events.
+SESSION_DIR_SETTING = "spark.marketloom.sessionDir"
 
 REQUIRED_EVENT_COLUMNS = ("event_id", "event_date", "event_timestamp", "event_name", "user_pseudo_id", "event_params")
 REQUIRED_REVIEW_COLUMNS = ("row_id", "review_id", "product_code", "product_name", "rating", "created_at", "text")
@@ -41,6 +46,11 @@ def events_in(events: DataFrame, days: DateRange | None) -> DataFrame:
     return events.where(days.holds("event_date")) if days else events
 
 
+def session_table(spark: SparkSession, folder: str) -> StoredTable:
+    """Where sessions are stored: Parquet files in one folder for each day on which some began."""
+    return StoredTable(spark, folder, "sessions", partition_by=["day"])
+
+
 class ShopTables:
     """Opens each table of a data folder on first use."""
 
@@ -53,6 +63,21 @@ class ShopTables:
         """The nested analytics export."""
         return read_events(self.spark, self._path("web_events"))
 
+    @cached_property
+    def stored_sessions(self) -> DataFrame | None:
+        """The session table that the Spark session names, if it names one."""
+        if not (folder := self.spark.conf.get(SESSION_DIR_SETTING, None)):
+            return None
+        table = session_table(self.spark, folder)
+        if not table.exists():
+            raise FileNotFoundError(f"There is no session table at {table.path}")
+        return table.read(schemas.SESSIONS)
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        """All sessions: the stored ones, or else built from the events."""
+        return build_sessions(self.events) if self.stored_sessions is None else self.stored_sessions
+
     @cached_property
     def catalog(self) -> DataFrame:
         """The lines of the product list."""
@@ -103,6 +128,16 @@ class ShopTables:
         """Stored home, landing and article pages."""
         return spread(self._read("site_pages", schemas.SITE_PAGES), "page_id")
 
+    @cached_property
+    def site_profiles(self) -> DataFrame:
+        """How each competitor's home page is read, older versions included."""
+        return self._read("site_profiles", schemas.SITE_PROFILES)
+
+    @cached_property
+    def home_captures(self) -> DataFrame:
+        """Competitors' home pages as rendered, with the measures of their elements."""
+        return self._read("home_captures", schemas.HOME_CAPTURES)
+
     @cached_property
     def rules(self) -> RuleBook:
         """The ordered rules, word lists and aliases."""

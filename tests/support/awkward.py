@@ -28,6 +28,8 @@ TABLES = {
     "banner_snapshots": (("brand_key", "snapshot_date"), "brand_key"),
     "page_nodes": (("brand_key", "capture_date", "page_url", "scan"), "brand_key"),
     "site_pages": (("fetched_at", "kind", "url"), None),
+    "site_profiles": (("brand_key", "confidence", "slide_class", "wanted"), "brand_key"),
+    "home_captures": (("brand_key", "capture_date", "page_url"), "brand_key"),
 }
 
 NOON = datetime(2025, 3, 31, 3, tzinfo=timezone.utc)

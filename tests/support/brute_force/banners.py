@@ -42,7 +42,7 @@ def resolve(value: str | None, page_url: str) -> str:
 def clean(link: str | None, tracking: list[str]) -> str:
     address, _, query = trim(link).partition("#")[0].partition("?")
     pairs = [pair for pair in parse_qsl(query, True) if not pair[0].startswith("utm_") and pair[0] not in tracking]
-    return f"{address}?{urlencode(pairs)}" if pairs else address
+    return f"{address}?{urlencode(pairs)}" if pairs else trim(address)
 
 
 def bare(url: str | None) -> str:
@@ -344,6 +344,11 @@ def remember(titles: list[str]) -> list[str]:
     return memory
 
 
+def step(change: dict, banners: dict[int, dict]) -> tuple:
+    subject = banners[change["current_id" if change["kind"] == "added" else "previous_id"]]
+    return change["snapshot_date"], KINDS.index(change["kind"]), rank_order(subject)
+
+
 def brand_profiles(tables: Tables) -> list[dict]:
     banners, changes = snapshots(tables), grouped(in_window(banner_changes(tables)), "brand_key")
     monitored = {site["brand_key"]: site for site in banner_monitor_job(tables)}
@@ -352,17 +357,13 @@ def brand_profiles(tables: Tables) -> list[dict]:
     words = sorted(run_sql(banners_sql.BANNER_KEYWORDS, tables.data_dir), key=lambda row: row["place"])
     keywords = grouped(words, "snapshot_date", "scope", "brand_key")
 
-    def step(change):
-        subject = banners[change["current_id" if change["kind"] == "added" else "previous_id"]]
-        return change["snapshot_date"], KINDS.index(change["kind"]), rank_order(subject)
-
     def title(change):
         banner = banners[change["previous_id" if change["kind"] == "removed" else "current_id"]]
         return (change["kind"] == "changed" and banner["landing_title"]) or banner["title"]
 
     profiles = []
     for (site,), own in grouped(banners.values(), "brand_key").items():
-        titles = list(filter(None, map(title, sorted(changes[site,], key=step))))
+        titles = list(filter(None, map(title, sorted(changes[site,], key=lambda change: step(change, banners)))))
         latest = [banner for banner in own if banner["snapshot_date"] == LAST_DAY]
         lead = min(latest, key=lambda banner: or_else(banner["banner_rank"], float("inf")), default=None)
         profiles.append(
@@ -396,7 +397,63 @@ def banner_lifetimes(tables: Tables) -> list[dict]:
     return lifetimes
 
 
+def banner_asset_index(tables: Tables) -> list[dict]:
+    def turn(candidate):
+        scan_number = list(CONFIDENCE).index(candidate["scan"])
+        return candidate["capture_date"], candidate["brand_key"], scan_number, candidate["place"]
+
+    downloads, names, index = {node["node_id"]: node["img_data"] for node in tables["page_nodes"]}, {}, []
+    for each in sorted(banner_candidates(tables), key=turn):
+        key = re.split("[?#]", each["image_url"])[0]
+        status = "cached" if key in names else "ok" if downloads[each["node_id"]] else "download_fail"
+        if status == "ok":
+            stem = f"{each['brand_key']}_{each['place']}_{hashlib.sha1(key.encode()).hexdigest()[:10]}"
+            endings = [ending for ending in (".jpg", ".jpeg", ".png", ".webp") if ending in each["image_url"].lower()]
+            names[key] = re.sub("[^A-Za-z0-9가-힣._-]+", "_", stem).strip("_")[:110] + [*endings, ".jpg"][0]
+        index.append({"node_id": each["node_id"], "image_key": key, "status": status, "file_name": names.get(key, "")})
+    return index
+
+
+def captured_snapshots(tables: Tables) -> list[dict]:
+    statuses = {row["node_id"]: row["status"] for row in banner_asset_index(tables)}
+    metas = {page["page_id"]: page for page in pages.landing_page_meta(tables)}
+    renamed = {"banner_id": "node_id", "snapshot_date": "capture_date", "href": "link", "img_url": "image_url"}
+    renamed |= {"img_signature": "signature", "extract_source": "scan", "confidence_score": "confidence"}
+    return [
+        {name: banner[captured_as] for name, captured_as in renamed.items()}
+        | only(banner, "brand_key", "banner_rank", "title", "is_fallback")
+        | {"is_primary_hero": banner["is_primary"], "img_status": statuses[banner["node_id"]]}
+        | {f"landing_{name}": metas.get(cache["page_id"], {}).get(name) for name in ("title", "subtitle", "summary")}
+        | {"landing_text_status": cache["landing_status"] or cache["state"]}
+        | only(cache, "plan_start", "plan_end")
+        for banner, cache in zip(banner_capture_job(tables), landing_cache_enrich(tables))
+    ]
+
+
+def banner_daily_job(tables: Tables) -> list[dict]:
+    captured = captured_snapshots(tables)
+    days = {row["snapshot_date"] for row in captured}
+    kept = [row for row in tables["banner_snapshots"] if row["snapshot_date"] not in days]
+    renumbered = [row | {"banner_id": 10**12 + row["banner_id"]} for row in captured]
+    history = Tables(tables.data_dir, banner_snapshots=kept + renumbered)
+    banners, summaries = snapshots(history), []
+    changes = sorted(banner_changes(history), key=lambda change: step(change, banners))
+    for day in days:
+        recent = [change for change in changes if 0 <= (day - change["snapshot_date"]).days < 7]
+        for (site,), own in grouped(recent, "brand_key").items():
+            touched = [banners[each["previous_id" if each["kind"] == "removed" else "current_id"]] for each in own]
+            ranks = [banner["banner_rank"] for banner in touched if banner["banner_rank"] is not None]
+            summaries.append(
+                {"capture_date": day, "brand_key": site, "week_events": len(own)}
+                | only(count_kinds([each for each in own if each["snapshot_date"] == day]), *KINDS)
+                | {"last_changed": own[-1]["snapshot_date"], "last_rank": ranks[-1] if ranks else None}
+            )
+    return summaries
+
+
 REPORTS = (
+    banner_asset_index,
+    banner_daily_job,
     canonical_urls,
     image_fingerprints,
     banner_candidates,

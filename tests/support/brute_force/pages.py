@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from itertools import accumulate
 
 from tests.support.brute_force.tables import SEOUL, Tables, squeeze
 
@@ -106,11 +107,15 @@ def article_extract(tables: Tables) -> list[dict]:
 
 def slide_extract(tables: Tables) -> list[dict]:
     def background(node):
-        found = re.search(r"background-image\s*:\s*url\((.*?)\)", node["style"], re.I)
-        return found[1].strip(" '\"") if found else ""
+        _, *rest = re.split(r"background-image\s*:\s*url\( *", node["style"], maxsplit=1, flags=re.I)
+        address = "".join(rest)
+        if address.startswith(("'", '"')):
+            return address.split(address[0])[1]
+        depths = accumulate({"(": 1, ")": -1}.get(character, 0) for character in address)
+        return address[: [*depths, -1].index(-1)].rstrip(" ")
 
     def first_url(node):
-        return node["srcset"].split(",")[0].split(" ")[0]
+        return node["srcset"].lstrip(" ,").split(" ")[0].rstrip(",")
 
     slides = []
     for page_id, page in trees(tables, "home"):
@@ -172,7 +177,8 @@ def landing_page_meta(tables: Tables) -> list[dict]:
         subtitle = first_new(inside["h2"], 160, title)
         summary = first_new([page.meta("description"), *inside["p"]], 220, title, subtitle)
         summary = summary or (f"{title} - {subtitle}" if title and subtitle else title)[:220]
-        blocked = any(w in text.lower() for w in refusals for text in (window_title, page.first(tagged("body")).text))
+        body = [*page.all(tagged("body")), page][0]
+        blocked = any(word in text.lower() for word in refusals for text in (window_title, body.text))
         status = "blocked" if blocked else "ok" if title or subtitle or summary else "no_text"
         pages.append({"page_id": page_id, "title": title, "subtitle": subtitle, "summary": summary, "status": status})
     return pages

@@ -13,12 +13,14 @@ SEOUL = ZoneInfo("Asia/Seoul")
 
 
 class Tables:
-    """Rows come in the order of their first column."""
+    """Rows come in the order of their first column. ``replaced`` gives the rows of tables that are not to be read."""
 
-    def __init__(self, data_dir: str) -> None:
-        self.data_dir = data_dir
+    def __init__(self, data_dir: str, **replaced: list[dict]) -> None:
+        self.data_dir, self._replaced = data_dir, replaced
 
     def __getitem__(self, name: str) -> list[dict]:
+        if name in self._replaced:
+            return self._replaced[name]
         table = pq.read_table(f"{self.data_dir}/{name}.parquet")
         return table.sort_by(table.column_names[0]).to_pylist()
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime, timezone
 
 import pytest
 
 from marketloom.functions.dates import DateRange
-from marketloom.functions.html import Selector
 from marketloom.functions.rules import Rule, RuleBook
 from marketloom.jobs.banner_capture import publish_captures
 from marketloom.jobs.banner_monitor import monitor_snapshots
+from marketloom.jobs.banner_watch import BannerWatch
 from marketloom.operators.banners import capture, wording
 from marketloom.operators.banners.activity import AlertThresholds
+from marketloom.operators.banners.assets import index_assets
 from marketloom.operators.banners.capture import ScanProfile
 from marketloom.operators.banners.profiles import profile_sites
-from marketloom.operators.banners.site_profiles import SiteProfile, extract_heroes
-from marketloom.operators.pages.slides import SlideSelectors
+from marketloom.operators.banners.site_profiles import extract_heroes
+from marketloom.operators.pages.landing import with_landing_texts
+from marketloom.operators.pages.slides import extract_slides
 from marketloom.plans import banners
 from marketloom.sources import schemas
 from marketloom.sources.snapshot_files import read_snapshots
@@ -48,6 +51,10 @@ def test_a_banner_dropped_for_its_picture_has_still_claimed_its_link(table):
     assert tuples_of(capture.dedupe_snapshots(table(schemas.BANNER_SNAPSHOTS, *rows), NO_RULES), "banner_id") == [(1,)]
 
 
+def test_cleaning_a_link_leaves_no_space_before_its_dropped_fragment(nodes):
+    assert capture.with_canonical_urls(nodes(node("b #c")), NO_RULES).first().link == "https://site.example/b"
+
+
 def test_a_full_site_takes_no_fallback_scan_but_still_its_sections(nodes):
     full = [node("a"), node("b"), node("c", "broad"), node("d", "section")]
     short = [node("e", site="short"), node("f", "broad", "short"), node("g", "generic", "short")]
@@ -73,34 +80,103 @@ def test_text_read_from_the_picture_counts_for_the_themes(table):
     assert [wording.with_themes(rows, rules, column).first().themes for column in (None, "seen")] == [[], ["wet"]]
 
 
-def test_each_site_follows_its_own_profile(table, nodes):
-    def slides(*names, kind="slide"):
-        return "".join(f'<li class="{kind}"><a href="{name}"><img src="{name}.png"></a></li>' for name in names)
+def slides(*names: str, kind: str = "slide") -> str:
+    return "".join(f'<li class="{kind}" data-box={n}><a href="{n}"><img src="{n}.png"></a></li>' for n in names)
 
-    homes = {
-        "site": f'<ul>{slides("x", "y", "z")}</ul><ul class="slider">{slides("a", "b")}</ul>',
-        "special": f'<ul>{slides("no")}{slides("p", kind="pane")}</ul>',
-    }
-    pages = [
-        {"kind": "home", "url": f"https://www.{site}.example/", "fetched_at": FETCHED, "html": homes[site]}
-        for site in homes
-    ]
-    pages.append(pages[0] | {"fetched_at": datetime(2025, 4, 5, tzinfo=timezone.utc), "html": slides("later")})
-    profiles = {
-        "other": SiteProfile(wanted=2, fallback_scans=("broad",), containers=1),
-        "special": SiteProfile(3, ("generic",), slides=SlideSelectors(Selector(css_class="pane"))),
+
+@pytest.fixture
+def heroes(table, nodes):
+    def run(captures=(), profiles=(), pages=(), captured=()) -> dict[str, str]:
+        on_first_day = {"capture_date": FIRST, "page_url": "https://site.example/"}
+        found = extract_heroes(
+            table(schemas.HOME_CAPTURES, *(on_first_day | row for row in captures)),
+            table(schemas.SITE_PROFILES, *({"slide_class": "slide", "confidence": 0.9} | row for row in profiles)),
+            table(schemas.SITE_PAGES, *pages),
+            nodes(*captured),
+            NO_RULES,
+        )
+        lists = grouped(rows_of(found.orderBy("banner_rank")), "brand_key")
+        return {site: " ".join(hero["link"].split("/")[-1] for hero in listed) for (site,), listed in lists.items()}
+
+    return run
+
+
+def test_each_site_is_read_by_its_latest_profile_from_its_two_best_containers(heroes):
+    lists = {"small": ["no"], "large": ["c", "hidden", "d"], "lower": ["nor"]}
+    html = "".join(f"<div data-box={box}><ul>{slides(*names, kind='pane')}</ul></div>" for box, names in lists.items())
+    staged = slides("b", kind="pane") + slides("copy", kind="pane twin") + slides("a", kind='pane" at="0')
+    sizes = {"small": (0.0, 10.0), "large": (50.0, 99.0), "lower": (60.0, 99.0), "hidden": (50.0, 0.0)}
+    boxes = [{"ref": ref, "y": y, "width": 100.0, "height": height} for ref, (y, height) in sizes.items()]
+    selectors = {"root_class": "stage", "slide_class": "pane", "clone_class": "twin", "index_attr": "AT"}
+    stored = {"kind": "home", "url": "https://www.plain.example/", "fetched_at": FETCHED, "html": slides(*"0123456789")}
+    assert heroes(
+        captures=[
+            {"brand_key": "own", "html": slides("earlier", kind="pane")},
+            {"brand_key": "own", "html": f"{html}<div class=stage><ul>{staged}</ul></div>", "boxes": boxes},
+        ],
+        profiles=[{"brand_key": "own", "wanted": 0}, {"brand_key": "own", "wanted": 0, **selectors}],
+        pages=[stored, stored | {"fetched_at": datetime(2025, 4, 5, tzinfo=timezone.utc), "html": slides("later")}],
+        captured=[node("more", "generic", "plain")],
+    ) == {"own": "a b c d", "plain": "0 1 2 3 4 5 6 7 8 9 more"}
+
+
+def test_a_fallback_scan_is_taken_whole_and_only_while_a_site_has_too_few(heroes):
+    wanted = {"full": 1, "short": 3, "hungry": 9}
+    scans = {"b": "broad", "c": "broad", "d": "broad", "e": "generic", "f": "section"}
+    home = {"html": slides("a", "b")}
+    assert heroes(
+        captures=[home | {"brand_key": site, "page_url": f"https://{site}.example/"} for site in wanted],
+        profiles=[{"brand_key": key, "wanted": wanted[key], "fallback_scans": ["section", "broad"]} for key in wanted],
+        captured=[node(name, scan, site) for site in wanted for name, scan in scans.items()],
+    ) == {"full": "a b", "short": "a b c d", "hungry": "a b c d f"}
+
+
+def test_slide_addresses_keep_their_brackets_and_commas(table):
+    written = {
+        """style="background-image: url( '/img/hero(1).jpg' )">""": "/img/hero(1).jpg",
+        """style='background-image:url("/it&#39;s).jpg")'>""": "/it's).jpg",
+        """style="background-image:url( /a(2).jpg ), url(b.jpg)">""": "/a(2).jpg",
+        '><source srcset="//cdn.example/w_800,h_400/a.jpg 800w, b.jpg 2x">': "//cdn.example/w_800,h_400/a.jpg",
+        '><img srcset=" a.jpg, b.jpg 2x">': "a.jpg",
     }
-    captured = nodes(*(node(scan, scan, site) for site in (*homes, "unstored") for scan in ("broad", "generic")))
-    heroes = extract_heroes(table(schemas.SITE_PAGES, *pages), captured, NO_RULES, profiles)
-    assert tuples_of(heroes.selectExpr("brand_key", "banner_rank", "scan", "split_part(link, '/', -1) AS target")) == [
-        ("site", 1, "carousel", "a"),
-        ("site", 2, "carousel", "b"),
-        ("special", 1, "carousel", "p"),
-        ("special", 2, "generic", "generic"),
-        ("unstored", 1, "broad", "broad"),
+    page = {"kind": "home", "html": "".join(f"<div class=slide {markup}</div>" for markup in written)}
+    assert [row.image for row in extract_slides(table(schemas.SITE_PAGES, page)).collect()] == list(written.values())
+
+
+def test_pages_without_a_body_or_with_absurd_references_are_read(table):
+    # Made up for the test, and corrupted on purpose.
+    pages = ["<h1>Request refused</h1>", "request refused", f"<h1>Big &#{'9' * 5000}; sale</h1><![x"]
+    rules = RuleBook({"blocked_page": ["request refused"]})
+    read = with_landing_texts(table(schemas.SITE_PAGES, *({"html": html} for html in pages)), rules).collect()
+    assert [row.status for row in read] == ["blocked", "blocked", "ok"] and read[2].title == "Big \ufffd sale"
+
+
+def test_a_picture_is_stored_by_its_first_download_under_a_file_safe_name(nodes):
+    shared = {"page_url": "https://site.example/", "img": "a.PNG?x", "site": "/산 & sea"}
+    downloads = [b"", b"first", None, b"again"]
+    rows = nodes(*(node(str(number), img_data=data, **shared) for number, data in enumerate(downloads)))
+    name = f"산_sea_2_{hashlib.sha1(b'https://site.example/a.PNG').hexdigest()[:10]}.png"
+    index = index_assets(capture.select_candidates(rows, NO_RULES, False))
+    assert tuples_of(index, "node_id", "status", "file_name") == [
+        (1, "download_fail", ""),
+        (2, "ok", name),
+        (3, "cached", name),
+        (4, "cached", name),
     ]
 
 
+def test_the_watch_stores_pictures_once_and_a_repeated_day_changes_nothing(spark, table, nodes, tmp_path):
+    watch, pages = BannerWatch(spark, str(tmp_path), NO_RULES), table(schemas.SITE_PAGES)
+    captured = nodes(node("a", img_data=b"a"), node("b"), node("a", day=SECOND, img_data=b"later"))
+    assert watch.run_day(captured, pages, FIRST).isEmpty()
+    first_day = data_files(tmp_path / "history")
+    for _ in range(2):
+        assert tuples_of(watch.run_day(captured, pages, SECOND)) == [(SECOND, "site", 0, 1, 1, 2, SECOND, 1)]
+    assert first_day < data_files(tmp_path / "history")
+    assert tuples_of(spark.read.parquet(str(tmp_path / "assets")), "img_data") == [(b"a",)]
+    assert len(json_lines(tmp_path / "reports" / str(SECOND) / "changes")) == 2
+
+
 def test_hero_lists_have_no_gaps_and_no_repeats(spark, awkward_dir):
     lists = grouped(rows_of(banners.site_profile_hero_extract(spark, awkward_dir)), "capture_date", "brand_key")
     assert lists
