@@ -13,30 +13,36 @@ from pyspark.sql import DataFrame
 from marketloom.functions.dates import DateRange
 from marketloom.jobs.banner_capture import publish_captures
 from marketloom.jobs.banner_monitor import WINDOW_DAYS, monitor_snapshots
+from marketloom.jobs.banner_watch import BannerWatch
 from marketloom.jobs.brand_mentions import publish_mentions
 from marketloom.jobs.daily_store import DailyStore, total_days
 from marketloom.jobs.kpi_summary import publish_cards
 from marketloom.jobs.owned_campaigns import publish_campaigns
 from marketloom.jobs.price_monitor import publish_price_runs
+from marketloom.jobs.review_archive import ReviewArchive
 from marketloom.jobs.review_backfill import backfill_reviews
 from marketloom.jobs.review_dashboard import publish_dashboard
-from marketloom.jobs.review_merge import publish_merged_reviews
-from marketloom.jobs.spend_ledger import publish_ledger
+from marketloom.jobs.review_merge import publish_merged_reviews, read_merged_reviews
+from marketloom.jobs.spend_ledger import channel_spend, publish_ledger
 from marketloom.jobs.traffic_digest import publish_digests
+from marketloom.operators.combining import union_all
 from marketloom.operators.periods import YEAR_SHIFT
+from marketloom.operators.prices.catalog import load_catalog
 from marketloom.operators.prices.offers import MAX_PRICE
 from marketloom.operators.reviews.archive import RECENT_DAYS
+from marketloom.operators.reviews.feeds import STORE_URL
 from marketloom.plans import banners, campaigns, forums, incremental, prices, reviews, traffic
 from marketloom.runtime import build_session
 from marketloom.sources.csv_files import read_catalog_csv, read_sheet_files, read_workbook_csv
 from marketloom.sources.file_folders import read_json_files
 from marketloom.sources.snapshot_files import read_snapshots
 from marketloom.sources.stores import FORMAT_OPTIONS, publish
-from marketloom.sources.tables import ShopTables
+from marketloom.sources.tables import SESSION_DIR_SETTING, ShopTables
 from marketloom.streaming.banner_changes import BannerStream
 from marketloom.streaming.campaign_results import CampaignStream
 from marketloom.streaming.daily_traffic import DailyTrafficStream
 from marketloom.streaming.review_store import ReviewStream
+from marketloom.streaming.session_store import SessionStream
 
 Command = Callable[[ShopTables, Namespace], object]
 
@@ -47,6 +53,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     if report.__module__ == module.__name__ and not name.startswith("_")
 }
 STREAMS = {
+    "sessions": lambda shop, out: SessionStream(shop.spark, out),
     "traffic": lambda shop, out: DailyTrafficStream(shop.spark, out),
     "campaigns": lambda shop, out: CampaignStream(shop.spark, out),
     "reviews": lambda shop, out: ReviewStream(shop.spark, out),
@@ -55,7 +62,6 @@ STREAMS = {
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _LAST_DAY = {**_DAY, "required": True, "help": "the last day that the job covers"}
-_SESSION_DAYS = {"type": int, "help": "the most days that a session spans; lets the job skip other event files"}
 _SUMMARY = {"help": "the folder of the shared summary, if it is not --out"}
 _SHEETS = {"help": "a folder of exported spreadsheets to read instead of the table"}
 _RESPONSES = {"help": "a folder of saved JSON files to read instead of the table"}
@@ -65,7 +71,7 @@ _commands: list[tuple[Command, dict[str, dict]]] = []
 
 
 def command(**options: dict) -> Callable[[Command], Command]:
-    """Offer a function as a command with these ``argparse`` options besides ``--data`` and ``--out``."""
+    """Offer a function as a command with these ``argparse`` options besides those that all commands have."""
 
     def register(run: Command) -> Command:
         _commands.append((run, options))
@@ -94,12 +100,11 @@ def report(shop: ShopTables, args: Namespace) -> None:
     last_day=_LAST_DAY,
     days={"type": int, "default": 14},
     year_shift={"type": int, "default": YEAR_SHIFT},
-    max_session_days=_SESSION_DAYS,
     sheets=_SHEETS,
 )
 def traffic_digest(shop: ShopTables, args: Namespace) -> None:
     """Store the daily and weekly traffic digests."""
-    period = (args.last_day, args.days, args.year_shift, args.max_session_days)
+    period = (args.last_day, args.days, args.year_shift, shop.stored_sessions)
     publish_digests(shop.events, _sheets(shop, args), shop.rules, args.out, *period)
 
 
@@ -109,7 +114,6 @@ def traffic_digest(shop: ShopTables, args: Namespace) -> None:
     recent_days={"type": int, "help": "instead of --first-day, how many days end on --last-day"},
     overwrite=_FLAG,
     workbook={"help": "the edited message workbook as CSV, to read instead of the table"},
-    max_session_days=_SESSION_DAYS,
     sheets=_SHEETS,
 )
 def owned_campaigns(shop: ShopTables, args: Namespace) -> None:
@@ -118,14 +122,14 @@ def owned_campaigns(shop: ShopTables, args: Namespace) -> None:
     if args.first_day or args.last_day or args.recent_days:
         days = _date_range(args.first_day, args.last_day, args.recent_days or 1)
     edits = read_workbook_csv(shop.spark, args.workbook) if args.workbook else shop.message_edits
-    publish_campaigns(shop.events, edits, _sheets(shop, args), args.out, days, args.overwrite, args.max_session_days)
+    publish_campaigns(shop.events, edits, _sheets(shop, args), args.out, days, args.overwrite, shop.stored_sessions)
 
 
-@command(last_day=_LAST_DAY, days={"type": int, "default": 7}, overwrite=_FLAG, max_session_days=_SESSION_DAYS)
+@command(last_day=_LAST_DAY, days={"type": int, "default": 7}, overwrite=_FLAG)
 def refresh_days(shop: ShopTables, args: Namespace) -> None:
     """Take late events into the store of daily totals."""
     days = DateRange.ending(args.last_day, args.days)
-    totals = total_days(shop.events, f"refresh of {args.last_day}", days, args.max_session_days)
+    totals = total_days(shop.events, f"refresh of {args.last_day}", days, shop.stored_sessions)
     DailyStore(shop.spark, args.out).refresh(totals, days, args.overwrite)
 
 
@@ -135,6 +139,18 @@ def spend_ledger(shop: ShopTables, args: Namespace) -> None:
     publish_ledger(_sheets(shop, args), shop.rules, args.out)
 
 
+@command(
+    first_day=_DAY,
+    last_day=_LAST_DAY,
+    manual={"required": True, "help": "the hand-kept CSV that stands in when there is no report and no ledger"},
+    sheets=_SHEETS,
+)
+def spend_by_channel(shop: ShopTables, args: Namespace) -> None:
+    """Publish the daily and weekly spend per channel from the best source that has any."""
+    days = _date_range(args.first_day, args.last_day, 1)
+    publish(channel_spend(_sheets(shop, args), shop.rules, args.out, args.manual, days), args.out, "channel_spend")
+
+
 @command(last_day=_LAST_DAY, responses=_RESPONSES)
 def kpi_summary(shop: ShopTables, args: Namespace) -> None:
     """Publish every shop's KPI cards from its stored bundles."""
@@ -162,10 +178,37 @@ def review_merge(shop: ShopTables, args: Namespace) -> None:
     publish_merged_reviews(shop.reviews, _responses(shop, args, "market"), shop.rules, args.out, args.marketplace_out)
 
 
-@command(last_day=_LAST_DAY, days={"type": int, "default": RECENT_DAYS})
+@command(
+    run_number={"type": int, "required": True, "help": "from 1; run 1 first takes in the reviews of --data"},
+    store_url={"default": STORE_URL, "help": "the address for marketplace reviews that name no product page"},
+    responses={"help": "a folder whose widget and market subfolders hold this run's JSON files, instead of the table"},
+)
+def review_archive(shop: ShopTables, args: Namespace) -> None:
+    """Add one run's shop and marketplace reviews to the cumulative archive."""
+    archive = ReviewArchive(shop.spark, args.out)
+    if args.run_number == 1:
+        archive.start_from(shop.reviews)
+    if args.responses:
+        feeds = (read_json_files(shop.spark, f"{args.responses}/{feed}", feed) for feed in ("widget", "market"))
+        responses = union_all(*feeds)
+    else:
+        responses = shop.stored_json
+    archive.add_responses(args.run_number, responses, load_catalog(shop.catalog), shop.rules, args.store_url)
+
+
+@command(
+    last_day=_LAST_DAY,
+    days={"type": int, "default": RECENT_DAYS},
+    archive={"help": "the --out folder of review-archive, to read instead of the table"},
+    merged={"help": "the --out folder of review-merge, to read instead of the table"},
+)
 def review_dashboard(shop: ShopTables, args: Namespace) -> None:
     """Publish the recent labelled reviews and their summary."""
-    publish_dashboard(shop.reviews, shop.rules, args.out, args.last_day, args.days)
+    if args.archive:
+        stored = ReviewArchive(shop.spark, args.archive).read()
+    else:
+        stored = read_merged_reviews(shop.spark, args.merged) if args.merged else shop.reviews
+    publish_dashboard(stored, shop.rules, args.out, args.last_day, args.days)
 
 
 @command(oldest_day={**_DAY, "help": "reject posts from before this day"}, summary=_SUMMARY)
@@ -205,6 +248,15 @@ def banner_monitor(shop: ShopTables, args: Namespace) -> None:
     monitor_snapshots(snapshots, shop.rules, args.out, args.last_day, args.days, args.summary)
 
 
+@command(last_day=_LAST_DAY, days={"type": int, "default": WINDOW_DAYS}, summary=_SUMMARY)
+def banner_watch(shop: ShopTables, args: Namespace) -> None:
+    """Add the captures of --last-day to the banner history in --out and publish that day's report."""
+    watch = BannerWatch(shop.spark, args.out, shop.rules, args.summary)
+    watch.start_from(shop.snapshots)
+    sites = watch.run_day(shop.page_nodes, shop.site_pages, args.last_day, args.days)
+    publish(sites, f"{args.out}/reports/{args.last_day}", "sites")
+
+
 @command(
     name={"choices": list(STREAMS), "required": True},
     inbox={"required": True, "help": "the folder in which Parquet files arrive"},
@@ -223,6 +275,7 @@ def build_parser() -> argparse.ArgumentParser:
         choice = choices.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         choice.add_argument("--data", required=True, help="the folder of collected tables")
         choice.add_argument("--out", required=True, help="the folder to write to")
+        choice.add_argument("--sessions", default="", help="the folder of a session table, to read instead of events")
         for name, settings in options.items():
             choice.add_argument(f"--{name.replace('_', '-')}", **settings)
         choice.set_defaults(run=run)
@@ -232,7 +285,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = build_parser().parse_args(argv)
-    args.run(ShopTables(build_session(), args.data), args)
+    args.run(ShopTables(build_session(settings={SESSION_DIR_SETTING: args.sessions}), args.data), args)
 
 
 def _date_range(first_day: date | None, last_day: date | None, default_length: int) -> DateRange:

@@ -10,25 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.functions.dates import DateRange
 from marketloom.functions.expressions import is_in, literal
 from marketloom.operators.traffic.kpis import daily_totals
-from marketloom.operators.traffic.sessions import SESSION_COLUMNS, build_sessions, sessions_begun_in
+from marketloom.operators.traffic.sessions import SESSION_COLUMNS, build_sessions, sessions_begun_on
 from marketloom.runtime import materialize
+from marketloom.sources import schemas
 from marketloom.sources.stores import StoredTable, cluster_by, write_manifest
+from marketloom.sources.tables import session_table
 
 DAY_TOTALS = "run string, sessions bigint, events bigint, orders bigint, revenue decimal(18,2), day date"
 
 
 def publish_sessions(events: DataFrame, out_dir: str) -> DataFrame:
-    """Write the session table as ``sessions/day=…`` and return it."""
-    sessions = materialize(build_sessions(events).select(*SESSION_COLUMNS))
-    StoredTable(events.sparkSession, out_dir, "sessions", partition_by=["day"]).replace(cluster_by(sessions, "day"))
-    return sessions
+    """Write the session table as ``sessions/day=…`` and return it as read back."""
+    table = session_table(events.sparkSession, out_dir)
+    table.replace(build_sessions(events).hint("rebalance", "day"))
+    return table.read(schemas.SESSIONS).select(*SESSION_COLUMNS)
 
 
 def total_days(
-    events: DataFrame, run: str, days: DateRange | None = None, max_session_days: int | None = None
+    events: DataFrame, run: str, days: DateRange | None = None, stored_sessions: DataFrame | None = None
 ) -> DataFrame:
-    """The session totals of all or the given ``days``, marked with the name of the ``run`` and ready for storing."""
-    sessions = sessions_begun_in(events, days, max_session_days) if days else build_sessions(events)
+    """The session totals of all or the given ``days``, marked with the name of the ``run`` and ready for storing.
+
+    For given days, ``stored_sessions`` are read in place of the events.
+    """
+    sessions = sessions_begun_on(events, days.days(), stored_sessions) if days else build_sessions(events)
     return materialize(daily_totals(sessions).selectExpr(f"{literal(run)} AS run", "*"))
 
 

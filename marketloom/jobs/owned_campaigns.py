@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.dates import DateRange
-from marketloom.functions.expressions import is_in
+from marketloom.functions.expressions import is_in, literal
 from marketloom.operators.campaigns import attribution, history, messages, sends
 from marketloom.operators.combining import union_all
 from marketloom.operators.periods import days_table, list_days
-from marketloom.operators.traffic.sessions import build_sessions, sessions_begun_in
+from marketloom.operators.traffic.sessions import build_sessions, sessions_begun_on
 from marketloom.runtime import materialize, run_together
 from marketloom.sources.stores import StoredTable, cluster_by, publish, write_manifest
 
@@ -33,15 +33,20 @@ def publish_campaigns(
     out_dir: str,
     days: DateRange | None = None,
     overwrite: bool = False,
-    max_session_days: int | None = None,
+    stored_sessions: DataFrame | None = None,
 ) -> DataFrame:
     """Store the bundles of ``days`` (by default all) and return their campaign rows as read back.
 
     For the last few days, pass ``DateRange.ending(last_day, count)``. Days that are stored already are kept
-    unless ``overwrite`` is set.
+    unless ``overwrite`` is set. With ``stored_sessions``, the events are read only for what was bought.
     """
     spark = events.sparkSession
-    sessions = sessions_begun_in(events, days, max_session_days) if days else build_sessions(events)
+    if days:
+        sessions = sessions_begun_on(events, days.days(), stored_sessions)
+        # No event of a session lies before its first day.
+        events = events.where(f"event_date >= {literal(days.start)}")
+    else:
+        sessions = build_sessions(events) if stored_sessions is None else stored_sessions
     owned, titles = run_together(
         spark,
         lambda: materialize(attribution.label_owned(sessions)),

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from marketloom.functions.dates import DateRange
 from marketloom.functions.rules import RuleBook
-from marketloom.operators.traffic.spend import build_ledger, skipped_spend_files, spend_lines
+from marketloom.operators.periods import days_table
+from marketloom.operators.traffic import spend
 from marketloom.runtime import materialize, run_together
+from marketloom.sources.csv_files import read_spend_sheet
 from marketloom.sources.stores import StoredTable, publish
 
 
@@ -15,16 +18,28 @@ def publish_ledger(sheets: DataFrame, rules: RuleBook, out_dir: str) -> DataFram
     spark = sheets.sparkSession
     ledger, _ = run_together(
         spark,
-        lambda: materialize(build_ledger(spend_lines(sheets), rules)),
+        lambda: materialize(spend.build_ledger(spend.spend_lines(sheets), rules)),
         lambda: report_skipped_files(sheets, out_dir),
     )
     stored = StoredTable(spark, out_dir, "ledger", "csv")
-    if ledger.isEmpty():
+    if ledger.isEmpty() and not spend.has_usable_report(sheets):
         return stored.read(ledger.schema)
     stored.replace(ledger)
     return ledger
 
 
+def channel_spend(sheets: DataFrame, rules: RuleBook, out_dir: str, manual_sheet: str, days: DateRange) -> DataFrame:
+    """Spend per channel for each of ``days`` and the week ending on it, from the best source that has any.
+
+    That is the agency reports, else the ledger stored under ``out_dir``, else the hand-kept CSV at ``manual_sheet``.
+    """
+    spark = sheets.sparkSession
+    amounts = publish_ledger(sheets, rules, out_dir).selectExpr("string(day) AS span", "channel", "spend")
+    if amounts.isEmpty():
+        amounts = spend.manual_spend(read_spend_sheet(spark, manual_sheet), rules)
+    return spend.spend_per_report(amounts, days_table(spark, days.days()))
+
+
 def report_skipped_files(sheets: DataFrame, out_dir: str) -> None:
     """List the lock files, the files that are no reports and those without a usable header."""
-    publish(skipped_spend_files(sheets), out_dir, "skipped_files", "csv")
+    publish(spend.skipped_spend_files(sheets), out_dir, "skipped_files", "csv")

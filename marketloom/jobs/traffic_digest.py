@@ -18,7 +18,7 @@ from marketloom.functions.rules import RuleBook
 from marketloom.operators.combining import union_all
 from marketloom.operators.periods import MODE_DAYS, REPORT, WEEK_SHIFT, YEAR_SHIFT, days_table, into_periods, on_days
 from marketloom.operators.traffic import categories, channels, kpis, products, search, spend
-from marketloom.operators.traffic.sessions import sessions_begun_in
+from marketloom.operators.traffic.sessions import sessions_begun_on
 from marketloom.runtime import materialize, run_together
 from marketloom.sources.stores import StoredTable, publish
 
@@ -31,12 +31,13 @@ def publish_digests(
     last_day: date,
     day_count: int = 14,
     year_shift: int = YEAR_SHIFT,
-    max_session_days: int | None = None,
+    stored_sessions: DataFrame | None = None,
 ) -> DataFrame:
     """Store the digests of the last ``day_count`` days and of the same days a year ago, and return their headlines.
 
     Stored bundles are kept, except that ``last_day`` is always computed again because its events may still have
-    been arriving. All days that are due are computed together.
+    been arriving. All days that are due are computed together. With ``stored_sessions``, nothing is read but the
+    days that those reports look back on.
     """
     store = StoredTable(events.sparkSession, out_dir, "bundles", "json", ["mode", "day"])
     recent = DateRange.ending(last_day, day_count)
@@ -45,7 +46,7 @@ def publish_digests(
     due = sorted((wanted - complete) | {last_day})
 
     links = materialize(products.image_links(sheets))
-    bundles = build_bundles(events, sheets, links, rules, due, year_shift, max_session_days)
+    bundles = build_bundles(events, sheets, links, rules, due, year_shift, stored_sessions)
     store.replace_partitions(bundles.repartition(events.sparkSession.sparkContext.defaultParallelism, *REPORT))
 
     headlines = read_headlines(store.read(bundles.schema).where(is_in("day", sorted(wanted))))
@@ -61,7 +62,7 @@ def build_bundles(
     rules: RuleBook,
     report_days: Sequence[date],
     year_shift: int = YEAR_SHIFT,
-    max_session_days: int | None = None,
+    stored_sessions: DataFrame | None = None,
 ) -> DataFrame:
     """One row per report day and mode, with every section of the digest as a list of structs."""
     spark = events.sparkSession
@@ -70,12 +71,13 @@ def build_bundles(
     two_weeks = range(WEEK_SHIFT + MODE_DAYS["weekly"])
     compared = [*two_weeks, *range(year_shift, year_shift + MODE_DAYS["weekly"])]
 
+    def days_at(ages: Sequence[int]) -> list[date]:
+        return [day - timedelta(age) for day in report_days for age in ages]
+
     def events_at(ages: Sequence[int]) -> DataFrame:
-        spans = DateRange.covering(day - timedelta(age) for day in report_days for age in ages)
-        return events.where(any_of(span.holds("event_date") for span in spans))
+        return events.where(any_of(span.holds("event_date") for span in DateRange.covering(days_at(ages))))
 
-    first_day = min(report_days) - timedelta(max(*compared, *kpis.TREND_SPANS))
-    sessions = sessions_begun_in(events, DateRange(first_day, max(report_days)), max_session_days)
+    sessions = sessions_begun_on(events, days_at([*compared, *range(max(kpis.TREND_SPANS))]), stored_sessions)
 
     def sales() -> tuple[DataFrame, DataFrame]:
         items = materialize(products.item_days(events_at(two_weeks)))

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import any_of, computed_once, named
+from marketloom.functions.expressions import computed_once, named
 from marketloom.functions.numbers import money
+from marketloom.operators.campaigns.channel_rules import CAMPAIGN_FIRST, LOWERED, MEDIUM_FIRST, ChannelRules
 from marketloom.operators.combining import union_all
 from marketloom.operators.traffic.sessions import IS_PURCHASE, flatten_events, item_entries
 
 CAMPAIGN_KEY = ("day", "channel", "send_id", "campaign", "term")
 CAMPAIGN_METRICS = ("sessions", "users", "purchases", "revenue", "items_purchased")
 
-# Text messages, email and messenger, and the words that mark their links.
+# Text messages, email and messenger.
 CHANNELS = ("LMS", "EDM", "TALK")
-CHANNEL_WORDS = ("lms", "edm", "talk", "tlk")
+NOT_OWNED = "OTHER"
 
 _ITEM_TOTALS = {
     "item_name": "min(item_name)",
@@ -23,35 +24,38 @@ _ITEM_TOTALS = {
 }
 
 
-def label_owned(sessions: DataFrame) -> DataFrame:
+def label_owned(sessions: DataFrame, rules: ChannelRules = CAMPAIGN_FIRST) -> DataFrame:
     """The sessions that came from the shop's own sends, with their ``channel`` and ``send_id``."""
-
-    def anywhere(word: str) -> str:
-        return any_of(f"contains({text}, '{word}')" for text in ("_campaign", "_term", "_medium"))
-
-    def marked(word: str) -> str:
-        return f"(startswith(_campaign, '{word}') OR startswith(_term, '{word}') OR contains(_medium, '{word}'))"
-
-    by_email = "contains(_medium, 'email')"
-    channel = f"CASE WHEN {anywhere('lms')} THEN 'LMS' WHEN {anywhere('edm')} OR {by_email} THEN 'EDM' ELSE 'TALK' END"
-    # Messenger links name the send in the term, the other channels in the campaign.
-    send_id = f"coalesce(if({anywhere('talk')} OR {marked('tlk')}, term, NULL), campaign, term, '(not_set)')"
-    lowered = (f"lower(coalesce({name}, '')) AS _{name}" for name in ("campaign", "term", "medium"))
     return (
-        sessions.selectExpr("*", *lowered)
-        .selectExpr("*", f"{any_of([*map(marked, CHANNEL_WORDS), by_email])} AS _is_owned")
-        .transform(computed_once, "_is_owned")
-        .where("_is_owned")
+        sessions.select("*", *named(**LOWERED))
+        .selectExpr("*", f"{rules.channel()} AS channel")
+        .transform(computed_once, "channel")
+        .where("channel IS NOT NULL")
         .selectExpr(
-            "* EXCEPT (campaign, term, _campaign, _term, _medium, _is_owned)",
-            f"{channel} AS channel",
-            f"{send_id} AS send_id",
+            f"* EXCEPT (campaign, term, {', '.join(LOWERED)})",
+            f"coalesce(if({rules.term_names_send()}, term, NULL), campaign, term, '(not_set)') AS send_id",
             "coalesce(campaign, '(not_set)') AS campaign",
             "coalesce(term, '-') AS term",
         )
     )
 
 
+def audit_channels(
+    sessions: DataFrame, rules: ChannelRules = CAMPAIGN_FIRST, alternative: ChannelRules = MEDIUM_FIRST
+) -> DataFrame:
+    """Sessions, orders and revenue per day and pair of the labels that two sets of channel rules give."""
+    labels = named(
+        channel=f"coalesce({rules.channel()}, '{NOT_OWNED}')",
+        medium_first_channel=f"coalesce({alternative.channel()}, '{NOT_OWNED}')",
+    )
+    return (
+        sessions.select("*", *named(**LOWERED))
+        .groupBy("day", *labels)
+        .agg(*named(sessions="count(*)", orders="sum(orders)", revenue=money("sum(revenue)")))
+        .selectExpr("*", "channel = medium_first_channel AS agrees")
+    )
+
+
 def total_campaigns(owned: DataFrame) -> DataFrame:
     """Sessions, users, purchases, revenue and units per day, send, campaign and link term."""
     return owned.groupBy(*CAMPAIGN_KEY).agg(

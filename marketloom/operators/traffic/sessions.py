@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, GroupedData
 
 from marketloom.functions.dates import DateRange
-from marketloom.functions.expressions import computed_once, literal, named
+from marketloom.functions.expressions import any_of, computed_once, literal, named
 from marketloom.functions.numbers import array_total, money
-from marketloom.operators.combining import union_all
+from marketloom.operators.combining import BucketedKey, union_all
 from marketloom.operators.ranking import first_per_group
+from marketloom.runtime import materialize
 
 # For each acquisition field: its name in collected_traffic_source and in traffic_source.
 ACQUISITION = {
@@ -22,6 +23,9 @@ ACQUISITION = {
 }
 SESSION_COLUMNS = ("session_key", "user_pseudo_id", "day", *ACQUISITION, "events", "orders", "revenue", "quantity")
 
+# A session's id is usually the second in which it began, so those of a few hours differ only in their last digits.
+SESSION_KEY = BucketedKey(("session_key",), "regexp_extract(session_key, '([0-9]*)[0-9]{4}$')")
+
 IS_PURCHASE = "event_name = 'purchase'"
 
 _TEXT_PARAMS = ("user_id", *ACQUISITION, *(f"utm_{name}" for name in ACQUISITION))
@@ -81,19 +85,26 @@ def build_sessions(events: DataFrame) -> DataFrame:
     Item amounts are preferred; the event-level amounts stand in when the items add up to nothing. Besides the
     session columns, ``item_revenue`` is kept for reconciliation.
     """
-    return _with_purchase_totals(_visits(events), _purchases(events))
+    return _with_purchase_totals(_visits(flatten_events(events)), _purchases(events))
 
 
-def sessions_begun_in(events: DataFrame, days: DateRange, max_session_days: int | None = None) -> DataFrame:
-    """The whole sessions whose first day lies in ``days``.
+def sessions_begun_on(events: DataFrame, days: Iterable[date], stored: DataFrame | None = None) -> DataFrame:
+    """The whole sessions whose first day is one of ``days``, however far apart their events lie.
 
-    A session's events can lie outside the range. If sessions are known to end within ``max_session_days`` of
-    their first day, only that margin is read around the range; otherwise every event is.
+    From a ``stored`` session table, only those days are read. Without one, the events of those days name the sessions
+    in question. All other events must still be scanned for more of theirs, but are dropped before any sort or shuffle.
     """
-    if max_session_days is not None:
-        margin = timedelta(max_session_days)
-        events = events.where(DateRange(days.start - margin, days.end + margin).holds("event_date"))
-    return build_sessions(events).where(days.holds("day"))
+    spans = DateRange.covering(days)
+
+    def on_days(column: str) -> str:
+        return any_of(span.holds(column) for span in spans)
+
+    if stored is not None:
+        return stored.where(on_days("day"))
+    active = materialize(flatten_events(events.where(on_days("event_date"))).select("session_key").distinct())
+    flat = SESSION_KEY.narrow(SESSION_KEY.with_bucket(flatten_events(events)), active)
+    purchases = SESSION_KEY.narrow(SESSION_KEY.with_bucket(_purchases(events)), active)
+    return _with_purchase_totals(_visits(flat), purchases).where(on_days("day"))
 
 
 def without_repeated_purchases(events: DataFrame) -> DataFrame:
@@ -106,7 +117,7 @@ def without_repeated_purchases(events: DataFrame) -> DataFrame:
 
 def session_parts(events: DataFrame) -> DataFrame:
     """All that sessions need from some of their events: a summary of the visit so far, and each purchase."""
-    return union_all(_visits(events).drop("_hash"), _purchases(events))
+    return union_all(_visits(flatten_events(events)).drop("_hash"), _purchases(events))
 
 
 def sessions_from_parts(parts: DataFrame) -> DataFrame:
@@ -137,9 +148,9 @@ def _by_session(rows: DataFrame) -> GroupedData:
     return rows.selectExpr("*", "xxhash64(session_key) AS _hash").groupBy(*_SESSION)
 
 
-def _visits(events: DataFrame) -> DataFrame:
+def _visits(flat: DataFrame) -> DataFrame:
     summary = {name: f"{function}({value})" for name, (function, value) in _VISIT_SUMMARY.items()}
-    return _by_session(flatten_events(events)).agg(*named(**summary))
+    return _by_session(flat).agg(*named(**summary))
 
 
 def _purchases(events: DataFrame) -> DataFrame:

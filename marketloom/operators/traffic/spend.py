@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketloom.functions.dates import CLOCK_TIME, DateRange, parse_date
 from marketloom.functions.expressions import computed_once, named
@@ -10,7 +11,7 @@ from marketloom.functions.numbers import MONEY, money, parse_grouped_number, par
 from marketloom.functions.rules import RuleBook, first_label, label_of_term
 from marketloom.functions.text import join_texts, matches, substitute, trim
 from marketloom.operators.combining import union_all
-from marketloom.operators.periods import REPORT, into_periods, on_days
+from marketloom.operators.periods import PERIOD_DAYS, REPORT, into_periods, on_days, reports_of
 from marketloom.operators.ranking import first_per_group
 from marketloom.operators.sheets import FILE, below_headers, cell, find_headers, in_folder
 from marketloom.operators.traffic.kpis import TRAFFIC_METRICS
@@ -25,6 +26,7 @@ LEDGER_KEY = ("day", "channel", "sub_channel")
 # A target above this is a percentage rather than a multiple.
 MAX_TARGET_MULTIPLE = 10
 
+_DAY = parse_date(substitute("date", rf"^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}) {CLOCK_TIME}\z", "$1"), ("-", ".", "/"))
 _FILE_PROBLEM = f"""CASE
     WHEN startswith(source_file, '{LOCK_FILE_PREFIX}') THEN 'lock_file'
     WHEN NOT {matches('source_file', REPORT_FILE_NAME)} THEN 'not_a_report' END"""
@@ -32,19 +34,23 @@ _FILE_PROBLEM = f"""CASE
 
 def spend_lines(sheets: DataFrame) -> DataFrame:
     """Typed lines from the agency reports. An unreadable date is null and an unreadable cost is 0."""
-    rows = in_folder(sheets, "spend").where(f"{_FILE_PROBLEM} IS NULL")
-    without_time = substitute("date", rf"^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}) {CLOCK_TIME}\z", "$1")
+    rows = _report_rows(sheets)
     return below_headers(rows, _headers(rows), REQUIRED_LABELS + OPTIONAL_LABELS).selectExpr(
         "line_id",
         "source_file",
         "source_mtime",
-        f"{parse_date(without_time, ('-', '.', '/'))} AS day",
+        f"{_DAY} AS day",
         "media",
         *OPTIONAL_LABELS,
         f"{money(parse_grouped_number('cost', MONEY))} AS spend",
     )
 
 
+def has_usable_report(sheets: DataFrame) -> bool:
+    """Whether some agency report has a usable header, whatever its lines say."""
+    return not _headers(_report_rows(sheets)).isEmpty()
+
+
 def skipped_spend_files(sheets: DataFrame) -> DataFrame:
     """The files of the drop folder that give no lines, each with its ``reason``."""
     rows = in_folder(sheets, "spend")
@@ -81,6 +87,34 @@ def total_spend(ledger: DataFrame, days: DateRange, level: str = "channel") -> D
     return ledger.where(days.holds("day")).groupBy(level).agg(*named(spend=money("sum(spend)")))
 
 
+def manual_spend(lines: DataFrame, rules: RuleBook) -> DataFrame:
+    """The ``spend`` of hand-kept lines per ``channel`` and ``span``: a date, a year, or 'always' in an undated sheet.
+
+    A medium that no rule knows is its own channel. Lines without a medium, or without the date or year that their
+    sheet goes by, do not count.
+    """
+    year = f"string({parse_number('year', 'double')}::bigint)"
+    span = f"CASE dated_by WHEN 'date' THEN string({_DAY}) WHEN 'year' THEN {year} ELSE 'always' END"
+    return (
+        lines.selectExpr("dated_by", "year", "amount", f"{trim('date')} AS date", f"lower({trim('media')}) AS media")
+        .where("media != ''")
+        .groupBy("media", *named(span=span))
+        .agg(*named(spend=f"sum({money(parse_grouped_number('amount', MONEY))})"))
+        .selectExpr("span", f"{first_label(rules['spend_medium'], 'media', otherwise='media')} AS channel", "spend")
+    )
+
+
+def spend_per_report(spend: DataFrame, days: DataFrame) -> DataFrame:
+    """The spend per channel that counts for each day and week, from rows shaped like those of :func:`manual_spend`.
+
+    A year's spend counts in full, not prorated, for every period that starts in that year.
+    """
+    start = f"date_sub(day, {PERIOD_DAYS} - 1)"
+    spans = f"concat(cast(sequence({start}, day) AS array<string>), array(string(year({start})), 'always'))"
+    covered = reports_of(days).selectExpr(*REPORT, f"explode({spans}) AS span")
+    return spend.join(F.broadcast(covered), "span").groupBy(*REPORT, "channel").agg(*named(spend=money("sum(spend)")))
+
+
 def return_targets(sheets: DataFrame) -> DataFrame:
     """The ``target`` return on spend per lower-cased channel or sub-channel ``name``; the last line wins."""
     return (
@@ -139,6 +173,10 @@ def return_on_spend(
     )
 
 
+def _report_rows(sheets: DataFrame) -> DataFrame:
+    return in_folder(sheets, "spend").where(f"{_FILE_PROBLEM} IS NULL")
+
+
 def _headers(rows: DataFrame) -> DataFrame:
     label = trim(substitute("label", r"[\r\n]"))
     positions = {

@@ -10,8 +10,8 @@ from marketloom.defaults import REPORT_DAY
 from marketloom.jobs import owned_campaigns
 from marketloom.operators.campaigns import attribution, history, messages, sends
 from marketloom.operators.campaigns.attribution import CAMPAIGN_KEY, CAMPAIGN_METRICS
+from marketloom.operators.campaigns.channel_rules import CAMPAIGN_FIRST, MEDIUM_FIRST, ChannelRules
 from marketloom.operators.periods import days_of
-from marketloom.operators.traffic.sessions import build_sessions
 from marketloom.runtime import materialize, new_folder
 from marketloom.sources.tables import ShopTables
 
@@ -22,9 +22,17 @@ def owned_campaign_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return owned_campaigns.publish_campaigns(shop.events, shop.message_edits, shop.sheets, folder)
 
 
-def owned_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def owned_sessions(spark: SparkSession, data_dir: str, rules: ChannelRules = CAMPAIGN_FIRST) -> DataFrame:
     """The sessions that came from the shop's own sends, each with its channel and send."""
-    return _owned(ShopTables(spark, data_dir)).select("session_key", "user_pseudo_id", *CAMPAIGN_KEY)
+    owned = attribution.label_owned(ShopTables(spark, data_dir).sessions, rules)
+    return owned.select("session_key", "user_pseudo_id", *CAMPAIGN_KEY)
+
+
+def owned_channel_audit(
+    spark: SparkSession, data_dir: str, rules: ChannelRules = CAMPAIGN_FIRST, alternative: ChannelRules = MEDIUM_FIRST
+) -> DataFrame:
+    """How many sessions and how much revenue the channel rules miss or credit otherwise than medium-first rules do."""
+    return attribution.audit_channels(ShopTables(spark, data_dir).sessions, rules, alternative)
 
 
 def campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +104,7 @@ def owned_year_to_date(
 
 
 def _owned(shop: ShopTables) -> DataFrame:
-    return attribution.label_owned(build_sessions(shop.events))
+    return attribution.label_owned(shop.sessions)
 
 
 def _all_grains(shop: ShopTables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:

@@ -25,6 +25,19 @@ WHERE regexp_matches(c, '^(lms|edm|talk|tlk)') OR regexp_matches(t, '^(lms|edm|t
 
 OWNED_SESSIONS = f"SELECT session_key, user_pseudo_id, {_KEY} FROM ({_OWNED})"
 
+OWNED_CHANNEL_AUDIT = f"""
+SELECT s.day, coalesce(o.channel, 'OTHER') AS channel,
+       CASE WHEN regexp_matches(m, 'talk|tlk') THEN 'TALK' WHEN contains(m, 'lms') THEN 'LMS'
+            WHEN regexp_matches(m, 'edm|email') THEN 'EDM' WHEN regexp_matches(names, 'talk|tlk') THEN 'TALK'
+            WHEN contains(names, 'lms') THEN 'LMS' WHEN regexp_matches(names, 'edm|email') THEN 'EDM'
+            ELSE 'OTHER' END AS medium_first_channel,
+       count(*) AS sessions, {total('s.orders')} AS orders, {amount('s.revenue')} AS revenue,
+       coalesce(o.channel, 'OTHER') = medium_first_channel AS agrees
+FROM (SELECT *, lower(medium) AS m, lower(concat(campaign, ' ', term)) AS names FROM ({SESSION_FACTS})) s
+LEFT JOIN ({_OWNED}) o USING (session_key)
+GROUP BY s.day, o.channel, medium_first_channel
+"""
+
 CAMPAIGN_KPIS = f"""
 SELECT {_KEY}, count(*) AS sessions, count(DISTINCT user_pseudo_id) AS users, {total('orders')} AS purchases,
        {amount('revenue')} AS revenue, {total('quantity')} AS items_purchased

@@ -60,9 +60,9 @@ def session_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def repeated_purchase_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day with purchases, by how much purchase events that arrived more than once overstate its revenue."""
-    events = ShopTables(spark, data_dir).events
-    corrected = build_sessions(without_repeated_purchases(events.where(IS_PURCHASE)))
-    return kpis.overstated_revenue(build_sessions(events), corrected)
+    shop = ShopTables(spark, data_dir)
+    corrected = build_sessions(without_repeated_purchases(shop.events.where(IS_PURCHASE)))
+    return kpis.overstated_revenue(shop.sessions, corrected)
 
 
 def session_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +73,14 @@ def session_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five headline KPIs of every day and week against last week and last year."""
-    events = ShopTables(spark, data_dir).events
-    daily = materialize(kpis.daily_totals(build_sessions(events)))
-    return kpis.compare_kpis(daily, kpis.signups_per_period(events), days_of(daily))
+    shop = ShopTables(spark, data_dir)
+    daily = materialize(kpis.daily_totals(shop.sessions))
+    return kpis.compare_kpis(daily, kpis.signups_per_period(shop.events), days_of(daily))
 
 
 def kpi_trend_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled KPI series over the 7, 14 and 30 days up to every day, indexed to their first day."""
-    daily = materialize(kpis.daily_totals(build_sessions(ShopTables(spark, data_dir).events)))
+    daily = materialize(kpis.daily_totals(ShopTables(spark, data_dir).sessions))
     return kpis.indexed_trends(daily, days_of(daily))
 
 
@@ -100,7 +100,7 @@ def paid_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_paid_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's three paid sources with most revenue, and their total."""
     shop = ShopTables(spark, data_dir)
-    per_source = kpis.daily_totals(channels.name_sources(build_sessions(shop.events)), ["source_medium"])
+    per_source = kpis.daily_totals(channels.name_sources(shop.sessions), ["source_medium"])
     return channels.rank_paid_sources(per_source, shop.rules)
 
 
@@ -205,11 +205,11 @@ def kpi_card_texts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY)
 
 
 def _classified_sessions(shop: ShopTables) -> DataFrame:
-    return channels.classify_traffic(channels.name_sources(build_sessions(shop.events)), shop.rules)
+    return channels.classify_traffic(channels.name_sources(shop.sessions), shop.rules)
 
 
 def _daily_traffic(shop: ShopTables) -> DataFrame:
-    return materialize(channels.daily_traffic(build_sessions(shop.events), shop.rules))
+    return materialize(channels.daily_traffic(shop.sessions, shop.rules))
 
 
 def _ledger(shop: ShopTables) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.functions.expressions import is_in
 from marketloom.functions.rules import RuleBook
 from marketloom.operators.banners.activity import COUNTS, AlertThresholds, count_site_days
 from marketloom.operators.banners.capture import SITE_DAY
 from marketloom.operators.banners.changes import SnapshotIndex, change_records, find_changes
-from marketloom.operators.periods import list_days
 from marketloom.runtime import materialize, run_together
 from marketloom.sources import schemas
-from marketloom.sources.stores import StoredTable, cluster_by
+from marketloom.sources.stores import StoredTable, cluster_by, read_record, write_record
 from marketloom.streaming.arrivals import BatchLog, arriving_files, start_on_available
 
 SITE_DAYS = """
@@ -23,7 +25,8 @@ class BannerStream:
     """Changes are stored under the later date of their pair of snapshots.
 
     A late snapshot is compared with the one before it, and the one after it is compared anew, which withdraws the
-    changes and alerts of the pair that used to span the gap.
+    changes and alerts of the pair that used to span the gap. A small index of the stored days tells a batch which
+    earlier ones it has to open.
     """
 
     def __init__(
@@ -42,12 +45,16 @@ class BannerStream:
     def apply_batch(self, arrived: DataFrame, batch: int) -> None:
         """Store the snapshots of a batch, and compare again every pair of dates that one of them belongs to."""
         stored = self._snapshots.write(arrived.sortWithinPartitions("snapshot_date"), batch)
-        new_dates = set(list_days(stored, "snapshot_date"))
-        snapshots = self._snapshots.read(schemas.BANNER_SNAPSHOTS, before=batch + 1)
-        index = SnapshotIndex.of(snapshots)
-        affected = [later for earlier, later in index.pairs() if new_dates & {earlier, later}]
-        if not affected:
+        new = SnapshotIndex.of(stored)
+        days = self._index_days(new, batch)
+        longest = max((entry["longest_list"] for entry in days.values()), default=0)
+        index = SnapshotIndex({day: entry["banners"] for day, entry in days.items()}, longest)
+        pairs = [pair for pair in index.pairs() if new.banners.keys() & pair]
+        if not pairs:
             return
+        affected = [later for _, later in pairs]
+        holders = sorted({holder for pair in pairs for day in pair for holder in days[day]["batches"]})
+        snapshots = self._snapshots.read(schemas.BANNER_SNAPSHOTS).where(is_in("batch", holders))
         changes = materialize(change_records(find_changes(snapshots, self._rules, index, affected)))
         site_days = count_site_days(changes).selectExpr("*", f"{self._thresholds.condition()} AS alert")
         run_together(
@@ -59,3 +66,17 @@ class BannerStream:
     def site_days(self) -> DataFrame:
         """The current change counts of each site and day, and whether they raise an ``alert``."""
         return self._alerts.read(SITE_DAYS).select(*SITE_DAY, *COUNTS, "alert")
+
+    def _index_days(self, new: SnapshotIndex, batch: int) -> dict[date, dict]:
+        """Add a batch to the index of the one before it. Where a day came in parts, ``longest_list`` is a bound."""
+        folder = f"{self._store_dir}/index"
+        days = read_record(self._spark, folder, str(batch - 1)) if batch else {}
+        if days is None:
+            raise FileNotFoundError(f"{folder} has no index for batch {batch - 1}")
+        for day, banners in new.banners.items():
+            entry = days.setdefault(str(day), {"banners": 0, "longest_list": 0, "batches": []})
+            entry["banners"] += banners
+            entry["longest_list"] += new.longest_list
+            entry["batches"].append(batch)
+        write_record(self._spark, folder, str(batch), days)
+        return {date.fromisoformat(day): entry for day, entry in days.items()}

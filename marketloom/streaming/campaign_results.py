@@ -10,11 +10,11 @@ from marketloom.functions.numbers import money
 from marketloom.operators.campaigns.attribution import CAMPAIGN_KEY, CAMPAIGN_METRICS, label_owned
 from marketloom.operators.combining import union_all
 from marketloom.operators.periods import list_days
-from marketloom.operators.traffic.sessions import session_parts, sessions_from_parts
 from marketloom.runtime import materialize
 from marketloom.sources import schemas
 from marketloom.sources.stores import StoredTable, cluster_by
 from marketloom.streaming.arrivals import BatchLog, arriving_files, start_on_available
+from marketloom.streaming.session_store import SessionParts
 
 RESULTS = """
     channel string, send_id string, campaign string, term string,
@@ -35,7 +35,7 @@ class CampaignStream:
 
     def __init__(self, spark: SparkSession, store_dir: str) -> None:
         self._spark, self._store_dir = spark, store_dir
-        self._parts = BatchLog(spark, store_dir, "session_parts")
+        self._parts = SessionParts(spark, store_dir)
         self._bookings = BatchLog(spark, store_dir, "bookings")
         self._results = StoredTable(spark, store_dir, "results", "json", ["day"])
 
@@ -46,12 +46,9 @@ class CampaignStream:
 
     def apply_batch(self, arrived: DataFrame, batch: int) -> None:
         """Book a batch of events and replace the results of the days that it affects."""
-        new_parts = self._parts.write(session_parts(arrived), batch)
-        touched = new_parts.select("session_key").distinct()
-        earlier_parts = self._parts.read(new_parts.schema, before=batch)
-        old_parts = materialize(earlier_parts.join(touched, "session_key", "left_semi"))
+        before, after = self._parts.extend(arrived, batch)
         corrections = (
-            union_all(_contributions(old_parts, sign=-1), _contributions(union_all(old_parts, new_parts), sign=1))
+            union_all(_contributions(before, sign=-1), _contributions(after, sign=1))
             .groupBy(*_PER_VISITOR)
             .agg(*named(**_SUMS))
             .where(any_of(f"{name} != 0" for name in _SUMS))
@@ -69,9 +66,9 @@ class CampaignStream:
         return self._results.read(RESULTS).select(*CAMPAIGN_KEY, *CAMPAIGN_METRICS)
 
 
-def _contributions(parts: DataFrame, sign: int) -> DataFrame:
+def _contributions(sessions: DataFrame, sign: int) -> DataFrame:
     signed = (f"{sign} * {value} AS {name}" for name, value in _PER_SESSION.items())
-    return label_owned(sessions_from_parts(parts)).selectExpr(*_PER_VISITOR, *signed)
+    return label_owned(sessions).selectExpr(*_PER_VISITOR, *signed)
 
 
 def _total_bookings(bookings: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.expressions import named
 from marketloom.functions.numbers import array_total, money
-from marketloom.runtime import session_setting
 from marketloom.sources import schemas
 from marketloom.sources.stores import StoredTable
 from marketloom.streaming.arrivals import arriving_files, start_on_available
@@ -38,10 +37,10 @@ class DailyTrafficStream:
 
     def catch_up(self, inbox_dir: str, files_per_batch: int | None = None) -> None:
         """Take in the event files that have not been seen yet, updating the stored totals after each batch."""
-        totals = total_events(arriving_files(self._spark, inbox_dir, schemas.WEB_EVENTS, files_per_batch))
-        with session_setting(self._spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-            query = start_on_available(totals, self._store_dir, self.store_totals, mode="complete")
-        query.awaitTermination()
+        own_session = self._spark.newSession()
+        own_session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+        totals = total_events(arriving_files(own_session, inbox_dir, schemas.WEB_EVENTS, files_per_batch))
+        start_on_available(totals, self._store_dir, self.store_totals, mode="complete").awaitTermination()
 
     def store_totals(self, totals: DataFrame, batch: int) -> None:
         """Swap in the totals as of ``batch``, each year's folder only once it is completely written."""

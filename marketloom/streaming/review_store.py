@@ -5,24 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.expressions import named
-from marketloom.operators.combining import mark_known
+from marketloom.operators.combining import BucketedKey
 from marketloom.operators.reviews.archive import normalize_reviews
 from marketloom.runtime import materialize, run_together
 from marketloom.sources import schemas
-from marketloom.streaming.arrivals import BatchLog, arriving_files, start_on_available
+from marketloom.streaming.arrivals import BatchLog, KeyedLog, arriving_files, start_on_available
 
 REVIEW_KEY = ["source", "review_id"]
 STORED_REVIEWS = "source string, review_id string, row_id bigint, product_code string, rating int, text string"
 REPEATS = "source string, review_id string, skipped bigint"
 BATCH_COUNTS = "added bigint, skipped bigint"
 
+# Sources number their reviews as they come, so those of one batch differ mostly in their last characters.
+_BUCKETED_KEY = BucketedKey(tuple(REVIEW_KEY), "struct(source, left(review_id, length(review_id) - 3))")
+
 
 class ReviewStream:
     """The stored reviews are the stream's memory: a watermark would forget keys, and state without one only grows."""
 
     def __init__(self, spark: SparkSession, store_dir: str) -> None:
         self._spark, self._store_dir = spark, store_dir
-        self._reviews = BatchLog(spark, store_dir, "reviews")
+        self._reviews = KeyedLog(spark, store_dir, "reviews", _BUCKETED_KEY)
         self._repeats = BatchLog(spark, store_dir, "repeats")
         self._counts = BatchLog(spark, store_dir, "counts")
 
@@ -39,7 +42,8 @@ class ReviewStream:
             .groupBy(*REVIEW_KEY)
             .agg(*named(first="min(struct(row_id, product_code, rating, text))", copies="count(*)"))
         )
-        marked = mark_known(firsts, self._reviews.read(STORED_REVIEWS, before=batch), REVIEW_KEY)
+        known = self._reviews.find(firsts, STORED_REVIEWS, before=batch).selectExpr(*REVIEW_KEY, "true AS is_known")
+        marked = firsts.join(known, REVIEW_KEY, "left").fillna(False, ["is_known"])
         judged = materialize(marked.selectExpr("*", "NOT is_known AS is_new", "copies - int(NOT is_known) AS skipped"))
         counts = judged.agg(*named(added="count_if(is_new)", skipped="coalesce(sum(skipped), 0)"))
         run_together(
@@ -52,7 +56,7 @@ class ReviewStream:
     def reviews(self) -> DataFrame:
         """The stored reviews, each with the number of later copies that were ``skipped``."""
         repeats = self._repeats.read(REPEATS).groupBy(*REVIEW_KEY).agg(*named(skipped="sum(skipped)"))
-        return self._reviews.read(STORED_REVIEWS).drop("batch").join(repeats, REVIEW_KEY, "left").fillna(0, ["skipped"])
+        return self._reviews.read(STORED_REVIEWS).join(repeats, REVIEW_KEY, "left").fillna(0, ["skipped"])
 
     def batch_counts(self) -> DataFrame:
         """How many reviews each batch added and skipped."""

@@ -53,6 +53,11 @@ def medium_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/odd"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")

@@ -8,6 +8,7 @@ from datetime import date
 from marketloom.functions.dates import DateRange
 from marketloom.jobs.owned_campaigns import publish_campaigns, publish_workbook
 from marketloom.operators.campaigns import attribution, history, messages, sends
+from marketloom.operators.campaigns.channel_rules import ChannelRules, Mark
 from marketloom.operators.periods import days_of
 from marketloom.operators.traffic.sessions import build_sessions
 from marketloom.plans import campaigns
@@ -30,6 +31,19 @@ def test_channel_words_must_lead_a_campaign_but_name_its_channel_anywhere(table)
     assert tuples_of(owned, "channel", "send_id", "term") == [("LMS", "edm_films", "-"), ("TALK", "TLK_1", "TLK_1")]
 
 
+def test_other_channel_rules_give_other_labels(table):
+    links = [("EDM_films", "email"), ("spring_lms", "cpc"), ("app", "Push")]
+    rows = (event(session=number, campaign=name, medium=medium) for number, (name, medium) in enumerate(links))
+    sessions = build_sessions(table(schemas.WEB_EVENTS, *rows))
+    assert tuples_of(attribution.audit_channels(sessions), "channel", "medium_first_channel", "agrees") == [
+        ("LMS", "EDM", False),
+        ("OTHER", "LMS", False),
+        ("OTHER", "OTHER", True),
+    ]
+    pushed = attribution.label_owned(sessions, ChannelRules((("PUSH", Mark(("PUSH",))),)))
+    assert tuples_of(pushed, "channel", "send_id") == [("PUSH", "app")]
+
+
 def test_the_send_date_is_looked_for_in_the_campaign_first(table):
     names = [("lms_0115", "20230301"), ("x_0115_240230", "-"), ("x_1301_10115", "t_250301"), ("x", "-")]
     rows = [{"day": YEAR_AGO, "campaign": campaign, "term": term} for campaign, term in names]

@@ -25,9 +25,9 @@ def run(spark, small_dir, tmp_path):
     ("line", "job", "expected"),
     [
         (
-            f"traffic-digest {LAST_DAY} --days 3 --year-shift 21 --max-session-days 1",
+            f"traffic-digest {LAST_DAY} --days 3 --year-shift 21",
             "publish_digests",
-            {"last_day": DAY, "day_count": 3, "year_shift": 21, "max_session_days": 1},
+            {"last_day": DAY, "day_count": 3, "year_shift": 21, "stored_sessions": None},
         ),
         (
             f"owned-campaigns {LAST_DAY} --recent-days 3 --overwrite",
@@ -76,11 +76,31 @@ def test_the_ledger_is_built_from_a_drop_folder(run, tmp_path):
     assert [line["spend"] for line in csv_lines(tmp_path / "out" / "ledger")] == ["1200.00"]
 
 
-def test_a_refresh_stores_its_days(run, tmp_path):
-    run(f"refresh-days {LAST_DAY} --days 2 --max-session-days 1")
+def test_a_refresh_stores_its_days_from_a_session_table_or_from_the_events(run, table, tmp_path):
+    table(schemas.WEB_EVENTS, event()).write.parquet(str(tmp_path / "inbox"))
+    run(f"stream --name sessions --inbox {tmp_path / 'inbox'}")
+    run(f"refresh-days {LAST_DAY} --days 2 --sessions {tmp_path / 'out'}")
+    assert [line["sessions"] for line in json_lines(tmp_path / "out" / "days")] == [1]
+    run(f"refresh-days {LAST_DAY} --days 2")
     assert [line["run"] for line in json_lines(tmp_path / "out" / "days")] == [f"refresh of {DAY}"] * 2
 
 
+def test_spend_comes_from_the_manual_sheet_when_the_drop_folder_is_empty(run, tmp_path):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "manual.csv").write_text("Channel,Budget\nRadio,5\n")
+    run(f"spend-by-channel {LAST_DAY} --manual {tmp_path / 'manual.csv'} --sheets {tmp_path / 'drop'}")
+    assert [line["spend"] for line in json_lines(tmp_path / "out" / "channel_spend")] == [5, 5]
+
+
+def test_saved_responses_are_added_to_the_archive(run, tmp_path):
+    for feed in ("widget", "market"):
+        (tmp_path / feed).mkdir()
+        (tmp_path / feed / "page.json").write_text('{"reviews": [{"id": "7"}]}')
+    run(f"review-archive --run-number 2 --responses {tmp_path} --store-url elsewhere")
+    assert {line["source"] for line in json_lines(tmp_path / "out" / "source_counts")} == {"Official", "Market"}
+    assert [line["product_url"] for line in json_lines(tmp_path / "out" / "marketplace_reviews")] == ["elsewhere"]
+
+
 def test_a_stream_takes_its_files_in_batches_of_the_given_size(spark, run, table, tmp_path):
     for name in ("first", "second"):
         table(schemas.WEB_EVENTS, event()).coalesce(1).write.parquet(str(tmp_path / "inbox" / name))

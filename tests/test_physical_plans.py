@@ -9,20 +9,38 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
+from marketloom import runtime
 from marketloom.cli import REPORTS
 from marketloom.functions.dates import DateRange
 from marketloom.functions.expressions import computed_once
+from marketloom.jobs.daily_store import publish_sessions
 from marketloom.operators.combining import look_up
 from marketloom.operators.ranking import top_per_group
+from marketloom.operators.traffic.sessions import SESSION_KEY, sessions_begun_on
 from marketloom.runtime import materialize, session_setting, shared_folder
+from marketloom.sources import schemas
 from marketloom.sources.stores import cluster_by
-from marketloom.sources.tables import read_events
+from marketloom.sources.tables import read_events, session_table
+from marketloom.streaming.arrivals import KeyedLog
 
 
 def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
+def measured(df: DataFrame, node: str, metric: str) -> int:
+    """Run ``df``, and total a metric over the plan nodes whose name starts with ``node``."""
+
+    def total(plan) -> int:
+        if plan.nodeName().endswith("QueryStage"):
+            return total(plan.plan())
+        own = plan.metrics().apply(metric).value() if plan.nodeName().startswith(node) else 0
+        return own + sum(total(plan.children().apply(child)) for child in range(plan.children().size()))
+
+    df.collect()
+    return total(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -45,7 +63,8 @@ def test_no_cross_joins_and_no_python(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", ["event_flatten", "review_labels", "forum_post_clean", "banner_themes"])
-def test_per_row_reports_need_no_shuffle(spark, small_dir, name):
+def test_per_row_reports_need_no_shuffle_on_tables_that_split_by_themselves(spark, small_dir, name, monkeypatch):
+    monkeypatch.setattr(runtime, "stored_bytes", lambda scan: 10**12)
     assert "Exchange" not in plan_of(REPORTS[name](spark, small_dir))
 
 
@@ -69,6 +88,31 @@ def test_a_date_range_prunes_partitions(spark, shop, tmp_path):
     assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2025-03-31", plan_of(last_day))
 
 
+def test_a_days_sessions_come_from_its_own_partition_of_the_session_table(spark, shop, tmp_path):
+    publish_sessions(shop.events.where("event_date > '2025-03-28'"), str(tmp_path))
+    stored = session_table(spark, str(tmp_path)).read(schemas.SESSIONS)
+    plan = plan_of(sessions_begun_on(shop.events, [date(2025, 3, 31)], stored))
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2025-03-31", plan) and "web_events" not in plan
+
+
+def test_without_a_session_table_only_the_days_own_sessions_are_shuffled(shop):
+    shuffled = measured(sessions_begun_on(shop.events, [date(2025, 3, 31)]), "Exchange", "shuffleRecordsWritten")
+    assert 0 < shuffled < shop.sessions.count() / 5
+
+
+def test_a_small_batch_neither_shuffles_nor_reads_a_whole_keyed_store(spark, tmp_path):
+    log = KeyedLog(spark, str(tmp_path), "parts", SESSION_KEY)
+    for batch in range(4):
+        starts = spark.range(10**6 * batch, 10**6 * (batch + 1), 50)
+        log.write(starts.selectExpr("concat('device-', id) AS session_key"), batch)
+    wanted = materialize(spark.range(1).selectExpr("explode(array('device-3000050', 'other-3000051')) AS session_key"))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        found = log.find(wanted, "session_key string", before=4)
+        assert measured(found, "Scan", "numOutputRows") < 20_000
+        assert measured(found, "Exchange", "shuffleRecordsWritten") < 10
+    assert found.collect() == [("device-3000050",)]
+
+
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark):
     scores = spark.range(100).selectExpr("id % 2 AS key", "id AS score")
     assert "3, Partial" in plan_of(top_per_group(scores, ["key"], ["score DESC"], 3))

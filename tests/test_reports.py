@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -36,6 +37,8 @@ OPEN_ENDED = {
     "site_profile_hero_extract",
 }
 REFUSES_EMPTY_INPUT = {"price_monitor_job"}
+# A data folder may also have a copy of the tables with nulls, repeated rows and repeated keys.
+DATA = ["medium_dir", "awkward_dir", *["odd_dir"] * os.path.isdir(f"{os.environ['TEST_DATA_DIR']}/odd")]
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +61,7 @@ def test_every_report_is_checked():
 
 
 @pytest.mark.parametrize("name", [*SQL, *EXPECTED])
-@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
+@pytest.mark.parametrize("data", DATA)
 def test_report_equals_its_restatement(request, results, name, data):
     data_dir = request.getfixturevalue(data)
     expected = run_sql(SQL[name], data_dir) if name in SQL else EXPECTED[name](Tables(data_dir))

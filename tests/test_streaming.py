@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 from datetime import date, timedelta
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketloom.functions.rules import RuleBook
+from marketloom.runtime import materialize, run_together
 from marketloom.sources import schemas
-from marketloom.streaming.arrivals import group_days, replay
+from marketloom.streaming.arrivals import arriving_files, group_days, replay, start_on_available
 from marketloom.streaming.banner_changes import BannerStream
 from marketloom.streaming.campaign_results import CampaignStream
 from marketloom.streaming.daily_traffic import DailyTrafficStream
 from marketloom.streaming.review_store import ReviewStream
+from marketloom.streaming.session_store import SessionStream
 from tests.support.comparing import data_files, json_lines, tuples_of
 from tests.support.rows import DAY, event, purchase
 
@@ -100,3 +103,42 @@ def test_a_late_snapshot_withdraws_the_changes_of_the_pair_that_spanned_it(spark
         stream.apply_batch(table(schemas.BANNER_SNAPSHOTS, *snapshot(2, "new")), 1)
     assert tuples_of(stream.site_days(), "snapshot_date", "events", "alert") == [(date(2025, 3, 2), 2, True)]
     assert not json_lines(tmp_path / "changes" / "snapshot_date=2025-03-03")
+
+
+def test_a_new_snapshot_opens_only_the_batch_that_holds_the_one_before_it(spark, table, tmp_path):
+    stream = BannerStream(spark, str(tmp_path), RuleBook({}))
+    for batch in range(3):
+        if batch == 2:
+            for file in data_files(tmp_path / "snapshots" / "batch=0"):
+                file.write_text("corrupted for the test")
+        banner = {"snapshot_date": DAY + timedelta(batch), "brand_key": "site", "href": str(batch)}
+        stream.apply_batch(table(schemas.BANNER_SNAPSHOTS, banner), batch)
+    assert tuples_of(stream.site_days(), "added", "removed") == [(1, 1), (1, 1)]
+
+
+def test_the_session_table_follows_late_events_and_leaves_other_days_alone(spark, table, tmp_path):
+    quiet_day, weeks_before = date(2025, 3, 20), DAY - timedelta(weeks=5)
+    stream = SessionStream(spark, str(tmp_path))
+    on_time = [purchase("t", 5, at=9, source="b"), event(session=2, day=quiet_day)]
+    stream.apply_batch(table(schemas.WEB_EVENTS, *on_time), 0)
+    untouched = data_files(tmp_path / "sessions" / f"day={quiet_day}")
+    for _ in range(2):
+        stream.apply_batch(table(schemas.WEB_EVENTS, event(day=weeks_before, source="a")), 1)
+    assert tuples_of(stream.sessions(), "session_key", "day", "source", "events", "revenue") == [
+        ("device-1", weeks_before, "a", 2, 5),
+        ("device-2", quiet_day, None, 1, 0),
+    ]
+    assert data_files(tmp_path / "sessions" / f"day={quiet_day}") == untouched
+
+
+def test_a_batch_frees_its_own_intermediate_tables_and_no_others(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "inbox"))
+    other, files = materialize(spark.range(2)), []
+
+    def on_batch(arrived, batch):
+        run_together(spark, lambda: files.extend(materialize(arrived).inputFiles()))
+
+    arrivals = arriving_files(spark, str(tmp_path / "inbox"), "id bigint")
+    start_on_available(arrivals, str(tmp_path), on_batch).awaitTermination()
+    assert files and not any(os.path.exists(urlparse(file).path) for file in files)
+    assert other.count() == 2

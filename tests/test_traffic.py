@@ -12,16 +12,16 @@ from marketloom.functions.dates import DateRange
 from marketloom.functions.rules import Rule, RuleBook
 from marketloom.jobs.daily_store import DailyStore, publish_sessions, total_days
 from marketloom.jobs.kpi_summary import publish_cards
-from marketloom.jobs.spend_ledger import publish_ledger
+from marketloom.jobs.spend_ledger import channel_spend, publish_ledger
 from marketloom.jobs.traffic_digest import publish_digests, unpack_section
 from marketloom.operators.periods import days_of
 from marketloom.operators.traffic import channels, kpis, spend
 from marketloom.operators.traffic.metric_report import report_metrics
 from marketloom.operators.traffic.search import rank_search_terms
-from marketloom.operators.traffic.sessions import build_sessions, sessions_begun_in, without_repeated_purchases
-from marketloom.plans import traffic, traffic_sql
+from marketloom.operators.traffic.sessions import build_sessions, sessions_begun_on, without_repeated_purchases
+from marketloom.plans import campaigns, campaigns_sql, traffic, traffic_sql
 from marketloom.sources import schemas
-from marketloom.sources.tables import read_events
+from marketloom.sources.tables import SESSION_DIR_SETTING, read_events
 from tests.support.comparing import assert_same_rows, csv_lines, data_files, json_lines, rows_of, run_sql, tuples_of
 from tests.support.rows import DAY, event, purchase, sheet
 
@@ -50,13 +50,21 @@ def test_a_repeated_purchase_adds_revenue_but_no_order_unless_it_is_removed(even
     assert tuples_of(build_sessions(without_repeated_purchases(rows)), "orders", "revenue", "events") == [(1, 10, 2)]
 
 
-@pytest.mark.parametrize("margin", [None, 1])
-def test_a_session_belongs_whole_to_its_first_day(events, margin):
-    before, after = DAY - timedelta(1), DAY + timedelta(1)
+def test_a_session_belongs_whole_to_its_first_day_however_long_it_lasts(events):
+    before, after = DAY - timedelta(weeks=5), DAY + timedelta(weeks=5)
     rows = events(event(day=before), event(), event(session=2), purchase("t", 5, session=2, day=after))
-    assert tuples_of(
-        sessions_begun_in(rows, DateRange(DAY, DAY), margin), "session_key", "revenue"
-    ) == [("device-2", 5)]
+    assert tuples_of(sessions_begun_on(rows, [DAY]), "session_key", "events", "revenue") == [("device-2", 2, 5)]
+
+
+def test_reports_can_read_a_stored_session_table_in_place_of_the_events(spark, small_dir, tmp_path):
+    traffic.session_facts(spark, small_dir, str(tmp_path))
+    reader = spark.newSession()
+    reader.conf.set(SESSION_DIR_SETTING, str(tmp_path))
+    for report, sql in (
+        (traffic.kpi_trend_index, traffic_sql.KPI_TREND_INDEX),
+        (campaigns.campaign_kpis, campaigns_sql.CAMPAIGN_KPIS),
+    ):
+        assert_same_rows(rows_of(report(reader, "a folder without events")), run_sql(sql, small_dir))
 
 
 def test_refunds_never_make_the_remainder_bucket_negative(events):
@@ -182,6 +190,35 @@ def test_the_newest_report_restates_the_ledger_and_an_unusable_drop_leaves_it(ta
     assert tuples_of(spend.total_spend(ledger, DateRange(DAY, DAY))) == [("search", 7)]
 
 
+def test_a_usable_report_without_known_media_empties_the_ledger(table, tmp_path):
+    for media, lines in (("Search", 1), ("Radio", 0)):
+        report = sheet("spend", "report_250331.xlsx", SPEND_HEADER, ["2025-03-31", media, "5"])
+        assert publish_ledger(table(schemas.SHEET_ROWS, *report), SPEND_RULES, str(tmp_path)).count() == lines
+        assert len(csv_lines(tmp_path / "ledger")) == lines
+
+
+def test_manual_spend_counts_by_date_year_or_whole_and_only_without_a_ledger(table, tmp_path):
+    sheets = {
+        "dated": 'MEDIA, date ,year,cost\nMy Search,2025-01-02,1999,"1,000"\nsearch,2024.12.30,,-1\nsearch,,2025,9\n',
+        "yearly": "Year,Channel,Budget\n2024, Radio ,20\n2025.0,radio,30\n,radio,9\n2025, ,9\n",
+        "plain": "Spend,채널\n7,TV\n7,TV\nunknown,TV\n",
+        "without amounts": "Channel,Clicks\nPrint,9\n",
+    }
+    (manual := tmp_path / "manual").mkdir()
+    for name, text in sheets.items():
+        (manual / f"{name}.csv").write_text(text, "utf-8")
+
+    def run(*rows):
+        day = DateRange.ending(date(2025, 1, 2), 1)
+        totals = channel_spend(table(schemas.SHEET_ROWS, *rows), SPEND_RULES, str(tmp_path), str(manual), day)
+        return {(row.mode, row.channel): row.spend for row in totals.collect()}
+
+    daily = {("daily", "search"): 1000, ("daily", "radio"): 30, ("daily", "tv"): 14}
+    assert run() == daily | {("weekly", "search"): 999, ("weekly", "radio"): 20, ("weekly", "tv"): 14}
+    report = sheet("spend", "report_250331.xlsx", SPEND_HEADER, ["2025-01-01", "Search", "5"])
+    assert run(*report) == run() == {("weekly", "search"): 5}
+
+
 def test_kpi_cards_are_written_with_their_display_texts(spark, table, shop, tmp_path):
     fetched = {"feed": "digest", "fetched_at": datetime(2025, 4, 1, tzinfo=timezone.utc)}
     bodies = {
