@@ -1,5 +1,6 @@
 """Preparing text corpora for the training of language models.
 
 The operators take and return DataFrames. Those that annotate a table keep all of its columns, replacing only the ones
-that have the name of a result column. :mod:`marketloom.llm.queries` applies them to the tables of a data folder.
+that have the name of a result column. Bytes that are not valid UTF-8 are read as U+FFFD.
+:mod:`marketloom.llm.queries` applies the operators to the tables of a data folder.
 """

@@ -135,7 +135,8 @@ def _scan(docs: DataFrame, index: dict) -> DataFrame:
         findings = (_finding(text.as_py() or "", shared.value, verify, *earlier) for text, *earlier in rows)
         return pa.array(findings, _FINDING)
 
-    return with_fields(docs, F.arrow_udf(scan_batch, from_arrow_type(_FINDING))("text", "item_ids", "hit_spans"))
+    scan = F.arrow_udf(scan_batch, from_arrow_type(_FINDING))
+    return with_fields(docs, scan(F.make_valid_utf8("text"), "item_ids", "hit_spans"))
 
 
 def _verifier(index: dict) -> Callable[[np.uint64, bytes], frozenset]:

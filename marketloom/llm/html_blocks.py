@@ -183,7 +183,8 @@ class Page:
             parent.holds_headline |= element.holds_headline or element.tag == "h1"
         for element in inner:
             # A form around the whole page, or a wrapper named after the sidebar in it, is no furniture itself.
-            wraps_article = element.holds_main or (element.holds_headline and 2 * element.chars > root.chars)
+            least_share = 0.5 if element.holds_headline else 0.9 if element.tag == "form" and element.links else 1
+            wraps_article = element.holds_main or element.chars > least_share * root.chars
             is_menu = element.links >= 3 and element.link_chars > 4 * element.chars and element.tag in ("div", "ul")
             element.is_dropped = (
                 element.parent.is_dropped

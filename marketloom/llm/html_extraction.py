@@ -37,9 +37,8 @@ def vote_on_paths(pages: DataFrame, min_votes: int = 2, paths_per_host: int = 8)
     def ballots(htmls: pa.Array) -> pa.Array:
         return pa.array([_ballot(html.as_py()) for html in htmls], _BALLOT)
 
-    cast = pages.select(
-        F.expr(url_host("url")).alias("host"), F.inline(F.arrow_udf(ballots, from_arrow_type(_BALLOT))("html"))
-    )
+    ballot = F.arrow_udf(ballots, from_arrow_type(_BALLOT))(F.make_valid_utf8("html"))
+    cast = pages.select(*named(host=url_host("url")), F.inline(ballot))
     tally = cast.groupBy("host", "path").agg(*named(n_pages="count(*)", votes="count_if(is_best)"))
     winners = tally.where(f"path IS NULL OR (host != '' AND votes >= {min_votes} AND 2 * votes > n_pages)")
     ranked = top_per_group(winners, ["host"], ["path IS NOT NULL", "votes DESC", "path"], paths_per_host + 1)
@@ -62,7 +61,7 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
     consensus = (vote_on_paths(pages) if host_paths is None else host_paths).select("host", "n_pages", "paths")
     consensus = materialize(consensus.toDF(host, n_pages, paths))
     advised = attach(pages.withColumn(host, F.expr(url_host("url"))), consensus, host, n_pages)
-    text = F.arrow_udf(texts, "string")("html", paths).alias("text")
+    text = F.arrow_udf(texts, "string")(F.make_valid_utf8("html"), paths).alias("text")
     return with_fields(advised, F.struct(text)).drop(host, n_pages, paths)
 
 

@@ -89,7 +89,7 @@ def _encode_blocks(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int) ->
             blocks = np.full(len(ids), block, np.int32)
             yield pa.record_batch([batch["doc_id"], blocks, offsets, counts, ids], names=schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(encode_block, schema)
+    return docs.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(encode_block, schema)
 
 
 def _block_starts(encoded: DataFrame) -> DataFrame:

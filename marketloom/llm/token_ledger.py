@@ -34,8 +34,8 @@ def count_tokens(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
         for texts in batches:
             yield pa.array((ids.size for ids in encoder.encode(texts)), pa.int64())
 
-    version = F.lit(tokenizer.version).alias("tokenizer_version")
-    return with_fields(docs, F.struct(version, F.arrow_udf(count, "bigint")("text").alias("n_tokens")))
+    n_tokens = F.arrow_udf(count, "bigint")(F.make_valid_utf8("text")).alias("n_tokens")
+    return with_fields(docs, F.struct(F.lit(tokenizer.version).alias("tokenizer_version"), n_tokens))
 
 
 def inserted(counts: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ SINGLE_PAGES = {
     f"{MENU}<p class=promo>Buy<p>{PROSE}<p hidden>no<p style='display: none'>no<pre><span class=comment># yes</span>": (
         f"{PROSE}\n# yes"
     ),
+    f"<form>{MENU}<div><h2>Title</h2>{PROSE}</div></form>": f"Title\n{PROSE}",
     f"<table><tr><td>{MENU}<td><h1>Title</h1>{PROSE}<td>Weather</table>": f"Title\n{PROSE}",
     f"<article>{PROSE}<a href='cut off": PROSE,
     "<div>" * 20_000 + "deep": "deep",
