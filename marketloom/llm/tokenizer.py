@@ -33,17 +33,19 @@ class SharedTokenizer:
         path = Path(folder or os.environ["TOKENIZER_DIR"], file_name)
         content = path.read_bytes()
         self.version = f"{path.stem}@{hashlib.sha256(content).hexdigest()[:12]}"
-        self._by_word = _encodes_words_separately(json.loads(content))
-        self._definition = spark.sparkContext.broadcast(content.decode())
+        tokenizer = tokenizers.Tokenizer.from_buffer(content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        token_bytes = _token_bytes(tokenizer) if _encodes_words_separately(json.loads(content)) else None
+        # A worker unpacks a broadcast once for all of its tasks. A tokenizer per task would leak its cache.
+        self._shared = spark.sparkContext.broadcast((tokenizer, token_bytes))
 
     def encoder(self) -> Encoder:
         """An encoder for one task."""
         # Spark gives a task one core, while the library would start a thread for every core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = tokenizers.Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return (WordEncoder if self._by_word else Encoder)(tokenizer)
+        tokenizer, token_bytes = self._shared.value
+        return Encoder(tokenizer) if token_bytes is None else WordEncoder(tokenizer, token_bytes)
 
 
 class Encoder:
@@ -61,11 +63,9 @@ class Encoder:
 class WordEncoder(Encoder):
     """Gives the same ids several times faster for byte-level BPE, by encoding each distinct word only once."""
 
-    def __init__(self, tokenizer: tokenizers.Tokenizer) -> None:
+    def __init__(self, tokenizer: tokenizers.Tokenizer, token_bytes: np.ndarray) -> None:
         super().__init__(tokenizer)
-        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-        sizes |= {number: len(str(token).encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
-        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+        self._token_bytes = token_bytes
         self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -141,6 +141,13 @@ def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(bounds.size - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 
 
+def _token_bytes(tokenizer: tokenizers.Tokenizer) -> np.ndarray:
+    """For each id of a byte-level vocabulary, the number of bytes that it stands for."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(str(token).encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
 def _encodes_words_separately(definition: dict) -> bool:
     """Whether tokens spell out the bytes of the text and never reach across the start of a word."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
