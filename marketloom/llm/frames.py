@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.expressions import named
+from marketloom.operators.ranking import top_per_group
 from marketloom.runtime import materialize, session_setting
 
+# By default an Arrow batch may be a task's whole input, of which the JVM and Python both hold copies outside the heap.
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_BATCH_BYTES = 2 * 1024 * 1024
 
@@ -28,9 +31,27 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
 
 
 def materialize_in_small_batches(df: DataFrame) -> DataFrame:
-    """Materialise a pass that hands whole texts to Python.
-
-    By default a batch may be a task's whole input, and both the JVM and the worker hold copies of it outside the heap.
-    """
+    """Materialise a pass that hands whole texts to Python."""
     with session_setting(df.sparkSession, _ARROW_BATCH_SETTING, _SMALL_BATCH_BYTES):
         return materialize(df)
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """For applications: hand texts to Python in small batches from now on, unless the session has chosen a size."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _SMALL_BATCH_BYTES)
+
+
+def balanced_sample(examples: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct pairs of ``label`` and ``text``, an equal share per label, each with its ``place``.
+
+    The texts with the smallest hashes are taken, so the sample does not depend on partitioning. One scan estimates how
+    many distinct texts each label has, and a second lets only about twice the share go on to be shuffled and ranked.
+    """
+    examples = examples.select("label", "text").dropna()
+    labels = materialize(examples.groupBy("label").agg(*named(texts="approx_count_distinct(text)")))
+    if not (share := max_rows // max(1, labels.count())):
+        raise ValueError(f"A sample of {max_rows} rows cannot hold all labels")
+    draw = "xxhash64(text, 'sample') / pow(2, 64) + 0.5"
+    drawn = examples.join(F.broadcast(labels), "label").where(f"({draw}) * texts <= {2 * share + 20}").distinct()
+    return top_per_group(drawn, ["label"], [draw, "text"], share)

@@ -16,8 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.frames import unused_name, with_fields
-from marketloom.operators.ranking import top_per_group
+from marketloom.llm.frames import balanced_sample, unused_name, with_fields
 from marketloom.runtime import materialize, ship_with_tasks
 
 UNDETERMINED = "und"
@@ -54,16 +53,15 @@ def train_language_model(
     landmarks. Rows without a language or without a letter in ``text`` are left out, and repeated rows count once.
     Without any row, the model knows no language.
     """
-    usable = labelled.select("lang", "text").where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-    found = usable.select("lang").distinct().limit(landmarks + 1).collect()
-    languages = tuple(sorted(row.lang for row in found))
-    if len(languages) > min(landmarks, max_rows):
-        raise ValueError("Every language needs at least one training row and one landmark")
+    usable = labelled.selectExpr("lang AS label", "text").where(r"text RLIKE r'\p{L}'")
+    sample = _with_packed_grams(balanced_sample(usable, max_rows))
+    languages = tuple(sorted(row.label for row in sample.where("place = 1").select("label").collect()))
+    if len(languages) > landmarks:
+        raise ValueError("Every language needs at least one landmark")
     weights = np.zeros((SLOTS, len(languages)))
     if languages:
-        sample = _balanced_sample(usable, max_rows // len(languages))
         chosen = sample.where(f"place <= {landmarks // len(languages)}").toArrow()
-        marks = _bit_rows(chosen.sort_by([("lang", "ascending"), ("place", "ascending")])["grams"])
+        marks = _bit_rows(chosen.sort_by([("label", "ascending"), ("place", "ascending")])["grams"])
         gram, moments = _normal_equations(sample, marks, languages)
         coefficients = np.linalg.lstsq(gram + ridge * _kernel(marks, marks), moments, rcond=1e-12)[0]
         for mark, coefficient in zip(marks, coefficients):
@@ -92,7 +90,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             score[known] = 1 / np.exp(_SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True))).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names).take(best), score], ["lang_pred", "score"])
 
-    return with_fields(docs, F.arrow_udf(predict, "lang_pred string, score double")("text"))
+    return with_fields(docs, F.arrow_udf(predict, "lang_pred string, score double")(F.make_valid_utf8("text")))
 
 
 def keep_identified(
@@ -105,19 +103,15 @@ def keep_identified(
     return judged.where(wanted & (F.col("score") >= min_score)).select(f"{original}.*")
 
 
-def _balanced_sample(usable: DataFrame, quota: int) -> DataFrame:
-    """Per language, the ``quota`` distinct texts with the smallest hashes, as packed presence bits in ``grams``."""
+def _with_packed_grams(sample: DataFrame) -> DataFrame:
+    """The sample with the presence bits of each text as ``grams``."""
 
     def packed(texts: pa.Array) -> pa.Array:
         rows = (row.tobytes() for some in _presence_rows(texts) for row in np.packbits(some > 0, axis=1))
         return pa.array(rows, pa.binary())
 
-    # The choice is made on hashes alone, so the only texts that are shuffled are the chosen ones.
-    hashed = usable.withColumn("draw", F.xxhash64("text"))
-    draws = materialize(top_per_group(hashed.select("lang", "draw").distinct(), ["lang"], ["draw"], quota))
-    texts = hashed.join(F.broadcast(draws), ["lang", "draw"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
-    grams = F.arrow_udf(packed, "binary")("text").alias("grams")
-    return materialize(texts.repartition(_TRAINING_TASKS).select("lang", "place", grams))
+    grams = F.arrow_udf(packed, "binary")(F.make_valid_utf8("text")).alias("grams")
+    return materialize(sample.repartition(_TRAINING_TASKS).select("label", "place", grams))
 
 
 def _normal_equations(sample: DataFrame, marks: np.ndarray, languages: tuple[str, ...]) -> list[np.ndarray]:
@@ -129,7 +123,7 @@ def _normal_equations(sample: DataFrame, marks: np.ndarray, languages: tuple[str
         total = np.zeros(shape)
         for batch in batches:
             kernel = _kernel(_bit_rows(batch["grams"]), shared.value)
-            targets = np.where(np.array(batch["lang"].to_pylist())[:, None] == np.array(languages), 1.0, -1.0)
+            targets = np.where(np.array(batch["label"].to_pylist())[:, None] == np.array(languages), 1.0, -1.0)
             total += kernel.T @ np.hstack([kernel, targets])
         yield pa.record_batch({"total": [total.tobytes()]})
 
@@ -140,15 +134,15 @@ def _normal_equations(sample: DataFrame, marks: np.ndarray, languages: tuple[str
 def _presence_rows(texts: pa.Array) -> Iterator[np.ndarray]:
     """For a few texts at a time, a matrix with 1 in the slots of their n-grams. The next one overwrites it.
 
-    Texts are lower-cased, and ASCII digits, punctuation and white space count as spaces.
+    Texts are lower-cased, and each run of ASCII digits, punctuation and white space counts as one space.
     """
     matrix = np.empty((_TEXTS_PER_PRODUCT, SLOTS), np.float32)
     for first in range(0, len(texts), _TEXTS_PER_PRODUCT):
         some = texts.slice(first, _TEXTS_PER_PRODUCT).to_pylist()
         for row, text in zip(matrix, some):
             row.fill(0)
-            letters = f" {text or ''} ".lower().encode().translate(_LETTERS_ONLY).decode()
-            points = np.frombuffer(letters.encode("utf-32-le"), np.uint32)
+            words = (text or "").lower().encode().translate(_LETTERS_ONLY).split()
+            points = np.frombuffer(b" ".join([b"", *words, b""]).decode().encode("utf-32-le"), np.uint32)
             hashes = np.zeros(points.size + 1, np.uint32)
             for shift in range(LONGEST_GRAM):
                 hashes = ((hashes ^ (hashes >> 15))[:-1] + points[shift:]) * _GOLDEN_RATIO
