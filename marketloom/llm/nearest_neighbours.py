@@ -126,6 +126,7 @@ class CollisionIndex:
         page_rows = math.ceil(ids.size / _PAGES)
         self._page_starts = np.take_along_axis(projected, order[:, page_rows::page_rows], axis=1)
         self._pages = np.empty(projected.shape, np.uint8)
+        self._scratch = np.empty_like(self._pages)
         np.put_along_axis(self._pages, order, np.arange(ids.size) // page_rows, axis=1)
 
     def search(self, query: np.ndarray, k: int, skipped_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -139,9 +140,8 @@ class CollisionIndex:
         while is_open.any():
             rows = np.flatnonzero(is_open & (self._collisions(gaps, _HALF_WIDTH * radius) >= self._needed))
             is_open[rows] = False
-            ids = np.concatenate([ids, self._ids[rows]])
-            # Summing row by row gives equal vectors equal scores, which a matrix product does not promise.
-            scores = np.concatenate([scores, (self._vectors[rows] * query).sum(axis=1)])
+            rows, products = self._verified(rows, query, k)
+            ids, scores = np.concatenate([ids, self._ids[rows]]), np.concatenate([scores, products])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             reach = _distance(scores[-1] / length / self._longest) if ids.size == k else math.inf
@@ -155,7 +155,17 @@ class CollisionIndex:
         first = (gaps < -half_width).sum(axis=1, dtype=np.uint8, keepdims=True)
         last = (gaps <= half_width).sum(axis=1, dtype=np.uint8, keepdims=True)
         # Pages before the first wrap around to large numbers, so one comparison tests both ends.
-        return (self._pages - first <= last - first).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        np.subtract(self._pages, first, out=self._scratch)
+        np.less_equal(self._scratch, last - first, out=self._scratch.view(bool))
+        return self._scratch.sum(axis=0, dtype=np.uint8)
+
+    def _verified(self, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``rows`` with the ``k`` largest exact products, ties included, and these products."""
+        # Summing row by row gives equal vectors equal scores, which a matrix product does not promise.
+        terms = self._vectors.take(rows, axis=0)
+        products = np.multiply(terms, query, out=terms).sum(axis=1)
+        is_best = products >= (np.partition(products, -k)[-k] if rows.size > k else -np.inf)
+        return rows[is_best], products[is_best]
 
 
 def _usable(table: DataFrame) -> DataFrame:
