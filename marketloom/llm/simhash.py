@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from marketloom.functions.expressions import named
-from marketloom.llm.frames import unused_name
+from marketloom.llm.frames import materialize_in_small_batches, unused_name
 from marketloom.llm.golay import MAX_DISTANCE, fuzzy_keys
 from marketloom.operators.combining import attach
 from marketloom.operators.components import connected_components
@@ -23,6 +23,9 @@ LINK_DISTANCE = 4
 HASH_SEED = 42
 
 _SHINGLES_AT_ONCE = 65_535
+# Each turns into some 35 keyed rows, so a split chosen by bytes would be far too large.
+_FINGERPRINTS_PER_TASK = 40_000
+_MAX_TASKS = 100_000
 _KEYED = "key bigint, is_home boolean, fingerprint bigint, node bigint"
 
 
@@ -62,8 +65,8 @@ def find_near_duplicates(
 
     if not 0 <= max_distance <= MAX_DISTANCE or shingle_words < 1:
         raise ValueError(f"Use shingles of at least one word and a distance of 0 to {MAX_DISTANCE} bits")
-    fingerprint = F.arrow_udf(fingerprints, "bigint")("text").alias("fingerprint")
-    printed = materialize(docs.select(F.col("doc_id").cast("bigint"), fingerprint))
+    fingerprint = F.arrow_udf(fingerprints, "bigint")(F.make_valid_utf8("text")).alias("fingerprint")
+    printed = materialize_in_small_batches(docs.select(F.col("doc_id").cast("bigint"), fingerprint))
     classes = materialize(printed.groupBy("fingerprint").agg(*named(node="min(doc_id)", copies="count(*)")))
     roots = connected_components(_links(_nodes(printed, classes), max_distance, bucket_rows))
     labelled = classes.join(roots, "node", "left").selectExpr(
@@ -105,7 +108,8 @@ def _links(nodes: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
         for buckets in _whole_buckets(batches):
             yield _spanning_links(buckets, max_distance)
 
-    tiled = _tiled(nodes.mapInArrow(keys_of, _KEYED), bucket_rows)
+    tasks = min(1 + nodes.count() // _FINGERPRINTS_PER_TASK, _MAX_TASKS)
+    tiled = _tiled(nodes.repartition(tasks).mapInArrow(keys_of, _KEYED), bucket_rows)
     buckets = tiled.repartition("key").sortWithinPartitions("key", F.desc("is_home"), "fingerprint")
     return materialize(buckets.mapInArrow(verify, "node bigint, root bigint"))
 

@@ -7,6 +7,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketloom.runtime import materialize
@@ -57,3 +58,12 @@ def test_an_empty_table_passes_through_all_stages(spark, documents, benchmark_di
 def test_most_stored_documents_reach_the_sequences(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir).select("doc_id").distinct().count()
     assert 0.8 < packed / len(stored_rows(small_dir, "documents")) < 1
+
+
+def test_invalid_bytes_and_an_endless_word_pass_through_all_stages(spark, documents, benchmark_dir, plain_ids):
+    # Corrupted on purpose.
+    texts = [prose(1), "the " + "weather" * 50_000]
+    docs = documents(*({"text": text, "lang": "en"} for text in texts))
+    docs.withColumn("text", F.expr("text || string(X'FF')")).write.parquet(f"{benchmark_dir}/documents.parquet")
+    tokens = {piece.doc_id: piece.doc_tokens for piece in corpus_pipeline.run(spark, benchmark_dir).collect()}
+    assert tokens == {doc_id: len(plain_ids(f"{text}\ufffd")) + 1 for doc_id, text in enumerate(texts, 1)}
