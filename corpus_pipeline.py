@@ -7,16 +7,19 @@ stage's operator describes, and further columns pass through unchanged until pac
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm.decontamination import drop_contaminated
-from marketloom.llm.frames import unused_name
+from marketloom.llm.frames import prefer_small_batches, unused_name
 from marketloom.llm.language_id import keep_identified, train_language_model
-from marketloom.llm.queries import pieces_with_checksums, read_documents, read_table
+from marketloom.llm.packing import assemble_sequences
+from marketloom.llm.queries import SEQUENCE_LENGTH, pieces_with_checksums, read_documents, read_table
 from marketloom.llm.secret_scan import redact_secrets
 from marketloom.llm.simhash import drop_near_duplicates
-from marketloom.runtime import materialize
+from marketloom.runtime import build_session, materialize
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,6 +27,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document needs no ``lang`` of its own to stay. If none has one, no language is known and all are dropped.
     """
+    prefer_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -34,6 +38,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -64,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the padded training sequences of a data folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder with the documents and benchmark tables")
+    parser.add_argument("--out", required=True, help="the folder to write, which must not exist yet")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus-pipeline"), args.data), SEQUENCE_LENGTH).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
