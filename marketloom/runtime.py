@@ -115,12 +115,15 @@ def stored_bytes(scan: DataFrame) -> int:
 def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Change a setting for the moment in which Spark reads it, and put the caller's value back."""
     with _settings_lock:
-        before = spark.conf.get(name)
+        before = spark.conf.get(name, None)
         spark.conf.set(name, str(value))
         try:
             yield
         finally:
-            spark.conf.set(name, before)
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
