@@ -14,8 +14,8 @@ HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that the HTML standard lets end at the start of another of their kind.
 ITEM_TAGS = frozenset("dd dt li td th tr".split())
 BLOCK_TAGS = (CONTAINER_TAGS | HEADING_TAGS | ITEM_TAGS).union(
-    "address aside blockquote caption details dialog dl fieldset figcaption figure footer form header hgroup hr menu "
-    "nav ol p pre summary table tbody tfoot thead ul".split()
+    "address aside blockquote br caption details dialog dl fieldset figcaption figure footer form header hgroup hr "
+    "menu nav ol p pre summary table tbody tfoot thead ul".split()
 )
 
 # How pages mark what surrounds an article: by tag, by ARIA role, and by the words of a class or id.
@@ -23,11 +23,13 @@ FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu na
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
-    "comments consent cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply respond share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "comments consent cookie cookies copyright disclaimer disqus foot footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related replies reply respond responses "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
-ARTICLE_WORDS = frozenset("article entry post story".split())
+# These say so only as a whole name: "side" is a sidebar, "side-by-side" is not.
+FURNITURE_NAMES = frozenset("alert aside bottom discussion legal login rail search side tags".split())
+ARTICLE_WORDS = frozenset("article content entry post story".split())
 # In names such as "has-sidebar" or "category-social", what follows does not say what the element is.
 MODIFIER_WORDS = frozenset("category has no tag with without".split())
 
@@ -96,8 +98,8 @@ class Element:
         # The id of a heading is usually made from its text.
         names = classes if self.tag in HEADING_TAGS else [*classes, values.get("id", "")]
         words = {word for name in names for word in _words(name)}
-        self.is_furniture |= not words.isdisjoint(FURNITURE_WORDS)
-        self.is_header |= "header" in words
+        self.is_furniture |= not (FURNITURE_WORDS.isdisjoint(words) and FURNITURE_NAMES.isdisjoint(names))
+        self.is_header |= "header" in words and self.tag not in HEADING_TAGS
         self.in_article |= not words.isdisjoint(ARTICLE_WORDS)
 
 
@@ -144,12 +146,12 @@ class Page:
         self._pieces.append((holder, text))
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in BLOCK_TAGS:
+        if tag == "br":
+            self._pieces.append(None)
+        elif tag in BLOCK_TAGS:
             self._end("p")
             if tag in ITEM_TAGS and self._open[-1].block_tag == tag:
                 self._end(tag)
-        elif tag == "br":
-            self._add_text(" ")
         if tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
             element = Element(tag, attributes, self._open[-1], len(self._pieces))
             self._elements.append(element)

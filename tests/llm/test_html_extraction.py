@@ -20,7 +20,7 @@ SINGLE_PAGES = {
     "": "",
     "\ufeffjust  text, 1 < 2": "just text, 1 < 2",
     f"<nav>{MENU}</nav><div class='ad'>Buy</div><footer>Imprint</footer>": "",
-    "<title>T</title><script>'<p>x'</script><style>p{}</style><!-- <p>y --><P>a<B>b</b>\n c<br>d<p>e": "ab c d\ne",
+    "<title>T</title><script>'<p>x'</script><style>p{}</style><!-- <p>y --><P>a<B>b</b>\n c<br>d<p>e": "ab c\nd\ne",
     f"<p id='>'>&lt;b&gt; &amp;amp; &eacute;&#x41;&nbsp;&#{'0' * 5000}66; &#{'9' * 5000};": "<b> &amp; éA B \ufffd",
     f"<header><h1>Site</h1></header><div id=cookieNotice>{PROSE * 3}</div><main><article><header><h1>Title</h1>"
     f"<span>Share</span></header><section><p>{PROSE}<div class='ad-slot'>Buy</div></section><section><h2 id=social>"
@@ -34,6 +34,7 @@ SINGLE_PAGES = {
         f"{PROSE}\n# yes"
     ),
     f"<form>{MENU}<div><h2>Title</h2>{PROSE}</div></form>": f"Title\n{PROSE}",
+    f"<div class=side>{PROSE * 3}</div><div class=side-by-side><h2 class=header>Title</h2>{PROSE}": f"Title\n{PROSE}",
     f"<table><tr><td>{MENU}<td><h1>Title</h1>{PROSE}<td>Weather</table>": f"Title\n{PROSE}",
     f"<article>{PROSE}<a href='cut off": PROSE,
     "<div>" * 20_000 + "deep": "deep",
