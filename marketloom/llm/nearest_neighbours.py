@@ -26,7 +26,6 @@ _PAGES = 256
 _HALF_WIDTH = 1.5
 _QUERY_BLOCKS_PER_WAVE = 16
 _MAX_TASKS = 100_000
-_CELL = ("dimensions", "shard", "block")
 
 
 @dataclass(frozen=True)
@@ -99,9 +98,12 @@ def nearest_neighbours(
         asked = queries.where(f"block BETWEEN {first} AND {last}")
         asked = asked.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
         indexed = vectors.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
-        # A cell is small in bytes but long in work, so Spark must not merge the tasks by their size.
-        tasks = min(2 * shards * (last - first + 1), _MAX_TASKS)
-        left, right = (side.repartition(tasks, *_CELL).groupBy(*_CELL) for side in (asked, indexed))
+        # A cell is small in bytes but long in work, so each gets a task of its own.
+        cell, tasks = f"(block - {first}) * {shards} + shard AS cell", min(shards * (last - first + 1), _MAX_TASKS)
+        left, right = (
+            side.selectExpr("*", cell).repartitionById(tasks, "cell").groupBy("cell", "dimensions")
+            for side in (asked, indexed)
+        )
         found = left.cogroup(right).applyInArrow(search_cell, "query_id bigint, vec_id bigint, score double")
         best = top_per_group(found, ["query_id"], ["score DESC", "vec_id"], k, "rank")
         return materialize(best.select("query_id", "rank", "vec_id", "score"))
