@@ -24,6 +24,7 @@ from marketloom.runtime import materialize, ship_with_tasks
 _PAGES = 256
 # A window reaches this many search radii to either side of the query.
 _HALF_WIDTH = 1.5
+_PROBES = 8
 _QUERY_BLOCKS_PER_WAVE = 16
 _MAX_TASKS = 100_000
 
@@ -78,8 +79,9 @@ def nearest_neighbours(
         query_ids, found_ids, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if asked.num_rows and indexed.num_rows:
             index = CollisionIndex(*_ids_and_matrix(indexed), settings)
+            radius = index.usual_radius(k)
             for query_id, query in zip(*_ids_and_matrix(asked)):
-                ids, products = index.search(query, k, query_id if skip_own_id else None)
+                ids, products = index.search(query, k, query_id if skip_own_id else None, radius)
                 query_ids.append(np.full(ids.size, query_id))
                 found_ids.append(ids)
                 scores.append(products)
@@ -131,14 +133,21 @@ class CollisionIndex:
         self._scratch = np.empty_like(self._pages)
         np.put_along_axis(self._pages, order, np.arange(ids.size) // page_rows, axis=1)
 
-    def search(self, query: np.ndarray, k: int, skipped_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def usual_radius(self, k: int) -> float:
+        """A radius that most searches need, judged by a few of the shard's own vectors. Starting there saves rounds."""
+        probes = self._vectors[:: math.ceil(self._ids.size / _PROBES)]
+        return np.quantile([self._reach(probe, self.search(probe, k)[1][-1]) for probe in probes], 0.25)
+
+    def search(
+        self, query: np.ndarray, k: int, skipped_id: int | None = None, first_radius: float = 0.0
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and inner products of the best ``k`` verified vectors, best first."""
-        length = _lengths(query)
-        projected = self._directions[:, :-1] @ (query / length)
+        direction = query / _lengths(query)
+        projected = self._directions[:, :-1] @ direction
         gaps = self._page_starts - projected[:, None]
         is_open = np.full(self._ids.size, True) if skipped_id is None else self._ids != skipped_id
         ids, scores = self._ids[:0], np.zeros(0)
-        radius = max(_distance(self._centre @ (query / length)) / 4, 1e-6)
+        radius = max(first_radius, _distance(self._centre @ direction) / 4, 1e-6)
         while is_open.any():
             rows = np.flatnonzero(is_open & (self._collisions(gaps, _HALF_WIDTH * radius) >= self._needed))
             is_open[rows] = False
@@ -146,12 +155,16 @@ class CollisionIndex:
             ids, scores = np.concatenate([ids, self._ids[rows]]), np.concatenate([scores, products])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            reach = _distance(scores[-1] / length / self._longest) if ids.size == k else math.inf
+            reach = self._reach(query, scores[-1]) if ids.size == k else math.inf
             if reach <= radius:
                 break
             radius = min(radius * self._settings.growth, reach)
         return ids, scores
 
+    def _reach(self, query: np.ndarray, product: float) -> float:
+        """The distance on the sphere at which vectors have this inner product with the query."""
+        return _distance(product / _lengths(query) / self._longest)
+
     def _collisions(self, gaps: np.ndarray, half_width: float) -> np.ndarray:
         """For each vector, the number of tables in which its page overlaps the query's window."""
         first = (gaps < -half_width).sum(axis=1, dtype=np.uint8, keepdims=True)

@@ -29,8 +29,9 @@ def test_recall_of_one_full_shard(shape):
     random = np.random.default_rng(0)
     points = SHAPES[shape](random.normal(size=(8192, 64)), random)
     index = CollisionIndex(np.arange(len(points)), points, SearchSettings())
-    found = [np.isin(np.argsort(-points @ query)[:20], index.search(query, 20)[0]).mean() for query in points[:100]]
-    assert np.mean(found) >= 0.95
+    for radius in (0, index.usual_radius(20)):
+        found = [index.search(query, 20, first_radius=radius)[0] for query in points[:100]]
+        assert np.mean([np.isin(np.argsort(-points @ query)[:20], ids) for query, ids in zip(points, found)]) >= 0.95
 
 
 @pytest.mark.parametrize("settings", [None, SearchSettings(shard_rows=100, block_rows=1)])
