@@ -24,7 +24,7 @@ from marketloom.runtime import materialize, ship_with_tasks
 _ROWS_PER_BUCKET = 50_000
 _BUCKETS_PER_CORE = 4
 _QUEUE = ["level", "queue"]
-_MEMBER = [*_QUEUE, "is_right", "rank", "id"]
+_MEMBER = [*_QUEUE, "is_right", "rank", "id", "levels"]
 
 
 def match_in_order(rows: DataFrame, total_rows: int, largest_group: int) -> DataFrame:
@@ -61,12 +61,11 @@ def match_large_groups(rows: DataFrame, max_contenders: int) -> DataFrame:
 
     small = contests.where(f"size > 2 AND size <= {max_contenders}")
     if total := small.selectExpr("sum(size)").first()[0]:
-        bare = contenders.join(small, "group", "left_semi").selectExpr("*", "struct(id) AS payload")
-        matched = _match_within_tasks(bare, total)
-        wins.append(matched.selectExpr("left.id AS left_id", "right.id AS right_id", "level").dropna())
+        wins.append(_wins_within_tasks(contenders.join(small, "group", "left_semi"), total))
     large = contests.where(f"size > greatest(2, {max_contenders})")
     if not large.isEmpty():
-        wins.append(_bid_until_settled(members.join(contenders.join(large, "group", "left_semi"), "id", "left_semi")))
+        in_large = members.join(contenders.join(large, "group", "left_semi"), "id", "left_semi")
+        wins.append(_bid_until_settled(in_large, max_contenders))
     wins = materialize(union_all(*wins))
 
     lefts = rows.where("NOT is_right").selectExpr("id AS left_id", "payload AS left")
@@ -88,39 +87,68 @@ def _queue_members(rows: DataFrame) -> DataFrame:
         .agg(*named(queue="min(if(is_right, NULL, id))", has_right="bool_or(is_right)"))
         .where("queue IS NOT NULL AND has_right")
     )
-    return materialize(look_up(entries, queues, identity, "inner").select("levels", *_MEMBER))
+    return materialize(look_up(entries, queues, identity, "inner").select(*_MEMBER))
 
 
-def _in_contests(members: DataFrame) -> DataFrame:
-    """Each contender with its queue numbers as ``identities``, and as its ``group`` the contest that it is in."""
+def _contenders(members: DataFrame) -> DataFrame:
+    """Each row with its queue numbers as ``identities``, its ``queues``, and the first of those as its ``node``."""
     own_queues = named(queues="collect_list(struct(level, queue))", node="min(struct(level, queue))")
-    queued = materialize(members.groupBy("is_right", "rank", "id", "levels").agg(*own_queues))
-    roots = connected_components(queued.selectExpr("node", "explode(queues)"))
-    identities = "transform(sequence(0, levels - 1), level -> string(map_from_entries(queues)[level]))"
-    return materialize(
-        queued.join(roots, "node", "left").select(
-            "is_right", "rank", "id", "node", *named(group="string(coalesce(root, node))", identities=identities)
-        )
-    )
+    identities = "transform(sequence(0, levels - 1), level -> string(map_from_entries(queues)[level])) AS identities"
+    return members.groupBy("is_right", "rank", "id", "levels").agg(*own_queues).selectExpr("*", identities)
+
+
+def _in_contests(members: DataFrame) -> DataFrame:
+    """The contenders, each with the contest that it is in as its ``group``."""
+    contenders = materialize(_contenders(members))
+    roots = connected_components(contenders.selectExpr("node", "explode(queues)"))
+    placed = contenders.join(roots, "node", "left")
+    return materialize(placed.selectExpr("* EXCEPT (queues, root)", "string(coalesce(root, node)) AS group"))
+
 
+def _wins_within_tasks(contenders: DataFrame, total_rows: int) -> DataFrame:
+    matched = _match_within_tasks(contenders.selectExpr("*", "struct(id) AS payload"), total_rows)
+    return matched.selectExpr("left.id AS left_id", "right.id AS right_id", "level").dropna()
 
-def _bid_until_settled(members: DataFrame) -> DataFrame:
-    """The matches, by joins and running totals alone.
+
+def _bid_until_settled(members: DataFrame, max_contenders: int) -> DataFrame:
+    """The matches of contests that no task could hold.
 
     In each queue the n-th waiting left row bids for the n-th available right row. A right row goes to its earliest
     bidder and leaves its other queues; a left row waits in its queues up to the first that has a right row for it.
     Repeating this settles the matches in the order in which the greedy walk makes them, independent ones at the same
-    time, and the only state that no longer changes is the greedy result. The number of passes follows the longest
-    chain of rows that displace one another.
+    time, and the only state that no longer changes is the greedy result. A chain of rows that displace one another
+    would advance by only one row per pass, so each pass also settles a task's worth of the earliest rows for good.
     """
     is_first_choice = "level = min(level) OVER (PARTITION BY is_right, id)"
-    members = materialize(members.selectExpr(*_MEMBER, f"is_right OR {is_first_choice} AS present"))
+    members, settled = members.selectExpr(*_MEMBER, f"is_right OR {is_first_choice} AS present"), []
     while True:
-        members = materialize(_with_turns(members))
+        members = materialize(_with_turns(materialize(members)))
         wins = materialize(_winning_bids(members))
         members = materialize(_requeue(members, wins))
         if members.where("changed").isEmpty():
-            return wins
+            return union_all(wins, *settled)
+        earliest_wins, members = _settle_earliest(members, max_contenders)
+        settled.append(earliest_wins)
+
+
+def _settle_earliest(members: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The final matches of the earliest left rows, and the members that remain after them.
+
+    Whatever else happens, n left rows take from among the first n right rows of each of their queues.
+    """
+    lefts, count = members.where("NOT is_right"), max(1, max_rows // 2)
+    first_id = lefts.selectExpr("coalesce(min(id), 0)").first()[0]
+    rights = materialize(number_rows(members.where("is_right"), _QUEUE, ["rank", "id"], "place"))
+    while True:
+        earliest = lefts.where(f"id < {first_id + count}")
+        in_reach = rights.where(f"place <= {count}").join(earliest, _QUEUE, "left_semi")
+        block = materialize(_contenders(union_all(earliest, in_reach)).selectExpr("*", "'' AS group"))
+        if count == 1 or block.count() <= max_rows:
+            break
+        count //= 2
+    wins = materialize(_wins_within_tasks(block, max_rows))
+    waiting = members.where(f"is_right OR id >= {first_id + count}")
+    return wins, waiting.join(wins.selectExpr("right_id AS id"), "id", "left_anti")
 
 
 def _with_turns(members: DataFrame) -> DataFrame:

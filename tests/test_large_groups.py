@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -84,14 +85,15 @@ def test_matching_within_tasks_is_the_greedy_walk(table):
     assert tuples_of(matches, "left.id", "right.id", "level") == greedy(rows)
 
 
-@pytest.mark.parametrize("max_contenders", [30, 0], ids=["as bare rows", "by bidding"])
+@pytest.mark.parametrize("max_contenders", [30, 8, 0], ids=["as bare rows", "partly in blocks", "by bidding"])
 def test_matching_large_groups_is_the_greedy_walk(table, max_contenders):
     rows = contested_rows(seed=2, groups=12, rows_per_group=30, spellings=4)
     matches = match_large_groups(table(MATCH_ROWS, *rows), max_contenders)
     assert tuples_of(matches, "left.id", "right.id", "level") == greedy(rows)
 
 
-def test_a_long_chain_of_displacements_in_an_oversized_group_needs_no_bidding(table, max_group_rows, monkeypatch):
+@pytest.mark.parametrize(("task_rows", "most_passes"), [(2500, 0), (800, 6)])
+def test_a_long_chain_of_displacements_takes_few_passes(table, max_group_rows, monkeypatch, task_rows, most_passes):
     # Each left row prefers the partner that the one before it ends up taking.
     lefts = [{"is_right": False, "identities": [f"link {number - 1}", f"title {number}"]} for number in range(1000)]
     rights = [{"is_right": True, "identities": [f"link {number}", f"title {number}"]} for number in range(1000)]
@@ -100,11 +102,21 @@ def test_a_long_chain_of_displacements_in_an_oversized_group_needs_no_bidding(ta
         row | {"id": number, "group": "site", "rank": 1, "payload": {"id": number}}
         for number, row in enumerate(lefts + rights + pairs)
     ]
-    max_group_rows(2500)
-    monkeypatch.delattr(matching, "_bid_until_settled")
+    max_group_rows(task_rows)
+    monkeypatch.setattr(matching, "_winning_bids", passes := Mock(wraps=matching._winning_bids))
     matches = match_in_order(table(MATCH_ROWS, *rows), len(rows), len(rows))
     expected = {(left, 1000 + left, 1) for left in range(1000)} | {(left, left + 1, 0) for left in range(2000, 3000, 2)}
     assert tuples_of(matches, "left.id", "right.id", "level") == sorted(expected, key=repr)
+    assert passes.call_count <= most_passes
+
+
+def test_bidding_ends_when_one_block_settles_every_left_row(table):
+    sides = [(False, ["a", "b"]), (False, ["a", "b"]), (True, ["a", "b"]), *[(True, [None, "b"])] * 3]
+    rows = [
+        {"id": number, "group": "site", "is_right": is_right, "rank": 1, "identities": held, "payload": {"id": number}}
+        for number, (is_right, held) in enumerate(sides)
+    ]
+    assert tuples_of(match_large_groups(table(MATCH_ROWS, *rows), 5), "left.id", "right.id", "level") == greedy(rows)
 
 
 def test_a_mass_of_copies_is_matched_beside_ordinary_groups(table, max_group_rows):
