@@ -26,12 +26,12 @@ def trained_on(row: dict) -> list[str]:
 
 
 def test_each_of_three_speakers_is_the_assistant_once(turns):
-    dialogue = turns(
-        (1, 4, "Ann", "Bye"), (1, 0, "system", "Be brief"), (1, 1, "Ann", "Hi 😀"), (1, 2, "Bo", "Yo"), (1, 3, "Cy", "Hm")
-    )
+    spoken = [(4, "Ann", "Bye"), (0, "system", "Be brief"), (1, "Ann", "Hi 😀"), (2, "Bo", "Yo"), (3, "Cy", "Hm")]
+    dialogue = turns(*((1, *turn) for turn in spoken))
     views = {row["perspective"]: row for row in rows_of(rotate_perspectives(dialogue, SHORT))}
     assert views["Bo"]["text"] == (
-        "<s>system\nBe brief</s>\n<s>user Ann\nHi 😀</s>\n<s>assistant\nYo</s>\n<s>user Cy\nHm</s>\n<s>user Ann\nBye</s>\n"
+        "<s>system\nBe brief</s>\n<s>user Ann\nHi 😀</s>\n<s>assistant\nYo</s>\n"
+        "<s>user Cy\nHm</s>\n<s>user Ann\nBye</s>\n"
     )
     masked = {name: trained_on(row) for name, row in views.items()}
     assert masked == {"Ann": ["Hi 😀</s>", "Bye</s>"], "Bo": ["Yo</s>"], "Cy": ["Hm</s>"]}
