@@ -7,13 +7,14 @@ near. So one-bit neighbours meet when the home of one is looked up among the nea
 A fingerprint is cut into three segments. With at most five differing bits, either one segment is equal, or some
 segment differs in one bit and the next one in so few that one of its pieces is equal. The keys are thus each segment
 itself, and each nearby codeword index of a segment together with each piece of the next. The piece makes the key
-about 22 bits wide; the 12 bits of an index alone would leave buckets that are a fixed share of the corpus.
+about 22 bits wide, and so its buckets a thousand times smaller than those of the 12-bit index alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations, pairwise
+from math import comb
 
 import numpy as np
 
@@ -40,9 +41,7 @@ def fuzzy_keys(fingerprints: np.ndarray, max_distance: int) -> Iterator[tuple[np
     Two fingerprints within ``max_distance`` bits share a key that is a home key of at least one of them.
     """
     segments = [(_bits(fingerprints, low, high), high - low) for low, high in pairwise(SEGMENT_BOUNDS)]
-    # Without an equal segment, three or four differing bits put one each in two adjacent segments, and five put at
-    # most two after a segment with one.
-    pieces = 0 if max_distance < 3 else 2 if max_distance < 5 else 3
+    pieces = _pieces(max_distance)
     for number, (segment, _) in enumerate(segments):
         yield np.arange(segment.size), _key(number, 0, segment), np.ones(segment.size, bool)
         following, width = segments[(number + 1) % len(segments)]
@@ -53,6 +52,20 @@ def fuzzy_keys(fingerprints: np.ndarray, max_distance: int) -> Iterator[tuple[np
             yield rows, _key(number, piece + 1, exact << 12 | codewords[rows, places]), places == 0
 
 
+def largest_bucket_share(max_distance: int) -> float:
+    """The share of unrelated fingerprints that the commonest of the :func:`fuzzy_keys` has."""
+    width = min(high - low for low, high in pairwise(SEGMENT_BOUNDS))
+    if not (pieces := _pieces(max_distance)):
+        return 1 / 2**width
+    return sum(comb(width, wrong) for wrong in range(5)) / 2 ** (width + width // pieces)
+
+
+def _pieces(max_distance: int) -> int:
+    # Without an equal segment, three or four differing bits put one each in two adjacent segments, and five put at
+    # most two after a segment with one.
+    return 0 if max_distance < 3 else 2 if max_distance < 5 else 3
+
+
 def _key(segment: int, variant: int, values: np.ndarray) -> np.ndarray:
     return values << 4 | segment << 2 | variant
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from marketloom.functions.expressions import named
+from marketloom.llm.bucket_links import link_buckets
 from marketloom.llm.frames import materialize_in_small_batches, unused_name
-from marketloom.llm.golay import MAX_DISTANCE, fuzzy_keys
+from marketloom.llm.golay import MAX_DISTANCE, fuzzy_keys, largest_bucket_share
 from marketloom.operators.combining import attach
 from marketloom.operators.components import connected_components
 from marketloom.runtime import materialize, ship_with_tasks
@@ -26,6 +28,9 @@ _SHINGLES_AT_ONCE = 65_535
 # Each turns into some 35 keyed rows, so a split chosen by bytes would be far too large.
 _FINGERPRINTS_PER_TASK = 40_000
 _MAX_TASKS = 100_000
+# A tile is two slices, so a task holds at most about 25 MB of one bucket.
+_MIN_SLICE_ROWS = 4096
+_MAX_SLICE_ROWS = 500_000
 _KEYED = "key bigint, is_home boolean, fingerprint bigint, node bigint"
 
 
@@ -46,14 +51,17 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def find_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = LINK_DISTANCE, bucket_rows: int = 4096
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = LINK_DISTANCE,
+    bucket_rows: int | None = None,
 ) -> DataFrame:
     """For each row, its integer ``doc_id``, the ``fingerprint`` of its whole ``text`` and its ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the
     smallest id that links lead to. No link is missed. Equal fingerprints are reduced to one before the search, a
-    bucket of more than ``bucket_rows`` is compared tile by tile in separate tasks, and a task passes on only enough
-    links to keep its documents connected.
+    bucket of more than ``bucket_rows``, by default :func:`slice_rows`, is searched tile by tile in separate tasks, and
+    a task passes on only enough links to keep its documents connected.
 
     Null and empty texts have the fingerprint 0 and link like any other. Repeated rows stay, and rows with the same id
     are one document. A row without an id links nothing: it takes the component of a document with the same
@@ -88,6 +96,16 @@ def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     return once.join(kept, once.doc_id == kept.doc_id, "left_semi").union(docs.where("doc_id IS NULL"))
 
 
+def slice_rows(fingerprints: int, max_distance: int = LINK_DISTANCE) -> int:
+    """The size beyond which a bucket is tiled: twice what chance fills it to among so many ``fingerprints``.
+
+    Tiling copies rows, which pays for a crowd of near copies. In a large corpus every bucket is large, though, and
+    they spread over the tasks evenly as they are.
+    """
+    by_chance = fingerprints * largest_bucket_share(max_distance)
+    return min(max(_MIN_SLICE_ROWS, round(2 * by_chance)), _MAX_SLICE_ROWS)
+
+
 def _nodes(printed: DataFrame, classes: DataFrame) -> DataFrame:
     """Each fingerprint with its smallest id, and with any id that also has another fingerprint and so joins the two."""
     bridging = printed.groupBy("doc_id").agg(*named(bridges="min(fingerprint) != max(fingerprint)")).where("bridges")
@@ -95,7 +113,7 @@ def _nodes(printed: DataFrame, classes: DataFrame) -> DataFrame:
     return materialize(classes.select("fingerprint", "node").dropna().union(bridges))
 
 
-def _links(nodes: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
+def _links(nodes: DataFrame, max_distance: int, bucket_rows: int | None) -> DataFrame:
     """Links that connect the nodes of all fingerprints within ``max_distance`` of each other."""
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,13 +122,11 @@ def _links(nodes: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
             rows, keys, is_home = map(np.concatenate, found)
             yield pa.record_batch([keys, is_home, *batch.take(rows).columns], ["key", "is_home", *batch.column_names])
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for buckets in _whole_buckets(batches):
-            yield _spanning_links(buckets, max_distance)
-
-    tasks = min(1 + nodes.count() // _FINGERPRINTS_PER_TASK, _MAX_TASKS)
-    tiled = _tiled(nodes.repartition(tasks).mapInArrow(keys_of, _KEYED), bucket_rows)
+    count = nodes.count()
+    keyed = nodes.repartition(min(1 + count // _FINGERPRINTS_PER_TASK, _MAX_TASKS)).mapInArrow(keys_of, _KEYED)
+    tiled = _tiled(keyed, bucket_rows or slice_rows(count, max_distance))
     buckets = tiled.repartition("key").sortWithinPartitions("key", F.desc("is_home"), "fingerprint")
+    verify = partial(link_buckets, max_distance=max_distance)
     return materialize(buckets.mapInArrow(verify, "node bigint, root bigint"))
 
 
@@ -126,41 +142,4 @@ def _tiled(keyed: DataFrame, bucket_rows: int) -> DataFrame:
     return sliced.selectExpr(f"explode(coalesce({tiles}, array(key))) AS key", "is_home", "fingerprint", "node")
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by key so that no key is divided between two."""
-    rest = None
-    for batch in batches:
-        rows = batch if rest is None else pa.concat_batches([rest, batch])
-        keys = rows["key"].to_numpy()
-        last_bucket = keys.searchsorted(keys[-1])
-        rest = rows[last_bucket:]
-        yield rows[:last_bucket]
-    if rest is not None:
-        yield rest
-
-
-def _spanning_links(buckets: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    """Compare each home row with the rows after it in its bucket, and link what is connected to its smallest node."""
-    keys, fingerprints = buckets["key"].to_numpy(), buckets["fingerprint"].to_numpy().view(np.uint64)
-    nodes, numbers = np.unique(buckets["node"].to_numpy(), return_inverse=True)
-    roots = np.arange(nodes.size)
-    rows_after = keys.searchsorted(keys, "right") - np.arange(keys.size) - 1
-    homes, gap = np.flatnonzero(buckets["is_home"].to_numpy(zero_copy_only=False)), 1
-    while (homes := homes[rows_after[homes] >= gap]).size:
-        close = homes[np.bitwise_count(fingerprints[homes] ^ fingerprints[homes + gap]) <= max_distance]
-        roots = _united(roots, numbers[close], numbers[close + gap])
-        gap += 1
-    moved = np.flatnonzero(roots != np.arange(nodes.size))
-    return pa.record_batch({"node": nodes[moved], "root": nodes[roots[moved]]})
-
-
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """``roots``, which names the smallest member of each one's set, after joining the sets of the given pairs."""
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
-
-
 ship_with_tasks(__name__)

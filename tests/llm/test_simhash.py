@@ -11,8 +11,8 @@ import pytest
 import xxhash
 
 from marketloom.llm import queries
-from marketloom.llm.golay import MAX_DISTANCE, fuzzy_keys, nearby_codewords
-from marketloom.llm.simhash import drop_near_duplicates, find_near_duplicates, simhash
+from marketloom.llm.golay import MAX_DISTANCE, fuzzy_keys, largest_bucket_share, nearby_codewords
+from marketloom.llm.simhash import drop_near_duplicates, find_near_duplicates, simhash, slice_rows
 from marketloom.runtime import session_setting
 from tests.llm.support import kept_clashing_columns, stored_rows, with_clashing_columns
 from tests.support.comparing import rows_of, tuples_of
@@ -68,6 +68,14 @@ def test_close_fingerprints_always_share_a_home_key(distance):
     assert len(met) == len(ones)
 
 
+def test_buckets_that_only_chance_fills_are_not_tiled_even_in_a_huge_corpus():
+    codewords = nearby_codewords(np.arange(1 << 21))
+    share = np.bincount(codewords[codewords >= 0]).max() / 2**21 / 2**10
+    assert largest_bucket_share(4) == share
+    for fingerprints in (0, 10**6, 10**9, 10**11):
+        assert share * fingerprints < slice_rows(fingerprints) <= 500_000
+
+
 def test_stored_documents_match_all_pairs(spark, medium_dir):
     fingerprints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in stored_rows(medium_dir, "documents")}
     expected = {(doc, f"{fingerprints[doc]:016x}", root) for doc, root in plain_components(fingerprints).items()}
