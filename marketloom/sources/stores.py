@@ -138,11 +138,15 @@ def cluster_by(rows: DataFrame, partition_column: str) -> DataFrame:
     Ranges over a hash of the partition mix sparse days, which cost a file each, with busy ones. A row hash behind
     it lets a dominant day span as many tasks as it needs.
     """
-    by_size = min(stored_bytes(rows) // _BYTES_PER_WRITE_TASK, _MAX_WRITE_TASKS)
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, by_size)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, write_tasks(rows))
     return rows.repartitionByRange(tasks, F.xxhash64(partition_column), F.xxhash64(*rows.columns))
 
 
+def write_tasks(rows: DataFrame) -> int:
+    """How many tasks rewrite stored ``rows`` into files of a good size."""
+    return max(1, min(stored_bytes(rows) // _BYTES_PER_WRITE_TASK, _MAX_WRITE_TASKS))
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame without rows that the optimiser knows to be empty."""
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields

@@ -1,6 +1,6 @@
-"""What the streaming jobs share: reading arriving files, running to completion, and writing once per batch.
+"""What the streaming jobs share: reading arriving files, running to completion, and replaying history.
 
-Spark may deliver a batch again after a failure. Every write here is therefore addressed by its batch number or
+Spark may deliver a batch again after a failure. Every write of a job is therefore addressed by its batch number or
 its day and replaces what a former attempt left, so that repeating it changes nothing.
 """
 
@@ -13,9 +13,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from marketloom.operators.combining import BucketedKey
 from marketloom.runtime import run_together, temporary_stages
 from marketloom.sources.stores import StoredTable, read_record, write_record
 
@@ -50,45 +48,6 @@ def start_on_available(
     )
 
 
-class BatchLog:
-    """An append-only table with one folder per batch."""
-
-    def __init__(self, spark: SparkSession, store_dir: str, name: str) -> None:
-        self._table = StoredTable(spark, store_dir, name, partition_by=["batch"])
-
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Make ``rows`` the entry of ``batch`` and return them as stored."""
-        entry = self._table.partition(batch)
-        entry.replace(rows)
-        return entry.read(rows.schema)
-
-    def read(self, schema: StructType | str, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those ``before`` one, with their ``batch`` number."""
-        rows = self._table.read(_with_column(schema, "batch", "long"))
-        return rows if before is None else rows.where(f"batch < {before}")
-
-
-class KeyedLog:
-    """A :class:`BatchLog` whose files are sorted by the bucket of a key, so that a batch reads little of it."""
-
-    def __init__(self, spark: SparkSession, store_dir: str, name: str, key: BucketedKey) -> None:
-        self._log, self._key = BatchLog(spark, store_dir, name), key
-
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Make ``rows`` the entry of ``batch`` and return them as stored."""
-        return self._log.write(self._key.with_bucket(rows).sortWithinPartitions("bucket"), batch).drop("bucket")
-
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The rows of all batches."""
-        return self._log.read(schema).drop("batch")
-
-    def find(self, wanted: DataFrame, schema: StructType | str, before: int) -> DataFrame:
-        """The rows of the batches ``before`` one that have a key of the materialised ``wanted``."""
-        earlier = self._log.read(_with_column(schema, "bucket", "integer"), before).drop("batch")
-        keys = list(self._key.columns)
-        return self._key.narrow(earlier, wanted).join(wanted.select(*keys).distinct(), keys, "left_semi")
-
-
 def slices_by_position(table: DataFrame, position: str, count: int) -> list[DataFrame]:
     """``table`` cut into ``count`` consecutive ranges of its ``position`` column."""
     first, last = table.selectExpr(f"coalesce(min({position}), 0)", f"coalesce(max({position}), 0)").first()
@@ -122,8 +81,3 @@ def replay(deliveries: Sequence[DataFrame], folder: str, catch_up: Callable[[str
         if files.exists():
             files.move_into(f"{folder}/inbox")
         catch_up(f"{folder}/inbox")
-
-
-def _with_column(schema: StructType | str, name: str, kind: str) -> StructType:
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return StructType(fields.fields[:]).add(name, kind)

@@ -14,7 +14,8 @@ from marketloom.operators.banners.changes import SnapshotIndex, change_records,
 from marketloom.runtime import materialize, run_together
 from marketloom.sources import schemas
 from marketloom.sources.stores import StoredTable, cluster_by, read_record, write_record
-from marketloom.streaming.arrivals import BatchLog, arriving_files, start_on_available
+from marketloom.streaming.arrivals import arriving_files, start_on_available
+from marketloom.streaming.logs import BatchLog
 
 SITE_DAYS = """
     brand_key string, added bigint, removed bigint, changed bigint, events bigint, alert boolean, snapshot_date date

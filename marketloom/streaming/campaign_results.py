@@ -13,7 +13,8 @@ from marketloom.operators.periods import list_days
 from marketloom.runtime import materialize
 from marketloom.sources import schemas
 from marketloom.sources.stores import StoredTable, cluster_by
-from marketloom.streaming.arrivals import BatchLog, arriving_files, start_on_available
+from marketloom.streaming.arrivals import arriving_files, start_on_available
+from marketloom.streaming.logs import SortedLog
 from marketloom.streaming.session_store import SessionParts
 
 RESULTS = """
@@ -36,7 +37,7 @@ class CampaignStream:
     def __init__(self, spark: SparkSession, store_dir: str) -> None:
         self._spark, self._store_dir = spark, store_dir
         self._parts = SessionParts(spark, store_dir)
-        self._bookings = BatchLog(spark, store_dir, "bookings")
+        self._bookings = SortedLog(spark, store_dir, "bookings", "day")
         self._results = StoredTable(spark, store_dir, "results", "json", ["day"])
 
     def catch_up(self, inbox_dir: str, files_per_batch: int | None = None) -> None:
@@ -53,12 +54,11 @@ class CampaignStream:
             .agg(*named(**_SUMS))
             .where(any_of(f"{name} != 0" for name in _SUMS))
         )
-        # Sorted by day, so that later batches skip the row groups of days that they do not affect.
-        booked = self._bookings.write(corrections.sortWithinPartitions("day"), batch)
+        booked = self._bookings.write(corrections, batch)
         days = list_days(booked, "day")
         if days:
             on_affected_days = f"{DateRange(days[0], days[-1]).holds('day')} AND {is_in('day', days)}"
-            bookings = self._bookings.read(booked.schema, before=batch + 1).where(on_affected_days)
+            bookings = union_all(self._bookings.before(batch, booked.schema), booked).where(on_affected_days)
             self._results.replace_days(cluster_by(materialize(_total_bookings(bookings)), "day"), days)
 
     def results(self) -> DataFrame:

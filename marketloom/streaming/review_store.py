@@ -9,7 +9,8 @@ from marketloom.operators.combining import BucketedKey
 from marketloom.operators.reviews.archive import normalize_reviews
 from marketloom.runtime import materialize, run_together
 from marketloom.sources import schemas
-from marketloom.streaming.arrivals import BatchLog, KeyedLog, arriving_files, start_on_available
+from marketloom.streaming.arrivals import arriving_files, start_on_available
+from marketloom.streaming.logs import BatchLog, KeyedLog
 
 REVIEW_KEY = ["source", "review_id"]
 STORED_REVIEWS = "source string, review_id string, row_id bigint, product_code string, rating int, text string"

@@ -12,7 +12,8 @@ from marketloom.runtime import materialize
 from marketloom.sources import schemas
 from marketloom.sources.stores import cluster_by
 from marketloom.sources.tables import session_table
-from marketloom.streaming.arrivals import KeyedLog, arriving_files, start_on_available
+from marketloom.streaming.arrivals import arriving_files, start_on_available
+from marketloom.streaming.logs import KeyedLog
 
 
 class SessionParts:

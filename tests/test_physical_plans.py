@@ -21,7 +21,7 @@ from marketloom.runtime import materialize, session_setting, shared_folder
 from marketloom.sources import schemas
 from marketloom.sources.stores import cluster_by
 from marketloom.sources.tables import read_events, session_table
-from marketloom.streaming.arrivals import KeyedLog
+from marketloom.streaming.logs import KeyedLog
 
 
 def plan_of(df: DataFrame, mode: str = "formatted") -> str:

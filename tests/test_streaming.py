@@ -16,6 +16,7 @@ from marketloom.streaming.arrivals import arriving_files, group_days, replay, st
 from marketloom.streaming.banner_changes import BannerStream
 from marketloom.streaming.campaign_results import CampaignStream
 from marketloom.streaming.daily_traffic import DailyTrafficStream
+from marketloom.streaming.logs import FAN_IN, SortedLog, segments_before
 from marketloom.streaming.review_store import ReviewStream
 from marketloom.streaming.session_store import SessionStream
 from tests.support.comparing import data_files, json_lines, tuples_of
@@ -131,6 +132,37 @@ def test_the_session_table_follows_late_events_and_leaves_other_days_alone(spark
     assert data_files(tmp_path / "sessions" / f"day={quiet_day}") == untouched
 
 
+def test_few_segments_hold_every_earlier_batch_once():
+    for batch in range(600):
+        assert [number for segment in segments_before(batch) for number in segment] == list(range(batch))
+    assert [len(segment) for segment in segments_before(4096 + 2 * 64 + 1)] == [4096, 64, 64, 1]
+
+
+def test_merged_batches_are_not_opened_again_and_a_broken_off_merge_is_redone(spark, tmp_path):
+    log = SortedLog(spark, str(tmp_path), "numbers", "id", fan_in=2)
+    for batch in range(5):
+        log.write(spark.range(batch, 20, 5, 1), batch)
+    spark.range(100, 103, 1, 1).write.parquet(str(tmp_path / "numbers_segments" / "0-3"))
+    assert [row.id for row in log.before(4, "id bigint").collect()] == [n for n in range(20) if n % 5 < 4]
+
+    for batch in range(4):
+        for file in data_files(tmp_path / "numbers" / f"batch={batch}"):
+            file.write_text("corrupted for the test")
+    earlier = log.before(5, "id bigint")
+    assert len(earlier.inputFiles()) == 2
+    assert sorted(row.id for row in earlier.collect()) == list(range(20))
+
+
+def test_streams_find_what_they_stored_before_a_merge(spark, table, tmp_path):
+    reviews, campaigns = ReviewStream(spark, str(tmp_path)), CampaignStream(spark, str(tmp_path))
+    for batch, text, arrived in ((0, "first", event(campaign="edm_a")), (FAN_IN, "copy", purchase("t", 5, at=9))):
+        reviews.apply_batch(table(schemas.PRODUCT_REVIEWS, {"review_id": "a", "text": text}), batch)
+        campaigns.apply_batch(table(schemas.WEB_EVENTS, arrived), batch)
+    assert tuples_of(reviews.reviews(), "text", "skipped") == [("first", 1)]
+    assert tuples_of(campaigns.results(), "campaign", "sessions", "revenue") == [("edm_a", 1, 5)]
+    assert len(list(tmp_path.glob(f"*_segments/0-{FAN_IN - 1}"))) == 3
+
+
 def test_a_batch_frees_its_own_intermediate_tables_and_no_others(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "inbox"))
     other, files = materialize(spark.range(2)), []
