@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -20,51 +20,82 @@ from marketloom.llm.frames import unused_name, with_fields
 from marketloom.llm.html_blocks import Element, Page
 from marketloom.llm.url_filter import url_host
 from marketloom.operators.combining import attach
-from marketloom.operators.ranking import list_by_place, top_per_group
+from marketloom.operators.ranking import first_per_group, list_by_place, top_per_group
 from marketloom.runtime import materialize, ship_with_tasks
 
 _BALLOT = pa.list_(pa.struct({"path": pa.string(), "is_best": pa.bool_()}))
+_MOST_VOTES_FIRST = ("votes DESC", "path")
 
 
-def vote_on_paths(pages: DataFrame, min_votes: int = 2, paths_per_host: int = 8) -> DataFrame:
-    """One row per ``host`` of the ``url`` column, with its ``n_pages`` and its winning ``paths``, most votes first.
+def vote_on_paths(pages: DataFrame, min_votes: int = 2) -> DataFrame:
+    """Every winning ``path`` of each ``host`` in ``url``, with its ``votes`` and the ``n_pages`` that have text there.
 
-    A path wins if it gets ``min_votes`` and is best on over half of the pages that have text there, so a host's rarer
-    templates can have winners too. Pages without a host share no template and elect nothing. Only counts per host and
-    path are shuffled, and they are summed in the map tasks first.
+    A path wins if it gets ``min_votes`` and is best on over half of those pages, so a host's rarer templates have
+    winners too. One more row per host, with a null path, counts all its pages. Pages without a host share no template
+    and elect nothing. Only counts per host and path are shuffled, and they are summed in the map tasks first.
     """
-
-    def ballots(htmls: pa.Array) -> pa.Array:
-        return pa.array([_ballot(html.as_py()) for html in htmls], _BALLOT)
-
-    ballot = F.arrow_udf(ballots, from_arrow_type(_BALLOT))(F.make_valid_utf8("html"))
-    cast = pages.select(*named(host=url_host("url")), F.inline(ballot))
-    tally = cast.groupBy("host", "path").agg(*named(n_pages="count(*)", votes="count_if(is_best)"))
-    winners = tally.where(f"path IS NULL OR (host != '' AND votes >= {min_votes} AND 2 * votes > n_pages)")
-    ranked = top_per_group(winners, ["host"], ["path IS NOT NULL", "votes DESC", "path"], paths_per_host + 1)
-    return ranked.groupBy("host").agg(*named(n_pages="max(n_pages)", paths=list_by_place("path", "path IS NOT NULL")))
+    cast = pages.select(*named(host=url_host("url")), F.inline(_ballots()))
+    tally = cast.groupBy("host", "path").agg(*named(votes="count_if(is_best)", n_pages="count(*)"))
+    return tally.where(f"path IS NULL OR (host != '' AND votes >= {min_votes} AND 2 * votes > n_pages)")
 
 
-def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame, winners: DataFrame | None = None, carried_paths: int = 8) -> DataFrame:
     """Add ``text``: the article in each whole ``html``, with references decoded and one block to a line.
 
-    ``host_paths`` is a result of :func:`vote_on_paths`, by default for these same pages. A page is read at the first
-    winning path that holds text on it, and otherwise at its own best container, the first one if several tie.
+    ``winners`` is a result of :func:`vote_on_paths`, by default for these same pages. A page is read at the winner with
+    most votes that holds text on it, and otherwise at its own best container, the first one if several tie.
     Null and empty pages, and those with nothing but furniture, give an empty text. Repeated rows stay and vote again.
+
+    Up to ``carried_paths`` winners travel with each page of their host. The pages of a host that has more find theirs
+    by a join, so this setting changes the plan and never the result.
     """
 
-    def texts(htmls: pa.Array, winners: pa.Array) -> pa.Array:
-        found = (_main_text(html.as_py(), paths.as_py() or ()) for html, paths in zip(htmls, winners))
+    def texts(htmls: pa.Array, advice: pa.Array) -> pa.Array:
+        found = (_main_text(html.as_py(), paths.as_py() or ()) for html, paths in zip(htmls, advice))
         return pa.array(found, pa.string())
 
     host, n_pages, paths = (unused_name(pages, stem) for stem in ("host", "n_pages", "paths"))
-    consensus = (vote_on_paths(pages) if host_paths is None else host_paths).select("host", "n_pages", "paths")
-    consensus = materialize(consensus.toDF(host, n_pages, paths))
-    advised = attach(pages.withColumn(host, F.expr(url_host("url"))), consensus, host, n_pages)
+    winners = materialize(vote_on_paths(pages) if winners is None else winners)
+    hosts = materialize(_leading_paths(winners, carried_paths + 1).toDF(host, n_pages, paths))
+    advised = attach(pages.withColumn(host, F.expr(url_host("url"))), hosts, host, n_pages)
+    has_more = f"(size({paths}) > {carried_paths})"
+    if not hosts.where(has_more).isEmpty():
+        joined = _with_own_winner(advised.where(has_more), winners, host, paths)
+        advised = advised.where(f"{has_more} IS NOT TRUE").unionByName(joined)
     text = F.arrow_udf(texts, "string")(F.make_valid_utf8("html"), paths).alias("text")
     return with_fields(advised, F.struct(text)).drop(host, n_pages, paths)
 
 
+def _leading_paths(winners: DataFrame, count: int) -> DataFrame:
+    """Each ``host`` with its ``n_pages`` and its first ``count`` winning ``paths``."""
+    ranked = top_per_group(winners, ["host"], ["path IS NOT NULL", *_MOST_VOTES_FIRST], count + 1)
+    return ranked.groupBy("host").agg(*named(n_pages="max(n_pages)", paths=list_by_place("path", "path IS NOT NULL")))
+
+
+def _with_own_winner(pages: DataFrame, winners: DataFrame, host: str, paths: str) -> DataFrame:
+    """Set the column ``paths`` to the one winner at which each page is to be read, or to null if it has none.
+
+    Pages of a host that have text at the same paths share a layout, and each layout meets the winners only once.
+    """
+    layout, copies = (unused_name(pages, stem) for stem in ("layout", "copies"))
+    described = materialize(pages.withColumn(paths, F.sort_array(_ballots()["path"])))
+    described = described.withColumn(layout, F.sha2(F.to_json(F.struct(host, paths)), 256))
+    layouts = described.groupBy(layout, host, paths).count().toDF("layout", "host", "paths", "copies")
+    options = layouts.selectExpr("layout", "copies", "host", "explode(paths) AS path").join(winners, ["host", "path"])
+    chosen = first_per_group(options, ["layout"], _MOST_VOTES_FIRST).selectExpr("layout", "copies", "array(path)")
+    chosen = materialize(chosen.toDF(layout, copies, paths))
+    return attach(described.drop(paths), chosen, layout, copies).drop(layout, copies)
+
+
+def _ballots() -> Column:
+    """The :func:`_ballot` of each row's ``html``."""
+
+    def ballots(htmls: pa.Array) -> pa.Array:
+        return pa.array([_ballot(html.as_py()) for html in htmls], _BALLOT)
+
+    return F.arrow_udf(ballots, from_arrow_type(_BALLOT))(F.make_valid_utf8("html"))
+
+
 def _ballot(html: str | None) -> list[tuple[str | None, bool]]:
     """The paths at which a page has text, each marked as its best or not, after a null path that counts the page."""
     filled = [container for container in Page(html or "").containers if container.score]

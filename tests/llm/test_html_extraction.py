@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from string import ascii_lowercase
 
 import pytest
 
@@ -67,13 +68,35 @@ def test_a_host_outvotes_its_misleading_page_and_leaves_other_templates_and_host
     crawl = pages(*usual, *misleading, *[("https://a.example/other", f"<section>{PROSE}</section>")] * 2)
     texts = [row.text for row in extract_main_text(crawl).orderBy("page_id").collect()]
     assert texts == [PROSE] * 6 + ["Short.", "Short.", PROSE, PROSE, PROSE]
-    assert sorted(map(tuple, vote_on_paths(crawl).collect())) == [
-        ("a.example", 6, ["body/div.x", "body/section"]),
-        ("b.example", 4, ["body/div.x"]),
-        ("c.example", 1, []),
+    assert list(map(tuple, vote_on_paths(crawl).orderBy("host", "path").collect())) == [
+        ("a.example", None, 0, 6),
+        ("a.example", "body/div.x", 3, 4),
+        ("a.example", "body/section", 2, 2),
+        ("b.example", None, 0, 4),
+        ("b.example", "body/div.x", 3, 4),
+        ("c.example", None, 0, 1),
     ]
 
 
+def test_every_template_of_a_host_with_very_many_keeps_its_consensus(pages, one_broadcast_key):
+    blog = [(PROSE, "Nice."), (PROSE, "Nice."), ("Short.", PROSE)]
+    themed = [templated(*page, 0).replace("'x ", f"'theme-{theme} ") for theme in ascii_lowercase for page in blog]
+    hosted = [("https://blogs.example/", page) for page in (*themed, None, "<section>Alone</section>")]
+    crawl = pages(*hosted, *(("https://a.example/", templated(*page, 0)) for page in blog))
+    extracted = extract_main_text(with_clashing_columns(crawl, "_layout", "path", "count"))
+    rows = rows_of(extracted.orderBy("page_id"))
+    assert [row["text"] for row in rows] == [PROSE, PROSE, "Short."] * 26 + ["", "Alone", PROSE, PROSE, "Short."]
+    assert kept_clashing_columns(rows, "_layout", "path", "count")
+
+
+@pytest.mark.parametrize("carried_paths", [1, 2])
+def test_earlier_votes_choose_among_the_winners_on_a_new_page(pages, carried_paths):
+    voters = [("https://a.example/", f"<div class={name}>{PROSE}</div>") for name in "xxyyy"]
+    crawl = pages(*((f"https://{host}.example/", templated(PROSE, "Short.", 0)) for host in "ab"))
+    extracted = extract_main_text(crawl, vote_on_paths(pages(*voters)), carried_paths)
+    assert [row.text for row in extracted.orderBy("page_id").collect()] == ["Short.", PROSE]
+
+
 def test_stored_pages_give_the_blocks_of_their_article_element(spark, medium_dir):
     def blocks(page: str) -> str:
         parts = re.split("</?(?:p|h1)>", re.sub("<b>|<br>", "", re.search("(?s)<article>(.*)</article>", page)[1]))
