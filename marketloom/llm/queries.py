@@ -94,7 +94,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and a digest of the secrets that patterns find, and the places of all its secrets."""
+    """Per document, the counts and a digest of the secrets that patterns find, and the places of all its secrets.
+
+    The place of an assignment runs from its name to the end of its value.
+    """
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
@@ -103,7 +106,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {f"n_{kind}": f"bigint(size(filter(secrets, span -> span.kind = {literal(kind)})))" for kind in kinds}
     by_pattern = f"filter(secrets, span -> {is_in('span.kind', kinds)})"
     digest = named(**counts, base_sha256=f"sha2({listed(by_pattern)}, 256)", spans=listed("secrets"))
-    return find_secrets(read_documents(spark, data_dir)).select("doc_id", *digest)
+    return find_secrets(read_documents(spark, data_dir), whole_matches=True).select("doc_id", *digest)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,10 @@ def calibrate_levels(docs: DataFrame, false_discovery_rate: float = 0.05) -> Lev
 
 
 def find_secrets(
-    docs: DataFrame, levels: Levels | None = None, patterns: Sequence[SecretPattern] = PATTERNS
+    docs: DataFrame,
+    levels: Levels | None = None,
+    patterns: Sequence[SecretPattern] = PATTERNS,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``, without a shuffle.
 
@@ -71,8 +74,11 @@ def find_secrets(
     so their spans may overlap. A run that passes the randomness tests is added as ``random_<encoding>`` unless a
     pattern's span covers it. ``levels`` come from :func:`calibrate_levels`, by default for these same documents.
     Null and empty texts have no secrets, and repeated rows stay.
+
+    The span of a pattern with a group is that group, such as the value in ``token = ...``. With ``whole_matches`` it
+    is all that the pattern matched, from the name on; the least length still applies to the group.
     """
-    return with_fields(docs, F.struct(F.expr(_secrets(docs, levels, patterns)).alias("secrets")))
+    return with_fields(docs, F.struct(F.expr(_secrets(docs, levels, patterns, whole_matches)).alias("secrets")))
 
 
 def redact_secrets(
@@ -86,12 +92,14 @@ def redact_secrets(
     return with_fields(docs, F.struct(F.expr(redacted).alias("text")))
 
 
-def _secrets(docs: DataFrame, levels: Levels | None, patterns: Sequence[SecretPattern]) -> str:
+def _secrets(
+    docs: DataFrame, levels: Levels | None, patterns: Sequence[SecretPattern], whole_matches: bool = False
+) -> str:
     text = "coalesce(text, '')"
     kinds = [
         (
-            locate_matches(text, pattern.regex, pattern.group),
-            f"if(found.end - found.start >= {pattern.min_length}, {literal(pattern.kind)}, NULL)",
+            locate_matches(text, pattern.regex, pattern.group, whole_matches),
+            f"if(length(found.value) >= {pattern.min_length}, {literal(pattern.kind)}, NULL)",
         )
         for pattern in patterns
     ]

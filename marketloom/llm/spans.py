@@ -14,16 +14,21 @@ def running_sums(values: str) -> str:
     return _scan(values, "{} + {}")
 
 
-def locate_matches(text: str, pattern: str, group: int = 0) -> str:
-    """The span and ``value`` of each leftmost, non-overlapping match, or of a ``group`` that ends the match."""
+def locate_matches(text: str, pattern: str, group: int = 0, whole_matches: bool = False) -> str:
+    """The span and ``value`` of each leftmost, non-overlapping match, or of a ``group`` that ends the match.
+
+    With ``whole_matches``, the span is the match's even where the value is a group's.
+    """
     regex = literal(pattern)
     value = f"regexp_extract(matched, {regex}, {group})" if group else "matched"
-    span = let(value, lambda it: f"named_struct('start', stop - length({it}), 'end', stop, 'value', {it})")
+
+    def span(it: str) -> str:
+        return f"named_struct('start', stop - length({'matched' if whole_matches else it}), 'end', stop, 'value', {it})"
 
     def located(matches: str) -> str:
         gaps = f"if(size({matches}) = 0, array(), slice(split({text}, {regex}), 1, size({matches})))"
         ends = running_sums(f"zip_with({gaps}, {matches}, (gap, matched) -> length(gap) + length(matched))")
-        return f"zip_with({matches}, {ends}, (matched, stop) -> {span})"
+        return f"zip_with({matches}, {ends}, (matched, stop) -> {let(value, span)})"
 
     return let(f"regexp_extract_all({text}, {regex}, 0)", located)
 

@@ -20,9 +20,9 @@ PLAIN_PATTERNS = {
 KEY = "q7ZrK2vXw9LbT4mYc8NfJ1sHd6GpB3Ue"
 
 
-def plain_spans(text: str | None) -> list[tuple]:
+def plain_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in PLAIN_PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -49,13 +49,29 @@ def test_the_report_matches_a_plain_scan(spark, medium_dir):
     rows = queries.secret_findings(spark, medium_dir).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        spans = plain_spans(texts[row.doc_id])
+        spans = plain_spans(texts[row.doc_id], whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row.spans == ",".join(listed)
 
 
+def test_the_report_places_an_assignment_from_its_name_on(spark, documents, tmp_path):
+    expected = {
+        "😀 Token = 'hunter22'": "assign:2:19",
+        "password = short": "",
+        "apikey=AKIA" + "1" * 24: "assign:0:35,access:7:35,hex:11:35",
+        "0" * 23 + "api_key:abcdef": "hex:0:24,assign:23:37",
+        None: "",
+    }
+    documents(*expected).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == list(expected.values())
+    for row in rows:
+        assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == row.spans.count(kind) for kind in PLAIN_PATTERNS)
+
+
 def test_keys_of_every_encoding_pass_the_randomness_tests(documents):
     pick = random.Random(1)
     keys = ["".join(pick.choices(alphabet, k=size)) for alphabet in ENCODINGS.values() for size in (22, 40, 200) * 25]
