@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.expressions import named
 from marketloom.functions.rules import RuleBook
-from marketloom.operators.combining import mark_known
 from marketloom.operators.ranking import number_rows
 from marketloom.operators.reviews.archive import IDENTITY, MARKET, OFFICIAL, first_copies, with_identity
 from marketloom.operators.reviews.feeds import STORE_URL, market_items, market_reviews, widget_reviews
@@ -34,12 +33,21 @@ class ReviewShelf:
         return self._table.read(f"{self._schema}, addition string").drop("addition")
 
     def add(self, reviews: DataFrame, order: str) -> None:
-        """Append those of the materialised, distinct ``reviews`` that are new, with the next row ids by ``order``."""
-        stored = self.read()
-        unseen = mark_known(with_identity(reviews), with_identity(stored), IDENTITY).where("NOT is_known")
-        numbered = number_rows(unseen, [], [order], "number")
-        if not numbered.isEmpty():
-            last_row_id = stored.selectExpr("coalesce(max(row_id), 0)").first()[0]
+        """Append those of the materialised, distinct ``reviews`` that are new, with the next row ids by ``order``.
+
+        Only their identities are compared, sorted and numbered, so whole reviews are shuffled at most once.
+        """
+        stored, reviews = self.read(), with_identity(reviews)
+        known = with_identity(stored).select("row_id", *IDENTITY)
+        if self._table.file_format != "parquet" and self._table.exists():
+            # Text files are parsed in full however few columns a scan needs.
+            known = materialize(known)
+        arriving = reviews.selectExpr(*IDENTITY, f"{order} AS _order")
+        unseen = materialize(arriving.join(known, list(IDENTITY), "left_anti"))
+        if not unseen.isEmpty():
+            last_row_id = known.selectExpr("coalesce(max(row_id), 0)").first()[0]
+            numbers = number_rows(unseen, [], ["_order"], "number").drop("_order")
+            numbered = reviews.join(numbers, list(IDENTITY))
             draft = StoredTable(self._table.spark, self._drafts, f"addition={uuid.uuid4()}", self._table.file_format)
             draft.replace(numbered.selectExpr(f"{last_row_id}L + number AS row_id", *stored.drop("row_id").columns))
             draft.move_into(self._table.path)

@@ -34,6 +34,11 @@ _SWEEPS = 20
 # The rounding of what is summed within one row, and across all rows.
 _ROW_STEP, _STEP = 2.0**-36, 2.0**-22
 
+# A cell whose term is numbered. All cells of a row travel as one binary value, which the JVM need not take apart.
+_PACKED_CELL = np.dtype([("term", "<i4"), ("value", "<f8")])
+# An Arrow batch may be a task's whole input. The working arrays for this many rows stay in the processor's cache.
+_ROWS_AT_ONCE = 4096
+
 # Maps a matrix to another, each row by itself.
 RowMap = Callable[[np.ndarray], np.ndarray]
 
@@ -59,16 +64,16 @@ def factorize(
 ) -> Factorization:
     """Iterate until the explained squared sum grows by less than the share ``tolerance``.
 
-    ``terms`` has each distinct ``term`` of the matrix. While they are few enough, their factors are broadcast and an
-    iteration is one scan of ``matrix``. Beyond that both sides stay tables and an iteration is two joins. Pass
-    materialised inputs.
+    ``terms`` has each distinct ``term`` of the matrix. While they are few enough, they are numbered once, their factors
+    are broadcast and an iteration is one scan of the numbered matrix. Beyond that both sides stay tables and an
+    iteration is two joins. Pass materialised inputs.
     """
     width = rank + _SPARE_DIRECTIONS
     noise = ", ".join(f"xxhash64(term, {column}) / {literal(2.0**63)}" for column in range(width))
     seeds = terms.selectExpr("term", f"array({noise}) AS factors")
     if terms.count() <= max_broadcast_terms:
         vocabulary, factors = (column.combine_chunks() for column in seeds.toArrow().columns)
-        side = _BroadcastTerms(matrix, vocabulary, _as_matrix(factors, width))
+        side = _BroadcastTerms(_with_packed_cells(matrix, vocabulary), vocabulary, _as_matrix(factors, width))
     else:
         side = _JoinedTerms(matrix, seeds, width)
 
@@ -112,36 +117,38 @@ class _BroadcastTerms:
 
     def products(self, fit_rows: RowMap) -> tuple[_BroadcastTerms, np.ndarray]:
         """Each term's products with the row factors that ``fit_rows`` gives, and the Gram matrix of those."""
-        model = self.matrix.sparkSession.sparkContext.broadcast((self.vocabulary, self.factors))
+        model = self.matrix.sparkSession.sparkContext.broadcast(np.asfortranarray(self.factors))
         count, width = self.factors.shape
+        names = [f"factor{column}" for column in range(width)]
 
         def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((count + width, width))
-            for batch in batches:
-                cells = _Cells(batch, model.value[0])
-                weights = cells.row_factors(model.value[1], fit_rows)
-                total[:count] += _sum_by(cells.terms, _stepped(cells.values * weights[cells.rows], _STEP), count)
+            total = np.zeros((count + width, width), order="F")
+            for batch in _in_slices(batches):
+                cells = _Cells(batch["cells"])
+                weights = cells.row_factors(model.value, fit_rows)
+                cells.add_products(total, cells.terms, weights, cells.rows, _STEP)
                 total[count:] += _gram(weights, _STEP)
-            touched = np.flatnonzero(total)
-            yield pa.record_batch({"position": touched, "part": total.ravel()[touched]})
+            touched = np.flatnonzero(total.any(axis=1))
+            yield pa.record_batch([touched, *(column[touched] for column in total.T)], ["position", *names])
 
-        parts = self.matrix.select(*CELLS).mapInArrow(sum_in_task, "position bigint, part double")
-        summed = parts.groupBy("position").agg(*named(total="sum(part)")).toArrow()
+        schema = ", ".join(["position bigint", *(f"{name} double" for name in names)])
+        parts = self.matrix.select("cells").mapInArrow(sum_in_task, schema)
+        positions, *totals = (each.to_numpy() for each in parts.groupBy("position").sum(*names).toArrow().columns)
         model.unpersist()
         sums = np.zeros((count + width, width))
-        sums.flat[summed["position"].to_numpy()] = summed["total"].to_numpy()
+        sums[positions] = np.column_stack(totals)
         return replace(self, factors=sums[:count]), sums[count:]
 
     def result(self, fit_rows: RowMap) -> Factorization:
-        model = self.matrix.sparkSession.sparkContext.broadcast((self.vocabulary, self.factors))
+        model = self.matrix.sparkSession.sparkContext.broadcast(np.asfortranarray(self.factors))
 
         def row_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                weights = _Cells(batch, model.value[0]).row_factors(model.value[1], fit_rows)
-                yield batch.drop_columns(list(CELLS)).append_column("factors", _as_lists(weights))
+            for batch in _in_slices(batches):
+                weights = _Cells(batch["cells"]).row_factors(model.value, fit_rows)
+                yield batch.drop_columns("cells").append_column("factors", _as_lists(weights))
 
         terms = pa.table({"term": self.vocabulary, "factors": _as_lists(self.factors)})
-        schema = self.matrix.drop(*CELLS).selectExpr("*", "cast(NULL AS array<double>) AS factors").schema
+        schema = self.matrix.drop("cells").selectExpr("*", "cast(NULL AS array<double>) AS factors").schema
         rows = self.matrix.mapInArrow(row_factors, schema)
         return Factorization(rows, self.matrix.sparkSession.createDataFrame(terms))
 
@@ -198,18 +205,56 @@ _Terms = _BroadcastTerms | _JoinedTerms
 
 
 class _Cells:
-    """The cells of a batch of rows as parallel arrays, with the terms numbered by a vocabulary."""
+    """The packed cells of some rows as parallel arrays."""
 
-    def __init__(self, batch: pa.RecordBatch, vocabulary: pa.Array) -> None:
-        self.row_count = len(batch)
-        self.terms = pc.index_in(batch["terms"].flatten(), vocabulary).to_numpy()
-        self.rows = pc.list_parent_indices(batch["terms"]).to_numpy()
-        self.values = batch["values"].flatten().to_numpy()[:, None]
+    def __init__(self, packed: pa.Array) -> None:
+        sizes = pc.binary_length(packed).to_numpy() // _PACKED_CELL.itemsize
+        # A slice shares the bytes of its whole batch, and a copy has only its own.
+        cells = np.frombuffer(pa.concat_arrays([packed]).buffers()[2] or b"", _PACKED_CELL, sizes.sum())
+        self.row_count = len(packed)
+        self.rows = np.repeat(np.arange(self.row_count), sizes)
+        self.terms, self.values = cells["term"].astype(np.intp), cells["value"].copy()
 
     def row_factors(self, term_factors: np.ndarray, fit_rows: RowMap) -> np.ndarray:
-        products = _sum_by(self.rows, _stepped(self.values * term_factors[self.terms], _ROW_STEP), self.row_count)
+        products = np.zeros((self.row_count, term_factors.shape[1]), order="F")
+        self.add_products(products, self.rows, term_factors, self.terms, _ROW_STEP)
         return _stepped(fit_rows(products), _STEP)
 
+    def add_products(
+        self, sums: np.ndarray, targets: np.ndarray, factors: np.ndarray, sources: np.ndarray, step: float
+    ) -> None:
+        """For each cell, add its value times the ``factors`` of its source to the ``sums`` of its target."""
+        in_steps, parts = self.values / step, np.empty(len(self.values))
+        for total, column in zip(sums.T, factors.T):
+            np.rint(np.multiply(column[sources], in_steps, out=parts), out=parts)
+            parts *= step
+            np.add.at(total, targets, parts)
+
+
+def _with_packed_cells(matrix: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    """The matrix with ``cells`` in place of its terms and values, so that no iteration has to look up a term."""
+    known = matrix.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, values = (batch[name].flatten() for name in CELLS)
+            cells = np.empty(len(terms), _PACKED_CELL)
+            cells["term"], cells["value"] = pc.index_in(terms, known.value).to_numpy(), values.to_numpy()
+            sizes = pc.list_value_length(batch["terms"]).fill_null(0).to_numpy()
+            offsets = pa.array(np.append(0, sizes).cumsum() * _PACKED_CELL.itemsize, pa.int32())
+            buffers = [None, offsets.buffers()[1], pa.py_buffer(cells.tobytes())]
+            packed = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
+            yield batch.drop_columns(list(CELLS)).append_column("cells", packed)
+
+    schema = matrix.drop(*CELLS).selectExpr("*", "binary(NULL) AS cells").schema
+    numbered = materialize(matrix.mapInArrow(pack, schema))
+    known.unpersist()
+    return numbered
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+
 
 def _starting_factors(side: _Terms, rank: int, max_iterations: int, tolerance: float) -> _Terms:
     """The heavier sign of each leading singular vector (Boutsidis and Gallopoulos, 2008), with no zero left.
@@ -252,10 +297,6 @@ def _finest_step(largest: float, count: int) -> float:
     return 2.0 ** (math.frexp(largest * largest * count)[1] - 52)
 
 
-def _sum_by(index: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
-    return np.stack([np.bincount(index, column, length) for column in values.T], axis=1, dtype=float)
-
-
 def _stepped(values: np.ndarray, step: float) -> np.ndarray:
     return np.rint(values / step) * step
 

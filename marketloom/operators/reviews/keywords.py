@@ -32,21 +32,28 @@ class NeutralLimits:
     least_on_either_side: int
     kept: int
 
-    def condition(self) -> str:
-        """The limits in whole numbers, so that the bounds are exact."""
+    def on_uses(self) -> str:
+        """The limits on reviews and sides in whole numbers, so that the bounds are exact."""
         return (
             f"100 * reviews >= {self.of_reviews} * scope_reviews"
-            f" AND 100 * products >= {self.of_products} * scope_products"
             f" AND 100 * least(pos_uses, neg_uses) >= {self.least_on_either_side} * (pos_uses + neg_uses)"
         )
 
+    def on_products(self) -> str:
+        """The limit on products, likewise."""
+        return f"100 * products >= {self.of_products} * scope_products"
+
 
 GLOBAL_LIMITS = NeutralLimits(of_reviews=30, of_products=25, least_on_either_side=30, kept=120)
 CATEGORY_LIMITS = NeutralLimits(of_reviews=35, of_products=30, least_on_either_side=28, kept=80)
 
 
 def learn_stopwords(labelled: DataFrame) -> DataFrame:
-    """Tokens that are common and lean to neither praise nor complaint, overall and per product category."""
+    """Tokens that are common and lean to neither praise nor complaint, overall and per product category.
+
+    Products are counted last, for the few tokens that meet the other limits, so no other pairs of a product and a token
+    are shuffled.
+    """
     scopes = f"explode(array('{GLOBAL}', category)) AS scope"
     sizes = (
         labelled.selectExpr(scopes, "product_code")
@@ -55,11 +62,11 @@ def learn_stopwords(labelled: DataFrame) -> DataFrame:
         .where(f"scope = '{GLOBAL}' OR scope_reviews >= {MIN_CATEGORY_REVIEWS}")
     )
     # A review lists its distinct tokens and then all their uses, so one pass counts both.
-    per_product = (
+    per_category = (
         labelled.selectExpr("*", "array_distinct(tokens) AS held")
-        .selectExpr("category", "product_code", "label", "size(held) AS held_count", "concat(held, tokens) AS listed")
+        .selectExpr("category", "label", "size(held) AS held_count", "concat(held, tokens) AS listed")
         .selectExpr("* EXCEPT (listed)", "posexplode_outer(listed) AS (position, token)")
-        .groupBy("category", "product_code", "token")
+        .groupBy("category", "token")
         .agg(
             *named(
                 holders="count_if(position < held_count)",
@@ -69,13 +76,12 @@ def learn_stopwords(labelled: DataFrame) -> DataFrame:
             )
         )
     )
-    neutral = (
-        per_product.selectExpr("*", scopes)
+    common = materialize(
+        per_category.selectExpr("*", scopes)
         .groupBy("scope", "token")
         .agg(
             *named(
                 reviews=f"sum(if(scope = '{GLOBAL}', labelled_holders, holders))",
-                products="count(DISTINCT product_code)",
                 pos_uses="sum(pos_uses)",
                 neg_uses="sum(neg_uses)",
             )
@@ -83,9 +89,17 @@ def learn_stopwords(labelled: DataFrame) -> DataFrame:
         .join(F.broadcast(sizes), "scope")  # one row per category of the rule book
         .where(
             f"pos_uses + neg_uses >= {MIN_LABELLED_USES}"
-            f" AND if(scope = '{GLOBAL}', {GLOBAL_LIMITS.condition()}, {CATEGORY_LIMITS.condition()})"
+            f" AND if(scope = '{GLOBAL}', {GLOBAL_LIMITS.on_uses()}, {CATEGORY_LIMITS.on_uses()})"
         )
     )
+    neutral = (
+        labelled.selectExpr("category", "product_code", "explode_outer(tokens) AS token")
+        .join(common, "token")
+        .where(f"scope IN ('{GLOBAL}', category)")
+        .groupBy(*common.columns)
+        .agg(*named(products="count(DISTINCT product_code)"))
+        .where(f"if(scope = '{GLOBAL}', {GLOBAL_LIMITS.on_products()}, {CATEGORY_LIMITS.on_products()})")
+    )
     return (
         top_per_group(neutral, ["scope"], ["reviews DESC", "token"], max(GLOBAL_LIMITS.kept, CATEGORY_LIMITS.kept))
         .where(f"place <= if(scope = '{GLOBAL}', {GLOBAL_LIMITS.kept}, {CATEGORY_LIMITS.kept})")

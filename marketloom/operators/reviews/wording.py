@@ -129,4 +129,7 @@ def _strip_suffix(text: str, suffixes: Iterable[str]) -> str:
         if not suffix.endswith(tuple(reachable)) and re.fullmatch(TOKEN_CHARACTER + "*", suffix):
             reachable.append(suffix)
     choices = "|".join(quoted(suffix) for suffix in reachable if suffix)
-    return substitute(text, f"(?<={TOKEN_CHARACTER}{{2}})(?:{choices})(?!{TOKEN_CHARACTER})") if choices else text
+    # One test of the next character rules out most positions, at which every suffix would otherwise be tried.
+    initials = "".join(sorted({suffix[:1] for suffix in reachable}))
+    ending = f"(?=[{initials}])(?<={TOKEN_CHARACTER}{{2}})(?:{choices})(?!{TOKEN_CHARACTER})"
+    return substitute(text, ending) if choices else text

@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 
 from marketloom.functions.rules import RuleBook
-from marketloom.operators.factorization import factorize
+from marketloom.operators import factorization
+from marketloom.operators.factorization import factorize, solve_non_negative
 from marketloom.operators.forums import sentiment
 from marketloom.operators.reviews.clusters import find_clusters
 from marketloom.operators.reviews.topics import find_topics
@@ -66,6 +67,21 @@ def test_broadcast_and_joined_factorisation_agree_and_ignore_partitioning(table)
     assert (fit(2, max_broadcast_terms=5) == rebuilt).all()
 
 
+def test_a_large_batch_is_factorised_a_few_rows_at_a_time(table, monkeypatch):
+    def solve_few(products, gram):
+        if len(products) > 5000:
+            raise MemoryError(f"{len(products)} rows at once")
+        return solve_non_negative(products, gram)
+
+    monkeypatch.setattr(factorization, "solve_non_negative", solve_few)
+    sizes = [number % 3 if number < 6000 else 0 for number in range(9000)]
+    cells = ({"terms": ["a", "b"][:size], "values": [0.6, 0.8][:size]} for size in sizes)
+    terms = table("rows bigint, term string", {"term": "b"}, {"term": "a"})
+    fitted = factorize(materialize(table(MATRIX, *cells).coalesce(1)), terms, rank=2, max_iterations=2)
+    weights = np.array([row.factors for row in sorted(fitted.rows.collect())])
+    assert (weights == weights[sizes]).all() and weights[:3].any(axis=1).tolist() == [False, True, True]
+
+
 @pytest.mark.parametrize("max_broadcast_terms", [1000, 0], ids=["broadcast", "joined"])
 def test_small_topics_with_words_of_their_own_are_found(table, max_broadcast_terms):
     chance = np.random.default_rng(0)

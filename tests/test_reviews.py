@@ -5,14 +5,16 @@ from __future__ import annotations
 import json
 import random
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from marketloom.functions.dates import DateRange
 from marketloom.functions.rules import Rule, RuleBook
 from marketloom.jobs import review_backfill
-from marketloom.jobs.review_archive import ReviewArchive
+from marketloom.jobs.review_archive import ReviewArchive, ReviewShelf
 from marketloom.jobs.review_backfill import ArchiveCopy, backfill_reviews
 from marketloom.jobs.review_dashboard import publish_dashboard
 from marketloom.jobs.review_merge import publish_merged_reviews, read_merged_reviews
@@ -20,6 +22,7 @@ from marketloom.operators.prices.catalog import load_catalog
 from marketloom.operators.reviews import archive, wording
 from marketloom.operators.reviews.archive import ReviewSearch
 from marketloom.plans import reviews_sql
+from marketloom.runtime import CHECKPOINT_SETTING
 from marketloom.sources import schemas
 from tests.support.brute_force import EXPECTED, Tables
 from tests.support.comparing import assert_same_rows, data_files, json_lines, rows_of, run_sql, tuples_of
@@ -160,6 +163,19 @@ def test_the_archive_keeps_first_copies_and_a_repeated_run_changes_nothing(spark
     assert [line["reviews"] for line in json_lines(tmp_path / "source_counts" / "run=1")] == [1, 1]
 
 
+def test_a_shelf_numbers_new_reviews_without_staging_them_whole(spark, table, tmp_path):
+    schema = "row_id bigint, source string, review_id string, product_code string, created_at string, text string"
+    shelf = ReviewShelf(spark, str(tmp_path), "shelf", "json", schema)
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    earlier = set(shared.glob("stage-*/*.parquet"))
+    for addition in ([("9", "a"), ("", "b")], [("", "c"), ("9", "edited"), ("", "b"), ("1", "d")]):
+        reviews = ({"source": "Market", "review_id": key, "text": text} for key, text in addition)
+        shelf.add(table(schema, *reviews), "row_id")
+    assert tuples_of(shelf.read(), "row_id", "text") == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+    staged = set(shared.glob("stage-*/*.parquet")) - earlier
+    assert staged and not any("text" in pq.read_schema(path).names for path in staged)
+
+
 def test_the_dashboard_summary_holds_the_reports_as_sections(shop, tmp_path):
     published = publish_dashboard(shop.reviews, shop.rules, str(tmp_path), DAY)
     [summary] = json_lines(tmp_path / "summary")
