banner_daily_job: stop shuffling the same banners again and again

Symptom: The daily watch shuffled 456 MB for 18 MB of input, most of it the same banners in several copies.
Evidence: Matching moved 260 MB: each banner was spread, then doubled for both neighbouring days, widened by six identities and shuffled again. Merging the scans moved 113 MB in twelve shuffles a day, because the stored candidates had lost their partitioning.
Fix: Banners go to their matching bucket once, as stored, and are doubled and widened there; a site's days stay together only as far as they fit a bucket, and oversized lists keep their path. Each scan's candidates join the merge at their turn, without unused columns, and a turn's windows share one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1168 -> 1153 s, shuffle 3.93 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.28 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 210 -> 151 MB; at 6 GB of input CPU 3572 -> 3018 s, shuffle 23.72 -> 8.79 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 7.48 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1156 -> 1134 s, shuffle 3.91 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.33 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 210 -> 151 MB.

@@ -28,6 +28,9 @@ SITE_SUMMARY = """
     week_events bigint, last_changed date, last_rank int
 """
 
+# What only serves to choose and place the candidates. No later step needs it, so no shuffle should carry it.
+_SCREENED_BY = ("page_url", "y", "width", "height", "slide_index", "classes", "href", "img", "basis")
+
 
 class BannerWatch:
     """Run the days in order. Running one again replaces only what that day wrote, with the same content."""
@@ -50,13 +53,13 @@ class BannerWatch:
         """
         nodes = nodes.where(f"capture_date = {literal(day)}")
         split = has_oversized_group(nodes, CAPTURE)
-        candidates = materialize(select_candidates(nodes, self._rules, split))
+        candidates = materialize(select_candidates(nodes, self._rules, split).drop(*_SCREENED_BY))
         if candidates.isEmpty():
             return empty_frame(self._spark, SITE_SUMMARY)
 
         def describe_banners() -> DataFrame:
-            banners = materialize(with_title(merge_scans(candidates, list(SCAN_PROFILES), split), self._rules))
-            return with_landing_details(banners, pages, self._rules)
+            merged = merge_scans(candidates, list(SCAN_PROFILES), split, stored=True)
+            return with_landing_details(materialize(with_title(merged, self._rules)), pages, self._rules)
 
         banners, index = run_together(self._spark, describe_banners, lambda: self._store_assets(candidates, nodes, day))
         snapshot = as_snapshot(banners.join(index.select("node_id", "status"), "node_id"), img_status="status")

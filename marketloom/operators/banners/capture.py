@@ -140,16 +140,21 @@ def merge_scans(
     split: bool,
     limit: int | None = None,
     always_merged: Collection[str] = ALWAYS_MERGED,
+    stored: bool = False,
 ) -> DataFrame:
     """Merge each site's ``scans`` one at a time, dropping repeats after each, and give the rest a ``banner_rank``.
 
     A site keeps at most ``limit`` banners. Once it has them it takes no further scans, apart from those
-    ``always_merged``.
+    ``always_merged``. Candidates that are ``stored`` in a table are no longer gathered by site: each scan then stays
+    there until its turn, and the windows of that turn share one shuffle.
     """
     order = ["banner_rank", "is_primary DESC", "is_fallback", "confidence DESC", "node_id"]
-    banners = candidates.selectExpr("*", "place AS banner_rank")
+    waiting = candidates.selectExpr("*", "place AS banner_rank")
+    banners = waiting.where(f"NOT {is_in('scan', scans)}") if stored else waiting
     for step, scan in enumerate(scans):
         is_merged = is_in("scan", scans[: step + 1])
+        if stored:
+            banners = gather_lists(banners.unionByName(waiting.where(f"scan = {literal(scan)}")), CAPTURE, split)
         if limit and step and scan not in always_merged:
             banners = materialize(banners)
             full = banners.where(f"{is_in('scan', scans[:step])} AND banner_rank = {limit}")

@@ -9,12 +9,13 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import array_of, computed_once, is_in, let, named
+from marketloom.functions.expressions import array_of, columns, computed_once, is_in, let, named
 from marketloom.functions.rules import RuleBook
 from marketloom.functions.text import squeeze, trim
 from marketloom.functions.urls import clean_link, without_query
 from marketloom.operators.banners.capture import SITE_DAY, UNRANKED
-from marketloom.operators.matching import match_in_order
+from marketloom.operators.matching import ROWS_PER_BUCKET, count_buckets, match_in_order
+from marketloom.operators.ranking import max_group_rows
 from marketloom.runtime import spread
 
 IDENTITIES = ("link", "signature", "name_image", "name", "subtitle", "image")
@@ -79,17 +80,21 @@ def match_snapshots(
     hold the banner's id and its ``fields`` in comparable form.
     """
     pairs = index.pairs(days)
-    banners = _with_identities(_comparable(snapshots, rules, pairs))
-    rows = _on_both_sides(banners, pairs).selectExpr(
+    total_rows, largest_group = sum(index.banners[day] for pair in pairs for day in pair), 2 * index.longest_list
+    if fits_tasks := largest_group <= max_group_rows(snapshots):
+        banners = _in_buckets(_with_pair_dates(snapshots, pairs), pairs, total_rows, largest_group)
+    else:
+        banners = _with_pair_dates(spread(snapshots, "banner_id"), pairs)
+    rows = _on_both_sides(_with_identities(_comparable(banners, rules))).selectExpr(
         "concat(string(unix_date(snapshot_date)), ' ', brand_key) AS group",
         "is_current AS is_right",
         f"coalesce(banner_rank, {UNRANKED}) AS rank",
         "banner_id AS id",
         "identities",
         f"struct({', '.join([*SITE_DAY, 'banner_id', *fields])}) AS payload",
+        *(["bucket"] if fits_tasks else []),
     )
-    total_rows = sum(index.banners[day] for pair in pairs for day in pair)
-    return match_in_order(rows, total_rows, largest_group=2 * index.longest_list).selectExpr(
+    return match_in_order(rows, total_rows, largest_group).selectExpr(
         *(f"coalesce(left.{name}, right.{name}) AS {name}" for name in SITE_DAY),
         "left.banner_id AS previous_id",
         "right.banner_id AS current_id",
@@ -141,25 +146,53 @@ def diff_slots(snapshots: DataFrame, rules: RuleBook, dates: Sequence[date]) ->
     pairs = list(pairwise(dates))
     banner = f"struct(banner_id, {', '.join(SLOT_FIELDS)})"
     slots = (
-        _on_both_sides(_comparable(snapshots, rules, pairs), pairs)
+        _on_both_sides(_comparable(_with_pair_dates(spread(snapshots, "banner_id"), pairs), rules))
         .groupBy(*SITE_DAY, "banner_rank")
         .agg(*named(previous=f"max(if(is_current, NULL, {banner}))", current=f"max(if(is_current, {banner}, NULL))"))
     )
     return _only_changes(slots, SLOT_FIELDS).select(*SITE_DAY, "banner_rank", "kind", "fields")
 
 
-def _comparable(snapshots: DataFrame, rules: RuleBook, pairs: Sequence[tuple[date, date]]) -> DataFrame:
-    """The banners of the paired dates, with clean links and a single way to say "nothing"."""
-    as_null = {"string": "nullif({0}, '') AS {0}", "double": "nanvl({0}, NULL) AS {0}"}
-    fields = (as_null.get(kind, "{0}").format(name) for name, kind in snapshots.dtypes if name in COMPARED_FIELDS)
+def _with_pair_dates(snapshots: DataFrame, pairs: Sequence[tuple[date, date]]) -> DataFrame:
+    """The banners of the paired dates, each current on its ``own_date`` and previous on the ``next_date``, or null."""
+    earlier, later = (array_of((pair[side] for pair in pairs), "date") for side in (0, 1))
+    own_date, next_date = (
+        f"get({later}, int(array_position({dates}, snapshot_date)) - 1)" for dates in (later, earlier)
+    )
+    fields = (name for name in snapshots.columns if name in COMPARED_FIELDS)
+    paired = snapshots.where(is_in("snapshot_date", sorted({day for pair in pairs for day in pair})))
+    return paired.select("banner_id", "brand_key", *fields, *named(own_date=own_date, next_date=next_date))
+
+
+def _in_buckets(
+    banners: DataFrame, pairs: Sequence[tuple[date, date]], total_rows: int, largest_group: int
+) -> DataFrame:
+    """Shuffle the banners to the ``bucket`` that matches them, before they are doubled and given their identities.
+
+    A site's pairs stay together in stretches of as many as fit into a bucket, so only a snapshot between two
+    stretches is sent twice. The longer the lists, the shorter the stretches, down to a single pair.
+    """
+    buckets, dates = count_buckets(banners.sparkSession, total_rows), ("own_date", "next_date")
+    pairs_in_stretch = max(1, ROWS_PER_BUCKET // max(1, largest_group))
+    later = array_of((day for _, day in pairs), "date")
+    stretch_of = {name: f"(array_position({later}, {name}) - 1) DIV {pairs_in_stretch}" for name in dates}
     return (
-        spread(snapshots, "banner_id")
-        .where(is_in("snapshot_date", sorted({day for pair in pairs for day in pair})))
-        .selectExpr("* EXCEPT (href)", f"{clean_link('href', rules.terms('tracking'))} AS href")
-        .selectExpr("banner_id", *SITE_DAY, *fields)
+        banners.selectExpr("*", f"explode(array_distinct(array({', '.join(stretch_of.values())}))) AS stretch")
+        .where("stretch IS NOT NULL")
+        .withColumns(columns(**{name: f"if({stretch_of[name]} = stretch, {name}, NULL)" for name in dates}))
+        .selectExpr("* EXCEPT (stretch)", f"int(pmod(xxhash64(brand_key, stretch), {buckets})) AS bucket")
+        .repartitionById(buckets, "bucket")
     )
 
 
+def _comparable(banners: DataFrame, rules: RuleBook) -> DataFrame:
+    """The banners with clean links and a single way to say "nothing"."""
+    as_null = {"string": "nullif({0}, '') AS {0}", "double": "nanvl({0}, NULL) AS {0}"}
+    fields = (as_null.get(kind, "{0}").format(name) for name, kind in banners.dtypes if name in COMPARED_FIELDS)
+    linked = banners.selectExpr("* EXCEPT (href)", f"{clean_link('href', rules.terms('tracking'))} AS href")
+    return linked.selectExpr(*(name for name in banners.columns if name not in COMPARED_FIELDS), *fields)
+
+
 def _with_identities(banners: DataFrame) -> DataFrame:
     """Add the values by which a banner is recognised, in the order of ``IDENTITIES``; null where it has none."""
     texts = {
@@ -175,14 +208,10 @@ def _with_identities(banners: DataFrame) -> DataFrame:
     )
 
 
-def _on_both_sides(banners: DataFrame, pairs: Sequence[tuple[date, date]]) -> DataFrame:
+def _on_both_sides(banners: DataFrame) -> DataFrame:
     """Each banner as the current one of its own date, and as the previous one of the next snapshot date."""
-    earlier, later = (array_of((pair[side] for pair in pairs), "date") for side in (0, 1))
-    own_date, next_date = (
-        f"get({later}, int(array_position({dates}, snapshot_date)) - 1)" for dates in (later, earlier)
-    )
     return banners.selectExpr(
-        "* EXCEPT (snapshot_date)", f"stack(2, true, {own_date}, false, {next_date}) AS (is_current, snapshot_date)"
+        "* EXCEPT (own_date, next_date)", "stack(2, true, own_date, false, next_date) AS (is_current, snapshot_date)"
     ).where("snapshot_date IS NOT NULL")
 
 

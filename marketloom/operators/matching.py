@@ -4,7 +4,8 @@ Each left row in turn tries its identities in order and takes the first unused r
 match uses a row up, so joining and keeping the best candidate would give different answers.
 
 Rows have the columns ``group``, ``is_right``, ``rank`` and ``id`` (together their order within a side of
-the group), ``identities`` (an array of texts, null where a row has none) and a ``payload`` struct.
+the group), ``identities`` (an array of texts, null where a row has none) and a ``payload`` struct. Rows that
+are already partitioned by a ``bucket`` of whole groups are matched where they are.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.expressions import named
 from marketloom.operators.combining import look_up, union_all
@@ -21,7 +22,8 @@ from marketloom.operators.components import connected_components
 from marketloom.operators.ranking import max_group_rows, number_rows, running_total
 from marketloom.runtime import materialize, ship_with_tasks
 
-_ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 50_000
+
 _BUCKETS_PER_CORE = 4
 _QUEUE = ["level", "queue"]
 _MEMBER = [*_QUEUE, "is_right", "rank", "id", "levels"]
@@ -43,6 +45,11 @@ def match_in_order(rows: DataFrame, total_rows: int, largest_group: int) -> Data
     )
 
 
+def count_buckets(spark: SparkSession, total_rows: int) -> int:
+    """How many buckets keep all cores busy and hold at most ``ROWS_PER_BUCKET`` rows on average."""
+    return max(_BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism, math.ceil(total_rows / ROWS_PER_BUCKET))
+
+
 def match_large_groups(rows: DataFrame, max_contenders: int) -> DataFrame:
     """The same matching for groups of any size.
 
@@ -184,14 +191,10 @@ def _winning_bids(members: DataFrame) -> DataFrame:
 
 
 def _match_within_tasks(rows: DataFrame, total_rows: int) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    buckets = max(_BUCKETS_PER_CORE * cores, math.ceil(total_rows / _ROWS_PER_BUCKET))
+    if "bucket" not in rows.columns:
+        rows = rows.selectExpr("*", f"pmod(xxhash64(group), {count_buckets(rows.sparkSession, total_rows)}) AS bucket")
     payload = rows.schema["payload"].dataType.simpleString()
-    return (
-        rows.selectExpr("*", f"pmod(xxhash64(group), {buckets}) AS bucket")
-        .groupBy("bucket")
-        .applyInArrow(_match_bucket, f"left {payload}, right {payload}, level int")
-    )
+    return rows.groupBy("bucket").applyInArrow(_match_bucket, f"left {payload}, right {payload}, level int")
 
 
 def _match_bucket(rows: pa.Table) -> pa.Table:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from datetime import date, datetime, timezone
 
 import pytest
@@ -12,7 +13,7 @@ from marketloom.functions.rules import Rule, RuleBook
 from marketloom.jobs.banner_capture import publish_captures
 from marketloom.jobs.banner_monitor import monitor_snapshots
 from marketloom.jobs.banner_watch import BannerWatch
-from marketloom.operators.banners import capture, wording
+from marketloom.operators.banners import capture, changes, wording
 from marketloom.operators.banners.activity import AlertThresholds
 from marketloom.operators.banners.assets import index_assets
 from marketloom.operators.banners.capture import ScanProfile
@@ -21,12 +22,13 @@ from marketloom.operators.banners.site_profiles import extract_heroes
 from marketloom.operators.pages.landing import with_landing_texts
 from marketloom.operators.pages.slides import extract_slides
 from marketloom.plans import banners
+from marketloom.runtime import materialize
 from marketloom.sources import schemas
 from marketloom.sources.snapshot_files import read_snapshots
 from marketloom.sources.summary_store import SummaryStore
 from tests.support.brute_force import EXPECTED, Tables
 from tests.support.brute_force.tables import grouped
-from tests.support.comparing import csv_lines, data_files, json_lines, rows_of, tuples_of
+from tests.support.comparing import assert_same_rows, csv_lines, data_files, json_lines, rows_of, tuples_of
 
 NO_RULES = RuleBook({})
 FIRST, SECOND = date(2025, 4, 1), date(2025, 4, 2)
@@ -67,6 +69,36 @@ def test_a_full_site_takes_no_fallback_scan_but_still_its_sections(nodes):
     ]
 
 
+@pytest.mark.parametrize("split, limit", [(False, None), (True, None), (False, 2)])
+def test_stored_candidates_are_merged_alike(nodes, split, limit):
+    rows = nodes(
+        *(node(name, "broad") for name in "ab"),
+        node("b", img="other.png"),
+        node("c", href=None, txt=None),
+        node("d", "generic", href=None, img="c.png"),
+        node("e", "section", brand_key=None),
+        *[node("f", "section", node_id=99)] * 2,
+    )
+    candidates, scans = materialize(capture.select_candidates(rows, NO_RULES, False)), ["slider", "broad", "generic"]
+    stored, gathered = (capture.merge_scans(candidates, scans, split, limit, stored=flag) for flag in (True, False))
+    assert_same_rows(rows_of(stored), rows_of(gathered))
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1, 16, 50_000])
+def test_stretches_of_any_length_give_each_match_once(table, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr(changes, "ROWS_PER_BUCKET", rows_per_bucket)
+    days = [date(2025, 4, day) for day in (1, 2, 4, 5, 6, 9)]
+    listed = (("a", 1), ("a", 1), ("a", 2), (None, 3))
+    shown = ({"snapshot_date": day, "href": href, "banner_id": key} for day in days for href, key in listed)
+    snapshots = table(schemas.BANNER_SNAPSHOTS, *(banner | {"brand_key": "site"} for banner in shown))
+    index, wanted = changes.SnapshotIndex.of(snapshots), [*days[1:4], days[5]]
+    matches = changes.match_snapshots(snapshots, NO_RULES, index, wanted)
+    daily = [(1, 1, "link"), (1, 1, "link"), (2, 2, "link"), (3, None, "removed"), (None, 3, "added")]
+    found = matches.select("snapshot_date", "previous_id", "current_id", "outcome").collect()
+    assert Counter(map(tuple, found)) == Counter((day, *match) for day in wanted for match in daily)
+    assert changes.match_snapshots(snapshots, NO_RULES, index, []).isEmpty()
+
+
 def test_scan_profiles_are_configuration(nodes):
     profiles = {"footer": ScanProfile("y > 100", ("-y",), 0.3)}
     rows = nodes(node("a"), *(node(name, "footer", y=y) for name, y in (("b", 0.0), ("c", 200.0), ("d", 300.0))))

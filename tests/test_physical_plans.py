@@ -14,6 +14,8 @@ from marketloom.cli import REPORTS
 from marketloom.functions.dates import DateRange
 from marketloom.functions.expressions import computed_once
 from marketloom.jobs.daily_store import publish_sessions
+from marketloom.operators.banners.capture import SCAN_PROFILES, merge_scans, select_candidates
+from marketloom.operators.banners.changes import SnapshotIndex, match_snapshots
 from marketloom.operators.combining import look_up
 from marketloom.operators.ranking import top_per_group
 from marketloom.operators.traffic.sessions import SESSION_KEY, sessions_begun_on
@@ -113,6 +115,18 @@ def test_a_small_batch_neither_shuffles_nor_reads_a_whole_keyed_store(spark, tmp
     assert found.collect() == [("device-3000050",)]
 
 
+def test_a_banner_is_shuffled_once_to_be_matched_with_both_neighbouring_days(shop):
+    matches = match_snapshots(shop.snapshots, shop.rules, SnapshotIndex.of(shop.snapshots))
+    assert measured(matches, "Exchange", "shuffleRecordsWritten") == shop.snapshots.count()
+
+
+def test_stored_candidates_are_shuffled_once_for_each_scan_from_their_own_on(shop):
+    candidates, scans = materialize(select_candidates(shop.page_nodes, shop.rules, False)), list(SCAN_PROFILES)
+    turns = sum(len(scans) - scans.index(row.scan) for row in candidates.select("scan").collect())
+    merged = merge_scans(candidates, scans, False, stored=True)
+    assert 0 < measured(merged, "Exchange", "shuffleRecordsWritten") <= turns
+
+
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark):
     scores = spark.range(100).selectExpr("id % 2 AS key", "id AS score")
     assert "3, Partial" in plan_of(top_per_group(scores, ["key"], ["score DESC"], 3))
