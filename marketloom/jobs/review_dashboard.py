@@ -18,7 +18,7 @@ from marketloom.operators.reviews.clusters import find_clusters
 from marketloom.operators.reviews.groupings import Grouping
 from marketloom.operators.reviews.topics import find_topics
 from marketloom.operators.reviews.wording import analyze_reviews
-from marketloom.runtime import materialize, run_together
+from marketloom.runtime import materialize, materialize_split, run_together
 from marketloom.sources.stores import publish, publish_and_read
 from marketloom.sources.tables import REQUIRED_REVIEW_COLUMNS, require_columns
 
@@ -42,22 +42,24 @@ def publish_dashboard(
 ) -> DataFrame:
     """Publish the dashboard for the ``window_days`` ending on ``report_day`` and return its reviews as read back.
 
-    Trend, highlights, topics and clusters cover a whole year. Every review is analysed once for all sections.
+    Trend, highlights, topics and clusters cover a whole year. Every review is analysed once for all sections, and
+    those on the window read no older ones.
     """
     require_columns(reviews, REQUIRED_REVIEW_COLUMNS, "The review archive")
     window = DateRange.ending(report_day, window_days)
     normalized = archive.normalize_reviews(reviews, DateRange.ending(report_day, max(window_days, archive.YEAR_DAYS)))
-    year = materialize(analyze_reviews(normalized, rules).select(*_ANALYSED, "clean_text"))
-    recent = year.where(window.holds("day"))
+    analysed = analyze_reviews(normalized, rules).select(*_ANALYSED, "clean_text")
+    year = materialize_split(analysed.selectExpr("*", f"{window.holds('day')} AS is_recent"), "is_recent")
+    recent, trend = year.where("is_recent"), materialize(summaries.daily_trend(year))
     tags = "if(label = 'positive', sort_array(array_union(tags, array('pos'))), tags) AS tags"
 
     published, _, *sections = run_together(
         reviews.sparkSession,
         lambda: publish_and_read(recent.selectExpr(*_PUBLISHED, tags), out_dir, "reviews"),
         lambda: publish(archive.list_facets(recent), out_dir, "filters"),
-        lambda: _overview(reviews, recent, window),
+        lambda: _overview(reviews, trend, window),
         lambda: _keyword_sections(recent, rules),
-        lambda: _sections(aspects=summaries.count_aspects(recent, rules), daily_trend=summaries.daily_trend(year)),
+        lambda: _sections(aspects=summaries.count_aspects(recent, rules), daily_trend=trend),
         lambda: _highlight_section(year, rules),
         lambda: _model_section("topics", find_topics(year)),
         lambda: _model_section("clusters", find_clusters(year)),
@@ -94,17 +96,15 @@ def _model_section(name: str, grouping: Grouping) -> DataFrame:
     return materialize(grouping.record().selectExpr(f"struct(*) AS {name}"))
 
 
-def _overview(reviews: DataFrame, recent: DataFrame, window: DateRange) -> DataFrame:
+def _overview(reviews: DataFrame, trend: DataFrame, window: DateRange) -> DataFrame:
     stored, unreadable = archive.with_created_ts(reviews).selectExpr("count(*)", "count_if(created_ts IS NULL)").first()
     why_empty = f"None of the {stored} stored reviews has a readable time from {window.start} to {window.end}"
     totals = {
-        "reviews": "count(*)",
-        "complaints": "count_if(label = 'complaint')",
-        "positives": "count_if(label = 'positive')",
+        **{name: f"coalesce(sum({name}), 0)" for name in ("reviews", "complaints", "positives")},
         "stored_reviews": f"{stored}L",
         "unreadable_times": f"{unreadable}L",
     }
-    return recent.agg(
+    return trend.where(window.holds("day")).agg(
         *named(
             period=f"struct({literal(window.start)} AS first_day, {literal(window.end)} AS last_day)",
             totals=f"struct({', '.join(f'{total} AS {name}' for name, total in totals.items())})",

@@ -66,7 +66,7 @@ def factorize(
 
     ``terms`` has each distinct ``term`` of the matrix. While they are few enough, they are numbered once, their factors
     are broadcast and an iteration is one scan of the numbered matrix. Beyond that both sides stay tables and an
-    iteration is two joins. Pass materialised inputs.
+    iteration is two joins. Pass materialised ``terms``; the ``matrix`` is computed once either way.
     """
     width = rank + _SPARE_DIRECTIONS
     noise = ", ".join(f"xxhash64(term, {column}) / {literal(2.0**63)}" for column in range(width))
@@ -75,7 +75,7 @@ def factorize(
         vocabulary, factors = (column.combine_chunks() for column in seeds.toArrow().columns)
         side = _BroadcastTerms(_with_packed_cells(matrix, vocabulary), vocabulary, _as_matrix(factors, width))
     else:
-        side = _JoinedTerms(matrix, seeds, width)
+        side = _JoinedTerms(materialize(matrix), seeds, width)
 
     side, gram = _with_unit_columns(_starting_factors(side, rank, max_iterations, math.sqrt(tolerance) / 10))
     explained = 0.0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.expressions import computed_once, named
 from marketloom.operators.ranking import list_by_place, top_per_group
 from marketloom.operators.reviews.groupings import Grouping, daily_volumes, with_day_volume
-from marketloom.runtime import materialize
+from marketloom.runtime import checkpoint, materialize
 
 MIN_TEXT_LENGTH = 8
 EMBEDDING_SIZE = 16
@@ -71,10 +71,11 @@ def _unit_vectors(reviews: DataFrame, embedding_size: int) -> DataFrame:
 def _fit(points: DataFrame, size: int, clusters: int, tolerance: float) -> KMeansModel:
     """Fit k-means so that the result depends on the rows alone, not on how files or tasks happen to hold them."""
     tasks = max(_MIN_TASKS, size // _VECTORS_PER_TASK)
-    arranged = points.repartition(tasks, "row_id").sortWithinPartitions("row_id")
+    # MLlib evaluates its input four times, and would scan, shuffle and sort the points for each.
+    arranged = checkpoint(points.repartition(tasks, "row_id").sortWithinPartitions("row_id").select("features"))
     estimator = KMeans(k=clusters, seed=SEED, maxIter=MAX_ITERATIONS, tol=tolerance, predictionCol="cluster")
-    model = estimator.fit(arranged.select("features"))
+    model = estimator.fit(arranged)
     if len(model.clusterCenters()) < clusters:
         # Many copies of a few vectors can hide the rare ones from the usual two seeding steps.
-        model = estimator.setInitSteps(2 * clusters).fit(arranged.select("features"))
+        model = estimator.setInitSteps(2 * clusters).fit(arranged)
     return model

@@ -72,10 +72,8 @@ def find_topics(tokenized: DataFrame, topics: int = 8, words: int = 8, tolerance
         return Grouping.skipped(tokenized.sparkSession, "The reviews share no vocabulary", TOPIC_ROWS, TOPIC_SUMMARY)
 
     cells = corpus.tfidf().groupBy("row_id").agg(*named(cells="sort_array(collect_list(struct(token, weight)))"))
-    matrix = materialize(
-        corpus.documents.join(cells, "row_id", "left").selectExpr(
-            "row_id", "day", "coalesce(cells.token, array()) AS terms", "coalesce(cells.weight, array()) AS values"
-        )
+    matrix = corpus.documents.join(cells, "row_id", "left").selectExpr(
+        "row_id", "day", "coalesce(cells.token, array()) AS terms", "coalesce(cells.weight, array()) AS values"
     )
     fitted = factorize(matrix, corpus.vocabulary.selectExpr("token AS term"), topics, tolerance=tolerance)
 

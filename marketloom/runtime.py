@@ -35,6 +35,7 @@ SESSION_SETTINGS = {
 _WORTH_SPREADING_BYTES = 256 * 1024
 _SPLIT_BYTES = 8 * 1024 * 1024
 _CONCURRENT_ACTIONS = 8
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 _settings_lock = threading.RLock()
 _scoped_stages: ContextVar[list | None] = ContextVar("scoped_stages", default=None)
@@ -85,6 +86,28 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def materialize_split(df: DataFrame, flag: str) -> DataFrame:
+    """Like :func:`materialize`, stored so that a filter on the boolean column ``flag`` reads only the rows it keeps."""
+    spark = df.sparkSession
+    folder = new_folder(spark, "stage")
+    # A task keeps both of its files open, each with half the usual buffer, instead of sorting its rows.
+    with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", 3):
+        df.write.option("parquet.block.size", _ROW_GROUP_BYTES // 2).parquet(folder, partitionBy=flag)
+    _remove_later(spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows whose partitions and order must stay as they are."""
+    spark = df.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    kept = df.checkpoint()
+    _remove_later(spark, kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return kept
+
+
 @contextmanager
 def temporary_stages() -> Iterator[None]:
     """Remove the tables that :func:`materialize` makes inside this block when it ends; they must not be read later."""
@@ -142,3 +165,10 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _remove_later(spark: SparkSession, own_folder: str) -> None:
+    filesystem, path = hadoop_path(spark, own_folder)
+    filesystem.deleteOnExit(path)
+    if (made := _scoped_stages.get()) is not None:
+        made.append((filesystem, path))

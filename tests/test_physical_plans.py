@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from contextlib import ExitStack
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -18,8 +19,9 @@ from marketloom.operators.banners.capture import SCAN_PROFILES, merge_scans, sel
 from marketloom.operators.banners.changes import SnapshotIndex, match_snapshots
 from marketloom.operators.combining import look_up
 from marketloom.operators.ranking import top_per_group
+from marketloom.operators.reviews import clusters
 from marketloom.operators.traffic.sessions import SESSION_KEY, sessions_begun_on
-from marketloom.runtime import materialize, session_setting, shared_folder
+from marketloom.runtime import checkpoint, materialize, session_setting, shared_folder, temporary_stages
 from marketloom.sources import schemas
 from marketloom.sources.stores import cluster_by
 from marketloom.sources.tables import read_events, session_table
@@ -127,6 +129,24 @@ def test_stored_candidates_are_shuffled_once_for_each_scan_from_their_own_on(sho
     assert 0 < measured(merged, "Exchange", "shuffleRecordsWritten") <= turns
 
 
+def test_k_means_does_not_scan_and_shuffle_its_points_for_each_of_its_passes(spark, monkeypatch):
+    fit, plans = clusters.KMeans.fit, []
+    monkeypatch.setattr(clusters.KMeans, "fit", lambda self, points: plans.append(plan_of(points)) or fit(self, points))
+    embedding = "transform(sequence(1, 16), n -> float(hash(id, n))) AS embedding"
+    reviews = spark.range(60).selectExpr("id AS row_id", "DATE'2025-03-31' AS day", "'long enough' AS text", embedding)
+    assert clusters.find_clusters(reviews).skipped_because is None
+    assert plans and not any(re.search("Exchange|Scan parquet", plan) for plan in plans)
+
+
+def test_a_checkpoint_keeps_its_rows_in_place_and_goes_away_with_its_block(spark):
+    arranged = spark.range(50).repartition(4, "id").sortWithinPartitions("id")
+    with temporary_stages():
+        kept = checkpoint(arranged)
+        assert kept.rdd.glom().collect() == arranged.rdd.glom().collect()
+        held = set(Path(shared_folder(spark)).rglob("rdd-*"))
+    assert len(held - set(Path(shared_folder(spark)).rglob("rdd-*"))) == 1
+
+
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark):
     scores = spark.range(100).selectExpr("id % 2 AS key", "id AS score")
     assert "3, Partial" in plan_of(top_per_group(scores, ["key"], ["score DESC"], 3))

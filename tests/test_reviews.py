@@ -19,7 +19,7 @@ from marketloom.jobs.review_backfill import ArchiveCopy, backfill_reviews
 from marketloom.jobs.review_dashboard import publish_dashboard
 from marketloom.jobs.review_merge import publish_merged_reviews, read_merged_reviews
 from marketloom.operators.prices.catalog import load_catalog
-from marketloom.operators.reviews import archive, wording
+from marketloom.operators.reviews import archive, keywords, wording
 from marketloom.operators.reviews.archive import ReviewSearch
 from marketloom.plans import reviews_sql
 from marketloom.runtime import CHECKPOINT_SETTING
@@ -27,6 +27,7 @@ from marketloom.sources import schemas
 from tests.support.brute_force import EXPECTED, Tables
 from tests.support.comparing import assert_same_rows, data_files, json_lines, rows_of, run_sql, tuples_of
 from tests.support.rows import DAY
+from tests.test_physical_plans import measured
 
 QUARTER = DateRange.ending(DAY, 90)
 MARKET_PATHS = RuleBook({"market_path": map(Rule, ("review_id", "product_name", "created_at"), ("id", "name", "at"))})
@@ -196,6 +197,21 @@ def test_the_dashboard_summary_holds_the_reports_as_sections(shop, tmp_path):
     assert_same_rows(json_lines(tmp_path / "filters"), run_sql(reviews_sql.REVIEW_FACETS, shop.folder))
 
 
+def test_the_window_is_read_without_older_reviews_and_totals_count_odd_rows(table, tmp_path, monkeypatch):
+    learn = Mock(wraps=keywords.learn_stopwords)
+    monkeypatch.setattr(keywords, "learn_stopwords", learn)
+    times = ("2025-01-01", "2024-12-31", "2020-01-01", "2025-04-01", "unreadable", None)
+    rows = [{"created_at": time, "rating": 5, "text": "fine"} for time in times]
+    rows += [{"row_id": 9, "created_at": "2025-03-31"}] * 2
+    in_one_file = table(schemas.PRODUCT_REVIEWS, *rows).coalesce(1)
+    published = publish_dashboard(in_one_file, RuleBook({}), str(tmp_path), DAY)
+    assert tuples_of(published, "row_id", "label") == [(1, "positive"), (9, "complaint"), (9, "complaint")]
+    [summary] = json_lines(tmp_path / "summary")
+    totals = {"reviews": 3, "complaints": 2, "positives": 1, "stored_reviews": 8, "unreadable_times": 2}
+    assert summary["totals"] == totals and len(summary["daily_trend"]) == 3
+    assert measured(learn.call_args.args[0].groupBy("label").count(), "Scan", "numOutputRows") == 3
+
+
 def test_an_empty_dashboard_says_why(shop, tmp_path):
     assert publish_dashboard(shop.reviews, shop.rules, str(tmp_path), date(2020, 1, 1)).isEmpty()
     [summary] = json_lines(tmp_path / "summary")
