@@ -6,6 +6,7 @@ Keeps ``archive`` as Parquet, and ``marketplace_reviews`` and ``source_counts/ru
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,25 +33,23 @@ class ReviewShelf:
         """All reviews."""
         return self._table.read(f"{self._schema}, addition string").drop("addition")
 
-    def add(self, reviews: DataFrame, order: str) -> None:
+    def add(self, reviews: DataFrame, order: str, counted_by: Sequence[str] = ()) -> DataFrame:
         """Append those of the materialised, distinct ``reviews`` that are new, with the next row ids by ``order``.
 
-        Only their identities are compared, sorted and numbered, so whole reviews are shuffled at most once.
+        Only their identities are compared, sorted and numbered, so whole reviews are shuffled at most once. Returns
+        how many ``reviews`` the shelf then holds for each ``source`` and the columns ``counted_by``.
         """
         stored, reviews = self.read(), with_identity(reviews)
-        known = with_identity(stored).select("row_id", *IDENTITY)
-        if self._table.file_format != "parquet" and self._table.exists():
-            # Text files are parsed in full however few columns a scan needs.
-            known = materialize(known)
-        arriving = reviews.selectExpr(*IDENTITY, f"{order} AS _order")
-        unseen = materialize(arriving.join(known, list(IDENTITY), "left_anti"))
-        if not unseen.isEmpty():
-            last_row_id = known.selectExpr("coalesce(max(row_id), 0)").first()[0]
+        compared = materialize(_compare(with_identity(stored), reviews, order, counted_by))
+        last_row_id, any_new = compared.selectExpr("coalesce(max(last_row_id), 0)", "bool_or(is_new)").first()
+        if any_new:
+            unseen = compared.where("is_new").select(*IDENTITY, "_order")
             numbers = number_rows(unseen, [], ["_order"], "number").drop("_order")
             numbered = reviews.join(numbers, list(IDENTITY))
             draft = StoredTable(self._table.spark, self._drafts, f"addition={uuid.uuid4()}", self._table.file_format)
             draft.replace(numbered.selectExpr(f"{last_row_id}L + number AS row_id", *stored.drop("row_id").columns))
             draft.move_into(self._table.path)
+        return compared.groupBy("source", *counted_by).agg(*named(reviews="sum(reviews)"))
 
 
 class ReviewArchive:
@@ -82,12 +81,29 @@ class ReviewArchive:
         return self._reviews.read()
 
     def _add(self, run: int, *inputs: DataFrame) -> None:
-        self._reviews.add(materialize(first_copies(*inputs).selectExpr("*", f"{run} AS run")), "arrival")
+        arrived = materialize(first_copies(*inputs).selectExpr("*", f"{run} AS run"))
+        counts = self._reviews.add(arrived, "arrival", ["run"]).where(f"run <= {run}").groupBy("source")
+        counts = counts.agg(*named(reviews="sum(reviews)", added=f"sum(if(run = {run}, reviews, 0))"))
         stored = self.read()
-        counts = stored.where(f"run <= {run}").groupBy("source")
-        counts = counts.agg(*named(reviews="count(*)", added=f"count_if(run = {run})"))
         run_together(
             stored.sparkSession,
             lambda: self._marketplace.add(stored.where(f"source = '{MARKET}' AND run = {run}"), "row_id"),
             lambda: self._counts.partition(run).replace(counts),
         )
+
+
+def _compare(stored: DataFrame, reviews: DataFrame, order: str, counted_by: Sequence[str]) -> DataFrame:
+    """All that an addition needs to know, from one pass over the ``stored`` reviews.
+
+    A review that ``is_new`` keeps a row of its own, with its identity and ``_order``. The stored ones are summed up
+    per source and ``counted_by`` into their number and their ``last_row_id``.
+    """
+    known = stored.selectExpr(*IDENTITY, *counted_by, "row_id", "true AS is_known").alias("known")
+    arriving = reviews.selectExpr(*IDENTITY, *counted_by, f"{order} AS _order").alias("arriving")
+    counted = {name: f"if(is_known, known.{name}, arriving.{name})" for name in counted_by}
+    of_new = {name: f"if(is_known, NULL, {name})" for name in ("review_id", "content", "_order")}
+    return (
+        known.join(arriving, list(IDENTITY), "full")
+        .groupBy("source", *named(is_new="is_known IS NULL", **counted, **of_new))
+        .agg(*named(reviews="count(*)", last_row_id="max(row_id)"))
+    )

@@ -13,7 +13,7 @@ import pytest
 
 from marketloom.functions.dates import DateRange
 from marketloom.functions.rules import Rule, RuleBook
-from marketloom.jobs import review_backfill
+from marketloom.jobs import review_archive, review_backfill
 from marketloom.jobs.review_archive import ReviewArchive, ReviewShelf
 from marketloom.jobs.review_backfill import ArchiveCopy, backfill_reviews
 from marketloom.jobs.review_dashboard import publish_dashboard
@@ -24,6 +24,7 @@ from marketloom.operators.reviews.archive import ReviewSearch
 from marketloom.plans import reviews_sql
 from marketloom.runtime import CHECKPOINT_SETTING
 from marketloom.sources import schemas
+from marketloom.sources.stores import StoredTable
 from tests.support.brute_force import EXPECTED, Tables
 from tests.support.comparing import assert_same_rows, data_files, json_lines, rows_of, run_sql, tuples_of
 from tests.support.rows import DAY
@@ -177,6 +178,33 @@ def test_a_shelf_numbers_new_reviews_without_staging_them_whole(spark, table, tm
     assert staged and not any("text" in pq.read_schema(path).names for path in staged)
 
 
+def test_a_run_scans_the_whole_archive_once_and_counts_odd_rows(spark, table, tmp_path, monkeypatch):
+    store, catalog = ReviewArchive(spark, str(tmp_path)), load_catalog(table(schemas.PRODUCT_CATALOG))
+    repeated = [{"source": "Market", "review_id": "1", "row_id": 1}] * 2
+    store.start_from(table(schemas.PRODUCT_REVIEWS, *repeated, {}, {}, {"source": "Market", "text": "no id"}))
+    frame, evaluated = type(catalog), []
+
+    def watch(owner, name, position):
+        call = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: evaluated.append(given[position].inputFiles()) or call(*given))
+
+    for watched in ((review_archive, "materialize", 0), (frame, "first", 0), (StoredTable, "replace", 1)):
+        watch(*watched)
+    bodies = table(schemas.STORED_JSON, response("market", {"id": "1"}, {"id": "2"}), {"feed": "market"})
+    store.add_responses(2, bodies, catalog, MARKET_PATHS)
+    # The two other scans of the archive are for the run's own marketplace reviews, and skip the files of earlier runs.
+    assert sum(any("/archive/" in file for file in files) for files in evaluated) == 1 + 2
+
+    store.add_responses(1, bodies, catalog, MARKET_PATHS)
+    store.add_responses(3, bodies.limit(0), catalog, MARKET_PATHS)
+    expected = {0: (2, 2, 1), 1: (2, 0, 0), 2: (3, 1, 0), 3: (3, 0, 0)}
+    for run, (market, added, unknown_added) in expected.items():
+        lines = json_lines(tmp_path / "source_counts" / f"run={run}")
+        counts = sorted((line["source"], line["reviews"], line["added"]) for line in lines)
+        assert counts == [("Market", market, added), ("Unknown", 1, unknown_added)]
+    assert tuples_of(store.read(), "row_id", "review_id", "run") == [(1, "1", 0), (2, "", 0), (3, "", 0), (4, "2", 2)]
+
+
 def test_the_dashboard_summary_holds_the_reports_as_sections(shop, tmp_path):
     published = publish_dashboard(shop.reviews, shop.rules, str(tmp_path), DAY)
     [summary] = json_lines(tmp_path / "summary")
